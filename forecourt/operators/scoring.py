@@ -1,0 +1,119 @@
+"""Answering valuation requests. The same functions serve tables and streams."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions import display
+from forecourt.functions.columns import all_true, first_true, is_one_of, largest_magnitude
+from forecourt.models import linear
+from forecourt.models.linear import ModelVersions, PriceModel
+from forecourt.settings import DEFAULTS, Settings
+from forecourt.sources.tables import CAR_FIELDS
+
+ANSWER_COLUMNS = (*CAR_FIELDS, "error", "predicted_price", "low_confidence")
+
+_LOW_CONFIDENCE_WARNING = (
+    "This estimate rests on few listings of this maker. Treat it as a rough guide only."
+)
+
+
+def score_requests(
+    requests: DataFrame, model: PriceModel | ModelVersions, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add `error`, `predicted_price` and `low_confidence`, and the encodings that were used.
+
+    Every request gets an answer: a bad one has an error and no price, and never stops the job.
+    """
+    terms = model.terms
+    valid = F.col("error").isNull()
+    error = first_true(_failures(linear.fuel_effect(terms).isNotNull(), settings))
+    return model.encode(requests.withColumn("error", error)).withColumns(
+        {
+            "predicted_price": F.when(valid, F.expm1(linear.predict_log_price(terms))),
+            "low_confidence": valid & flag_low_confidence(settings),
+        }
+    )
+
+
+def valid_quotes(
+    requests: DataFrame, model: PriceModel, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The answers of `score_requests` that have a price."""
+    return score_requests(requests, model, settings).where(F.col("error").isNull())
+
+
+def validate_requests(
+    requests: DataFrame, fuel_types: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the first `error`, all `failed_checks`, and a `message` that says what is allowed."""
+    failures = _failures(F.col("fuel_type").isin(list(fuel_types)), settings)
+    messages = {
+        "invalid_company": "company is required",
+        "invalid_model": "model is required",
+        "invalid_year": f"year has to be from {settings.min_year} to {settings.max_year}",
+        "invalid_kms": f"kms_driven has to be from 0 to {settings.max_kms}",
+        "invalid_fuel_type": f"fuel_type has to be one of: {', '.join(fuel_types)}",
+    }
+    return requests.withColumns(
+        {
+            "error": first_true(failures),
+            "failed_checks": all_true(failures),
+            "message": first_true({messages[check]: failed for check, failed in failures.items()}),
+        }
+    )
+
+
+def flag_low_confidence(settings: Settings = DEFAULTS) -> Column:
+    """Whether `company` is one of the makers with too few listings for a firm estimate."""
+    return is_one_of(F.col("company"), settings.low_confidence_companies)
+
+
+def with_cards(quotes: DataFrame) -> DataFrame:
+    """Add what the user reads: `price_text`, `summary` and, for weak estimates, a `warning`."""
+    return quotes.withColumns(
+        {
+            "price_text": display.price_text(F.col("predicted_price")),
+            "summary": display.car_summary(),
+            "warning": F.when(F.col("low_confidence"), _LOW_CONFIDENCE_WARNING),
+        }
+    )
+
+
+def with_factors(quotes: DataFrame, model: PriceModel, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add `base_price`, one `<input>_factor` per input, and the input that moves the price most.
+
+    The base car has the form's default year and distance, an average company and model, and no
+    fuel. One plus its price, times all factors, is one plus the quote.
+    """
+    terms = model.terms
+    base_car = {
+        "year": ("year", settings.default_year),
+        "kms": ("kms_driven", settings.default_kms),
+        "company": ("company_encoded", model.encoders.global_mean),
+        "model": ("model_encoded", model.encoders.global_mean),
+    }
+    base, effects = terms["intercept"], {}
+    for name, (feature, value) in base_car.items():
+        base += linear.slope(terms, feature) * value
+        effects[name] = linear.slope(terms, feature) * (F.col(feature) - value)
+    effects["fuel"] = linear.fuel_effect(terms)
+    return quotes.withColumns(
+        {
+            "base_price": F.expm1(base),
+            **{f"{name}_factor": F.exp(effect) for name, effect in effects.items()},
+            "main_driver": largest_magnitude(effects),
+        }
+    )
+
+
+def _failures(known_fuel: Column, settings: Settings) -> Mapping[str, Column]:
+    passes = {
+        "invalid_company": F.col("company") != "",
+        "invalid_model": F.col("model") != "",
+        "invalid_year": F.col("year").between(settings.min_year, settings.max_year),
+        "invalid_kms": F.col("kms_driven").between(0, settings.max_kms),
+        "invalid_fuel_type": known_fuel,
+    }
+    return {check: ~F.coalesce(passed, F.lit(False)) for check, passed in passes.items()}

@@ -1,0 +1,80 @@
+"""The stored clean table that edits, new ads and withdrawals are merged into."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.operators import changes
+from forecourt.operators.changes import UPDATE_ORDER
+from forecourt.operators.lookup import Lookup
+from forecourt.settings import DEFAULTS, Settings
+from forecourt.sources.scratch import checkpoint
+from forecourt.sources.store import StoredTable
+
+_KEY = ["listing_id"]
+
+
+class ListingStore:
+    """One row per ad in its latest version, kept in a stored table.
+
+    An ad that an update took off the market keeps a row with `live` false, so that an older
+    update cannot bring it back. A small batch of changes is appended and takes effect at once;
+    the whole table is rewritten only after `rewrite_after` such batches.
+    """
+
+    def __init__(
+        self, table: StoredTable, settings: Settings = DEFAULTS, rewrite_after: int = 64
+    ) -> None:
+        self._table = table
+        self._settings = settings
+        self._rewrite_after = rewrite_after
+
+    def start_from(self, ads: DataFrame) -> None:
+        """Fill the store with the clean listings of `ads`, unless it already has contents."""
+        if not self._table.exists():
+            self._table.replace(changes.first_versions(ads, self._settings).where("live"))
+
+    def live(self) -> DataFrame:
+        """The clean listings on the market now."""
+        return self._current().where("live").drop("live")
+
+    def live_before(self, updates: DataFrame) -> DataFrame:
+        """The live listings that `updates`, one per ad, are about to replace."""
+        return changes.latest(_of_same_ads(self._table.read(), updates)).where("live").drop("live")
+
+    def winners(self, updates: DataFrame) -> DataFrame:
+        """Each ad's latest row in `updates`, unless the store holds a newer one."""
+        incoming = checkpoint(changes.latest(updates))
+        edited = self._table.read().where(F.col("update_id").isNotNull())
+        stored = _of_same_ads(edited, incoming).select(
+            F.col("listing_id").alias("stored_id"), F.struct(*UPDATE_ORDER).alias("stored_order")
+        )
+        same_ad = F.col("stored_id") == F.col("listing_id")
+        outdated = same_ad & (F.col("stored_order") > F.struct(*UPDATE_ORDER))
+        return checkpoint(incoming.join(stored, outdated, "anti"))
+
+    def merge(self, winners: DataFrame, tag: str | None = None) -> None:
+        """Apply the result of `winners` in one step. A merge with a known `tag` is skipped."""
+        if self._table.has(tag):
+            return
+        versions = changes.clean_versions(winners, self._settings)
+        if len(self._table.parts()) > self._rewrite_after:
+            self._table.replace(_overlay(self._current(), versions), tag)
+        else:
+            self._table.append(versions, tag)
+
+    def _current(self) -> DataFrame:
+        parts = self._table.parts()
+        if len(parts) <= 1:
+            return self._table.read()
+        base = self._table.spark.read.parquet(parts[0])
+        appended = self._table.spark.read.schema(base.schema).parquet(*parts[1:])
+        return _overlay(base, checkpoint(changes.latest(appended)))
+
+
+def _overlay(base: DataFrame, newer: DataFrame) -> DataFrame:
+    """`newer`, and the rows of `base` for all other ads."""
+    return Lookup.measured(newer.select(*_KEY)).join_to(base, _KEY, "anti").unionByName(newer)
+
+
+def _of_same_ads(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    return Lookup.measured(updates.select(*_KEY)).join_to(rows, _KEY, "semi")

@@ -1,0 +1,136 @@
+"""Price models at rest: the tables `saved_models` and `saved_encodings`, side by side.
+
+A model folder is either a data folder that holds the two tables, or a store written by
+`save_model`, in which both tables change together.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.errors import MissingColumnsError, ModelUnavailableError, SetupError
+from forecourt.models.linear import Coefficients, ModelVersions, PriceModel, Release
+from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders, fuel_feature
+from forecourt.operators.lookup import Lookup
+from forecourt.sources.store import StoredFolder
+from forecourt.sources.tables import SCHEMAS, read_table, small_table, table_path
+
+_MODELS, _ENCODINGS = "saved_models", "saved_encodings"
+
+
+def save_model(model: PriceModel, store: StoredFolder) -> None:
+    """Make `model` the only model in `store`."""
+    _write(_as_tables(store.spark, model), store)
+
+
+def save_history(model_dir: str, addition: PriceModel | None, store: StoredFolder) -> None:
+    """Fill `store` with all versions in `model_dir`, and with `addition` if there is one."""
+    folder = _folder_in_force(store.spark, model_dir)
+    tables = {name: _read(store.spark, folder, name) for name in (_MODELS, _ENCODINGS)}
+    if addition is not None:
+        added = _as_tables(store.spark, addition)
+        tables = {name: table.unionByName(added[name]) for name, table in tables.items()}
+    _write(tables, store)
+
+
+def load_model(spark: SparkSession, model_dir: str) -> PriceModel:
+    """The current model: the one with the highest version."""
+    saved = load_versions(spark, model_dir, newest=1)
+    release = _only(saved.releases, model_dir)
+    encoders = TargetEncoders(saved.encodings, release.global_mean)
+    return PriceModel(release.coefficients, encoders, release.version)
+
+
+def load_coefficients(spark: SparkSession, model_dir: str) -> Coefficients:
+    """The current model's coefficients and fuels, for jobs that need no encodings."""
+    with _explained(model_dir):
+        releases = _releases(spark, _folder_in_force(spark, model_dir), newest=1)
+    return _only(releases, model_dir).coefficients
+
+
+def load_versions(spark: SparkSession, model_dir: str, newest: int | None = None) -> ModelVersions:
+    """All saved versions, or only the `newest` few. Later saves do not affect the result."""
+    with _explained(model_dir):
+        folder = _folder_in_force(spark, model_dir)
+        releases = _releases(spark, folder, newest)
+        wanted = F.col("model_version").isin([release.version for release in releases])
+        return ModelVersions(releases, Lookup.of(_read(spark, folder, _ENCODINGS).where(wanted)))
+
+
+def _releases(spark: SparkSession, folder: str, newest: int | None) -> list[Release]:
+    models = _read(spark, folder, _MODELS).withColumn("saved_at", F.unix_micros("saved_at"))
+    rows = models.orderBy(F.desc("model_version")).take(newest) if newest else models.collect()
+    return [_as_release(row) for row in rows]
+
+
+def _as_release(row: Row) -> Release:
+    try:
+        by_feature = dict(zip(row["feature_columns"], row["coefficients"], strict=True))
+        coefficients = Coefficients(
+            intercept=float(row["intercept"]),
+            slopes=tuple(float(by_feature[feature]) for feature in NUMERIC_FEATURES),
+            fuel_effects={
+                fuel: float(by_feature[fuel_feature(fuel)]) for fuel in row["fuel_types"]
+            },
+        )
+        global_mean = float(row["global_mean"])
+    except (KeyError, TypeError, ValueError) as error:
+        version = row["model_version"]
+        raise ModelUnavailableError(f"Saved model {version} is incomplete: {error!r}") from error
+    return Release(row["model_version"], row["saved_at"], coefficients, global_mean)
+
+
+def _as_tables(spark: SparkSession, model: PriceModel) -> dict[str, DataFrame]:
+    by_feature = model.coefficients.by_feature()
+    values = {
+        "model_version": model.version,
+        "saved_at": None,
+        "intercept": model.coefficients.intercept,
+        "feature_columns": list(by_feature),
+        "coefficients": list(by_feature.values()),
+        "fuel_types": model.coefficients.fuel_types,
+        "global_mean": model.encoders.global_mean,
+    }
+    models = small_table(spark, SCHEMAS[_MODELS], [[values[name] for name in SCHEMAS[_MODELS]]])
+    version = F.lit(model.version).cast("bigint")
+    encodings = model.encoders.values.table.withColumn("model_version", version)
+    return {
+        _MODELS: models.withColumn("saved_at", F.current_timestamp()),
+        _ENCODINGS: encodings.select(*SCHEMAS[_ENCODINGS]),
+    }
+
+
+def _write(tables: dict[str, DataFrame], store: StoredFolder) -> None:
+    with store.writing() as folder:
+        for name, table in tables.items():
+            table.write.parquet(table_path(folder, name))
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name).select(*SCHEMAS[name])
+
+
+def _folder_in_force(spark: SparkSession, model_dir: str) -> str:
+    parts = StoredFolder(spark, model_dir).parts()
+    return parts[-1] if parts else model_dir
+
+
+def _only(releases: list[Release], model_dir: str) -> Release:
+    if not releases:
+        raise ModelUnavailableError(f"No model is saved in {model_dir}; train one first")
+    return releases[0]
+
+
+@contextmanager
+def _explained(model_dir: str) -> Iterator[None]:
+    try:
+        yield
+    except SetupError as error:
+        message = f"No model is saved in {model_dir}; train one first. {error}"
+        raise ModelUnavailableError(message) from error
+    except (MissingColumnsError, PySparkException, Py4JJavaError) as error:
+        raise ModelUnavailableError(f"The model saved in {model_dir} cannot be read") from error

@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.errors import SetupError
+from forecourt.sources import filesystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise SetupError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="forecourt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return filesystem.join(shared_folder(spark), f"forecourt-{purpose}", uuid.uuid4().hex)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage. Suits aggregates that are read back whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now into Parquet. Suits large tables whose readers need only some columns."""
+    path = fresh_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,95 @@
+"""Outputs that change in one step, so that no reader ever sees half a write.
+
+Each write goes to a new subfolder and counts only once an empty marker of the same name appears
+in `_commits`. A job that dies leaves the previous contents in force. Nothing is deleted here:
+superseded subfolders stay until their owner expires them.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.errors import SetupError
+from forecourt.sources import filesystem
+
+_REPLACE, _APPEND = "replace", "append"
+_UNTAGGED = "run"
+
+
+class _Commit(NamedTuple):
+    number: str
+    mode: str
+    attempt: str
+    tag: str
+
+    @property
+    def name(self) -> str:
+        return "-".join(self)
+
+
+class StoredFolder:
+    """A folder whose contents are replaced or extended by whole writes, from one job at a time."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+        self._markers = filesystem.join(path, "_commits")
+
+    def parts(self) -> list[str]:
+        """The subfolders in force: the last replacement, then everything appended to it."""
+        parts: list[str] = []
+        for commit in self._commits():
+            if commit.mode == _REPLACE:
+                parts.clear()
+            parts.append(filesystem.join(self.path, commit.name))
+        return parts
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._commits())
+
+    def has(self, tag: str | None) -> bool:
+        """Whether a write with this tag has finished, so that a retry can skip it."""
+        return tag is not None and any(commit.tag == tag for commit in self._commits())
+
+    @contextmanager
+    def writing(self, *, append: bool = False, tag: str | None = None) -> Iterator[str]:
+        """Yield a new subfolder to fill, and put it in force if the block ends without error."""
+        commit = _Commit(
+            number=f"{len(self._commits()) + 1:010d}",
+            mode=_APPEND if append else _REPLACE,
+            attempt=uuid.uuid4().hex[:12],
+            tag=tag or _UNTAGGED,
+        )
+        yield filesystem.join(self.path, commit.name)
+        filesystem.create_file(self.spark, filesystem.join(self._markers, commit.name))
+
+    def _commits(self) -> list[_Commit]:
+        names = filesystem.list_names(self.spark, self._markers)
+        return [_Commit(*name.split("-", 3)) for name in names if name[0].isdigit()]
+
+
+class StoredTable(StoredFolder):
+    """A stored folder that holds one Parquet table."""
+
+    def read(self) -> DataFrame:
+        """The rows in force now. Later writes do not change the returned DataFrame."""
+        parts = self.parts()
+        if not parts:
+            raise SetupError(f"No table has been written to {self.path}")
+        return self.spark.read.parquet(*parts)
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        with self.writing(tag=tag) as part:
+            rows.write.parquet(part)
+        return self.spark.read.schema(rows.schema).parquet(part)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add `rows`, unless a write with the same tag has already finished."""
+        if not self.has(tag):
+            with self.writing(append=True, tag=tag) as part:
+                rows.write.parquet(part)
