@@ -41,6 +41,8 @@ MISSING_VALUES = (
     "null",
 )
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # Only a quote at the start of a field is special. The quantifiers are possessive, so matching
 # takes linear time and constant stack on files of any length.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -73,7 +75,7 @@ def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
     `missing_columns` if the header lacks a required name.
     """
     text = F.coalesce("csv_text", F.lit(""))
-    text = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     header = _fields(F.regexp_extract("csv_text", _NEXT_LINE, 1))
     well_formed = F.concat(
         F.lit(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,"),
@@ -100,7 +102,8 @@ def split_records(inspected: DataFrame, headers: Sequence[str]) -> DataFrame:
     Fields are text; missing values, short records and absent headers give null.
     """
     places = {name.lower(): F.array_position("header", name).cast("int") - 1 for name in headers}
-    lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_LINE), 1)
+    all_lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_LINE), 1)
+    lines = F.slice(all_lines, 2, F.octet_length("csv_text"))
     file_columns = ["file_id", "problem", "missing_columns"]
     records = inspected.withColumns(places).select(
         *file_columns,
