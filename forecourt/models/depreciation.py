@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.models.moments import moment_columns, scatter_name
 from forecourt.operators import encoding
+from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 
-_MODEL = ["company", "model"]
 _VARIABLES = ("year", "kms_driven", "log_price")
 
 
@@ -21,14 +21,15 @@ def fit_per_model(
     older, and `kms_factor` the share left after 10,000 km more. All three are null if the model's
     years and distances lie on one line, so that their effects cannot be told apart.
     """
-    rows = encoding.log_target(listings.dropna(subset=_MODEL))
+    rows = encoding.log_target(named_models(listings))
     year, kms = F.col("year"), F.col("kms_driven")
-    corners = rows.groupBy(*_MODEL).agg(
+    corners = rows.groupBy(*MODEL_KEY).agg(
         F.count("*").alias("train_rows"),
         *(F.min(name).alias(f"min_{name}") for name in ("year", "kms_driven")),
         *(F.max(name).alias(f"max_{name}") for name in ("year", "kms_driven")),
     )
-    boxed = Lookup.of(corners.where(F.col("train_rows") >= min_rows)).join_to(rows, _MODEL, "inner")
+    boxes = Lookup.of(corners.where(F.col("train_rows") >= min_rows))
+    boxed = boxes.join_to(rows, MODEL_KEY, "inner")
 
     # Points on one line lie on a diagonal of their bounding box. Whole numbers decide that exactly.
     width = (F.col("max_year") - F.col("min_year")).cast("decimal(19,0)")
@@ -36,7 +37,7 @@ def fit_per_model(
     across = (year - F.col("min_year")) * height
     rising = F.bool_and((kms - F.col("min_kms_driven")) * width == across)
     falling = F.bool_and((F.col("max_kms_driven") - kms) * width == across)
-    moments = boxed.groupBy(*_MODEL, "train_rows").agg(
+    moments = boxed.groupBy(*MODEL_KEY, "train_rows").agg(
         (rising | falling).alias("on_one_line"), *moment_columns(_VARIABLES)
     )
 
@@ -51,7 +52,7 @@ def fit_per_model(
         + per_km * (settings.default_kms - F.col("mean_kms_driven"))
     )
     return moments.select(
-        *_MODEL,
+        *MODEL_KEY,
         "train_rows",
         F.expm1(base).alias("base_price"),
         F.exp(-per_year).alias("year_factor"),

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import constant
 from forecourt.operators import ordering
+from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 
-MODEL_KEY = ("company", "model")
-
 
 def count_models(listings: DataFrame) -> DataFrame:
     """The number of `listings` of each company and model; null is neither."""
-    named = listings.dropna(subset=list(MODEL_KEY))
-    return named.groupBy(*MODEL_KEY).agg(F.count("*").alias("listings"))
+    return named_models(listings).groupBy(*MODEL_KEY).agg(F.count("*").alias("listings"))
 
 
 def build_catalog(listings: DataFrame) -> DataFrame:

@@ -53,10 +53,14 @@ def price_history(ads: DataFrame, updates: DataFrame, settings: Settings = DEFAU
     edited = Lookup.of(edits.select("listing_id").distinct())
 
     versions = edited.join_to(originals, ["listing_id"], "semi").unionByName(edits)
-    compared = OrderedGroups(versions, ["listing_id"], UPDATE_ORDER).neighbours("price")
     new_price = F.col("previous").isNull() | ~F.col("previous.price").eqNullSafe(F.col("price"))
-    starts = compared.where(new_price).drop("place", "previous", "following")
-    periods = OrderedGroups(starts, ["listing_id"], UPDATE_ORDER).neighbours("price", "changed_at")
+    periods = (
+        OrderedGroups.of(versions, ["listing_id"], UPDATE_ORDER)
+        .with_neighbours("price")
+        .where(new_price)
+        .with_neighbours("price", "changed_at")
+        .to_frame()
+    )
 
     unedited = edited.join_to(originals, ["listing_id"], "anti")
     return periods.select(*_period_columns()).unionByName(

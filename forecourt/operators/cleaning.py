@@ -24,6 +24,8 @@ RULES = (
     "rare_fuel_type",
 )
 
+MODEL_KEY = ("company", "model")
+
 REASON = "_drop_reason"
 _NUMBERS = "_numbers"
 _PARSERS = {
@@ -43,6 +45,12 @@ def with_titles(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return clean_listings(ads.withColumn("title", F.col("name")), settings)
 
 
+def named_models(listings: DataFrame) -> DataFrame:
+    """The clean listings that have both a company and a model."""
+    derived = listings.withColumn("model", evaluated_once(F.col("model")))
+    return derived.dropna(subset=list(MODEL_KEY))
+
+
 def judge(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All ads, unchanged, with their first failed rule in `REASON`; it is null for usable ads."""
     require_columns(ads, AD_FIELDS, "the listings")

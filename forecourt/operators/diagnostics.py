@@ -13,7 +13,6 @@ from forecourt.functions.columns import is_finite
 from forecourt.functions.draws import digest
 from forecourt.functions.metrics import error_metrics
 from forecourt.operators import ordering
-from forecourt.operators.ordering import OrderedGroups
 
 
 def regression_metrics(
@@ -86,7 +85,7 @@ def residual_bands(predictions: DataFrame, width: int, top_band: int) -> DataFra
         .groupBy((F.floor(limited / width) * width).alias("band_start"), "residual")
         .agg(F.count("*").alias("copies"), F.sum("predicted_price").alias("predicted_sum"))
     )
-    ranked = OrderedGroups(counts, ["band_start"], ["residual"]).running_total(copies)
+    ranked = ordering.running_totals(counts, ["band_start"], ["residual"], copies)
     return ranked.groupBy("band_start").agg(
         F.sum(copies).alias("listings"),
         (F.sum("predicted_sum") / F.sum(copies)).alias("mean_predicted"),

@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from forecourt.functions.columns import constant, named
+from forecourt.functions.columns import named
+from forecourt.operators.skew import CrowdedKeys
 from forecourt.sources.scratch import checkpoint
 
-# Session settings, and the values that apply where they are unset.
+# Session setting: the largest table that is sent to every executor.
 BROADCAST_BYTES = "spark.forecourt.lookup.broadcastBytes"
-ROWS_PER_TASK = "spark.forecourt.lookup.rowsPerTask"
-_LIMITS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_TASK: 1_000_000}
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_FIELD = 16
-_SALTED_KEYS = 100
-_MOST_SALTS = 4096
+# A stream cannot be counted beforehand, so all its keys are dealt out alike.
 _STREAM_SALTS = 16
 _SALT = "_salt"
 
@@ -49,27 +48,21 @@ class Lookup:
         """Join `rows` (the left side) with the table; `how` is left, inner, semi or anti.
 
         A table within the size limit is broadcast and `rows` are not shuffled. A larger one is
-        shuffled, with each crowded key of `rows` dealt out over several tasks.
+        shuffled, with each crowded key of `rows` dealt out over several tasks; adaptive execution
+        splits whatever skew remains.
         """
-        if self.size_in_bytes <= _limit(rows, BROADCAST_BYTES):
+        limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+        if self.size_in_bytes <= int(limit):
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on)
+        salts = F.lit(_STREAM_SALTS)
+        if not rows.isStreaming:
+            salts = CrowdedKeys.of(rows, on).tasks_needed()
         plain = [named(field.name) for field in rows.schema if not _is_nested(field)]
         dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*on, *plain), salts))
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Over how many tasks to deal a key. Adaptive execution splits whatever skew remains."""
-    per_task = _limit(rows, ROWS_PER_TASK)
-    key = F.xxhash64(*on).cast("string")
-    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > per_task)
-    crowded = counts.orderBy(F.desc("count")).take(_SALTED_KEYS)
-    salts = {row["key"]: min(row["count"] // per_task + 1, _MOST_SALTS) for row in crowded}
-    return F.coalesce(F.try_element_at(constant(salts, "map<string,bigint>"), key), F.lit(1))
-
-
 def _row_bytes(table: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for field in table.schema:
@@ -80,7 +73,3 @@ def _row_bytes(table: DataFrame) -> Column:
 
 def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, (ArrayType, MapType, StructType))
-
-
-def _limit(rows: DataFrame, setting: str) -> int:
-    return int(rows.sparkSession.conf.get(setting, str(_LIMITS[setting])))

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import exact, stacked
 from forecourt.operators import ordering
+from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.ordering import MIDDLE_PLACES, OrderedGroups
+from forecourt.operators.ordering import MIDDLE_PLACES
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.scratch import stage
 
-_MODEL = ["company", "model"]
-_MODEL_YEAR = [*_MODEL, "year"]
+_MODEL_YEAR = [*MODEL_KEY, "year"]
 _CAR = [*_MODEL_YEAR, "fuel_type"]
 
 
 def price_outliers(listings: DataFrame, times: int = 5, min_peers: int = 5) -> DataFrame:
     """Ads that ask over `times` their model's median price, or under that fraction of it."""
-    prices = stage(listings.dropna(subset=_MODEL).select("listing_id", *_MODEL, "price"))
+    prices = stage(named_models(listings).select("listing_id", *MODEL_KEY, "price"))
     # Twice the median is a whole number, so a price exactly on a limit is judged exactly.
     twice_median = exact(F.col("lower_middle")) + exact(F.col("upper_middle"))
     twice_price = 2 * exact(F.col("price"))
-    typical = ordering.medians(prices, _MODEL, "price")
+    typical = ordering.medians(prices, MODEL_KEY, "price")
     judged = Lookup.of(typical.where((F.col("size") >= min_peers) & (twice_median > 0)))
     too_high, too_low = twice_price > times * twice_median, times * twice_price < twice_median
     return (
-        judged.join_to(prices, _MODEL, "inner")
+        judged.join_to(prices, MODEL_KEY, "inner")
         .where(too_high | too_low)
         .select(
             *prices.columns,
@@ -40,17 +40,17 @@ def depreciation_curves(listings: DataFrame, settings: Settings = DEFAULTS) -> D
     """Median price and distance per model and age, and the share left of its youngest price."""
     plausible = F.col("year").between(settings.min_year, settings.max_year) & (F.col("price") > 0)
     values = (
-        listings.dropna(subset=_MODEL)
+        named_models(listings)
         .where(plausible)
         .select(
-            *_MODEL,
+            *MODEL_KEY,
             (settings.max_year - F.col("year")).try_cast("int").alias("age"),
             stacked({"price": F.col("price"), "kms": F.col("kms_driven")}, "measure", "value"),
         )
     )
     points = (
-        ordering.medians(values, [*_MODEL, "age", "measure"], "value")
-        .groupBy(*_MODEL, "age")
+        ordering.medians(values, [*MODEL_KEY, "age", "measure"], "value")
+        .groupBy(*MODEL_KEY, "age")
         .agg(
             F.max("size").alias("listings"),
             *(
@@ -59,7 +59,7 @@ def depreciation_curves(listings: DataFrame, settings: Settings = DEFAULTS) -> D
             ),
         )
     )
-    youngest = F.first("median_price").over(Window.partitionBy(*_MODEL).orderBy("age"))
+    youngest = F.first("median_price").over(Window.partitionBy(*MODEL_KEY).orderBy("age"))
     return points.withColumn("retained_share", F.col("median_price") / youngest)
 
 
@@ -67,7 +67,7 @@ def best_deals(valued: DataFrame, per_model: int = 3, min_ratio: float = 0.3) ->
     """Each model's ads furthest below a firm estimate. Under `min_ratio` is a typing error."""
     ratio = F.col("price_ratio")
     bargains = valued.where(~F.col("low_confidence") & (ratio >= min_ratio) & (ratio < 1))
-    return ordering.top_per_group(bargains, _MODEL, [ratio, "listing_id"], per_model)
+    return ordering.top_per_group(bargains, MODEL_KEY, [ratio, "listing_id"], per_model)
 
 
 def market_position(quotes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def market_position(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     """
     copies = F.col("copies")
     asks = (
-        listings.dropna(subset=_MODEL)
+        named_models(listings)
         .where(F.col("price") > 0)
         .groupBy(*_MODEL_YEAR, "price")
         .agg(F.count("*").alias("copies"))
@@ -93,8 +93,7 @@ def market_position(quotes: DataFrame, listings: DataFrame) -> DataFrame:
         "predicted_price",
     )
     merged = asks.unionByName(markers, allowMissingColumns=True)
-    ordered = OrderedGroups(merged, _MODEL_YEAR, ["price", "copies", "request_id"])
-    ranked = ordered.running_total(copies)
+    ranked = ordering.running_totals(merged, _MODEL_YEAR, ["price", "copies", "request_id"], copies)
     middles = (ordering.value_at(F.col("price"), at).alias(n) for n, at in MIDDLE_PLACES.items())
     medians = Lookup.of(ranked.groupBy(*_MODEL_YEAR).agg(*middles))
     return medians.join_to(ranked.where(copies == 0), _MODEL_YEAR).select(
@@ -119,7 +118,7 @@ def comparable_listings(
     """
     asked = requests.dropna(subset=_CAR).where(F.col("kms_driven").between(0, settings.max_kms))
     stop = F.least("kms_driven", F.lit(settings.max_kms + 1))
-    offers = listings.dropna(subset=_CAR).withColumn("stop", stop)
+    offers = named_models(listings).withColumn("stop", stop)
     stops = (
         ordering.top_per_group(offers, [*_CAR, "stop"], ["kms_driven", "listing_id"], count)
         .groupBy(*_CAR, "stop")

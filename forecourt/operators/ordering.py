@@ -1,93 +1,143 @@
 """Ranks, neighbours and exact quantiles within groups of any size.
 
 A plain window sorts each group in one task, which fails when one group holds much of the table.
-Here rows are first cut into ordered slices of similar size. Windows then run within a slice, and
-only one summary row per slice passes between the slices of a group.
+Here such crowded groups are cut into ordered slices of similar size. Windows then run within a
+slice, and only one summary row per slice passes between the slices of a group.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import CrowdedKeys
 from forecourt.sources.scratch import checkpoint
 
 Place = Callable[[Column], Column]
 
-_SLICE, _GROUP = "_slice", "_group"
+_SLICE, _GROUP, _LINK = "_slice", "_group", "_link"
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `by` and ordered by `order_by`, which must be unique within a group."""
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> None:
-        """Slice `rows`, unless they come from another `OrderedGroups` with the same order."""
-        if _SLICE not in rows.columns:
-            ranges = rows.repartitionByRange(*by, *order_by)
-            rows = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        self._rows = rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
-        self._order = F.struct(*order_by)
-        self._within = Window.partitionBy(_SLICE, *by).orderBy(*order_by)
-        self._across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-
-    def running_total(self, weight: Column) -> DataFrame:
+    rows: DataFrame
+    by: Sequence[str]
+    order_by: Sequence[str]
+    sliced: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> "OrderedGroups":
+        """Compute `rows` once, and move the crowded groups among them into slices."""
+        rows = checkpoint(rows)
+        crowded = CrowdedKeys.of(rows, by)
+        if not crowded.tasks:
+            return cls(rows, by, order_by)
+        ranges = rows.where(crowded.may_be_crowded()).repartitionByRange(*by, *order_by)
+        sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(rows.where(~crowded.may_be_crowded()), by, order_by, sliced)
+
+    def to_frame(self) -> DataFrame:
+        """All rows, with the columns added so far."""
+        return self.rows if self.sliced is None else self.rows.unionByName(self.sliced.drop(_SLICE))
+
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows, without slicing anew."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, rows=self.rows.where(condition), sliced=sliced)
+
+    def with_running_total(self, weight: Column) -> "OrderedGroups":
         """Add `before`, the weight of the group's earlier rows, and `total`, that of all rows."""
-        linked = self._link_slices(
+
+        def within(window: WindowSpec) -> dict[str, Column]:
+            so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            return {"before": so_far - weight, "total": F.sum(weight).over(_whole(window))}
+
+        return self._with_windows(
+            within,
             summary=[F.sum(weight).alias("weight")],
             links={
-                "_before": F.sum("weight").over(self._across) - F.col("weight"),
-                "_total": F.sum("weight").over(_whole(self._across)),
+                "before": (F.sum("weight").over(_across()) - F.col("weight"), operator.add),
+                "total": (F.sum("weight").over(_whole(_across())) - F.col("weight"), operator.add),
             },
         )
-        so_far = F.sum(weight).over(self._within.rowsBetween(Window.unboundedPreceding, 0))
-        return linked.withColumns(
-            {
-                "before": F.coalesce("_before", F.lit(0)) + so_far - weight,
-                "total": F.coalesce("_total", F.sum(weight).over(_whole(self._within))),
-            }
-        ).drop("_before", "_total")
 
-    def neighbours(self, *columns: str) -> DataFrame:
+    def with_neighbours(self, *columns: str) -> "OrderedGroups":
         """Add `place`, from 1, and structs of `columns` in the `previous` and `following` row.
 
         The structs are null at the ends of a group.
         """
-        value = F.struct(*columns)
-        linked = self._link_slices(
+        value, order = F.struct(*columns), F.struct(*self.order_by)
+
+        def within(window: WindowSpec) -> dict[str, Column]:
+            return {
+                "place": F.row_number().over(window).cast("bigint"),
+                "previous": F.lag(value).over(window),
+                "following": F.lead(value).over(window),
+            }
+
+        return self._with_windows(
+            within,
             summary=[
                 F.count("*").alias("size"),
-                F.min_by(value, self._order).alias("head"),
-                F.max_by(value, self._order).alias("tail"),
+                F.min_by(value, order).alias("head"),
+                F.max_by(value, order).alias("tail"),
             ],
             links={
-                "_before": F.sum("size").over(self._across) - F.col("size"),
-                "_previous": F.lag("tail").over(self._across),
-                "_following": F.lead("head").over(self._across),
+                "place": (F.sum("size").over(_across()) - F.col("size"), operator.add),
+                "previous": (F.lag("tail").over(_across()), F.coalesce),
+                "following": (F.lead("head").over(_across()), F.coalesce),
             },
         )
-        return linked.withColumns(
-            {
-                "place": F.coalesce("_before", F.lit(0)) + F.row_number().over(self._within),
-                "previous": F.coalesce(F.lag(value).over(self._within), "_previous"),
-                "following": F.coalesce(F.lead(value).over(self._within), "_following"),
-            }
-        ).drop("_before", "_previous", "_following")
 
-    def _link_slices(self, summary: Sequence[Column], links: Mapping[str, Column]) -> DataFrame:
-        pieces = self._rows.groupBy(_SLICE, _GROUP).agg(*summary)
+    def _with_windows(
+        self,
+        within: Callable[[WindowSpec], dict[str, Column]],
+        summary: Sequence[Column],
+        links: Mapping[str, tuple[Column, Callable[[Column, Column], Column]]],
+    ) -> "OrderedGroups":
+        """Add the columns of `within`.
+
+        For slices, `links` gives per column what the group's other slices contribute, computed
+        from their `summary`, and how to combine that with the value within the slice.
+        """
+        rows = self.rows.withColumns(within(Window.partitionBy(*self.by).orderBy(*self.order_by)))
+        if self.sliced is None:
+            return replace(self, rows=rows)
+
+        keyed = self.sliced.withColumn(_GROUP, F.struct(F.lit(0), *self.by))
+        contributed = F.struct(*(link.alias(name) for name, (link, _) in links.items()))
         spanning = (
-            pieces.withColumns({**links, "slices": F.count("*").over(_whole(self._across))})
+            keyed.groupBy(_SLICE, _GROUP)
+            .agg(*summary)
+            .withColumns({_LINK: contributed, "slices": F.count("*").over(_whole(_across()))})
             .where(F.col("slices") > 1)
-            .select(_SLICE, _GROUP, *links)
+            .select(_SLICE, _GROUP, _LINK)
         )
+        own = within(Window.partitionBy(_SLICE, *self.by).orderBy(*self.order_by))
+        combined = {
+            name: F.coalesce(combine(F.col(name), F.col(_LINK)[name]), name)
+            for name, (_, combine) in links.items()
+        }
         # Only the first and last group of a slice reach into another: two rows per slice at most.
-        return self._rows.join(F.broadcast(spanning), [_SLICE, _GROUP], "left").drop(_GROUP)
+        linked = keyed.withColumns(own).join(F.broadcast(spanning), [_SLICE, _GROUP], "left")
+        return replace(self, rows=rows, sliced=linked.withColumns(combined).drop(_GROUP, _LINK))
+
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], weight: Column
+) -> DataFrame:
+    """`rows` with the columns of `OrderedGroups.with_running_total`."""
+    return OrderedGroups.of(rows, by, order_by).with_running_total(weight).to_frame()
 
 
 def numbered(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add column `name`: the row's place in the whole table, from 1."""
-    ranked = OrderedGroups(rows, [], order_by).running_total(F.lit(1))
+    ranked = running_totals(rows, [], order_by, F.lit(1))
     return ranked.select(*rows.columns, (F.col("before") + 1).alias(name))
 
 
@@ -111,7 +161,7 @@ def order_statistics(
     A place is a function of the group's size and counts from 1. Beyond the group it gives null.
     """
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("copies"))
-    ranked = OrderedGroups(counts, by, [value]).running_total(F.col("copies"))
+    ranked = running_totals(counts, by, [value], F.col("copies"))
     picks = [value_at(F.col(value), place).alias(name) for name, place in places.items()]
     return ranked.groupBy(*by).agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("size"), *picks)
 
@@ -144,5 +194,9 @@ def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return order_statistics(rows, by, value, MIDDLE_PLACES).withColumn("median", middle_mean())
 
 
+def _across() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_SLICE)
+
+
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

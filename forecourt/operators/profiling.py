@@ -66,9 +66,10 @@ def price_skew(listings: DataFrame) -> DataFrame:
     """Location, spread and skew of the prices from 0 up, in rupees and on the log scale."""
     copies = F.col("copies")
     priced = listings.where(F.col("price") >= 0)
-    counts = checkpoint(priced.groupBy("price").agg(F.count("*").alias("copies")))
+    counts = priced.groupBy("price").agg(F.count("*").alias("copies"))
+    prices = ordering.OrderedGroups.of(counts, [], ["price"])
     scales = {"rupees": F.col("price").cast("double"), "log": F.log1p("price")}
-    means = counts.agg(*(F.sum(value * copies) / F.sum(copies) for value in scales.values()))
+    means = prices.to_frame().agg(*(F.sum(v * copies) / F.sum(copies) for v in scales.values()))
 
     def describe(scale: str, value: Column, mean: float | None) -> Column:
         centre = F.lit(mean).cast("double")
@@ -87,7 +88,7 @@ def price_skew(listings: DataFrame) -> DataFrame:
         )
 
     rows = F.array(*map(describe, scales, scales.values(), means.collect()[0]))
-    ranked = ordering.OrderedGroups(counts, [], ["price"]).running_total(copies)
+    ranked = prices.with_running_total(copies).to_frame()
     return ranked.agg(rows.alias("rows")).select(F.inline("rows"))
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import display
-from forecourt.functions.columns import all_true, first_true, is_one_of, largest_magnitude
+from forecourt.functions.columns import (
+    all_true,
+    evaluated_once,
+    first_true,
+    is_one_of,
+    largest_magnitude,
+)
 from forecourt.models import linear
 from forecourt.models.linear import ModelVersions, PriceModel
 from forecourt.settings import DEFAULTS, Settings
@@ -29,7 +35,7 @@ def score_requests(
     terms = model.terms
     valid = F.col("error").isNull()
     error = first_true(_failures(linear.fuel_effect(terms).isNotNull(), settings))
-    return model.encode(requests.withColumn("error", error)).withColumns(
+    return model.encode(requests.withColumn("error", evaluated_once(error))).withColumns(
         {
             "predicted_price": F.when(valid, F.expm1(linear.predict_log_price(terms))),
             "low_confidence": valid & flag_low_confidence(settings),

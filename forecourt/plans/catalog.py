@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from forecourt.job import Job, JobOptions
 from forecourt.operators import catalog, scoring
 from forecourt.sources import catalog_json
-from forecourt.sources.scratch import checkpoint
 
 
 def read_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -36,7 +35,7 @@ def read_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOption
 def publish_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
     """List each company's models from all clean listings, and publish them as JSON in `catalog`."""
     job = Job(spark, data_dir, **options)
-    companies = checkpoint(catalog.build_catalog(job.clean_listings()))
+    companies = catalog.build_catalog(job.clean_listings())
     job.report("catalog", file=catalog_json.write_catalog_file(companies, job.output("catalog")))
     return companies
 

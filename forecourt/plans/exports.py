@@ -72,7 +72,7 @@ def _read_feed(
     job: Job, feed: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     inspected = csv_files.inspect_files(job.files(feed), required)
-    unreadable = inspected.where(F.col("problem").isNotNull()).drop("csv_text")
+    unreadable = inspected.where(F.col("problem").isNotNull()).drop("csv_text", "lines")
     stored = job.output(f"unreadable_{feed}").replace(unreadable)
     job.report(f"unreadable_{feed}", files=stored.count())
     return csv_files.only_records(csv_files.split_records(inspected, [*required, *optional]))

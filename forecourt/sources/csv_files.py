@@ -5,14 +5,14 @@ broken. Here a file is one row, (`file_id`, `csv_text`), and built-in functions
 records without a shuffle. For one large file use `forecourt.sources.csv_table`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions import parsing
-from forecourt.functions.columns import evaluated_once
+from forecourt.functions.columns import evaluated_once, first_true
 
 # Header names, exactly as the feeds spell them. A column is named after its header in lower case.
 LISTING_HEADERS = ("name", "company", "year", "Price", "kms_driven", "fuel_type")
@@ -45,11 +45,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Only a quote at the start of a field is special. The quantifiers are possessive, so matching
 # takes linear time and constant stack on files of any length.
-_QUOTED = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:"{_QUOTED}"|(?!")){_PLAIN}'
-_FIELD_PARTS = rf',(?:"({_QUOTED})")?+({_PLAIN})'
-_NEXT_LINE = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_NEXT_LINE = r"\G(?:\r?\n)*+(?!\z)"
 
 
 def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     Spark does not list files of zero bytes.
     """
     files = reader.option("pathGlobFilter", "*.[cC][sS][vV]").text(folder, wholetext=True)
-    name = F.col("_metadata.file_name")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     number = parsing.unsigned_number(F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.csv\z", 1))
     return files.select(
         F.coalesce(number, F.xxhash64(name)).alias("file_id"),
@@ -69,28 +68,30 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
 
 
 def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Add each file's `header`, its `problem` if it cannot be read, and its `missing_columns`.
+    """Add each file's `header`, non-empty `lines`, `missing_columns` and, if any, its `problem`.
 
     The problem is `malformed` for an unclosed quote or a record wider than the header, and else
     `missing_columns` if the header lacks a required name.
     """
     text = F.coalesce("csv_text", F.lit(""))
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    header = _fields(F.regexp_extract("csv_text", _NEXT_LINE, 1))
-    well_formed = F.concat(
-        F.lit(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,"),
+    first_line = F.regexp_extract("csv_text", rf"{_NEXT_LINE}({_FIELD}(?:,{_FIELD})*+)", 1)
+    # Either a line no wider than the header, or else all that is left, which captures nothing.
+    line_or_rest = F.concat(
+        F.lit(rf"{_NEXT_LINE}(?:({_FIELD}(?:,{_FIELD}){{0,"),
         (F.size("header") - 1).cast("string"),
-        F.lit(r"}+(?:\r?\n|\z))*+\z"),
+        F.lit(r"}+)(?:\r?\n|\z)|(?s:.++))"),
     )
     absent = F.array_except(F.lit(sorted(required)), "header")
-    problem = F.when(~F.regexp_like("csv_text", well_formed), "malformed").when(
-        F.size(absent) > 0, "missing_columns"
+    problem = first_true(
+        {"malformed": F.array_contains("lines", ""), "missing_columns": F.size(absent) > 0}
     )
     missing = F.when(F.col("problem") == "missing_columns", absent).otherwise(F.array())
     return (
         files.withColumn("csv_text", text)
-        .withColumn("header", evaluated_once(header))
-        .withColumn("problem", evaluated_once(problem))
+        .withColumn("header", evaluated_once(F.transform(_fields(first_line), _unquoted)))
+        .withColumn("lines", evaluated_once(F.regexp_extract_all("csv_text", line_or_rest, 1)))
+        .withColumn("problem", problem)
         .withColumn("missing_columns", missing)
     )
 
@@ -102,18 +103,18 @@ def split_records(inspected: DataFrame, headers: Sequence[str]) -> DataFrame:
     Fields are text; missing values, short records and absent headers give null.
     """
     places = {name.lower(): F.array_position("header", name).cast("int") - 1 for name in headers}
-    all_lines = F.regexp_extract_all("csv_text", F.lit(_NEXT_LINE), 1)
-    lines = F.slice(all_lines, 2, F.octet_length("csv_text"))
+    lines = F.when(F.col("problem").isNull(), F.slice("lines", 2, F.size("lines")))
     file_columns = ["file_id", "problem", "missing_columns"]
-    records = inspected.withColumns(places).select(
-        *file_columns,
-        *places,
-        F.posexplode_outer(F.when(F.col("problem").isNull(), lines)).alias("index", "line"),
-    )
-    return records.withColumns(_field_parts(F.col("line"))).select(
-        *file_columns,
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        *(null_if_missing(_field_at(F.col(name))).alias(name) for name in places),
+    return (
+        inspected.withColumns(places)
+        .select(*file_columns, *places, F.posexplode_outer(lines).alias("index", "line"))
+        .withColumn("fields", _fields(F.col("line")))
+        .withColumns({name: _unquoted(F.get("fields", F.col(name))) for name in places})
+        .select(
+            *file_columns,
+            (F.col("index").cast("bigint") + 1).alias("record_no"),
+            *(null_if_missing(F.col(name)).alias(name) for name in places),
+        )
     )
 
 
@@ -133,23 +134,12 @@ def with_trusted_types(records: DataFrame) -> DataFrame:
     return records.withColumns({name: parsing.signed_number(F.col(name)) for name in numbers})
 
 
-def _field_parts(line: Column) -> Mapping[str, Column]:
-    """Per field of a line, the part between its quotes and the part outside them."""
-    delimited = F.concat(F.lit(","), line)
-    return {
-        "quoted": F.regexp_extract_all(delimited, F.lit(_FIELD_PARTS), 1),
-        "plain": F.regexp_extract_all(delimited, F.lit(_FIELD_PARTS), 2),
-    }
-
-
-def _field_at(place: Column) -> Column:
-    return _unquoted(F.get("quoted", place), F.get("plain", place))
-
-
 def _fields(line: Column) -> Column:
-    parts = _field_parts(line)
-    return F.zip_with(parts["quoted"], parts["plain"], _unquoted)
+    after_comma = rf',((?:"{_QUOTED}")?+[^,]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)
 
 
-def _unquoted(quoted: Column, plain: Column) -> Column:
-    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
+    content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), content).otherwise(field)
