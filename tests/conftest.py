@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators.lookup import BROADCAST_BYTES, ROWS_PER_TASK
 from forecourt.session import build_session
-from tests.helpers import session_settings
+from tests import made_up
+from tests.helpers import AS_IF_LARGE, add_tables, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,18 +23,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples() -> Path:
+    """The folder that holds the sample data sets."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def market_dir(tmp_path_factory) -> str:
+    """A data folder with all tables of the made-up market."""
+    return add_tables(tmp_path_factory.mktemp("market"), **made_up.market())
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, salted keys, many slices."""
-    large = {
-        BROADCAST_BYTES: "0",
-        ROWS_PER_TASK: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request, spark):
+    """Run a test once on the paths for small inputs and once on those for large ones."""
+    with session_settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield

@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results."""
 
+import json
 import math
 import uuid
 from collections.abc import Iterable, Mapping
@@ -11,9 +12,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from forecourt.operators.lookup import BROADCAST_BYTES
+from forecourt.operators.skew import MIN_CROWD
+from forecourt.sources.store import StoredTable
 from forecourt.sources.tables import SCHEMAS
 from forecourt.statements import statement
 
+# Makes small inputs take the paths of large ones: no broadcasts, salted keys and many slices.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    MIN_CROWD: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -49,19 +61,38 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def column(rows: DataFrame, name: str, by: str) -> dict:
+    """The values of one column by those of another."""
+    return dict(rows.select(by, name).collect())
+
+
+def stored(spark, out_dir: Path, name: str) -> DataFrame:
+    return StoredTable(spark, f"{out_dir}/{name}").read()
+
+
+def reports(out_dir: Path, topic: str) -> list[dict]:
+    """What jobs have reported under a topic, oldest first."""
+    paths = Path(out_dir, "reports", topic).glob("*.json")
+    found = [json.loads(path.read_text()) for path in paths]
+    return sorted(found, key=lambda report: report.pop("reported_at"))
+
+
 def by_sql(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements, computed by DuckDB."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.register(table, pq.read_table(path) if path.exists() else as_arrow(table, []))
+            rows = pq.read_table(path) if path.exists() else as_arrow(table, [])
+            connection.register(table, rows)
         return connection.sql(statement(name)).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-7) -> None:
+def assert_same_table(
+    actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-7
+) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by `tolerance`."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _described(found) == _described(expected)
     assert found.num_rows == expected.num_rows
     for ours, theirs in zip(_in_order(found), _in_order(expected), strict=True):
@@ -90,8 +121,8 @@ def session_settings(spark, settings: Mapping[str, str]):
 
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
+        (name, f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind))
+        for name, kind in zip(table.schema.names, table.schema.types, strict=True)
     ]
 
 
