@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from forecourt.models.linear import PriceModel
 from forecourt.operators import cleaning
+from forecourt.operators.identity import with_listing_ids
 from forecourt.operators.split import Split, split_listings
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources import csv_files, filesystem, model_store, scratch, tables
+from forecourt.sources import csv_files, csv_table, filesystem, model_store, scratch, tables
 from forecourt.sources.store import StoredTable
 
 _log = logging.getLogger("forecourt")
 
+_CSV_TABLES = {
+    "raw_listings": csv_table.read_listings,
+    "trusted_listings": csv_table.read_trusted_listings,
+}
+
 
 class JobOptions(TypedDict, total=False):
     """The keyword arguments that every job takes; `Job` describes them."""
@@ -35,7 +41,8 @@ class Job:
     """The surroundings of one run.
 
     Attributes:
-        data_dir: the folder of the input tables.
+        data_dir: the folder of the input tables, each named `<table>.parquet`. The two listing
+            tables may also be plain CSV: `raw_listings.csv` and `trusted_listings.csv`.
         out_dir: where results, models, reports and stream progress are kept. Running a job again
             with the same folder replaces its results or resumes its stream. By default each run
             gets a new folder under `spark.checkpoint.dir`.
@@ -67,12 +74,16 @@ class Job:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return tables.read_table(self.spark, self.data_dir, name)
+        if name not in _CSV_TABLES or self._holds(name, "parquet") or not self._holds(name, "csv"):
+            return tables.read_table(self.spark, self.data_dir, name)
+        path = filesystem.join(self.data_dir, f"{name}.csv")
+        rows = _CSV_TABLES[name](self.spark, path, multi_line=self.settings.multi_line_csv)
+        return with_listing_ids(rows) if name == "raw_listings" else rows
 
     def has_input(self, name: str) -> bool:
-        """Whether an optional input is there, as a table or as a folder of CSV files."""
-        path = tables.table_path(self.data_dir, name)
-        return name in (self.csv_folders or {}) or filesystem.exists(self.spark, path)
+        """Whether an optional input is there, in any of its forms."""
+        as_table = self._holds(name, "parquet") or self._holds(name, "csv")
+        return as_table or name in (self.csv_folders or {})
 
     def files(self, name: str) -> DataFrame:
         """A CSV feed with one row per file, from its folder if one is given, else its table."""
@@ -118,3 +129,7 @@ class Job:
         line = json.dumps({"reported_at": datetime.now(UTC).isoformat(), **figures})
         path = filesystem.join(self.output_folder, "reports", topic, f"{uuid.uuid4().hex}.json")
         filesystem.create_file(self.spark, path, line + "\n")
+
+    def _holds(self, name: str, file_format: str) -> bool:
+        path = filesystem.join(self.data_dir, f"{name}.{file_format}")
+        return filesystem.exists(self.spark, path)

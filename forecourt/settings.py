@@ -17,6 +17,8 @@ class Settings:
     sub_brand_companies: tuple[str, ...] = ("Maruti",)
     # Stop at an unreadable price instead of setting the ad aside.
     strict_prices: bool = False
+    # Let quoted fields of a CSV table hold line breaks. Each file is then read by a single task.
+    multi_line_csv: bool = False
 
     # Training: the weight of the market mean in an encoding, counted in listings, and the split.
     smoothing: float = 10.0

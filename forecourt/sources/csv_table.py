@@ -1,7 +1,6 @@
 """CSV tables of any size with one column order, read in parallel by Spark's own reader."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
 from forecourt.sources import csv_files
@@ -9,7 +8,6 @@ from forecourt.sources.tables import require_columns
 
 # What Spark and other tools call an exported row index whose header is empty.
 _INDEX_COLUMNS = ("_c0", "Unnamed: 0")
-_COPIES_PER_BLOCK = 10_000
 
 
 def read_listings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -29,26 +27,11 @@ def read_trusted_listings(spark: SparkSession, path: str, *, multi_line: bool =
     return csv_files.with_trusted_types(listings.withColumnRenamed("Price", "price"))
 
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """Add `row_digest` and `copy_no`, which identify a row of a table that has no key.
-
-    They depend on the contents alone, so a split on them survives any reordering of the file.
-    """
-    columns = [named(name) for name in rows.columns]
-    first = F.col("_first")
-    # Copies are counted and dealt out again in blocks, so that no task gets all copies of a row.
-    blocks = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("row_digest", F.sha2(F.to_json(F.struct(*columns)), 256))
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_BLOCK))))
-        .repartition("row_digest", "_first")
-    )
-    copy_no = F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, F.col("_copies"))))
-    return blocks.select("row_digest", copy_no.alias("copy_no"), *columns)
-
-
 def _read_text_columns(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    # Without enforceSchema, a file with another column order fails instead of swapping columns.
-    table = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
+    schema = reader.csv(path).schema
+    # Unless the schema is enforced, a file with another column order fails instead of swapping
+    # columns. Spark cannot make that check against a header with an empty name.
+    unnamed = any(name == f"_c{place}" for place, name in enumerate(schema.names))
+    table = reader.csv(path, schema=schema, enforceSchema=unnamed)
     return table.select(*(csv_files.null_if_missing(named(c)).alias(c) for c in table.columns))

@@ -6,12 +6,15 @@ import random
 
 import pytest
 
+from forecourt import Settings
 from forecourt.errors import MissingColumnsError
+from forecourt.operators.identity import with_listing_ids
 from forecourt.plans import exports
+from forecourt.plans.training import train_price_model
 from forecourt.sources import csv_files, csv_table
 from forecourt.sources.tables import AD_FIELDS
 from tests import made_up
-from tests.helpers import column, frame, physical_plan, records, reports, stored
+from tests.helpers import assert_same_table, column, frame, physical_plan, records, reports, stored
 from tests.made_up import ad, as_csv
 
 
@@ -113,8 +116,20 @@ def test_the_vendors_row_index_is_dropped(spark, tmp_path, index_header):
         csv_table.read_listings(spark, str(path))
 
 
-def test_row_keys_are_unique_and_ignore_the_layout(spark):
-    rows = spark.range(25_000).selectExpr("if(id < 22000, null, id % 700) AS `a.b`", "'x' AS c")
-    keyed = set(csv_table.with_row_keys(rows).collect())
-    assert len({(row.row_digest, row.copy_no) for row in keyed}) == 25_000
-    assert keyed == set(csv_table.with_row_keys(rows.repartition(3)).collect())
+def test_listing_ids_are_unique_and_ignore_the_layout(spark, at_any_size):
+    rows = spark.range(25_000).selectExpr("if(id < 22000, null, id % 700) AS `a.b`", "'x' AS first")
+    numbered = with_listing_ids(rows).orderBy("listing_id")
+    assert [row.listing_id for row in numbered.collect()] == list(range(1, 25_001))
+    assert_same_table(numbered.drop("listing_id"), rows.toArrow())
+    assert_same_table(with_listing_ids(rows.repartition(3)), numbered.toArrow())
+
+
+def test_a_model_is_trained_from_two_plain_csv_tables(spark, tmp_path):
+    ads = made_up.ads(200)
+    (tmp_path / "raw_listings.csv").write_text(as_csv(ads), "utf-8")
+    (tmp_path / "trusted_listings.csv").write_text(",company,year,Price,kms_driven\n0,A,1,2,3\n")
+    options = {"out_dir": tmp_path, "settings": Settings(multi_line_csv=True)}
+    terms = column(train_price_model(spark, str(tmp_path), **options), "coefficient", by="feature")
+    assert terms["year"] > 0
+    assert reports(tmp_path, "cleaning")[0]["rows_in"] == len(ads)
+    assert reports(tmp_path, "reconciliation")[0]["only_trusted"] == 1

@@ -23,9 +23,11 @@ SALVAGE = [
     ({"year": "2015 or 2016"}, {"year": None}),
     ({"year": None, "name": "Orvel Larch 2000 cc"}, {"year": None}),
     ({"price": "4.35 Lakh"}, {"price": 435_000, "repaired": ["price"], "usable": True}),
-    *(({"price": p}, {"price": 315_000}) for p in ("₹ 3,15,000", "Rs.315k", "3,15,000/-", "३१५०००")),
+    *(({"price": p}, {"price": 315_000}) for p in ("₹ 3,15,000", "Rs.315k", "3,15,000/-")),
+    ({"price": "३१५०००"}, {"price": 315_000}),
     ({"price": "1.2 crore"}, {"price": 12_000_000}),
-    *(({"price": p}, {"price": None}) for p in ("Ask For Price", "9" * 30, "3-4 lakh", "call 5550100")),
+    *(({"price": p}, {"price": None}) for p in ("Ask For Price", "9" * 30, "3-4 lakh")),
+    ({"price": "call 5550100"}, {"price": None}),
     ({"kms_driven": "33,000kms"}, {"kms_driven": 33_000}),
     ({"kms_driven": "1.2 lakh kms"}, {"kms_driven": 120_000}),
     ({"kms_driven": "1,000miles"}, {"kms_driven": 1609}),

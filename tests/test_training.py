@@ -112,7 +112,7 @@ def test_unknown_fuels_set_no_indicator(spark):
     [
         (listings(0), "no training rows"),
         (listings(3, price=-1), "3 training rows have a negative price"),
-        (listings(5000, fuel_type=lambda rows: rows.index.astype(str)), "more than 4096 fuel types"),
+        (listings(5000, fuel_type=list(map(str, range(5000)))), "more than 4096 fuel types"),
     ],
 )
 def test_unusable_training_rows_are_a_clear_error(spark, rows, message):
