@@ -13,8 +13,22 @@ def named(name: str) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A nested literal (struct, array or map), which the optimizer folds before the job runs."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    """A nested literal (a struct or an array), which the optimizer folds before the job runs."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def value_for(key: Column, keys: Column, values: Column) -> Column:
+    """The entry of array `values` at the place of `key` in array `keys`, or null.
+
+    The keys are searched from the front, so the commonest should come first.
+    """
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+
+
+def mapped(text: Column, values: Mapping[str, object], value_type: str) -> Column:
+    """`value_for` with the keys and values of a dictionary."""
+    keys = constant(list(values), "array<string>")
+    return value_for(text, keys, constant(list(values.values()), f"array<{value_type}>"))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from forecourt.concurrency import together
 from forecourt.models.linear import PriceModel
 from forecourt.operators import cleaning
 from forecourt.operators.identity import with_listing_ids
@@ -36,7 +37,7 @@ class JobOptions(TypedDict, total=False):
     settings: Settings
 
 
-@dataclass(frozen=True)
+@dataclass
 class Job:
     """The surroundings of one run.
 
@@ -60,17 +61,10 @@ class Job:
     csv_folders: Mapping[str, str] | None = None
     settings: Settings = DEFAULTS
 
-    @cached_property
-    def output_folder(self) -> str:
-        """The folder that this run writes to."""
-        folder = str(self.out_dir or scratch.fresh_path(self.spark, "output"))
-        _log.info("writing to %s", folder)
-        return folder
-
-    @property
-    def model_folder(self) -> str:
-        """The folder that saved models are loaded from."""
-        return str(self.model_dir or self.data_dir)
+    def __post_init__(self) -> None:
+        self.out_dir = str(self.out_dir or scratch.fresh_path(self.spark, "output"))
+        self.model_dir = str(self.model_dir or self.data_dir)
+        _log.info("any outputs go to %s", self.out_dir)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -117,17 +111,22 @@ class Job:
 
     def current_model(self) -> PriceModel:
         """The saved model with the highest version."""
-        return model_store.load_model(self.spark, self.model_folder)
+        return model_store.load_model(self.spark, self.model_dir)
 
     def output(self, name: str) -> StoredTable:
         """One of the run's stored results."""
-        return StoredTable(self.spark, filesystem.join(self.output_folder, name))
+        return StoredTable(self.spark, filesystem.join(self.out_dir, name))
+
+    def store(self, **results: DataFrame) -> list[DataFrame]:
+        """Replace several stored results side by side, and return them as stored."""
+        writes = [partial(self.output(name).replace, rows) for name, rows in results.items()]
+        return together(self.spark, *writes)
 
     def report(self, topic: str, **figures: object) -> None:
         """Log figures, and keep them as a line of JSON in the folder `reports/<topic>`."""
         _log.info("%s: %s", topic, figures)
         line = json.dumps({"reported_at": datetime.now(UTC).isoformat(), **figures})
-        path = filesystem.join(self.output_folder, "reports", topic, f"{uuid.uuid4().hex}.json")
+        path = filesystem.join(self.out_dir, "reports", topic, f"{uuid.uuid4().hex}.json")
         filesystem.create_file(self.spark, path, line + "\n")
 
     def _holds(self, name: str, file_format: str) -> bool:

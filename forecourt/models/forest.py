@@ -25,7 +25,7 @@ from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import filesystem
 from forecourt.sources.scratch import checkpoint
-from forecourt.sources.store import StoredFolder
+from forecourt.sources.store import StoredFolder, write_tables
 from forecourt.sources.tables import small_table
 
 # The feature that carries each input of a request.
@@ -134,8 +134,7 @@ class ForestModel:
         trend = small_table(store.spark, _TREND_COLUMNS, [asdict(self.trend).values()])
         tables = {"trend": trend, "companies": self.companies.table, "models": self.models.table}
         with store.writing() as folder:
-            for name, table in tables.items():
-                table.write.parquet(filesystem.join(folder, name))
+            write_tables(store.spark, {filesystem.join(folder, n): t for n, t in tables.items()})
             self.forest.save(filesystem.join(folder, "forest"))
 
     @classmethod

@@ -8,11 +8,11 @@ import numpy as np
 from forecourt.models.least_squares import squared_error
 from forecourt.models.linear import Coefficients
 from forecourt.models.moments import Moments
-from forecourt.operators.encoding import NUMERIC_FEATURES
 
 # A fit has converged when its objective is provably within this share of the minimum.
 _TOLERANCE = 1e-8
-_MAX_SWEEPS = 50_000
+_MAX_SWEEPS = 10_000
+_BISECTIONS = 60
 
 
 @dataclass(frozen=True)
@@ -25,55 +25,66 @@ class LassoFit:
 
 
 def fit_lasso(by_fuel: Mapping[str, Moments], penalty: float) -> LassoFit:
-    """Minimise half the mean squared log error plus `penalty` times the standardised L1 norm."""
-    fuels = sorted(by_fuel)
-    size, mean, covariance = _with_indicators([by_fuel[fuel] for fuel in fuels])
-    spread = np.sqrt(np.diag(covariance)[:-1])
+    """Minimise half the mean squared log error plus `penalty` times the standardised L1 norm.
+
+    Each sweep solves the intercept and all fuel effects exactly for the current slopes, and then
+    improves the slopes one by one. Sweeps end when the duality gap has closed.
+    """
+    parts = list(by_fuel.values())
+    total = Moments.pooled(parts)
+    shares = np.array([part.weight for part in parts]) / total.weight
+    fuel_spread = np.sqrt(shares * (1 - shares))
+    spread = np.sqrt(np.diag(total.scatter)[:-1] / total.weight)
+    # From here on the features are standardised, and a constant one is zero.
     unscale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    standardised, converged = _descend(
-        correlation=covariance[:-1, :-1] * np.outer(unscale, unscale),
-        with_target=covariance[:-1, -1] * unscale,
-        target_variance=covariance[-1, -1],
-        penalty=penalty,
-    )
-    weights = standardised * unscale
-    slopes, effects = np.split(weights, [len(NUMERIC_FEATURES)])
+    scales = np.append(unscale, float(total.scatter[-1, -1] > 0))
+    means = (np.array([part.mean for part in parts]) - total.mean) * scales
+    within = sum(part.scatter for part in parts) / total.weight * np.outer(scales, scales)
+    covariance = total.scatter / total.weight * np.outer(scales, scales)
+
+    weights = np.zeros(len(spread))
+    for _ in range(_MAX_SWEEPS):
+        contrast = np.append(-weights, 1.0)
+        level, effects = _fuel_effects(means @ contrast, shares, penalty * fuel_spread / shares)
+        bias = means @ contrast - level - effects
+        with_residual = within @ contrast + means.T @ (shares * bias)
+
+        error = contrast @ within @ contrast + shares @ bias**2
+        primal = error / 2 + penalty * (np.abs(weights).sum() + fuel_spread @ np.abs(effects))
+        shrink = penalty / max(np.abs(with_residual[:-1]).max(), penalty)
+        dual = shrink * with_residual[-1] - shrink**2 * error / 2
+        converged = bool(primal - dual <= _TOLERANCE * primal)
+        if converged:
+            break
+        for j, weight in enumerate(weights):
+            weights[j] = _shrunk(weight + with_residual[j], penalty)
+            with_residual -= covariance[j] * (weights[j] - weight)
+
+    slopes = weights * unscale
     fit = Coefficients(
-        intercept=float(mean[-1] - weights @ mean[:-1]),
+        intercept=float(total.mean[-1] + level - slopes @ total.mean[:-1]),
         slopes=tuple(slopes.tolist()),
-        fuel_effects=dict(zip(fuels, effects.tolist(), strict=True)),
+        fuel_effects=dict(zip(by_fuel, effects.tolist(), strict=True)),
     )
-    objective = squared_error(fit, by_fuel) / (2 * size) + penalty * np.abs(standardised).sum()
+    norm = np.abs(weights).sum() + fuel_spread @ np.abs(effects)
+    objective = squared_error(fit, by_fuel) / (2 * total.weight) + penalty * norm
     return LassoFit(fit, float(objective), converged)
 
 
-def _with_indicators(parts: list[Moments]) -> tuple[float, np.ndarray, np.ndarray]:
-    """Row count, mean and covariance of the numeric features, the indicators and the target."""
-    total = Moments.pooled(parts)
-    shares = np.array([part.weight for part in parts]) / total.weight
-    offsets = np.array([part.mean for part in parts]) - total.mean
-    mixed = shares[:, None] * offsets * (np.diag(total.scatter) > 0)
-    among_indicators = np.diag(shares) - np.outer(shares, shares)
-    covariance = np.block([[total.scatter / total.weight, mixed.T], [mixed, among_indicators]])
-    target = len(NUMERIC_FEATURES)
-    order = [*range(target), *range(target + 1, len(covariance)), target]
-    return total.weight, np.append(total.mean, shares)[order], covariance[np.ix_(order, order)]
-
-
-def _descend(
-    correlation: np.ndarray, with_target: np.ndarray, target_variance: float, penalty: float
-) -> tuple[np.ndarray, bool]:
-    """Cyclic coordinate descent until the duality gap closes."""
-    weights = np.zeros(len(with_target))
-    for _ in range(_MAX_SWEEPS):
-        for j in np.flatnonzero(np.diag(correlation)):
-            pull = weights[j] + with_target[j] - correlation[j] @ weights
-            weights[j] = pull - np.clip(pull, -penalty, penalty)
-        gradient = with_target - correlation @ weights
-        unexplained = target_variance - with_target @ weights
-        error = unexplained - gradient @ weights
-        primal = error / 2 + penalty * np.abs(weights).sum()
-        shrink = penalty / max(np.abs(gradient).max(), penalty)
-        if primal - (shrink * unexplained - shrink**2 * error / 2) <= _TOLERANCE * primal:
-            return weights, True
-    return weights, False
+def _fuel_effects(
+    misses: np.ndarray, shares: np.ndarray, limits: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The common level and the effects that leave each fuel a bias within its limit.
+
+    The level is the one at which those biases cancel out.
+    """
+    low, high = misses.min(), misses.max()
+    for _ in range(_BISECTIONS):
+        level = (low + high) / 2
+        too_low = shares @ np.clip(misses - level, -limits, limits) > 0
+        low, high = (level, high) if too_low else (low, level)
+    return level, _shrunk(misses - level, limits)
+
+
+def _shrunk(values: np.ndarray, by: np.ndarray | float) -> np.ndarray:
+    return values - np.clip(values, -by, by)

@@ -25,7 +25,7 @@ def fit_linear_model(
     The indicators add up to the intercept, so many fits are equally good. This is the one with
     the least sum of squared coefficients, the intercept aside; its fuel effects sum to zero.
     """
-    fuels = sorted(by_fuel)
+    fuels = sorted(by_fuel, key=lambda fuel: (-by_fuel[fuel].weight, fuel))
     used = [NUMERIC_FEATURES.index(feature) for feature in features]
     within = sum(by_fuel[fuel].scatter for fuel in fuels)
     means = np.array([by_fuel[fuel].mean for fuel in fuels])

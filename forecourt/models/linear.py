@@ -1,24 +1,24 @@
 """The log-linear price model: ln(1 + price) = intercept + slopes * features + fuel effect."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import constant, value_for
 from forecourt.operators import encoding
 from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders
 from forecourt.operators.lookup import Lookup
 
-_TERMS = "struct<intercept: double, slopes: array<double>, fuel_effects: map<string,double>>"
+_TERMS = "struct<intercept:double,slopes:array<double>,fuels:array<string>,effects:array<double>>"
 
 COEFFICIENT_COLUMNS = {"position": "int", "feature": "string", "coefficient": "double"}
 
 
 @dataclass(frozen=True)
 class Coefficients:
-    """The terms of one fit. `slopes` follow the order of `NUMERIC_FEATURES`."""
+    """The terms of one fit. `slopes` follow `NUMERIC_FEATURES`; common fuels should come first."""
 
     intercept: float
     slopes: tuple[float, ...]
@@ -41,12 +41,12 @@ class Coefficients:
 
     def as_column(self) -> Column:
         """The terms as a literal for `predict_log_price`."""
-        return constant(asdict(self), _TERMS)
+        return constant(_as_terms(self), _TERMS)
 
 
 def terms_array(fits: Sequence[Coefficients]) -> Column:
     """Several fits as a literal array, so that each row can pick its own."""
-    return constant([asdict(fit) for fit in fits], f"array<{_TERMS}>")
+    return constant([_as_terms(fit) for fit in fits], f"array<{_TERMS}>")
 
 
 def slope(terms: Column, feature: str) -> Column:
@@ -56,7 +56,7 @@ def slope(terms: Column, feature: str) -> Column:
 
 def fuel_effect(terms: Column) -> Column:
     """The coefficient of the row's fuel, or null for a fuel that the fit does not know."""
-    return F.try_element_at(terms["fuel_effects"], F.col("fuel_type"))
+    return value_for(F.col("fuel_type"), terms["fuels"], terms["effects"])
 
 
 def predict_log_price(terms: Column) -> Column:
@@ -145,5 +145,10 @@ class ModelVersions:
         return F.array_max(saved["version"])
 
     def _of_row(self, per_release: Column) -> Column:
-        place = F.array_position(constant(self.versions, "array<bigint>"), F.col("model_version"))
-        return F.get(per_release, place.cast("int") - 1)
+        versions = constant(self.versions, "array<bigint>")
+        return value_for(F.col("model_version"), versions, per_release)
+
+
+def _as_terms(fit: Coefficients) -> dict[str, object]:
+    fuels, effects = list(fit.fuel_effects), list(fit.fuel_effects.values())
+    return {"intercept": fit.intercept, "slopes": fit.slopes, "fuels": fuels, "effects": effects}

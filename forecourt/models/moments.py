@@ -19,12 +19,12 @@ _VALUE_NOISE = 1e-26
 
 def moment_columns(variables: Sequence[str]) -> list[Column]:
     """Aggregates `mean_<a>` and `scatter_<a>_<b>`, the summed products of deviations."""
-    means = [F.avg(name).alias(f"mean_{name}") for name in variables]
+    means = [f"avg({name}) AS mean_{name}" for name in variables]
     scatters = [
-        ((F.var_pop(a) if a == b else F.covar_pop(a, b)) * F.count("*")).alias(scatter_name(a, b))
+        f"covar_pop({a}, {b}) * count(*) AS {scatter_name(a, b)}"
         for a, b in combinations_with_replacement(variables, 2)
     ]
-    return [*means, *scatters]
+    return [F.expr(text) for text in means + scatters]
 
 
 def scatter_name(a: str, b: str) -> str:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import mapped
 from forecourt.models import linear
 from forecourt.models.least_squares import fit_linear_model
 from forecourt.models.linear import Coefficients
@@ -38,8 +38,9 @@ def fit_huber(
     regression estimates the threshold itself, so it solves a different problem.)
     """
     rows = stage(encoding.log_target(start.model.encode(listings)).select("fuel_type", *VARIABLES))
-    centres = {fuel: part.mean.tolist() for fuel, part in start.by_fuel.items()}
-    centre = F.element_at(constant(centres, "map<string,array<double>>"), F.col("fuel_type"))
+    fit = start.model.coefficients
+    centres = {fuel: start.by_fuel[fuel].mean.tolist() for fuel in fit.fuel_effects}
+    centre = mapped(F.col("fuel_type"), centres, "array<double>")
     offsets = {name: F.col(name) - centre[index] for index, name in enumerate(VARIABLES)}
     size = sum(part.weight for part in start.by_fuel.values())
 
@@ -48,7 +49,7 @@ def fit_huber(
     loss = F.when(miss <= threshold, miss * miss / 2).otherwise(threshold * (miss - threshold / 2))
     aggregates = [F.sum(loss).alias("loss"), *shifted_sums("pull")]
 
-    fit, previous_loss, passes = start.model.coefficients, float("inf"), 0
+    previous_loss, passes = float("inf"), 0
     while True:
         residual = F.col("log_price") - linear.predict_log_price(fit.as_column())
         weighted = rows.withColumn("miss", F.abs(residual)).withColumns({"pull": pull, **offsets})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.errors import TrainingError
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import mapped
 from forecourt.models import least_squares
 from forecourt.models.linear import PriceModel
 from forecourt.models.moments import VARIABLES, Moments, moment_columns, shifted_sums
@@ -23,7 +23,7 @@ from forecourt.sources.scratch import checkpoint
 
 # Every fuel type is a feature and is stored in the model's row. More than this many means that
 # the column holds something else, such as free text.
-MAX_FUEL_TYPES = 4096
+MAX_FUEL_TYPES = 65_536
 
 _SUMMARISED = ("year", "kms_driven", "log_price")
 
@@ -47,7 +47,7 @@ def train(listings: DataFrame, settings: Settings = DEFAULTS) -> Training:
     market = Market.from_totals(fuel_totals(cars))
     encoders = encoding.TargetEncoders.from_totals(cars, market.mean_price, settings.smoothing)
     encoded = encoding.apply_target_encoding(cars, encoders)
-    sums = sums_by_fuel(encoded, constant(market.centres, "map<string,array<double>>"))
+    sums = sums_by_fuel(encoded, market.centre)
     by_fuel = market.moments(sums)
     return Training(PriceModel(least_squares.fit_linear_model(by_fuel), encoders), by_fuel)
 
@@ -91,9 +91,8 @@ def check_vocabulary_size(fuel_types: int) -> None:
         raise TrainingError(f"The training rows name more than {MAX_FUEL_TYPES} fuel types")
 
 
-def sums_by_fuel(encoded_cars: DataFrame, centres: Column, by: Sequence[str] = ()) -> list[Row]:
-    """Shifted sums of summarised, encoded cars per fuel; `centres` maps a fuel to its centre."""
-    centre = F.element_at(centres, F.col("fuel_type"))
+def sums_by_fuel(encoded_cars: DataFrame, centre: Column, by: Sequence[str] = ()) -> list[Row]:
+    """Shifted sums of summarised, encoded cars per fuel, taken around a `Market.centre`."""
     offsets = {
         name: F.col(f"mean_{name}" if name in _SUMMARISED else name) - centre[index]
         for index, name in enumerate(VARIABLES)
@@ -117,7 +116,7 @@ class Market:
             raise TrainingError("There are no training rows")
         mean_price = _mean(totals, "price_sum")
         by_fuel = defaultdict(list)
-        for row in totals:
+        for row in sorted(totals, key=lambda row: -row["listings"]):
             by_fuel[row["fuel_type"]].append(row)
         centres = {
             fuel: [_mean(rows, name) if name in _SUMMARISED else mean_price for name in VARIABLES]
@@ -125,6 +124,11 @@ class Market:
         }
         return cls(sum(row["listings"] for row in totals), mean_price, centres)
 
+    @property
+    def centre(self) -> Column:
+        """The centre for the row's fuel."""
+        return mapped(F.col("fuel_type"), self.centres, "array<double>")
+
     def moments(self, sums: Sequence[Row]) -> dict[str, Moments]:
         """Each fuel's moments, from `sums_by_fuel` taken around this market's centres."""
         return {

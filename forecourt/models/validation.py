@@ -46,10 +46,11 @@ class Folds:
 
     def predictions(self, smoothings: Sequence[float]) -> DataFrame:
         """Every listing once per `smoothing`, priced by a model of the other folds' `fit_rows`."""
-        centres = self._of_fold("centres", "map<string,array<double>>")
+        centres = (F.when(F.col("fold") == fold, m.centre) for fold, m in self._markets.items())
+        centre = F.coalesce(*centres, F.lit(None).cast("array<double>"))
         sums = defaultdict(list)
         encoded_cars = self._encode(self._fit_cars, smoothings)
-        for row in training.sums_by_fuel(encoded_cars, centres, ["fold", "trial"]):
+        for row in training.sums_by_fuel(encoded_cars, centre, ["fold", "trial"]):
             sums[row["fold"], row["trial"]].append(row)
         fits = [
             fit_linear_model(market.moments(sums[fold, trial]))

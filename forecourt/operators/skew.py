@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import mapped
 
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_CROWD = "spark.forecourt.skew.minRows"
@@ -41,8 +41,8 @@ class CrowdedKeys:
 
     def tasks_needed(self) -> Column:
         """Over how many tasks to deal the row's key."""
-        tasks = constant(self.tasks, "map<string,int>")
-        return F.coalesce(F.try_element_at(tasks, _hash(self.on).cast("string")), F.lit(1))
+        tasks = {str(key): needed for key, needed in self.tasks.items()}
+        return F.coalesce(mapped(_hash(self.on).cast("string"), tasks, "int"), F.lit(1))
 
 
 def _hash(on: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import metrics
-from forecourt.functions.columns import constant, stacked
+from forecourt.functions.columns import mapped, stacked
 from forecourt.job import Job, JobOptions
 from forecourt.models import attribution, depreciation, effects, lasso, least_squares, robust
 from forecourt.models.forest import ForestModel
@@ -73,7 +73,7 @@ def feature_ablation(
         .select("price", stacked(fitted, "left_out", "fitted"))
         .groupBy("left_out")
         .agg(
-            constant(train_r2, "map<string,double>")[F.col("left_out")].alias("train_r2_log"),
+            mapped(F.col("left_out"), train_r2, "double").alias("train_r2_log"),
             metrics.r2(F.log1p("price"), F.col("fitted")).alias("test_r2_log"),
             metrics.mae(F.col("price"), F.expm1("fitted")).alias("test_mae"),
         )

@@ -56,8 +56,8 @@ def prepare_listing_files(
 def load_exports(job: Job) -> tuple[DataFrame, dict[str, int]]:
     """Clean, store and report the marketplace's exports; give the listings and the counts."""
     taken = intake.take_in(job.files("listing_files"), job.settings)
-    job.output("refused_files").replace(taken.refused_files)
-    listings, counts = job.output("clean_file_listings").replace(taken.listings), taken.counts()
+    listings, _ = job.store(clean_file_listings=taken.listings, refused_files=taken.refused_files)
+    counts = taken.counts()
     job.report("file_cleaning", **counts)
     return listings, counts
 

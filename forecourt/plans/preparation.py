@@ -20,10 +20,9 @@ def prepare_listings(
     """
     job = Job(spark, data_dir, **options)
     listings, audit = job.audited_listings()
-    stored = job.output("clean_listings").replace(listings)
-    job.report("cleaning", **audit.get)
     unreadable = _rejected(job).where(F.col("reason") == "invalid_price")
-    job.output("unreadable_prices").replace(unreadable)
+    stored, _ = job.store(clean_listings=listings, unreadable_prices=unreadable)
+    job.report("cleaning", **audit.get)
     return stored
 
 

@@ -43,7 +43,7 @@ def rejected_requests(
 ) -> DataFrame:
     """Store each invalid request once in `rejected_requests`, with its inputs and failed checks."""
     job = Job(spark, data_dir, **options)
-    fuel_types = model_store.load_coefficients(spark, job.model_folder).fuel_types
+    fuel_types = model_store.load_coefficients(spark, job.model_dir).fuel_types
     requests = job.table("valuation_requests").select("request_id", "requested_at", *CAR_FIELDS)
     checked = scoring.validate_requests(requests, fuel_types, job.settings)
     rejected = checked.where(F.col("error").isNotNull()).distinct()

@@ -28,7 +28,7 @@ def compare_saved_models(
 ) -> DataFrame:
     """Measure every saved version on the same clean listings, in one pass, and rank them by MAE."""
     job = Job(spark, data_dir, **options)
-    saved = model_store.load_versions(spark, job.model_folder)
+    saved = model_store.load_versions(spark, job.model_dir)
     price = F.col("price")
     predictions = saved.predict(saved.for_each_version(job.clean_listings().where(price >= 0)))
     scores = predictions.groupBy("model_version").agg(
@@ -59,7 +59,7 @@ def promote_model_if_better(
     }
     winner = "new" if _is_gain(scores["new"]["mae"], scores["current"]["mae"]) else "current"
     addition = new if winner == "new" else None
-    model_store.save_history(job.model_folder, addition, job.output("released_models"))
+    model_store.save_history(job.model_dir, addition, job.output("released_models"))
     job.report("release", chosen=winner, model_version=contenders[winner].version)
     rows = [
         (name, contenders[name].version, score.test_rows, score.mae, score.rmse, name == winner)
@@ -73,7 +73,7 @@ def rescoring_impact(
 ) -> DataFrame:
     """Show per company how quotes change from the previous saved model to the current one."""
     job = Job(spark, data_dir, **options)
-    saved = model_store.load_versions(spark, job.model_folder, newest=2)
+    saved = model_store.load_versions(spark, job.model_dir, newest=2)
     return drift.quote_changes(job.distinct_requests(), saved, job.settings)
 
 

@@ -117,7 +117,7 @@ def validate_requests(
 ) -> DataFrame:
     """Give every delivered request its first failed check, if any, without pricing it."""
     job = Job(spark, data_dir, **options)
-    fuel_types = model_store.load_coefficients(spark, job.model_folder).fuel_types
+    fuel_types = model_store.load_coefficients(spark, job.model_dir).fuel_types
     checked = scoring.validate_requests(job.table("valuation_requests"), fuel_types, job.settings)
     return checked.select("request_id", "error")
 

@@ -5,6 +5,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.errors import SetupError
 from forecourt.job import Job, JobOptions
 from forecourt.models.linear import COEFFICIENT_COLUMNS, PriceModel
@@ -42,10 +43,12 @@ def train_price_model(
     cars = listings.select("listing_id", "price", *CAR_FIELDS)
     split = split_listings(cars, settings=job.settings)
     job.report("cleaning", **audit.get)
-    if job.has_input("trusted_listings"):
-        _reconcile(job, split.offered, job.table("trusted_listings"))
-    coefficients = train_and_save(job, split).model.coefficients
-    return small_table(spark, COEFFICIENT_COLUMNS, coefficients.rows())
+    training, _ = together(
+        spark,
+        lambda: train_and_save(job, split),
+        lambda: _reconcile(job, split.offered, "trusted_listings"),
+    )
+    return small_table(spark, COEFFICIENT_COLUMNS, training.model.coefficients.rows())
 
 
 def evaluate_price_model(
@@ -72,34 +75,20 @@ def run_all_stages(
     if stage not in STAGES:
         raise SetupError(f"Unknown stage {stage!r}; choose one of {', '.join(STAGES)}")
     job = Job(spark, data_dir, **options)
-    figures = dict.fromkeys(_RUN_FIGURES)
-
     listings, counts = exports.load_exports(job)
-    figures.update(
-        files_refused=counts["files_refused"],
-        raw_rows=counts["records"],
-        clean_rows=counts["loaded_rows"],
-    )
-    if job.has_input("trusted_files"):
-        figures["matches_trusted"] = _reconcile(job, listings, exports.trusted_records(job))
-
-    split = split_listings(listings.drop("name"), ["file_id", "record_no"], job.settings)
-    training = train_and_save(job, split)
-    model = training.model
-    categories = dict(model.encoders.values.table.groupBy("encoder").count().collect())
-    figures.update(
-        train_rows=split.train_rows,
-        test_rows=split.test_rows,
-        companies=categories.get("company", 0),
-        models=categories.get("model", 0),
-        features=len(model.coefficients.by_feature()),
-        global_mean=model.encoders.global_mean,
-        train_r2_log=training.r2_log,
+    matches, learned = together(
+        spark,
+        lambda: _reconcile(job, listings, "trusted_files"),
+        lambda: _learn_from_exports(job, listings, evaluate=stage != "train"),
     )
-    if stage != "train":
-        figures.update(_evaluate(job, model, split))
-
-    report = small_table(spark, _RUN_FIGURES, [figures.values()])
+    figures = {
+        "files_refused": counts["files_refused"],
+        "raw_rows": counts["records"],
+        "clean_rows": counts["loaded_rows"],
+        "matches_trusted": matches,
+        **learned,
+    }
+    report = small_table(spark, _RUN_FIGURES, [[figures.get(name) for name in _RUN_FIGURES]])
     entry = report.withColumns({"stage": F.lit(stage), "finished_at": F.current_timestamp()})
     job.output("run_log").append(entry)
     return report
@@ -114,7 +103,27 @@ def train_and_save(job: Job, split: Split) -> Training:
     return training
 
 
-def _reconcile(job: Job, listings: DataFrame, trusted: DataFrame) -> bool:
+def _learn_from_exports(job: Job, listings: DataFrame, *, evaluate: bool) -> dict[str, object]:
+    split = split_listings(listings.drop("name"), ["file_id", "record_no"], job.settings)
+    training = train_and_save(job, split)
+    model = training.model
+    categories = dict(model.encoders.values.table.groupBy("encoder").count().collect())
+    return {
+        "train_rows": split.train_rows,
+        "test_rows": split.test_rows,
+        "companies": categories.get("company", 0),
+        "models": categories.get("model", 0),
+        "features": len(model.coefficients.by_feature()),
+        "global_mean": model.encoders.global_mean,
+        "train_r2_log": training.r2_log,
+        **(_evaluate(job, model, split) if evaluate else {}),
+    }
+
+
+def _reconcile(job: Job, listings: DataFrame, source: str) -> bool | None:
+    if not job.has_input(source):
+        return None
+    trusted = exports.trusted_records(job) if source == "trusted_files" else job.table(source)
     verdict = reconciliation.reconcile(listings, trusted).collect()[0]
     job.report("reconciliation", **verdict.asDict())
     return verdict["matches"]
@@ -122,14 +131,14 @@ def _reconcile(job: Job, listings: DataFrame, trusted: DataFrame) -> bool:
 
 def _evaluate(job: Job, model: PriceModel, split: Split) -> dict[str, float | None]:
     keys = [column for column in split.test.columns if column not in CAR_FIELDS]
-    predictions = checkpoint(model.predict(split.test).select(*keys, "predicted_price"))
-    plots = {
-        "actual_vs_predicted": diagnostics.actual_vs_predicted(predictions),
-        "residuals": diagnostics.residuals(predictions).drop("price"),
-        "error_histogram": diagnostics.error_histogram(predictions, job.settings.histogram_bins),
-    }
-    for name, rows in plots.items():
-        job.output(name).replace(rows)
-    metrics = diagnostics.regression_metrics(predictions).collect()[0].asDict()
+    points = checkpoint(model.predict(split.test).select(*keys, "predicted_price"))
+    bins = job.settings.histogram_bins
+    metrics, *_ = together(
+        job.spark,
+        lambda: diagnostics.regression_metrics(points).collect()[0].asDict(),
+        lambda: job.output("actual_vs_predicted").replace(diagnostics.actual_vs_predicted(points)),
+        lambda: job.output("residuals").replace(diagnostics.residuals(points).drop("price")),
+        lambda: job.output("error_histogram").replace(diagnostics.error_histogram(points, bins)),
+    )
     job.report("evaluation", **metrics)
     return metrics

@@ -40,6 +40,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just created removed when the application ends."""
+    system, location = _resolve(spark, own_folder)
+    system.deleteOnExit(location)
+
+
+def remove_early(spark: SparkSession, own_folder: str) -> None:
+    """Bring a removal by `remove_at_exit` forward. Any other folder is left alone."""
+    system, location = _resolve(spark, own_folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

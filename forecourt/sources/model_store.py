@@ -16,7 +16,7 @@ from forecourt.errors import MissingColumnsError, ModelUnavailableError, SetupEr
 from forecourt.models.linear import Coefficients, ModelVersions, PriceModel, Release
 from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders, fuel_feature
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.store import StoredFolder
+from forecourt.sources.store import StoredFolder, write_tables
 from forecourt.sources.tables import SCHEMAS, read_table, small_table, table_path
 
 _MODELS, _ENCODINGS = "saved_models", "saved_encodings"
@@ -92,7 +92,7 @@ def _as_tables(spark: SparkSession, model: PriceModel) -> dict[str, DataFrame]:
         "intercept": model.coefficients.intercept,
         "feature_columns": list(by_feature),
         "coefficients": list(by_feature.values()),
-        "fuel_types": model.coefficients.fuel_types,
+        "fuel_types": list(model.coefficients.fuel_effects),
         "global_mean": model.encoders.global_mean,
     }
     models = small_table(spark, SCHEMAS[_MODELS], [[values[name] for name in SCHEMAS[_MODELS]]])
@@ -106,8 +106,7 @@ def _as_tables(spark: SparkSession, model: PriceModel) -> dict[str, DataFrame]:
 
 def _write(tables: dict[str, DataFrame], store: StoredFolder) -> None:
     with store.writing() as folder:
-        for name, table in tables.items():
-            table.write.parquet(table_path(folder, name))
+        write_tables(store.spark, {table_path(folder, name): tables[name] for name in tables})
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from forecourt.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -39,7 +44,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into Parquet. Suits large tables whose readers need only some columns."""
-    path = fresh_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute `rows` now into Parquet. Suits large tables whose readers need only some columns.
+
+    The table gets a folder of its own, which is removed again when the application ends.
+    """
+    spark = rows.sparkSession
+    own_folder = fresh_path(spark, "staged")
+    rows.write.parquet(own_folder)
+    filesystem.remove_at_exit(spark, own_folder)
+    _staged_in_block.get([]).append(own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def staged_until_done(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stage` writes within the block as soon as the block ends."""
+    own_folders: list[str] = []
+    token = _staged_in_block.set(own_folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in own_folders:
+            filesystem.remove_early(spark, folder)

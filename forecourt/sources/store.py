@@ -6,12 +6,14 @@ superseded subfolders stay until their owner expires them.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.concurrency import together
 from forecourt.errors import SetupError
 from forecourt.sources import filesystem
 
@@ -93,3 +95,8 @@ class StoredTable(StoredFolder):
         if not self.has(tag):
             with self.writing(append=True, tag=tag) as part:
                 rows.write.parquet(part)
+
+
+def write_tables(spark: SparkSession, by_path: Mapping[str, DataFrame]) -> None:
+    """Write the Parquet tables of one `StoredFolder.writing` block side by side."""
+    together(spark, *(partial(rows.write.parquet, path) for path, rows in by_path.items()))

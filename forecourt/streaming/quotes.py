@@ -22,7 +22,7 @@ def score_requests_stream(
     model = job.current_model()
     scored = scoring.score_requests(job.stream("valuation_requests"), model, job.settings)
     answers = scored.select("request_id", *scoring.ANSWER_COLUMNS)
-    path = filesystem.join(job.output_folder, "streamed_answers")
+    path = filesystem.join(job.out_dir, "streamed_answers")
     job.run("streamed_answers", answers.writeStream.format("parquet").option("path", path))
     return spark.read.schema(answers.schema).parquet(path)
 
@@ -41,7 +41,7 @@ def model_rollout_stream(
     def answer(batch: DataFrame, tag: str) -> None:
         # Reading the batch in full, even on a replay, is what saves its deduplication state.
         requests = checkpoint(batch)
-        saved = model_store.load_versions(spark, job.model_folder)
+        saved = model_store.load_versions(spark, job.model_dir)
         dated = requests.withColumn("model_version", saved.in_service_at(F.col("requested_at")))
         scored = scoring.score_requests(dated, saved, job.settings)
         error = F.when(F.col("model_version").isNull(), "no_model").otherwise(F.col("error"))

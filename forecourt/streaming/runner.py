@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.job import Job, JobOptions
-from forecourt.sources import csv_files, filesystem, tables
+from forecourt.sources import csv_files, filesystem, scratch, tables
 
 # Keeps state on the executors' disks instead of their heaps, and saves only what changed.
 _LARGE_STATE = {
@@ -27,7 +27,7 @@ class StreamOptions(JobOptions, total=False):
     files_per_batch: int | None
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamJob(Job):
     """The surroundings of a stream. Its progress is kept with its outputs, in `progress/<name>`.
 
@@ -53,7 +53,7 @@ class StreamJob(Job):
 
     def run(self, name: str, writer: DataStreamWriter, *, large_state: bool = False) -> None:
         """Start or resume a stream and wait until it ends."""
-        progress = filesystem.join(self.output_folder, "progress", name)
+        progress = filesystem.join(self.out_dir, "progress", name)
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         with _session_defaults(self.spark, _LARGE_STATE if large_state else {}):
             query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
@@ -74,8 +74,12 @@ class StreamJob(Job):
 
         `handle` writes table `name`. If no file has ever arrived, it gets one empty batch.
         """
-        writer = rows.writeStream.foreachBatch(lambda batch, n: handle(batch, f"{name}.{n}"))
-        self.run(name, writer, large_state=large_state)
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch.staged_until_done(self.spark):
+                handle(batch, f"{name}.{number}")
+
+        self.run(name, rows.writeStream.foreachBatch(handle_and_tidy), large_state=large_state)
         if not self.output(name).exists():
             handle(_no_rows_like(rows), f"{name}.empty")
 

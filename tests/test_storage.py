@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -52,6 +53,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(shared.glob("*/rdd-*")) - before
 
 
+def test_a_block_removes_only_what_it_staged(spark):
+    outside = scratch.stage(spark.range(3))
+    with scratch.staged_until_done(spark):
+        inside = Path(urlparse(scratch.stage(spark.range(3)).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.parent.exists() and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -96,6 +96,15 @@ def test_encoders_lean_on_the_mean_of_all_rows(spark, at_any_size):
     assert encoded == pytest.approx({"A": 4600 / 13, "B": 5000 / 11, "a": 400, None: 400})
 
 
+def test_thousands_of_rare_fuel_spellings_each_get_their_effect(spark):
+    rows = listings(12_000)
+    rows.loc[:5999, "fuel_type"] = ["f" * 60_000, *(f"fuel `{n}`" for n in range(5999))]
+    cars = spark.createDataFrame(rows, LISTING)
+    alone = training.train(cars).model.predict(cars).where("fuel_type LIKE 'f%'").toPandas()
+    assert len(alone) == 6000
+    assert list(alone.predicted_price) == pytest.approx(list(alone.price))
+
+
 def test_the_largest_prices_do_not_overflow(spark):
     rows = spark.createDataFrame(listings(price=2**63 - 1), LISTING)
     assert training.train(rows).model.encoders.global_mean == pytest.approx(2.0**63)
@@ -112,7 +121,7 @@ def test_unknown_fuels_set_no_indicator(spark):
     [
         (listings(0), "no training rows"),
         (listings(3, price=-1), "3 training rows have a negative price"),
-        (listings(5000, fuel_type=list(map(str, range(5000)))), "more than 4096 fuel types"),
+        (listings(70_000, fuel_type=list(map(str, range(70_000)))), "more than 65536 fuel types"),
     ],
 )
 def test_unusable_training_rows_are_a_clear_error(spark, rows, message):
