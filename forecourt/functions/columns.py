@@ -61,6 +61,11 @@ def largest_magnitude(values: Mapping[str, Column]) -> Column:
     return first_true({name: F.abs(value) == largest for name, value in values.items()})
 
 
+def commonest(value: str, count: str) -> Column:
+    """An aggregate: the `value` with the highest `count`, and of several the first in order."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def stacked(values: Mapping[str, Column], label: str, value: str) -> Column:
     """A generator of one row per entry: its name in column `label`, its value in `value`."""
     entries = (F.struct(F.lit(k).alias(label), v.alias(value)) for k, v in values.items())

@@ -32,8 +32,12 @@ _UNIT = r"(kms?|kilomet(?:er|re)s?|miles?)"
 
 
 def plain(text: Column) -> Column:
-    """Lower case, ASCII digits, single spaces, and `₹ ` for any way of writing rupees."""
-    lower = F.lower(F.translate(text.cast("string"), _OTHER_DIGITS, _ASCII_DIGITS))
+    """Lower case, ASCII digits, single spaces, and `₹ ` for any way of writing rupees.
+
+    Text without a digit states no number and gives null, which spares all readers their work.
+    """
+    with_digits = F.when(text.rlike(r"\p{Nd}"), text.cast("string"))
+    lower = F.lower(F.translate(with_digits, _OTHER_DIGITS, _ASCII_DIGITS))
     return F.trim(F.regexp_replace(F.regexp_replace(lower, _CURRENCY, " ₹ "), r"(?U)\s++", " "))
 
 
@@ -54,8 +58,8 @@ def year_in_prose(text: Column, newest: int) -> Column:
     not_amount = rf"(?![.,]?[0-9]|\s*+(?:{_MULTIPLIER}|cc|{_UNIT})\b)"
     pattern = rf"(?<![\w.,])(?<!₹ )0*+((?:19|20)[0-9]{{2}})(?:\.0++)?+{not_amount}"
     years = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
-    year = F.when(F.size(years) == 1, F.get(years, 0).try_cast("bigint"))
-    return F.when(year <= newest, year)
+    year = F.get(years, 0).try_cast("bigint")
+    return F.when((year <= newest) & (F.size(years) == 1), year)
 
 
 def price_in_field(text: Column) -> Column:
@@ -91,7 +95,7 @@ def _amount(text: Column, pattern: str) -> Column:
     digits = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","))
     multipliers = F.map_from_arrays(F.lit(list(MULTIPLIERS)), F.lit(list(MULTIPLIERS.values())))
     multiplier = F.try_element_at(multipliers, F.regexp_extract(text, pattern, 2))
-    return F.when(digits != "", digits.try_cast("double") * F.coalesce(multiplier, F.lit(1)))
+    return F.when(text.rlike(pattern), digits.try_cast("double") * F.coalesce(multiplier, F.lit(1)))
 
 
 def _whole(amount: Column) -> Column:

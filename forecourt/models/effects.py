@@ -69,7 +69,7 @@ def fit_effects(listings: DataFrame, penalty: float = 10.0, block: int = 1024) -
         }
         state, last_descent, steps = state.withColumns(moved), progress.descent, steps + 1
 
-    effects = categories.join_to(state.select("id", "effect"), ["id"], "inner")
+    effects = categories.join_to(state.select("id", "effect"), ["id"], "inner", skewed=False)
     columns = ("factor", "category", "train_rows", "effect")
     return EffectsFit(effects.select(*columns), objective, steps, converged)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import TrainingError
+from forecourt.functions.columns import commonest
 from forecourt.operators.lookup import Lookup
 from forecourt.sources.scratch import checkpoint
 
@@ -24,26 +25,26 @@ class FuelGuesser:
 
     by_model: Lookup
     by_word: Lookup
-    commonest: str
+    usual_fuel: str
 
     @classmethod
     def fit(cls, listings: DataFrame) -> "FuelGuesser":
         """Learn from rows of `title`, `model` and `fuel_type`."""
         models = checkpoint(listings.groupBy("model", "fuel_type").count())
         overall = models.groupBy("fuel_type").agg(F.sum("count").alias("count"))
-        commonest = overall.orderBy(F.desc("count"), "fuel_type").first()
-        if commonest is None:
+        usual_fuel = overall.agg(commonest("fuel_type", "count")).collect()[0][0]
+        if usual_fuel is None:
             raise TrainingError("There are no training rows")
         words = listings.select(_title_words(), "fuel_type").groupBy("word", "fuel_type").count()
         telling = _best_guesses(words, "word").where(F.col("word_guess.certainty") >= _TELLING)
-        return cls(Lookup.of(_best_guesses(models, "model")), Lookup.of(telling), commonest[0])
+        return cls(Lookup.of(_best_guesses(models, "model")), Lookup.of(telling), usual_fuel)
 
     def predict(self, ads: DataFrame) -> DataFrame:
         """Add `predicted_fuel` to rows of `listing_id`, `title` and `model`."""
         clues = self.by_word.join_to(ads.select("listing_id", _title_words()), ["word"], "inner")
         best_word = clues.groupBy("listing_id").agg(F.max("word_guess").alias("word_guess"))
         guessed = self.by_model.join_to(ads, ["model"]).join(best_word, "listing_id", "left")
-        fuel = F.coalesce(F.greatest("word_guess", "model_guess")["fuel"], F.lit(self.commonest))
+        fuel = F.coalesce(F.greatest("word_guess", "model_guess")["fuel"], F.lit(self.usual_fuel))
         return guessed.select(*ads.columns, fuel.alias("predicted_fuel"))
 
 
@@ -54,7 +55,7 @@ def _title_words() -> Column:
 
 def _best_guesses(counts: DataFrame, clue: str) -> DataFrame:
     """Each clue's commonest fuel. Its certainty is the lower Wilson limit of that fuel's share."""
-    fuel = F.min(F.struct(-F.col("count"), "fuel_type"))["fuel_type"]
+    fuel = commonest("fuel_type", "count")
     hits, rows, z = F.max("count").cast("double"), F.sum("count"), _CAUTION
     margin = z * F.sqrt(hits * (rows - hits) / rows + z**2 / 4)
     certainty = (hits + z**2 / 2 - margin) / (rows + z**2)

@@ -52,7 +52,7 @@ def price_history(ads: DataFrame, updates: DataFrame, settings: Settings = DEFAU
     originals = stage(first_versions(ads, settings).select(*columns))
     edited = Lookup.of(edits.select("listing_id").distinct())
 
-    versions = edited.join_to(originals, ["listing_id"], "semi").unionByName(edits)
+    versions = edited.join_to(originals, ["listing_id"], "semi", skewed=False).unionByName(edits)
     new_price = F.col("previous").isNull() | ~F.col("previous.price").eqNullSafe(F.col("price"))
     periods = (
         OrderedGroups.of(versions, ["listing_id"], UPDATE_ORDER)
@@ -62,7 +62,7 @@ def price_history(ads: DataFrame, updates: DataFrame, settings: Settings = DEFAU
         .to_frame()
     )
 
-    unedited = edited.join_to(originals, ["listing_id"], "anti")
+    unedited = edited.join_to(originals, ["listing_id"], "anti", skewed=False)
     return periods.select(*_period_columns()).unionByName(
         unedited.select("listing_id", F.lit(1).alias("period_no"), "price"),
         allowMissingColumns=True,

@@ -54,11 +54,15 @@ def named_models(listings: DataFrame) -> DataFrame:
 def judge(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All ads, unchanged, with their first failed rule in `REASON`; it is null for usable ads."""
     require_columns(ads, AD_FIELDS, "the listings")
-    numbers = F.struct(*(parse(F.col(field)).alias(field) for field, parse in _PARSERS.items()))
-    parsed = ads.withColumn(_NUMBERS, evaluated_once(numbers))
+    parsed = ads.withColumn(_NUMBERS, evaluated_once(parsed_numbers()))
     return parsed.withColumn(REASON, first_true(_failures(settings)))
 
 
+def parsed_numbers() -> Column:
+    """A struct of a raw ad's year, price and distance as the rules read them."""
+    return F.struct(*(parse(F.col(field)).alias(field) for field, parse in _PARSERS.items()))
+
+
 def kept(judged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean listings among judged ads. With strict prices, an unreadable one fails the job."""
     usable = F.col(REASON).isNull()

@@ -48,6 +48,7 @@ def weekly_stability(requests: DataFrame, training: DataFrame) -> DataFrame:
     )
     sums = {name: F.col(name) + F.coalesce(f"base_{name}", F.lit(0)) for name in asked}
     psi = sums["r_log"] / sums["r"] - sums["t_log"] / sums["t"]
+    # The base sums have one row per input of a request.
     return corrections.join(F.broadcast(per_feature), "feature", "left").select(
         "week_start",
         "feature",

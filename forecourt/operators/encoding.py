@@ -148,8 +148,10 @@ def feature_names(fuel_types: Sequence[str]) -> list[str]:
 
 def fuel_flags(fuel_types: Sequence[str]) -> Column:
     """One 0 or 1 per known fuel, in the given order. An unknown fuel gives all zeros."""
-    known = constant(list(fuel_types), "array<string>")
-    return F.transform(known, lambda fuel: fuel.eqNullSafe(F.col("fuel_type")).cast("int"))
+    known, zero = constant(list(fuel_types), "array<string>"), F.lit(0)
+    place = F.array_position(known, F.col("fuel_type")).cast("int")
+    flagged = F.array_insert(F.array_repeat(zero, len(fuel_types) - 1), place, 1)
+    return F.when(place > 0, flagged).otherwise(F.array_repeat(zero, len(fuel_types)))
 
 
 def one_hot(cars: DataFrame, fuel_types: Sequence[str]) -> DataFrame:

@@ -44,16 +44,21 @@ class Lookup:
         """A filtered or renamed form of the table. The measurements carry over as upper bounds."""
         return Lookup(part, self.rows, self.size_in_bytes)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", *, skewed: bool = True
+    ) -> DataFrame:
         """Join `rows` (the left side) with the table; `how` is left, inner, semi or anti.
 
         A table within the size limit is broadcast and `rows` are not shuffled. A larger one is
         shuffled, with each crowded key of `rows` dealt out over several tasks; adaptive execution
-        splits whatever skew remains.
+        splits whatever skew remains. Pass `skewed=False` to save the search for crowded keys
+        where there can be none.
         """
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
         if self.size_in_bytes <= int(limit):
             return rows.join(F.broadcast(self.table), list(on), how)
+        if not skewed:
+            return rows.join(self.table.hint("merge"), list(on), how)
         salts = F.lit(_STREAM_SALTS)
         if not rows.isStreaming:
             salts = CrowdedKeys.of(rows, on).tasks_needed()

@@ -118,14 +118,7 @@ def comparable_listings(
     """
     asked = requests.dropna(subset=_CAR).where(F.col("kms_driven").between(0, settings.max_kms))
     stop = F.least("kms_driven", F.lit(settings.max_kms + 1))
-    offers = named_models(listings).withColumn("stop", stop)
-    stops = (
-        ordering.top_per_group(offers, [*_CAR, "stop"], ["kms_driven", "listing_id"], count)
-        .groupBy(*_CAR, "stop")
-        .agg(F.collect_list(F.struct("kms_driven", "listing_id", "price")).alias("ads"))
-    )
-    around = Window.partitionBy(*_CAR).orderBy("stop").rowsBetween(1 - count, count)
-    stops = stops.select(*_CAR, "stop", F.flatten(F.collect_list("ads").over(around)).alias("near"))
+    stops = _stops(named_models(listings).withColumn("stop", stop), count)
 
     # A distance takes the ads around the stop before it, or around the car's first stop.
     distances = asked.select(*_CAR, F.col("kms_driven").alias("stop")).distinct()
@@ -151,6 +144,21 @@ def comparable_listings(
     )
 
 
+def _stops(offers: DataFrame, count: int) -> DataFrame:
+    """Each car's stops with the ads `near` them: the best `count` up to it, and beyond it."""
+    ads = F.sort_array(F.collect_list(F.struct("kms_driven", "listing_id", "price")))
+    along = Window.partitionBy(*_CAR).orderBy("stop")
+    up_to = F.reverse(F.collect_list("ads").over(along.rowsBetween(1 - count, 0)))
+    beyond = F.collect_list("ads").over(along.rowsBetween(1, count))
+    near = F.concat(*(F.slice(F.flatten(side), 1, count) for side in (up_to, beyond)))
+    return (
+        ordering.top_per_group(offers, [*_CAR, "stop"], ["kms_driven", "listing_id"], count)
+        .groupBy(*_CAR, "stop")
+        .agg(ads.alias("ads"))
+        .select(*_CAR, "stop", near.alias("near"))
+    )
+
+
 def _nearest(count: int) -> Column:
     def with_gap(ad: Column) -> Column:
         gap = F.abs(ad["kms_driven"] - F.col("stop")).alias("kms_gap")

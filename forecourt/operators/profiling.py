@@ -57,6 +57,7 @@ def top_rejected_values(rejected: DataFrame, limit: int) -> DataFrame:
     per_rule = counts.groupBy("reason").agg(F.sum("listings").alias("dropped"))
     order = [F.desc("listings"), F.asc_nulls_first("raw_value")]
     top = ordering.top_per_group(counts, ["reason"], order, limit)
+    # The totals have one row per parsing rule.
     return top.join(F.broadcast(per_rule), "reason").select(
         "reason", "place", "raw_value", "listings", F.expr("listings / dropped").alias("share")
     )

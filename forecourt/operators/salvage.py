@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.functions import lenient, parsing
-from forecourt.functions.columns import all_true, is_one_of, stacked
+from forecourt.functions.columns import all_true, commonest, is_one_of, stacked
+from forecourt.operators import cleaning
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.scratch import stage
@@ -18,82 +20,88 @@ def salvage(rejected: DataFrame, listings: DataFrame, settings: Settings = DEFAU
     A value comes from its own field if possible, then from a neighbouring field that it slipped
     into, then from anywhere in the title. Makers and fuels count only if the clean `listings` know
     them, and take their commonest spelling. Nothing is estimated: what the ad does not say stays
-    null. `repaired` names the values that cleaning could not read, and an ad is `usable` if it now
-    has all five and its fuel is not excluded.
+    null. `repaired` names the values that differ from what cleaning read, and an ad is `usable` if
+    it now has all five and its fuel is not excluded.
     """
-    ads = stage(rejected)
-    names = Lookup.of(_standard_spellings(listings))
-    makers, fuels = (
-        names.narrowed_to(names.table.where(F.col("field") == field).drop("field"))
-        for field in ("company", "fuel_type")
+    ads, spellings = together(
+        rejected.sparkSession,
+        lambda: stage(rejected.withColumn("strict", cleaning.parsed_numbers())),
+        lambda: Lookup.of(_standard_spellings(listings)),
     )
-    rows = ads.join(_maker_in_title(ads, makers), "listing_id", "left")
-    for field, known in (("company", makers), ("fuel_type", fuels), ("kms_driven", fuels)):
-        keyed = rows.withColumn("key", lenient.name_key(F.col(field)))
-        rows = known.join_to(keyed, ["key"]).withColumnRenamed("standard", f"known_{field}")
+    named = _with_names(ads, spellings, settings)
+    as_read = F.struct("company", "strict.*", "fuel_type").alias("as_read")
+    found = (F.col(f"found_{field}").alias(field) for field in RECOVERED)
+    compared = _with_numbers(named, settings).select("listing_id", "reason", *found, as_read)
 
-    texts = ("name", "year", "price", "kms_driven", "fuel_type")
-    rows = rows.withColumns({f"plain_{field}": lenient.plain(F.col(field)) for field in texts})
-    title, year, price, kms, fuel = (F.col(f"plain_{field}") for field in texts)
-    strict = {
-        "company": F.col("company"),
-        "year": parsing.parse_year(F.col("year")),
-        "price": parsing.parse_price(F.col("price")),
-        "kms_driven": parsing.parse_kms(F.col("kms_driven")),
-        "fuel_type": F.col("fuel_type"),
-    }
-    recovered = {
-        "company": F.coalesce("known_company", "title_maker"),
-        "year": F.coalesce(
-            strict["year"],
+    changed, usable = {}, ~is_one_of(F.col("fuel_type"), settings.excluded_fuel_types)
+    for field in RECOVERED:
+        value = F.col(field)
+        changed[field] = value.isNotNull() & ~value.eqNullSafe(F.col("as_read")[field])
+        usable &= value.isNotNull()
+    return compared.withColumns({"repaired": all_true(changed), "usable": usable}).drop("as_read")
+
+
+def _with_numbers(ads: DataFrame, settings: Settings) -> DataFrame:
+    """Add `found_year`, `found_price` and `found_kms_driven`."""
+    fields = ("name", "year", "price", "kms_driven", "fuel_type")
+    plain = ads.withColumns({f"plain_{field}": lenient.plain(F.col(field)) for field in fields})
+    title, year, price, kms, fuel = (F.col(f"plain_{field}") for field in fields)
+    readings = {
+        "found_year": [
+            "strict.year",
             lenient.year_in_field(year, settings.max_year),
             lenient.year_in_prose(title, settings.max_year),
-        ),
-        "price": F.coalesce(
-            strict["price"], lenient.price_in_field(price), lenient.price_in_prose(title)
-        ),
-        # The strict reader ignores units, so here it is the last resort.
-        "kms_driven": F.coalesce(
+        ],
+        "found_price": [
+            "strict.price",
+            lenient.price_in_field(price),
+            lenient.price_in_prose(title),
+        ],
+        # The strict reader ignores units, so here it comes second.
+        "found_kms_driven": [
             lenient.kms_in_field(kms),
-            strict["kms_driven"],
+            "strict.kms_driven",
             lenient.kms_in_prose(F.concat_ws(" ; ", price, fuel, title)),
-        ),
-        "fuel_type": F.coalesce(
-            F.when(is_one_of(F.col("fuel_type"), settings.excluded_fuel_types), F.col("fuel_type")),
-            "known_fuel_type",
-            "known_kms_driven",
-        ),
+        ],
     }
-    compared = rows.select(
-        "listing_id",
-        "reason",
-        *(value.alias(field) for field, value in recovered.items()),
-        F.struct(*(value.alias(field) for field, value in strict.items())).alias("strict"),
+    return plain.withColumns({name: F.coalesce(*options) for name, options in readings.items()})
+
+
+def _with_names(ads: DataFrame, spellings: Lookup, settings: Settings) -> DataFrame:
+    """Add `found_company` and `found_fuel_type`."""
+    makers, fuels = (
+        spellings.narrowed_to(spellings.table.where(F.col("field") == field).drop("field"))
+        for field in ("company", "fuel_type")
     )
-    changed = {
-        field: F.col(field).isNotNull() & ~F.col(field).eqNullSafe(F.col("strict")[field])
-        for field in RECOVERED
-    }
-    usable = ~is_one_of(F.col("fuel_type"), settings.excluded_fuel_types)
-    for field in RECOVERED:
-        usable &= F.col(field).isNotNull()
-    return compared.withColumns({"repaired": all_true(changed), "usable": usable}).drop("strict")
+    rows = ads.join(_maker_in_title(ads, makers), "listing_id", "left")
+    for field, known in (("company", makers), ("fuel_type", fuels), ("kms_driven", fuels)):
+        keyed = rows.withColumn("key", lenient.name_key(F.col(field)))
+        rows = known.join_to(keyed, ["key"]).withColumnRenamed("standard", f"in_{field}")
+    fuel = F.col("fuel_type")
+    excluded = F.when(is_one_of(fuel, settings.excluded_fuel_types), fuel)
+    return rows.withColumns(
+        {
+            "found_company": F.coalesce("in_company", "in_title"),
+            "found_fuel_type": F.coalesce(excluded, "in_fuel_type", "in_kms_driven"),
+        }
+    )
+
+
+def _maker_in_title(ads: DataFrame, makers: Lookup) -> DataFrame:
+    """The first word of each title that is a known maker."""
+    words = ads.select("listing_id", F.posexplode(parsing.words(F.col("name"))).alias("at", "word"))
+    keyed = words.withColumn("key", lenient.name_key(F.col("word")))
+    found = makers.join_to(keyed, ["key"], "inner")
+    return found.groupBy("listing_id").agg(F.min_by("standard", "at").alias("in_title"))
 
 
 def _standard_spellings(listings: DataFrame) -> DataFrame:
+    """The commonest spelling for each `key` of a company and of a fuel."""
     fields = {field: F.col(field) for field in ("company", "fuel_type")}
     return (
         listings.select(stacked(fields, "field", "spelling"))
         .groupBy("field", "spelling")
         .count()
         .groupBy("field", lenient.name_key(F.col("spelling")).alias("key"))
-        .agg(F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("standard"))
+        .agg(commonest("spelling", "count").alias("standard"))
     )
-
-
-def _maker_in_title(ads: DataFrame, makers: Lookup) -> DataFrame:
-    """The first word of each title that is a known maker."""
-    words = ads.select("listing_id", F.posexplode(parsing.words(F.col("name"))).alias("at", "word"))
-    keyed = words.withColumn("key", lenient.name_key(F.col("word")))
-    found = makers.join_to(keyed, ["key"], "inner")
-    return found.groupBy("listing_id").agg(F.min_by("standard", "at").alias("title_maker"))

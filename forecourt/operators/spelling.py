@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import commonest
 from forecourt.operators.catalog import count_models
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import Lookup
@@ -28,7 +29,7 @@ def spelling_groups(listings: DataFrame) -> DataFrame:
     roots = connected_components(_links(spellings))
     grouped = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     standards = grouped.groupBy("root").agg(
-        F.min(F.struct(-F.col("listings"), "model"))["model"].alias("standard_model"),
+        commonest("model", "listings").alias("standard_model"),
         F.count("*").alias("spellings"),
     )
     return (

@@ -29,16 +29,16 @@ _TRIM_CONTEXTS = 4
 
 def split_titles(titled: DataFrame) -> DataFrame:
     """Add `maker`, `full_model` and `trim`: the words of `title` in three runs, null if empty."""
-    words = F.col("_words")
-    head = F.transform(F.slice(words, 1, _NAME_WORDS), _folded)
-    rows = titled.withColumn("_words", parsing.words(F.col("title")))
-    rows = stage(rows.withColumn("_head", F.array_join(head, " ")))
-    lengths = Lookup.of(_name_lengths(rows.where(F.col("_head") != "").groupBy("_head").count()))
-    maker, model = F.col("_maker_words"), F.col("_model_words")
-    return lengths.join_to(rows, ["_head"]).select(
+    all_words = parsing.words(F.col("title"))
+    head = F.lower(_without_marks(_text(F.slice(all_words, 1, _NAME_WORDS))))
+    rows = stage(titled.withColumn("_head", head))
+    lengths = Lookup.of(_name_lengths(rows.dropna(subset="_head").groupBy("_head").count()))
+    measured = lengths.join_to(rows, ["_head"]).withColumn("_words", all_words)
+    words, maker, model = F.col("_words"), F.col("_maker_words"), F.col("_model_words")
+    return measured.select(
         *titled.columns,
         _text(F.slice(words, 1, maker)).alias("maker"),
-        _without_mark(_text(F.slice(words, maker + 1, model))).alias("full_model"),
+        _without_marks(_text(F.slice(words, maker + 1, model))).alias("full_model"),
         _text(F.slice(words, maker + model + 1, F.size(words))).alias("trim"),
     )
 
@@ -136,13 +136,9 @@ def _opening(depth: Column) -> Column:
     return F.array_join(F.slice("words", 1, depth), " ")
 
 
-def _folded(word: Column) -> Column:
-    return F.lower(_without_mark(word))
-
-
-def _without_mark(text: Column) -> Column:
-    """Without the comma or full stop that leads on to a remark."""
-    return F.regexp_replace(text, r"(?<=.)[.,]\z", "")
+def _without_marks(text: Column) -> Column:
+    """Without a comma or full stop at the end of a word, where it leads on to a remark."""
+    return F.regexp_replace(text, r"[.,](?<=[^ ].)(?= |\z)", "")
 
 
 def _text(words: Column) -> Column:

@@ -71,6 +71,7 @@ def worst_predictions(
     """List the held-out ads with the largest errors, and their share of all squared error."""
     job = Job(spark, data_dir, **options)
     worst = checkpoint(diagnostics.largest_errors(_held_out(job), WORST_PREDICTIONS))
+    # Titles are fetched for these few rows only, instead of being carried through training.
     titles = job.table("raw_listings").select("listing_id", F.col("name").alias("title"))
     return titles.join(F.broadcast(worst), "listing_id").select(
         "place", "listing_id", "title", "price", "predicted_price", "cumulative_share"

@@ -12,6 +12,7 @@ from forecourt.models.moments import VARIABLES, Moments
 from forecourt.models.validation import Folds
 from forecourt.operators import encoding, ordering
 from forecourt.sources import filesystem
+from forecourt.sources.store import write_tables
 from forecourt.sources.tables import small_table
 
 
@@ -59,9 +60,9 @@ def listing_features(
     names = enumerate(encoding.feature_names(fuel_types), start=1)
     legend = small_table(spark, {"position": "int", "feature": "string"}, names)
     with job.output("listing_features").writing() as folder:
-        features.write.parquet(filesystem.join(folder, "rows"))
-        legend.write.parquet(filesystem.join(folder, "names"))
-    return spark.read.schema(features.schema).parquet(filesystem.join(folder, "rows"))
+        rows_path = filesystem.join(folder, "rows")
+        write_tables(spark, {rows_path: features, filesystem.join(folder, "names"): legend})
+    return spark.read.schema(features.schema).parquet(rows_path)
 
 
 def out_of_fold_encoding(

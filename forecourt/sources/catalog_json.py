@@ -66,7 +66,7 @@ def write_catalog_file(catalog: DataFrame, store: StoredFolder) -> str:
     lines = body.union(braces).repartition(1).sortWithinPartitions("section", "position")
     with store.writing() as folder:
         lines.select("line").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
-        (part,) = (n for n in filesystem.list_names(store.spark, folder) if n.startswith("part-"))
+        (part,) = filesystem.list_names(store.spark, folder, "part-*")
         path = filesystem.join(folder, CATALOG_FILE)
         filesystem.rename(store.spark, filesystem.join(folder, part), path)
     return path

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str, start: int = 0) -> list[str]:
+    """The sorted names in a folder that match a glob pattern, from index `start` as in a slice."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, join(literal_folder, pattern))
+    entries = system.globStatus(location) or []
+    return [entries[index].getPath().getName() for index in range(len(entries))[start:]]
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

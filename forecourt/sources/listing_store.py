@@ -73,8 +73,9 @@ class ListingStore:
 
 def _overlay(base: DataFrame, newer: DataFrame) -> DataFrame:
     """`newer`, and the rows of `base` for all other ads."""
-    return Lookup.measured(newer.select(*_KEY)).join_to(base, _KEY, "anti").unionByName(newer)
+    changed = Lookup.measured(newer.select(*_KEY))
+    return changed.join_to(base, _KEY, "anti", skewed=False).unionByName(newer)
 
 
 def _of_same_ads(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    return Lookup.measured(updates.select(*_KEY)).join_to(rows, _KEY, "semi")
+    return Lookup.measured(updates.select(*_KEY)).join_to(rows, _KEY, "semi", skewed=False)

@@ -19,13 +19,16 @@ from forecourt.sources import filesystem
 
 _REPLACE, _APPEND = "replace", "append"
 _UNTAGGED = "run"
+_NUMBER_DIGITS, _ATTEMPT_DIGITS = 10, 12
 
 
 class _Commit(NamedTuple):
-    number: str
-    mode: str
-    attempt: str
-    tag: str
+    """The parts of a marker's name. The defaults make a pattern that matches every marker."""
+
+    number: str = "[0-9]" * _NUMBER_DIGITS
+    mode: str = "*"
+    attempt: str = "?" * _ATTEMPT_DIGITS
+    tag: str = "*"
 
     @property
     def name(self) -> str:
@@ -43,7 +46,8 @@ class StoredFolder:
     def parts(self) -> list[str]:
         """The subfolders in force: the last replacement, then everything appended to it."""
         parts: list[str] = []
-        for commit in self._commits():
+        superseded = max(self._last_number(_Commit(mode=_REPLACE)) - 1, 0)
+        for commit in self._commits(_Commit(), start=superseded):
             if commit.mode == _REPLACE:
                 parts.clear()
             parts.append(filesystem.join(self.path, commit.name))
@@ -51,27 +55,30 @@ class StoredFolder:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self._last_number(_Commit()) > 0
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has finished, so that a retry can skip it."""
-        return tag is not None and any(commit.tag == tag for commit in self._commits())
+        return tag is not None and self._last_number(_Commit(tag=tag)) > 0
 
     @contextmanager
     def writing(self, *, append: bool = False, tag: str | None = None) -> Iterator[str]:
         """Yield a new subfolder to fill, and put it in force if the block ends without error."""
         commit = _Commit(
-            number=f"{len(self._commits()) + 1:010d}",
+            number=str(self._last_number(_Commit()) + 1).zfill(_NUMBER_DIGITS),
             mode=_APPEND if append else _REPLACE,
-            attempt=uuid.uuid4().hex[:12],
+            attempt=uuid.uuid4().hex[:_ATTEMPT_DIGITS],
             tag=tag or _UNTAGGED,
         )
         yield filesystem.join(self.path, commit.name)
         filesystem.create_file(self.spark, filesystem.join(self._markers, commit.name))
 
-    def _commits(self) -> list[_Commit]:
-        names = filesystem.list_names(self.spark, self._markers)
-        return [_Commit(*name.split("-", 3)) for name in names if name[0].isdigit()]
+    def _last_number(self, like: _Commit) -> int:
+        return max((int(commit.number) for commit in self._commits(like, start=-1)), default=0)
+
+    def _commits(self, like: _Commit, start: int) -> list[_Commit]:
+        names = filesystem.list_names(self.spark, self._markers, like.name, start)
+        return [_Commit(*name.split("-", 3)) for name in names]
 
 
 class StoredTable(StoredFolder):

@@ -9,7 +9,7 @@ from forecourt.models.least_squares import fit_linear_model
 from forecourt.models.moments import VARIABLES, Moments, moment_columns
 from forecourt.operators import changes, cleaning, encoding, intake
 from forecourt.sources.listing_store import ListingStore
-from forecourt.sources.tables import small_table
+from forecourt.sources.tables import on_all_cores, small_table
 from forecourt.streaming.runner import StreamJob, StreamOptions
 
 _REFITTED = {"feature": "string", "coefficient": "double", "listings": "bigint"}
@@ -27,7 +27,7 @@ def ingest_listing_files_stream(
     log = job.output("ingest_log")
 
     def load(files: DataFrame, tag: str) -> None:
-        taken = intake.take_in(files, job.settings)
+        taken = intake.take_in(on_all_cores(files, "file_id"), job.settings)
         job.output("ingested_listings").append(taken.listings, tag)
         job.output("ingest_refusals").append(taken.refused_files, tag)
         accepted = F.col("verdict") == intake.ACCEPTED

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,13 +44,16 @@ class StreamJob(Job):
 
     def stream(self, name: str) -> DataFrame:
         """An input table, or the CSV folder given in its place, as a stream."""
-        pace = {"maxBytesPerTrigger": str(_BYTES_PER_BATCH)}
+        # By default Spark would skip a late file that is a week older than the newest one.
+        options = {"maxFileAge": "36500d"}
         if self.files_per_batch:
-            pace = {"maxFilesPerTrigger": str(self.files_per_batch)}
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
+        else:
+            options["maxBytesPerTrigger"] = str(_BYTES_PER_BATCH)
         folder = (self.csv_folders or {}).get(name)
         if folder:
-            return csv_files.read_folder(self.spark.readStream.options(**pace), str(folder))
-        return tables.stream_table(self.spark, self.data_dir, name, pace)
+            return csv_files.read_folder(self.spark.readStream.options(**options), str(folder))
+        return tables.stream_table(self.spark, self.data_dir, name, options)
 
     def run(self, name: str, writer: DataStreamWriter, *, large_state: bool = False) -> None:
         """Start or resume a stream and wait until it ends."""
@@ -109,7 +113,7 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     flood of copies is reduced before the shuffle.
     """
 
-    def thin(batches):
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(~batch.column(key).to_pandas().duplicated().to_numpy())
 

@@ -22,7 +22,7 @@ def ids(rows):
 
 
 def test_a_table_is_its_last_replacement_and_what_was_appended(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
+    table = StoredTable(spark, tmp_path / "odd, name")
     with pytest.raises(SetupError, match="No table"):
         table.read()
     earlier = table.replace(spark.range(2))

@@ -117,12 +117,14 @@ def test_a_fuel_that_never_arrives_gets_no_weight(spark, tmp_path):
     assert terms == dict.fromkeys(saved_model(1)["saved_models"][0]["feature_columns"], 0)
 
 
-def test_exports_are_picked_up_from_a_folder(spark, tmp_path):
+def test_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
     options = {"csv_folders": {"listing_files": folder}, "out_dir": tmp_path}
     for file_id in (1, 2):
         (folder / f"{file_id}.csv").write_text(made_up.as_csv([ad(), ad(year=None)]))
+        years_ago = time.time() - file_id * 365 * 86_400
+        os.utime(folder / f"{file_id}.csv", (years_ago, years_ago))
         log = listings.ingest_listing_files_stream(spark, "unused", **options)
     assert sorted(log.collect()) == [(1, "accepted", 2, 1, 1), (2, "accepted", 2, 1, 1)]
 
