@@ -12,13 +12,15 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from forecourt.concurrency import together
+from forecourt.models import model_store
 from forecourt.models.linear import PriceModel
 from forecourt.operators import cleaning
 from forecourt.operators.identity import with_listing_ids
 from forecourt.operators.split import Split, split_listings
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources import csv_files, csv_table, filesystem, model_store, scratch, tables
-from forecourt.sources.store import StoredTable
+from forecourt.sources import csv_files, csv_table, tables
+from forecourt.storage import filesystem, scratch
+from forecourt.storage.store import StoredTable
 
 _log = logging.getLogger("forecourt")
 

@@ -17,7 +17,7 @@ from forecourt.functions.columns import constant, stacked
 from forecourt.models.moments import moment_columns, scatter_name
 from forecourt.operators import encoding, ordering
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import checkpoint, stage
+from forecourt.storage.scratch import checkpoint, stage
 
 FACTORS = ("company", "model", "year", "fuel_type")
 

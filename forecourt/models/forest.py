@@ -23,10 +23,10 @@ from forecourt.models.training import MAX_FUEL_TYPES, check_vocabulary_size
 from forecourt.operators import encoding
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources import filesystem
-from forecourt.sources.scratch import checkpoint
-from forecourt.sources.store import StoredFolder, write_tables
 from forecourt.sources.tables import small_table
+from forecourt.storage import filesystem
+from forecourt.storage.scratch import checkpoint
+from forecourt.storage.store import StoredFolder, write_tables
 
 # The feature that carries each input of a request.
 FEATURES = {

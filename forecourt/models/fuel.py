@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import TrainingError
 from forecourt.functions.columns import commonest
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 # How sure a word must be to count at all, and the standard errors deducted from a clue's record.
 _TELLING = 0.85

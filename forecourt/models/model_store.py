@@ -16,8 +16,8 @@ from forecourt.errors import MissingColumnsError, ModelUnavailableError, SetupEr
 from forecourt.models.linear import Coefficients, ModelVersions, PriceModel, Release
 from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders, fuel_feature
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.store import StoredFolder, write_tables
 from forecourt.sources.tables import SCHEMAS, read_table, small_table, table_path
+from forecourt.storage.store import StoredFolder, write_tables
 
 _MODELS, _ENCODINGS = "saved_models", "saved_encodings"
 

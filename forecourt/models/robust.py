@@ -12,7 +12,7 @@ from forecourt.models.linear import Coefficients
 from forecourt.models.moments import VARIABLES, Moments, shifted_sums
 from forecourt.models.training import Training
 from forecourt.operators import encoding
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 # Passes end when one improves the loss by less than this share.
 _TOLERANCE = 1e-7

@@ -114,6 +114,35 @@ def with_factors(quotes: DataFrame, model: PriceModel, settings: Settings = DEFA
     )
 
 
+def quote_changes(
+    requests: DataFrame, saved: ModelVersions, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per company, how validity and prices change from the older of two versions to the newer.
+
+    A big move is one of more than a tenth. With fewer than two versions there are no rows.
+    """
+    versions = dict(zip(("new", "old"), sorted(saved.versions, reverse=True), strict=False))
+    rows = requests.where(F.lit(len(versions) == 2))
+    for name in ("new", "old"):
+        served = rows.withColumn("model_version", F.lit(versions.get(name)).cast("bigint"))
+        answers = score_requests(served, saved, settings)
+        rows = answers.select(*rows.columns, F.col("predicted_price").alias(name))
+    new, old = F.col("new"), F.col("old")
+    both = new.isNotNull() & old.isNotNull()
+    return (
+        rows.where(new.isNotNull() | old.isNotNull())
+        .groupBy("company")
+        .agg(
+            F.count_if(both).alias("both_valid"),
+            F.count_if(old.isNull()).alias("only_new"),
+            F.count_if(new.isNull()).alias("only_old"),
+            F.avg(F.when(both, old)).alias("mean_old_price"),
+            F.avg(F.when(both, new)).alias("mean_new_price"),
+            F.count_if(F.abs(new - old) > F.abs(old) / 10).alias("big_moves"),
+        )
+    )
+
+
 def _failures(known_fuel: Column, settings: Settings) -> Mapping[str, Column]:
     passes = {
         "invalid_company": F.col("company") != "",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import constant
 from forecourt.functions.draws import uniform
 from forecourt.operators import encoding
-from forecourt.sources.scratch import checkpoint, stage
 from forecourt.sources.tables import small_table
+from forecourt.storage.scratch import checkpoint, stage
 
 AXES = ("year", "kms_driven", "log_price")
 

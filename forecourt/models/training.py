@@ -19,7 +19,7 @@ from forecourt.models.linear import PriceModel
 from forecourt.models.moments import VARIABLES, Moments, moment_columns, shifted_sums
 from forecourt.operators import encoding
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 # Every fuel type is a feature and is stored in the model's row. More than this many means that
 # the column holds something else, such as free text.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import uniform
 from forecourt.operators import ordering
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 _BUCKETS = 2048
 # Cumulative Poisson probabilities at mean 1; the rest is below one in a hundred million.

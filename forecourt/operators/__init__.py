@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or jobs."""
+"""Transformations of DataFrames. They know nothing of jobs or of any price model."""

@@ -7,8 +7,8 @@ from forecourt.operators import cleaning, ordering
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import OrderedGroups
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import stage
 from forecourt.sources.tables import AD_FIELDS
+from forecourt.storage.scratch import stage
 
 UPDATE_ORDER = ("changed_at", "update_id")
 LISTING_COLUMNS = ("listing_id", *AD_FIELDS, "model", "update_id", "changed_at")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import stacked
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

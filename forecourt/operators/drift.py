@@ -1,15 +1,13 @@
-"""How the requested cars move away from what a model knows, and how quotes move between models."""
+"""How far the cars that people ask about have moved from those that were learned from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import stacked
 from forecourt.functions.dates import utc_monday
-from forecourt.models.linear import ModelVersions
-from forecourt.operators import encoding, scoring
+from forecourt.operators import encoding
 from forecourt.operators.encoding import ENCODERS
 from forecourt.operators.lookup import Lookup
-from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.tables import CAR_FIELDS
 
 # Distance bins: their width in kilometres, and the bins that take everything below and above.
@@ -78,35 +76,6 @@ def unseen_categories(quotes: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def quote_changes(
-    requests: DataFrame, saved: ModelVersions, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Per company, how validity and prices change from the older of two versions to the newer.
-
-    A big move is one of more than a tenth. With fewer than two versions there are no rows.
-    """
-    versions = dict(zip(("new", "old"), sorted(saved.versions, reverse=True), strict=False))
-    rows = requests.where(F.lit(len(versions) == 2))
-    for name in ("new", "old"):
-        served = rows.withColumn("model_version", F.lit(versions.get(name)).cast("bigint"))
-        answers = scoring.score_requests(served, saved, settings)
-        rows = answers.select(*rows.columns, F.col("predicted_price").alias(name))
-    new, old = F.col("new"), F.col("old")
-    both = new.isNotNull() & old.isNotNull()
-    return (
-        rows.where(new.isNotNull() | old.isNotNull())
-        .groupBy("company")
-        .agg(
-            F.count_if(both).alias("both_valid"),
-            F.count_if(old.isNull()).alias("only_new"),
-            F.count_if(new.isNull()).alias("only_old"),
-            F.avg(F.when(both, old)).alias("mean_old_price"),
-            F.avg(F.when(both, new)).alias("mean_new_price"),
-            F.count_if(F.abs(new - old) > F.abs(old) / 10).alias("big_moves"),
-        )
-    )
-
-
 def _bins() -> Column:
     """A generator of `feature` and `bin`. A bin is a struct, so that the null bin can be joined."""
     values = {field: F.col(field) for field in CAR_FIELDS}

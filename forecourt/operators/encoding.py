@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import constant, exact, named, stacked
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 ENCODERS = ("company", "model")
 NUMERIC_FEATURES = ("year", "kms_driven", "company_encoded", "model_encoded")

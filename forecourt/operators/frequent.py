@@ -7,7 +7,7 @@ however the stream is cut into batches (Agarwal et al., "Mergeable Summaries", 2
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 
 def summarise(rows: DataFrame, counters: int, earlier: DataFrame | None = None) -> DataFrame:

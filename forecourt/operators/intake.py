@@ -10,7 +10,7 @@ from forecourt.operators.cleaning import REASON, RULES
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import csv_files
-from forecourt.sources.scratch import checkpoint, stage
+from forecourt.storage.scratch import checkpoint, stage
 
 ACCEPTED = "accepted"
 

@@ -7,8 +7,8 @@ from forecourt.operators import changes
 from forecourt.operators.changes import UPDATE_ORDER
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import checkpoint
-from forecourt.sources.store import StoredTable
+from forecourt.storage.scratch import checkpoint
+from forecourt.storage.store import StoredTable
 
 _KEY = ["listing_id"]
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from forecourt.functions.columns import named
 from forecourt.operators.skew import CrowdedKeys
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 # Session setting: the largest table that is sent to every executor.
 BROADCAST_BYTES = "spark.forecourt.lookup.broadcastBytes"

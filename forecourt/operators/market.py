@@ -9,7 +9,7 @@ from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import MIDDLE_PLACES
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 _MODEL_YEAR = [*MODEL_KEY, "year"]
 _CAR = [*_MODEL_YEAR, "fuel_type"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import CrowdedKeys
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 Place = Callable[[Column], Column]
 

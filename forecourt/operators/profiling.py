@@ -11,8 +11,8 @@ from forecourt.operators import encoding, ordering
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.split import Split
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import checkpoint
 from forecourt.sources.tables import AD_FIELDS, small_table
+from forecourt.storage.scratch import checkpoint
 
 _PARSED_FIELD = {"invalid_year": "year", "invalid_price": "price", "invalid_kms": "kms_driven"}
 
@@ -121,7 +121,8 @@ def name_reduction(titled: DataFrame) -> DataFrame:
 def category_growth(titled: DataFrame) -> DataFrame:
     """Per UTC day, the listings so far and estimates of the distinct titles, names and models.
 
-    Each day keeps one mergeable sketch per text, so no distinct value is ever shuffled.
+    Each day keeps one mergeable sketch per text, so no distinct value is ever shuffled, and the
+    running union sees just one row per day.
     """
     texts = ("title", "name", "model")
     # Sketches skip empty text, but not its hash.

@@ -9,7 +9,7 @@ from forecourt.functions.columns import all_true, commonest, is_one_of, stacked
 from forecourt.operators import cleaning
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 RECOVERED = ("company", "year", "price", "kms_driven", "fuel_type")
 

@@ -9,7 +9,7 @@ from forecourt.functions.columns import commonest
 from forecourt.operators.catalog import count_models
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 
 # Shorter names differ by one character on purpose, as Q3 and Q5 do.
 MIN_LENGTH_FOR_TYPOS = 5

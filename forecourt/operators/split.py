@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DRAWS, digest, draw
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 _DRAW = "_draw"
 _BUCKETS = 2048

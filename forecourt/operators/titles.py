@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import parsing
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.scratch import checkpoint, stage
+from forecourt.storage.scratch import checkpoint, stage
 
 # The most words that maker and model take together.
 _NAME_WORDS = 4

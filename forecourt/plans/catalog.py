@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
-from forecourt.operators import catalog, scoring
+from forecourt.models import scoring
+from forecourt.operators import catalog
 from forecourt.sources import catalog_json
 
 

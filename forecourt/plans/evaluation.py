@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import stacked
 from forecourt.functions.metrics import error_metrics
 from forecourt.job import Job, JobOptions
-from forecourt.models import uncertainty
+from forecourt.models import scoring, uncertainty
 from forecourt.models.training import train
-from forecourt.operators import diagnostics, scoring
-from forecourt.sources.scratch import checkpoint
+from forecourt.operators import diagnostics
+from forecourt.storage.scratch import checkpoint
 
 GRID_BINS = 100
 SAMPLE_PER_COMPANY = 50

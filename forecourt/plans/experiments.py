@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from forecourt.functions import metrics
 from forecourt.functions.columns import mapped, stacked
 from forecourt.job import Job, JobOptions
-from forecourt.models import attribution, depreciation, effects, lasso, least_squares, robust
+from forecourt.models import (
+    attribution,
+    depreciation,
+    effects,
+    lasso,
+    least_squares,
+    robust,
+    scoring,
+)
 from forecourt.models.forest import ForestModel
 from forecourt.models.linear import COEFFICIENT_COLUMNS, predict_log_price
 from forecourt.models.training import train
 from forecourt.models.validation import Folds
-from forecourt.operators import scoring
 from forecourt.operators.encoding import NUMERIC_FEATURES
 from forecourt.sources.tables import small_table
 

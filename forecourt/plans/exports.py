@@ -19,7 +19,7 @@ def read_listing_files(
 ) -> DataFrame:
     """Read the marketplace's exports into the six ad fields, bound by header name.
 
-    Files that cannot be read give no rows and are listed in `unreadable_listing_files`.
+    Files that cannot be read give no rows and are kept in `unreadable_listing_files`.
     """
     return _read_feed(Job(spark, data_dir, **options), "listing_files", csv_files.LISTING_HEADERS)
 
@@ -29,7 +29,7 @@ def read_trusted_files(
 ) -> DataFrame:
     """Read the vendor's files into typed rows, uncleaned and without their row index.
 
-    Files that cannot be read give no rows and are listed in `unreadable_trusted_files`.
+    Files that cannot be read give no rows and are kept in `unreadable_trusted_files`.
     """
     return trusted_records(Job(spark, data_dir, **options))
 
@@ -72,7 +72,7 @@ def _read_feed(
     job: Job, feed: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     inspected = csv_files.inspect_files(job.files(feed), required)
-    unreadable = inspected.where(F.col("problem").isNotNull()).drop("csv_text", "lines")
+    unreadable = inspected.where(F.col("problem").isNotNull()).drop("lines")
     stored = job.output(f"unreadable_{feed}").replace(unreadable)
     job.report(f"unreadable_{feed}", files=stored.count())
     return csv_files.only_records(csv_files.split_records(inspected, [*required, *optional]))

@@ -11,9 +11,9 @@ from forecourt.models import training
 from forecourt.models.moments import VARIABLES, Moments
 from forecourt.models.validation import Folds
 from forecourt.operators import encoding, ordering
-from forecourt.sources import filesystem
-from forecourt.sources.store import write_tables
 from forecourt.sources.tables import small_table
+from forecourt.storage import filesystem
+from forecourt.storage.store import write_tables
 
 
 def split_listings(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:

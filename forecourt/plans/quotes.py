@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
-from forecourt.models import linear, uncertainty
+from forecourt.models import linear, model_store, scoring, uncertainty
 from forecourt.models.linear import PriceModel
 from forecourt.models.training import train
-from forecourt.operators import market, scoring
+from forecourt.operators import market
 from forecourt.plans.training import MODEL_STORE, train_and_save
-from forecourt.sources import model_store
 from forecourt.sources.tables import CAR_FIELDS
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import metrics
 from forecourt.job import Job, JobOptions
+from forecourt.models import model_store, scoring
 from forecourt.models.training import train
-from forecourt.operators import diagnostics, drift, scoring
-from forecourt.sources import model_store
+from forecourt.operators import diagnostics, drift
 from forecourt.sources.tables import CAR_FIELDS, small_table
 
 _CONTEST = {
@@ -74,7 +74,7 @@ def rescoring_impact(
     """Show per company how quotes change from the previous saved model to the current one."""
     job = Job(spark, data_dir, **options)
     saved = model_store.load_versions(spark, job.model_dir, newest=2)
-    return drift.quote_changes(job.distinct_requests(), saved, job.settings)
+    return scoring.quote_changes(job.distinct_requests(), saved, job.settings)
 
 
 def request_drift(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:

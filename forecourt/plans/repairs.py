@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.job import Job, JobOptions
 from forecourt.models.fuel import FuelGuesser
 from forecourt.operators import cleaning, salvage, spelling, titles
-from forecourt.sources.scratch import stage
+from forecourt.storage.scratch import stage
 
 
 def salvage_rejected_listings(

@@ -8,9 +8,9 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.job import Job, JobOptions
+from forecourt.models import model_store, scoring
 from forecourt.models.training import category_vocabulary, train
-from forecourt.operators import cleaning, encoding, scoring
-from forecourt.sources import model_store
+from forecourt.operators import cleaning, encoding
 from forecourt.sources.tables import small_table
 
 

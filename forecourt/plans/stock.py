@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
-from forecourt.models import segments
-from forecourt.operators import cleaning, market, profiling, scoring
+from forecourt.models import scoring, segments
+from forecourt.operators import cleaning, market, profiling
 
 
 def value_listings(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from forecourt.concurrency import together
 from forecourt.errors import SetupError
 from forecourt.job import Job, JobOptions
+from forecourt.models import model_store
 from forecourt.models.linear import COEFFICIENT_COLUMNS, PriceModel
 from forecourt.models.training import Training, train
 from forecourt.operators import diagnostics, reconciliation
 from forecourt.operators.split import Split, split_listings
 from forecourt.plans import exports
-from forecourt.sources import model_store
-from forecourt.sources.scratch import checkpoint
 from forecourt.sources.tables import CAR_FIELDS, small_table
+from forecourt.storage.scratch import checkpoint
 
 # The stored folder, below the output folder, that receives a newly trained model.
 MODEL_STORE = "price_model"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.job import Job, JobOptions
 from forecourt.operators import changes
-from forecourt.sources.listing_store import ListingStore
+from forecourt.operators.listing_store import ListingStore
 
 
 def merge_listing_updates(

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, CSV and JSON feeds, and stored results."""
+"""Readers for the input tables and for the CSV and JSON feeds."""

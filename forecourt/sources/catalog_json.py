@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources import filesystem
-from forecourt.sources.store import StoredFolder
+from forecourt.storage import filesystem
+from forecourt.storage.store import StoredFolder
 
 CATALOG_FILE = "catalog.json"
 

@@ -2,7 +2,8 @@
 
 Spark's CSV reader gives all files of a folder one column order and cannot say which file is
 broken. Here a file is one row, (`file_id`, `csv_text`), and built-in functions split it into
-records without a shuffle. For one large file use `forecourt.sources.csv_table`.
+records without a shuffle. A file is a single value, which Spark limits to 2 GB, and so never
+weighs much more than an ordinary input split. For larger files use `forecourt.sources.csv_table`.
 """
 
 from collections.abc import Sequence

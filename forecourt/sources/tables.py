@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import MissingColumnsError, SetupError
 from forecourt.functions.columns import constant
-from forecourt.sources import filesystem
+from forecourt.storage import filesystem
 
 AD_FIELDS = ("name", "company", "year", "price", "kms_driven", "fuel_type")
 CAR_FIELDS = ("company", "model", "year", "kms_driven", "fuel_type")

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import SetupError
-from forecourt.sources import filesystem
+from forecourt.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import together
 from forecourt.errors import SetupError
-from forecourt.sources import filesystem
+from forecourt.storage import filesystem
 
 _REPLACE, _APPEND = "replace", "append"
 _UNTAGGED = "run"

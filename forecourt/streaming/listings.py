@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.models.least_squares import fit_linear_model
 from forecourt.models.moments import VARIABLES, Moments, moment_columns
 from forecourt.operators import changes, cleaning, encoding, intake
-from forecourt.sources.listing_store import ListingStore
+from forecourt.operators.listing_store import ListingStore
 from forecourt.sources.tables import on_all_cores, small_table
 from forecourt.streaming.runner import StreamJob, StreamOptions
 

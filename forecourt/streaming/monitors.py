@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_day
-from forecourt.operators import cleaning, diagnostics, frequent, scoring
+from forecourt.models import scoring
+from forecourt.operators import cleaning, diagnostics, frequent
 from forecourt.sources.tables import CAR_FIELDS
 from forecourt.streaming.runner import StreamJob, StreamOptions, first_deliveries
 

@@ -5,9 +5,9 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import scoring
-from forecourt.sources import filesystem, model_store
-from forecourt.sources.scratch import checkpoint
+from forecourt.models import model_store, scoring
+from forecourt.storage import filesystem
+from forecourt.storage.scratch import checkpoint
 from forecourt.streaming.runner import StreamJob, StreamOptions, first_deliveries
 
 

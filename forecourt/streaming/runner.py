@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.job import Job, JobOptions
-from forecourt.sources import csv_files, filesystem, scratch, tables
+from forecourt.sources import csv_files, tables
+from forecourt.storage import filesystem, scratch
 
 # Keeps state on the executors' disks instead of their heaps, and saves only what changed.
 _LARGE_STATE = {

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.lookup import BROADCAST_BYTES
 from forecourt.operators.skew import MIN_CROWD
-from forecourt.sources.store import StoredTable
 from forecourt.sources.tables import SCHEMAS
 from forecourt.statements import statement
+from forecourt.storage.store import StoredTable
 
 # Makes small inputs take the paths of large ones: no broadcasts, salted keys and many slices.
 AS_IF_LARGE = {

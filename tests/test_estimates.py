@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.models import uncertainty
 from forecourt.operators import frequent
 from forecourt.plans import evaluation, profiles, stock
-from forecourt.sources.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint
 from tests.helpers import by_sql
 
 

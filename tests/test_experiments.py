@@ -9,7 +9,7 @@ import pytest
 from forecourt.models import attribution, depreciation, effects, segments
 from forecourt.models.forest import FEATURES, ForestModel
 from forecourt.plans import experiments, features, stock
-from forecourt.sources.store import StoredFolder
+from forecourt.storage.store import StoredFolder
 from tests import brute_force, made_up
 from tests.helpers import add_tables, by_sql, column, frame, records, reports, stored
 

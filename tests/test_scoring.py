@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import ModelUnavailableError
 from forecourt.functions import display
-from forecourt.models import uncertainty
+from forecourt.models import model_store, scoring, uncertainty
 from forecourt.models.training import train
-from forecourt.operators import cleaning, diagnostics, scoring
+from forecourt.operators import cleaning, diagnostics
 from forecourt.plans import quotes, releases
-from forecourt.sources import model_store
-from forecourt.sources.store import StoredFolder
+from forecourt.storage.store import StoredFolder
 from tests import made_up
 from tests.helpers import add_tables, column, frame, physical_plan, records
 from tests.made_up import request, saved_model

@@ -8,10 +8,10 @@ import pytest
 
 from forecourt.errors import SetupError
 from forecourt.operators import changes
+from forecourt.operators.listing_store import ListingStore
 from forecourt.plans.updates import merge_listing_updates
-from forecourt.sources import scratch
-from forecourt.sources.listing_store import ListingStore
-from forecourt.sources.store import StoredTable
+from forecourt.storage import scratch
+from forecourt.storage.store import StoredTable
 from tests import made_up
 from tests.helpers import add_tables, assert_same_table, by_sql, column, frame, stored
 from tests.made_up import ad, update

@@ -12,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.cli import all_jobs
 from forecourt.errors import ModelUnavailableError
-from forecourt.sources import filesystem
-from forecourt.sources.store import StoredTable
+from forecourt.storage import filesystem
+from forecourt.storage.store import StoredTable
 from forecourt.streaming import listings, monitors, quotes
 from tests import brute_force, made_up
 from tests.helpers import add_tables, assert_same_table, by_sql, column, stored

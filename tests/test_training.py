@@ -8,11 +8,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from forecourt.errors import SetupError, TrainingError
-from forecourt.models import training
+from forecourt.models import model_store, training
 from forecourt.operators import encoding
 from forecourt.plans import releases
 from forecourt.plans.training import evaluate_price_model, run_all_stages, train_price_model
-from forecourt.sources import model_store
 from tests import brute_force, made_up
 from tests.helpers import add_tables, by_sql, column, records, reports, stored
 
