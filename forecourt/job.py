@@ -84,8 +84,7 @@ class Job:
     def files(self, name: str) -> DataFrame:
         """A CSV feed with one row per file, from its folder if one is given, else its table."""
         folder = (self.csv_folders or {}).get(name)
-        files = csv_files.read_folder(self.spark.read, str(folder)) if folder else self.table(name)
-        return tables.on_all_cores(files, "file_id")
+        return csv_files.read_folder(self.spark.read, str(folder)) if folder else self.table(name)
 
     def judged_ads(self) -> DataFrame:
         """All ads of `raw_listings`, each with the first cleaning rule that it fails."""

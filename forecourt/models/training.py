@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.errors import TrainingError
 from forecourt.functions.columns import mapped
 from forecourt.models import least_squares
 from forecourt.models.linear import PriceModel
 from forecourt.models.moments import VARIABLES, Moments, moment_columns, shifted_sums
 from forecourt.operators import encoding
+from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.storage.scratch import checkpoint
 
@@ -44,8 +46,12 @@ class Training:
 def train(listings: DataFrame, settings: Settings = DEFAULTS) -> Training:
     """Fit encoders, fuel vocabulary and coefficients on these clean listings and no others."""
     cars = summarise_cars(listings)
-    market = Market.from_totals(fuel_totals(cars))
-    encoders = encoding.TargetEncoders.from_totals(cars, market.mean_price, settings.smoothing)
+    market, totals = together(
+        cars.sparkSession,
+        lambda: Market.from_totals(fuel_totals(cars)),
+        lambda: Lookup.of(encoding.category_totals(cars)),
+    )
+    encoders = encoding.TargetEncoders.from_totals(totals, market.mean_price, settings.smoothing)
     encoded = encoding.apply_target_encoding(cars, encoders)
     sums = sums_by_fuel(encoded, market.centre)
     by_fuel = market.moments(sums)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import stacked
+from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import stage
 
 
@@ -25,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link down to that node's lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
+    # The root of a large component is the lower end of most links, so this join is skewed.
+    below = Lookup.of(_lowest_neighbours(links).withColumnRenamed("high", "low"))
+    moved = below.join_to(links, ["low"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 

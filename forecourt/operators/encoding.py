@@ -34,30 +34,26 @@ class TargetEncoders:
 
     @classmethod
     def from_totals(
-        cls, cars: DataFrame, global_mean: float | None, smoothing: float
+        cls, totals: Lookup, global_mean: float | None, smoothing: float
     ) -> "TargetEncoders":
-        """Fit both encoders from rows of `company`, `model`, `listings` and `price_sum`."""
+        """Both encoders from `category_totals`."""
         listings, price_sum = F.col("listings"), F.col("price_sum")
         market = F.lit(global_mean).cast("double")
-        values = (
-            category_totals(cars)
-            .where(F.col("category").isNotNull())
-            .select(
-                "encoder",
-                "category",
-                listings.alias("train_rows"),
-                (price_sum / listings).alias("mean_price"),
-                smoothed_mean(price_sum, listings, market, F.lit(smoothing)).alias("encoded"),
-            )
+        values = totals.table.where(F.col("category").isNotNull()).select(
+            "encoder",
+            "category",
+            listings.alias("train_rows"),
+            (price_sum / listings).alias("mean_price"),
+            smoothed_mean(price_sum, listings, market, F.lit(smoothing)).alias("encoded"),
         )
-        return cls(Lookup.of(values), global_mean)
+        return cls(totals.narrowed_to(values), global_mean)
 
 
 def fit_target_encoding(listings: DataFrame, smoothing: float) -> TargetEncoders:
     """Fit the company and the model encoder in one pass over `listings`."""
-    cars = checkpoint(listings.groupBy(*ENCODERS).agg(*price_totals()))
-    global_mean = cars.agg(F.sum("price_sum") / F.sum("listings")).collect()[0][0]
-    return TargetEncoders.from_totals(cars, global_mean, smoothing)
+    totals = Lookup.of(category_totals(listings.groupBy(*ENCODERS).agg(*price_totals())))
+    global_mean = totals.table.agg(F.sum("price_sum") / F.sum("listings")).collect()[0][0]
+    return TargetEncoders.from_totals(totals, global_mean, smoothing)
 
 
 def apply_target_encoding(cars: DataFrame, encoders: TargetEncoders) -> DataFrame:

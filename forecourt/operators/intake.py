@@ -61,8 +61,7 @@ def take_in(files: DataFrame, settings: Settings = DEFAULTS) -> Intake:
 
 
 def _judged_records(files: DataFrame, settings: Settings) -> DataFrame:
-    inspected = csv_files.inspect_files(files, csv_files.LISTING_HEADERS)
-    return cleaning.judge(csv_files.split_records(inspected, csv_files.LISTING_HEADERS), settings)
+    return cleaning.judge(csv_files.split_records(files, csv_files.LISTING_HEADERS), settings)
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

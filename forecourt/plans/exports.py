@@ -71,8 +71,9 @@ def trusted_records(job: Job) -> DataFrame:
 def _read_feed(
     job: Job, feed: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
-    inspected = csv_files.inspect_files(job.files(feed), required)
+    files = job.files(feed)
+    inspected = csv_files.inspect_files(files, required)
     unreadable = inspected.where(F.col("problem").isNotNull()).drop("lines")
     stored = job.output(f"unreadable_{feed}").replace(unreadable)
     job.report(f"unreadable_{feed}", files=stored.count())
-    return csv_files.only_records(csv_files.split_records(inspected, [*required, *optional]))
+    return csv_files.only_records(csv_files.split_records(files, required, optional))

@@ -2,8 +2,7 @@
 
 Spark's CSV reader gives all files of a folder one column order and cannot say which file is
 broken. Here a file is one row, (`file_id`, `csv_text`), and built-in functions split it into
-records without a shuffle. A file is a single value, which Spark limits to 2 GB, and so never
-weighs much more than an ordinary input split. For larger files use `forecourt.sources.csv_table`.
+records. Spark limits a value to 2 GB; for larger files use `forecourt.sources.csv_table`.
 """
 
 from collections.abc import Sequence
@@ -42,6 +41,11 @@ MISSING_VALUES = (
     "null",
 )
 
+# No single file holds up a feed that is this many tasks per core, or if it is this small.
+_EVEN_WAVES = 16
+_SMALL_FILE_BYTES = 2**20
+
+_FILE_COLUMNS = ("file_id", "problem", "missing_columns")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Only a quote at the start of a field is special. The quantifiers are possessive, so matching
@@ -97,24 +101,40 @@ def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def split_records(inspected: DataFrame, headers: Sequence[str]) -> DataFrame:
+def split_records(
+    files: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
     """One row per record: its file's `problem`, its `record_no` from 1, and the named fields.
 
     A file without records, unreadable ones included, gives one row with a null `record_no`.
-    Fields are text; missing values, short records and absent headers give null.
+    Fields are text; missing values, short records and absent optional headers give null.
+
+    A large feed is not shuffled. In a small one the files are dealt out if there are fewer
+    partitions than cores, and the lines if one file would keep all other tasks waiting.
     """
-    places = {name.lower(): F.array_position("header", name).cast("int") - 1 for name in headers}
-    lines = F.when(F.col("problem").isNull(), F.slice("lines", 2, F.size("lines")))
-    file_columns = ["file_id", "problem", "missing_columns"]
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    partitions = files.rdd.getNumPartitions()
+    lopsided = partitions < _EVEN_WAVES * cores and _has_outsized_file(files, cores)
+    if partitions < cores:
+        files = files.repartition(cores, "file_id")
+
+    headers = {name.lower(): name for name in (*required, *optional)}
+    places = {c: F.array_position("header", name).cast("int") - 1 for c, name in headers.items()}
+    body = F.when(F.col("problem").isNull(), F.slice("lines", 2, F.size("lines")))
+    lines = (
+        inspect_files(files, required)
+        .withColumns(places)
+        .select(*_FILE_COLUMNS, *places, F.posexplode_outer(body).alias("index", "line"))
+    )
+    if lopsided:
+        lines = lines.repartition(cores, "file_id", "index")
     return (
-        inspected.withColumns(places)
-        .select(*file_columns, *places, F.posexplode_outer(lines).alias("index", "line"))
-        .withColumn("fields", _fields(F.col("line")))
-        .withColumns({name: _unquoted(F.get("fields", F.col(name))) for name in places})
+        lines.withColumn("fields", _fields(F.col("line")))
+        .withColumns({column: _unquoted(F.get("fields", F.col(column))) for column in places})
         .select(
-            *file_columns,
+            *_FILE_COLUMNS,
             (F.col("index").cast("bigint") + 1).alias("record_no"),
-            *(null_if_missing(F.col(name)).alias(name) for name in places),
+            *(null_if_missing(F.col(column)).alias(column) for column in places),
         )
     )
 
@@ -135,6 +155,12 @@ def with_trusted_types(records: DataFrame) -> DataFrame:
     return records.withColumns({name: parsing.signed_number(F.col(name)) for name in numbers})
 
 
+def _has_outsized_file(files: DataFrame, cores: int) -> bool:
+    size = F.octet_length("csv_text")
+    largest, total = files.agg(F.max(size), F.sum(size)).collect()[0]
+    return largest is not None and largest > max(total / cores, _SMALL_FILE_BYTES)
+
+
 def _fields(line: Column) -> Column:
     after_comma = rf',((?:"{_QUOTED}")?+[^,]*+)'
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)

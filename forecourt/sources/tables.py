@@ -95,12 +95,6 @@ def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None
         raise MissingColumnsError(what, missing)
 
 
-def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Spread a table over the cores if it has fewer partitions; a large one stays as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table
-
-
 def small_table(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import Settings
 from forecourt.errors import MissingColumnsError
@@ -20,8 +21,7 @@ from tests.made_up import ad, as_csv
 
 def parse(spark, texts, headers):
     files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
-    inspected = csv_files.inspect_files(frame(spark, "listing_files", files), headers)
-    return csv_files.split_records(inspected, headers)
+    return csv_files.split_records(frame(spark, "listing_files", files), headers)
 
 
 def with_standard_library(text):
@@ -59,11 +59,19 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert rows.where("record_no = 1").first().a == field
 
 
-def test_splitting_needs_no_shuffle_and_no_python(spark):
-    plan = physical_plan(parse(spark, ["a\n1"], ["a"]))
+def test_a_large_feed_needs_no_shuffle_and_no_python(spark):
+    files = spark.range(0, 10**6, 1, 10**4).selectExpr("id AS file_id", "string(id) AS csv_text")
+    plan = physical_plan(csv_files.split_records(files, ["a"]))
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_records_of_an_outsized_file_go_to_all_cores(spark):
+    rows = parse(spark, ["a\n" + "0123456789\n" * 100_000, "a\n1"], ["a"])
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 100_001
+    assert max(sizes) < 1.5 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_unfit_files_are_refused_whole_and_kept(spark, market_dir, tmp_path):
     listings = exports.prepare_listing_files(spark, market_dir, out_dir=tmp_path)
     refused = stored(spark, tmp_path, "refused_files")
