@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from forecourt import plans, streaming
 from forecourt.errors import ForecourtError
-from forecourt.job import Job
 from forecourt.plans.training import STAGES
 from forecourt.session import build_session
 from forecourt.settings import DEFAULTS, Settings
+from forecourt.storage.store import StoredTable
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -33,10 +33,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. With `--out-dir` the result is stored too."""
+    """Run one job and show the start of its result."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     name, data_dir = options.pop("job"), options.pop("data_dir")
+    result_dir = options.pop("result_dir")
     folders = {feed: options.pop(feed) for feed in ("listing_files", "trusted_files")}
     options["csv_folders"] = {feed: folder for feed, folder in folders.items() if folder}
 
@@ -48,8 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ForecourtError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
-    if options["out_dir"]:
-        result = Job(spark, data_dir, options["out_dir"]).output(f"results/{name}").replace(result)
+    if result_dir:
+        result = StoredTable(spark, result_dir).replace(result)
     result.show(truncate=40)
     return 0
 
@@ -57,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder of the input tables")
-    common.add_argument("--out-dir", help="folder for results, models, reports and progress")
+    common.add_argument("--out-dir", help="folder for tables, models, reports and progress")
+    common.add_argument("--result-dir", help="also store the whole result as a table here")
     common.add_argument("--model-dir", help="folder of the saved models (default: data_dir)")
     common.add_argument("--listing-files", help="folder of CSV exports, in place of their table")
     common.add_argument("--trusted-files", help="folder of vendor CSV files, likewise")

@@ -86,14 +86,12 @@ def residual_bands(predictions: DataFrame, width: int, top_band: int) -> DataFra
         .agg(F.count("*").alias("copies"), F.sum("predicted_price").alias("predicted_sum"))
     )
     ranked = ordering.running_totals(counts, ["band_start"], ["residual"], copies)
+    places = {f"residual_p{p}": ordering.quantile_place(p / 100) for p in (10, 50, 90)}
     return ranked.groupBy("band_start").agg(
         F.sum(copies).alias("listings"),
         (F.sum("predicted_sum") / F.sum(copies)).alias("mean_predicted"),
         (F.sum(residual * copies) / F.sum(copies)).alias("mean_residual"),
-        *(
-            ordering.value_at(residual, ordering.quantile_place(p / 100)).alias(f"residual_p{p}")
-            for p in (10, 50, 90)
-        ),
+        *(F.max(ordering.value_at(residual, at)).alias(name) for name, at in places.items()),
         F.sum(F.when(residual > 0, copies).otherwise(0)).alias("underestimates"),
     )
 

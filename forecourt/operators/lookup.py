@@ -1,7 +1,7 @@
 """Joins against tables that are usually small but grow with the data, such as encoders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,15 @@ class Lookup:
         rows, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).collect()[0]
         return cls(table, rows, size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+        return self.size_in_bytes <= int(limit)
+
     def narrowed_to(self, part: DataFrame) -> "Lookup":
-        """A filtered or renamed form of the table. The measurements carry over as upper bounds."""
-        return Lookup(part, self.rows, self.size_in_bytes)
+        """A filtered or renamed form of the table. It is measured anew only if that may help."""
+        return replace(self, table=part) if self.is_small else Lookup.measured(part)
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], how: str = "left", *, skewed: bool = True
@@ -54,8 +60,7 @@ class Lookup:
         splits whatever skew remains. Pass `skewed=False` to save the search for crowded keys
         where there can be none.
         """
-        limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
-        if self.size_in_bytes <= int(limit):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         if not skewed:
             return rows.join(self.table.hint("merge"), list(on), how)

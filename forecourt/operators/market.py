@@ -93,10 +93,14 @@ def market_position(quotes: DataFrame, listings: DataFrame) -> DataFrame:
         "predicted_price",
     )
     merged = asks.unionByName(markers, allowMissingColumns=True)
-    ranked = ordering.running_totals(merged, _MODEL_YEAR, ["price", "copies", "request_id"], copies)
-    middles = (ordering.value_at(F.col("price"), at).alias(n) for n, at in MIDDLE_PLACES.items())
-    medians = Lookup.of(ranked.groupBy(*_MODEL_YEAR).agg(*middles))
-    return medians.join_to(ranked.where(copies == 0), _MODEL_YEAR).select(
+    middles = {name: ordering.value_at(F.col("price"), at) for name, at in MIDDLE_PLACES.items()}
+    ranked = (
+        ordering.OrderedGroups.of(merged, _MODEL_YEAR, ["price", "copies", "request_id"])
+        .with_running_total(copies)
+        .with_maxima(middles)
+        .to_frame()
+    )
+    return ranked.where(copies == 0).select(
         "request_id",
         "predicted_price",
         F.col("total").alias("peers"),

@@ -94,6 +94,14 @@ class OrderedGroups:
             },
         )
 
+    def with_maxima(self, values: Mapping[str, Column]) -> "OrderedGroups":
+        """Add, under its name, the group's maximum of each value."""
+        return self._with_windows(
+            lambda window: {name: F.max(values[name]).over(_whole(window)) for name in values},
+            summary=[F.max(value).alias(name) for name, value in values.items()],
+            links={name: (F.max(name).over(_whole(_across())), F.greatest) for name in values},
+        )
+
     def _with_windows(
         self,
         within: Callable[[WindowSpec], dict[str, Column]],
@@ -162,14 +170,14 @@ def order_statistics(
     """
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("copies"))
     ranked = running_totals(counts, by, [value], F.col("copies"))
-    picks = [value_at(F.col(value), place).alias(name) for name, place in places.items()]
+    picks = [F.max(value_at(F.col(value), place)).alias(name) for name, place in places.items()]
     return ranked.groupBy(*by).agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("size"), *picks)
 
 
 def value_at(value: Column, place: Place) -> Column:
-    """An aggregate that picks one place out of running totals of a `copies` column."""
+    """`value` in the one row that covers a place, given running totals of `copies`; else null."""
     offset = place(F.col("total")) - F.col("before")
-    return F.max(F.when((offset >= 1) & (offset <= F.col("copies")), value))
+    return F.when((offset >= 1) & (offset <= F.col("copies")), value)
 
 
 def quantile_place(share: float) -> Place:

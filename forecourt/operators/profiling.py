@@ -9,6 +9,7 @@ from forecourt.functions.columns import is_one_of, stacked
 from forecourt.functions.dates import utc_day
 from forecourt.operators import encoding, ordering
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.ordering import MIDDLE_PLACES
 from forecourt.operators.split import Split
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.tables import AD_FIELDS, small_table
@@ -76,7 +77,7 @@ def price_skew(listings: DataFrame) -> DataFrame:
         centre = F.lit(mean).cast("double")
         second, third = (F.sum(copies * (value - centre) ** k) / F.sum(copies) for k in (2, 3))
         std_dev = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sqrt(second))
-        lower, upper = (ordering.value_at(value, at) for at in ordering.MIDDLE_PLACES.values())
+        lower, upper = (F.max(ordering.value_at(value, at)) for at in MIDDLE_PLACES.values())
         return F.struct(
             F.lit(scale).alias("scale"),
             F.coalesce(F.sum(copies), F.lit(0)).alias("listings"),

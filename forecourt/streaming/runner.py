@@ -20,6 +20,7 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _BYTES_PER_BATCH = 256 * 2**30
+_MIN_STATE_PARTITIONS = 8
 
 
 class StreamOptions(JobOptions, total=False):
@@ -60,7 +61,10 @@ class StreamJob(Job):
         """Start or resume a stream and wait until it ends."""
         progress = filesystem.join(self.out_dir, "progress", name)
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        with _session_defaults(self.spark, _LARGE_STATE if large_state else {}):
+        # State partitions are never merged, and each costs time in every micro-batch.
+        cores = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        defaults = {"spark.sql.shuffle.partitions": str(cores)}
+        with _session_defaults(self.spark, defaults | _LARGE_STATE if large_state else defaults):
             query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -19,8 +19,8 @@ def test_train_from_csv_files_then_score(spark, tmp_path, capsys):
     assert "train_r2_log" in capsys.readouterr().out
 
     options = ["--model-dir", f"{out}/price_model", "--settings", '{"max_year": 2030}']
-    assert cli.main(["score_requests", *folders, *options]) == 0
-    errors = column(stored(spark, out, "results/score_requests"), "error", by="request_id")
+    assert cli.main(["score_requests", *folders, *options, "--result-dir", f"{out}/result"]) == 0
+    errors = column(stored(spark, out, "result"), "error", by="request_id")
     assert errors == {1: None, 2: None, 3: "invalid_year"}
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import ordering, skew
 from forecourt.operators.components import connected_components
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import BROADCAST_BYTES, Lookup
 from forecourt.operators.ordering import OrderedGroups
-from tests.helpers import assert_same_table, physical_plan
+from tests.helpers import assert_same_table, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -46,6 +46,12 @@ def test_a_large_lookup_is_not_broadcast_and_splits_the_crowded_key(crowded, as_
     assert largest_task_share(joined.where("key = 'hot'")) < 0.5
 
 
+def test_a_small_part_of_a_large_lookup_is_broadcast(spark, crowded):
+    with session_settings(spark, {BROADCAST_BYTES: "10000"}):
+        whole = Lookup.of(crowded)
+        assert not whole.is_small and whole.narrowed_to(whole.table.where("id < 50")).is_small
+
+
 def test_long_text_counts_towards_the_size_of_a_lookup(spark):
     table = spark.range(10).selectExpr(
         "repeat('x', 1000) AS key", "array(repeat('y', 500)) AS more"
@@ -78,6 +84,13 @@ def test_neighbours_equal_a_plain_window(crowded, as_if_large, monkeypatch, most
     assert_same_table(found.to_frame(), expected.toArrow())
 
 
+def test_maxima_equal_a_plain_window(crowded, at_any_size):
+    early = F.when(F.col("id") < 700, F.col("id"))
+    expected = crowded.withColumn("last", F.max(early).over(Window.partitionBy("key")))
+    found = OrderedGroups.of(crowded, ["key"], ["id"]).with_maxima({"last": early})
+    assert_same_table(found.to_frame(), expected.toArrow())
+
+
 def test_a_crowded_group_is_cut_into_even_slices(crowded, as_if_large):
     assert largest_task_share(OrderedGroups.of(crowded, ["key"], ["id"]).sliced) < 0.2
 
