@@ -37,9 +37,10 @@ FEATURES = {
     "fuel": "fuel_rank",
 }
 
+_KEYS = ("company_key", "model_key")
 _STEPS_PER_UNIT = 256
 _CLIP = 0.5
-# A level counts as this many listings less than it has, and so leans on the level above it.
+# Each level is mixed with this many listings at the level above it.
 _SHRINKAGE = 0.5
 _ROWS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 8
@@ -176,23 +177,29 @@ def _fit_trend(listings: DataFrame, settings: Settings) -> tuple[Trend, int]:
 def _fit_levels(rows: DataFrame) -> tuple[Lookup, Lookup]:
     """Each company's level, and each model's level within it, from the rows' `miss`."""
     # Misses come in whole steps, so the exact median holds a bounded table of counts per car.
-    steps = rows.groupBy("company", "model", _in_steps(F.col("miss")).alias("miss")).count()
+    steps = _with_keys(rows).groupBy(*_KEYS, _in_steps(F.col("miss")).alias("miss")).count()
     cars = checkpoint(
-        steps.groupBy("company", "model").agg(
+        steps.groupBy(*_KEYS).agg(
             F.percentile("miss", 0.5, F.col("count")).alias("median"), F.sum("count").alias("rows")
         )
     )
     level = F.sum(F.col("median") * F.col("rows")) / (F.sum("rows") + _SHRINKAGE)
-    companies = Lookup.of(cars.groupBy("company").agg(_in_steps(level).alias("company_level")))
+    companies = Lookup.of(cars.groupBy("company_key").agg(_in_steps(level).alias("company_level")))
     trust = F.col("rows") / (F.col("rows") + _SHRINKAGE)
     offset = _in_steps(trust * (F.col("median") - F.col("company_level")))
-    within = companies.join_to(cars, ["company"], "inner")
-    return companies, Lookup.of(within.select("company", "model", offset.alias("model_level")))
+    within = companies.join_to(cars, ["company_key"])
+    return companies, Lookup.of(within.select(*_KEYS, offset.alias("model_level")))
 
 
 def _with_levels(cars: DataFrame, companies: Lookup, models: Lookup) -> DataFrame:
-    found = models.join_to(companies.join_to(cars, ["company"]), ["company", "model"])
-    return found.fillna(0.0, ["company_level", "model_level"])
+    found = models.join_to(companies.join_to(_with_keys(cars), ["company_key"]), _KEYS)
+    return found.drop(*_KEYS).fillna(0.0, ["company_level", "model_level"])
+
+
+def _with_keys(cars: DataFrame) -> DataFrame:
+    """A missing company or model is a category of its own, so that the other one still counts."""
+    keys = {f"{name}_key": F.coalesce(name, F.lit("")) for name in ("company", "model")}
+    return cars.withColumns(keys)
 
 
 def _levels(trend: Trend) -> Column:

@@ -32,22 +32,17 @@ def score_requests(
 
     Every request gets an answer: a bad one has an error and no price, and never stops the job.
     """
-    terms = model.terms
-    valid = F.col("error").isNull()
-    error = first_true(_failures(linear.fuel_effect(terms).isNotNull(), settings))
-    return model.encode(requests.withColumn("error", evaluated_once(error))).withColumns(
-        {
-            "predicted_price": F.when(valid, F.expm1(linear.predict_log_price(terms))),
-            "low_confidence": valid & flag_low_confidence(settings),
-        }
-    )
+    error = first_true(_failures(linear.fuel_effect(model.terms).isNotNull(), settings))
+    return _answered(requests.withColumn("error", evaluated_once(error)), model, settings)
 
 
 def valid_quotes(
     requests: DataFrame, model: PriceModel, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The answers of `score_requests` that have a price."""
-    return score_requests(requests, model, settings).where(F.col("error").isNull())
+    """The answers of `score_requests` that have a price. The checks reach the scan as filters."""
+    for passed in _checks(linear.fuel_effect(model.terms).isNotNull(), settings).values():
+        requests = requests.where(passed)
+    return _answered(requests.withColumn("error", F.lit(None).cast("string")), model, settings)
 
 
 def validate_requests(
@@ -143,12 +138,29 @@ def quote_changes(
     )
 
 
-def _failures(known_fuel: Column, settings: Settings) -> Mapping[str, Column]:
-    passes = {
+def _answered(
+    checked: DataFrame, model: PriceModel | ModelVersions, settings: Settings
+) -> DataFrame:
+    valid = F.col("error").isNull()
+    return model.encode(checked).withColumns(
+        {
+            "predicted_price": F.when(valid, F.expm1(linear.predict_log_price(model.terms))),
+            "low_confidence": valid & flag_low_confidence(settings),
+        }
+    )
+
+
+def _checks(known_fuel: Column, settings: Settings) -> Mapping[str, Column]:
+    """What a request must meet, in order, each under the name of its error."""
+    return {
         "invalid_company": F.col("company") != "",
         "invalid_model": F.col("model") != "",
         "invalid_year": F.col("year").between(settings.min_year, settings.max_year),
         "invalid_kms": F.col("kms_driven").between(0, settings.max_kms),
         "invalid_fuel_type": known_fuel,
     }
-    return {check: ~F.coalesce(passed, F.lit(False)) for check, passed in passes.items()}
+
+
+def _failures(known_fuel: Column, settings: Settings) -> Mapping[str, Column]:
+    checks = _checks(known_fuel, settings)
+    return {error: ~F.coalesce(passed, F.lit(False)) for error, passed in checks.items()}

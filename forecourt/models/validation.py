@@ -59,10 +59,11 @@ class Folds:
         ]
         terms = F.get(linear.terms_array(fits), self._place() * len(smoothings) + F.col("trial"))
         held = self._listings.withColumn("fit_rows", self._of_fold("listings", "bigint"))
-        encoded = self._encode(encoding.log_target(held.where(F.lit(bool(fits)))), smoothings)
-        return linear.with_predictions(encoded, terms)
+        priced = linear.with_predictions(self._encode(encoding.log_target(held), smoothings), terms)
+        return priced if self._markets else priced.limit(0)
 
     def _encode(self, rows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+        """Each row once per smoothing, numbered as `trial`, with the encodings of its `fold`."""
         found = encoding.look_up_categories(rows, self._totals, ["listings", "price_sum"], ["fold"])
         trials = F.posexplode(constant(list(smoothings), "array<double>"))
         return (
@@ -72,6 +73,7 @@ class Folds:
         )
 
     def _of_fold(self, field: str, data_type: str) -> Column:
+        """A field of the `Market` that the other folds form, or null if there is none."""
         values = [getattr(market, field) for market in self._markets.values()]
         return F.get(constant(values, f"array<{data_type}>"), self._place())
 

@@ -37,6 +37,11 @@ _PARSERS = {
 
 def clean_listings(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The usable ads, typed, with a shortened `name` and a `model`. Other columns pass through."""
+    require_columns(ads, AD_FIELDS, "the listings")
+    if not settings.strict_prices:
+        # What needs no parsing is dropped first, by filters that reach the scan.
+        complete = ads.where(" AND ".join(f"{field} IS NOT NULL" for field in _PARSERS))
+        ads = drop_missing_fuel(complete.where(~_on_request(settings)))
     return kept(judge(ads, settings), settings)
 
 
@@ -71,9 +76,23 @@ def kept(judged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return typed(judged.where(usable), settings).drop(REASON)
 
 
-def dropped_for(judged: DataFrame, rule: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The judged ads charged to one rule, typed as far as they can be read."""
-    return typed(judged.where(F.col(REASON) == rule), settings).drop(REASON)
+def unpriced(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ads whose only fault is that they give their price on request, typed."""
+    judged = judge(ads.where(_on_request(settings)), settings)
+    only_fault = failed_rules(settings) == F.lit(["ask_for_price"])
+    return typed(judged.where(only_fault), settings).drop(REASON)
+
+
+def lacking_fuel(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ads whose only fault is that they name no fuel, typed."""
+    judged = judge(ads.where(F.col("fuel_type").isNull()), settings)
+    return typed(judged.where(F.col(REASON) == "missing_fuel_type"), settings).drop(REASON)
+
+
+def unreadable_prices(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ads that are dropped for an unreadable price, as `rejected` gives them."""
+    suspects = ads.where(parsing.parse_price(F.col("price")).isNull())
+    return rejected(judge(suspects, settings), settings).where(F.col("reason") == "invalid_price")
 
 
 def typed(judged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,7 +149,7 @@ def clean_year(ads: DataFrame) -> DataFrame:
 
 def clean_price(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the ads that state a readable price, and type it."""
-    wanted = ~F.col("price").cast("string").eqNullSafe(settings.price_on_request)
+    wanted = ~_on_request(settings)
     if settings.strict_prices:
         unreadable = wanted & parsing.parse_price(F.col("price")).isNull()
         wanted = F.when(unreadable, _price_error()).otherwise(wanted)
@@ -166,8 +185,7 @@ def extract_model(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _failures(settings: Settings) -> Mapping[str, Column]:
-    numbers, fuel = F.col(_NUMBERS), F.col("fuel_type")
-    on_request = F.col("price").cast("string").eqNullSafe(settings.price_on_request)
+    numbers, fuel, on_request = F.col(_NUMBERS), F.col("fuel_type"), _on_request(settings)
     return {
         "invalid_year": numbers["year"].isNull(),
         "ask_for_price": on_request,
@@ -178,6 +196,10 @@ def _failures(settings: Settings) -> Mapping[str, Column]:
     }
 
 
+def _on_request(settings: Settings) -> Column:
+    return F.col("price").cast("string").eqNullSafe(settings.price_on_request)
+
+
 def _keep_readable(ads: DataFrame, field: str) -> DataFrame:
     parsed = ads.withColumn(field, evaluated_once(_PARSERS[field](F.col(field))))
     return parsed.where(F.col(field).isNotNull())

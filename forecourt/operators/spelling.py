@@ -24,7 +24,7 @@ def spelling_groups(listings: DataFrame) -> DataFrame:
     are long enough and one edit apart. A group is everything that chains of links connect.
     """
     # Common spellings get low numbers. Most typos then link straight to their group's root.
-    by_frequency = count_models(listings).orderBy(F.desc("listings"))
+    by_frequency = count_models(listings).orderBy(F.desc("listings"), "company", "model")
     spellings = checkpoint(by_frequency.withColumn("node", F.monotonically_increasing_id()))
     roots = connected_components(_links(spellings))
     grouped = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

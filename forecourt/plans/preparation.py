@@ -3,7 +3,6 @@
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.operators import cleaning, reconciliation
@@ -20,7 +19,7 @@ def prepare_listings(
     """
     job = Job(spark, data_dir, **options)
     listings, audit = job.audited_listings()
-    unreadable = _rejected(job).where(F.col("reason") == "invalid_price")
+    unreadable = cleaning.unreadable_prices(job.table("raw_listings"), job.settings)
     stored, _ = job.store(clean_listings=listings, unreadable_prices=unreadable)
     job.report("cleaning", **audit.get)
     return stored
@@ -37,8 +36,9 @@ def rejected_listings(
 ) -> DataFrame:
     """Store every dropped ad in `rejected_listings`, raw, with all the rules that it breaks."""
     job = Job(spark, data_dir, **options)
-    rejected = _rejected(job).select("listing_id", "reason", "failed_rules", *AD_FIELDS)
-    return job.output("rejected_listings").replace(rejected)
+    rejected = cleaning.rejected(job.judged_ads(), job.settings)
+    columns = ("listing_id", "reason", "failed_rules", *AD_FIELDS)
+    return job.output("rejected_listings").replace(rejected.select(*columns))
 
 
 def reconcile_with_trusted(
@@ -56,7 +56,3 @@ def reconcile_differences(
     job = Job(spark, data_dir, **options)
     ads = cleaning.typed(job.judged_ads(), job.settings)
     return reconciliation.differences(ads, job.table("trusted_listings"))
-
-
-def _rejected(job: Job) -> DataFrame:
-    return cleaning.rejected(job.judged_ads(), job.settings)

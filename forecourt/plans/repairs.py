@@ -30,8 +30,8 @@ def impute_missing_fuel(
     job = Job(spark, data_dir, **options)
     clues = ("title", "model", "fuel_type")
     split = job.split(*clues)
-    judged = job.judged_ads().withColumn("title", F.col("name"))
-    missing = cleaning.dropped_for(judged, "missing_fuel_type", job.settings)
+    titled = job.table("raw_listings").withColumn("title", F.col("name"))
+    missing = cleaning.lacking_fuel(titled, job.settings)
     ads = split.test.select("listing_id", F.lit("test").alias("role"), *clues).union(
         stage(missing.select("listing_id", F.lit("missing").alias("role"), *clues))
     )

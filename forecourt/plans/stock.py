@@ -23,8 +23,7 @@ def price_unpriced_listings(
 ) -> DataFrame:
     """Estimate the ads whose only fault is that they say "Ask For Price"."""
     job = Job(spark, data_dir, **options)
-    only_fault = cleaning.failed_rules(job.settings) == F.lit(["ask_for_price"])
-    unpriced = cleaning.typed(job.judged_ads().where(only_fault), job.settings)
+    unpriced = cleaning.unpriced(job.table("raw_listings"), job.settings)
     answers = scoring.score_requests(unpriced, job.current_model(), job.settings)
     return answers.select("listing_id", *scoring.ANSWER_COLUMNS)
 

@@ -113,6 +113,7 @@ def test_cleaning_neither_shuffles_nor_reads_unused_columns(spark, market_dir):
     plan = physical_plan(cleaning.clean_listings(ads).select("price"))
     assert "Exchange" not in plan and "Python" not in plan
     assert "struct<year:string,price:string,kms_driven:string,fuel_type:string>" in plan
+    assert "PushedFilters: [IsNotNull(" in plan
 
 
 def test_the_job_stores_quarantines_reports_and_replaces(spark, tmp_path):

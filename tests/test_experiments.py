@@ -187,6 +187,16 @@ def test_there_are_no_more_segments_than_distinct_points(spark, distinct):
     assert set(in_order) == set(range(1, min(distinct, 8) + 1))
 
 
+def test_an_empty_segment_is_reseeded(spark, monkeypatch):
+    monkeypatch.setattr(
+        segments, "_seeds", lambda *_: np.array([[0.0] * 3, [50.0] * 3, [60.0] * 3])
+    )
+    listings = spark.range(90).selectExpr("2000 + id % 3 * 10 year", "id % 3 kms_driven", "9 price")
+    result = segments.segment_market(listings, segments=3)
+    assert result.converged
+    assert [row.listings for row in result.profiles.collect()] == [30, 30, 30]
+
+
 @pytest.fixture(scope="module")
 def challenger(spark, samples, tmp_path_factory):
     """The challenger's predictions on a sample data set, and the model as loaded again."""
@@ -212,6 +222,21 @@ def test_the_loaded_challenger_predicts_the_same(spark, challenger, samples):
     assert found == dict(zip(predictions.listing_id, predictions.predicted_price, strict=True))
 
 
+def test_the_challenger_knows_a_model_without_its_company(spark):
+    listings = spark.range(60).selectExpr(
+        "id AS listing_id",
+        "string(null) AS company",
+        "string(id % 2) AS model",
+        "if(id = 0, 9223372036854775807, 2015) AS year",
+        "5000 AS kms_driven",
+        "'Petrol' AS fuel_type",
+        "if(id = 1, 0, 100000 + id % 2 * 900000) AS price",
+    )
+    predictions = ForestModel.fit(listings).predict(listings).where("listing_id > 1")
+    prices = column(predictions, "predicted_price", by="model")
+    assert prices == pytest.approx({"0": 100_000, "1": 1_000_000}, rel=0.03)
+
+
 def test_the_challenger_ignores_test_prices_and_row_order(spark, market_dir, tmp_path):
     held_out = set(brute_force.sides(market_dir)[1].listing_id)
     ads = made_up.market()["raw_listings"]
@@ -227,7 +252,7 @@ def test_the_challenger_ignores_test_prices_and_row_order(spark, market_dir, tmp
 
 def test_effects_are_the_mean_gain_over_all_orders_of_the_inputs(spark, challenger):
     model = challenger[1]
-    company, name, _ = model.models.table.where("model IS NOT NULL").orderBy("model_level").first()
+    company, name, _ = model.models.table.orderBy("model_level").first()
     asked = made_up.request(company=company, model=name, year=2023, kms_driven=9, fuel_type="CNG")
     requests = frame(spark, "valuation_requests", [asked])
     (found,) = records(attribution.explain_quotes(requests, model))

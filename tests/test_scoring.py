@@ -56,6 +56,7 @@ def test_scoring_does_not_shuffle_the_requests(spark, model, market_dir):
     requests = spark.read.parquet(f"{market_dir}/valuation_requests.parquet")
     plan = physical_plan(scoring.score_requests(requests, model))
     assert "hashpartitioning" not in plan and "Python" not in plan
+    assert "PushedFilters: [IsNotNull(" in physical_plan(scoring.valid_quotes(requests, model))
 
 
 def test_a_reloaded_model_prices_exactly_as_before(spark, tmp_path):

@@ -134,6 +134,12 @@ def test_the_scoring_stream_refuses_to_start_without_a_model(spark, tmp_path):
         quotes.score_requests_stream(spark, add_tables(tmp_path, valuation_requests=[request()]))
 
 
+def test_a_rollout_without_any_version_answers_with_an_error(spark, tmp_path):
+    tables = {"valuation_requests": [request(year=1)], "saved_models": [], "saved_encodings": []}
+    answers = quotes.model_rollout_stream(spark, add_tables(tmp_path, **tables))
+    assert answers.collect() == [(1, None, "no_model", None)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, market_dir):
     before = spark.conf.getAll
     monitors.request_traffic_stream(spark, market_dir)
