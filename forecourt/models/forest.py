@@ -141,9 +141,9 @@ class ForestModel:
     @classmethod
     def load(cls, store: StoredFolder) -> "ForestModel":
         """The model last saved in `store`."""
-        if not store.exists():
+        folder = (store.parts() or [store.path])[-1]
+        if not filesystem.exists(store.spark, filesystem.join(folder, "forest")):
             raise ModelUnavailableError(f"No non-linear model is saved in {store.path}")
-        folder = store.parts()[-1]
         trend, companies, models = (
             store.spark.read.parquet(filesystem.join(folder, name))
             for name in ("trend", "companies", "models")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.operators import cleaning, ordering
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import OrderedGroups
@@ -48,8 +49,11 @@ def price_history(ads: DataFrame, updates: DataFrame, settings: Settings = DEFAU
     Most ads never change. They have one open period and are neither shuffled nor sorted.
     """
     columns = ["listing_id", *UPDATE_ORDER, F.when(F.col("live"), F.col("price")).alias("price")]
-    edits = stage(clean_versions(updates, settings).select(*columns).distinct())
-    originals = stage(first_versions(ads, settings).select(*columns))
+    edits, originals = together(
+        ads.sparkSession,
+        lambda: stage(clean_versions(updates, settings).select(*columns).distinct()),
+        lambda: stage(first_versions(ads, settings).select(*columns)),
+    )
     edited = Lookup.of(edits.select("listing_id").distinct())
 
     versions = edited.join_to(originals, ["listing_id"], "semi", skewed=False).unionByName(edits)

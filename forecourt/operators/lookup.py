@@ -23,7 +23,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with at most one row per key, and its measured size."""
+    """A computed table with one row, or very few, per key; and its measured size."""
 
     table: DataFrame
     rows: int

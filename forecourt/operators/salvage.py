@@ -13,6 +13,8 @@ from forecourt.storage.scratch import stage
 
 RECOVERED = ("company", "year", "price", "kms_driven", "fuel_type")
 
+_NAMES = ("company", "fuel_type")
+
 
 def salvage(rejected: DataFrame, listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per rejected ad with the `RECOVERED` values that can be read from it.
@@ -71,9 +73,9 @@ def _with_names(ads: DataFrame, spellings: Lookup, settings: Settings) -> DataFr
     """Add `found_company` and `found_fuel_type`."""
     makers, fuels = (
         spellings.narrowed_to(spellings.table.where(F.col("field") == field).drop("field"))
-        for field in ("company", "fuel_type")
+        for field in _NAMES
     )
-    rows = ads.join(_maker_in_title(ads, makers), "listing_id", "left")
+    rows = ads.join(_names_in_title(ads, spellings), "listing_id", "left")
     for field, known in (("company", makers), ("fuel_type", fuels), ("kms_driven", fuels)):
         keyed = rows.withColumn("key", lenient.name_key(F.col(field)))
         rows = known.join_to(keyed, ["key"]).withColumnRenamed("standard", f"in_{field}")
@@ -81,23 +83,28 @@ def _with_names(ads: DataFrame, spellings: Lookup, settings: Settings) -> DataFr
     excluded = F.when(is_one_of(fuel, settings.excluded_fuel_types), fuel)
     return rows.withColumns(
         {
-            "found_company": F.coalesce("in_company", "in_title"),
-            "found_fuel_type": F.coalesce(excluded, "in_fuel_type", "in_kms_driven"),
+            "found_company": F.coalesce("in_company", "title_company"),
+            "found_fuel_type": F.coalesce(
+                excluded, "in_fuel_type", "in_kms_driven", "title_fuel_type"
+            ),
         }
     )
 
 
-def _maker_in_title(ads: DataFrame, makers: Lookup) -> DataFrame:
-    """The first word of each title that is a known maker."""
+def _names_in_title(ads: DataFrame, spellings: Lookup) -> DataFrame:
+    """The first word of each title that is a known maker, and the first that is a known fuel."""
     words = ads.select("listing_id", F.posexplode(parsing.words(F.col("name"))).alias("at", "word"))
     keyed = words.withColumn("key", lenient.name_key(F.col("word")))
-    found = makers.join_to(keyed, ["key"], "inner")
-    return found.groupBy("listing_id").agg(F.min_by("standard", "at").alias("in_title"))
+    earliest = (
+        F.min_by("standard", F.when(F.col("field") == field, F.col("at"))).alias(f"title_{field}")
+        for field in _NAMES
+    )
+    return spellings.join_to(keyed, ["key"], "inner").groupBy("listing_id").agg(*earliest)
 
 
 def _standard_spellings(listings: DataFrame) -> DataFrame:
     """The commonest spelling for each `key` of a company and of a fuel."""
-    fields = {field: F.col(field) for field in ("company", "fuel_type")}
+    fields = {field: F.col(field) for field in _NAMES}
     return (
         listings.select(stacked(fields, "field", "spelling"))
         .groupBy("field", "spelling")

@@ -50,6 +50,7 @@ def _name_lengths(counts: DataFrame) -> DataFrame:
     trims = Lookup.of(_trim_words(steps))
     names = Lookup.of(_unfinished_names(trims.join_to(steps, ["word"])))
 
+    # After one, two and three words: does a name word follow, and does it continue the name?
     for depth in range(1, _NAME_WORDS):
         heads = trims.join_to(heads.withColumn("word", F.get("words", depth)), ["word"])
         heads = names.join_to(heads.withColumn("opening", _opening(F.lit(depth))), ["opening"])
@@ -57,10 +58,10 @@ def _name_lengths(counts: DataFrame) -> DataFrame:
         heads = heads.withColumns(
             {
                 f"name_after_{depth}": is_name,
-                f"continues_{depth}": is_name & F.col("is_maker").isNotNull(),
+                f"continues_{depth}": is_name & F.col("is_unfinished").isNotNull(),
                 f"maker_{depth}": F.col("is_maker"),
             }
-        ).drop("is_trim", "is_maker")
+        ).drop("is_trim", "is_unfinished", "is_maker")
 
     def model_words(maker_words: int) -> Column:
         second = F.col(f"continues_{maker_words + 1}").cast("int")
@@ -94,6 +95,7 @@ def _steps(heads: DataFrame) -> DataFrame:
 
 
 def _trim_words(steps: DataFrame) -> DataFrame:
+    """The words that follow many different name words but hardly any maker."""
     after_maker = (F.col("depth") == 1) & _established(F.col("titles"))
     further_on = (F.col("depth") > 1) & _established(F.col("opening_titles"))
     contexts = (
@@ -115,17 +117,18 @@ def _unfinished_names(steps: DataFrame) -> DataFrame:
         .agg(F.sum("titles").alias("continued"))
         .where(F.col("continued") >= _NEARLY_ALL * F.col("opening_titles"))
     )
-    # A small maker may sell little but one two-word model. Other makers that use the same second
-    # word in only some of their titles show that it belongs to the model.
+    # A maker may sell little but one two-word model. Other makers that use the same second word
+    # in only some of their titles, whether they count by size or alike, show it to be a model's.
+    own_share = F.col("opening_titles") / F.col("maker_titles")
+    usual_share = F.least(F.sum("opening_titles") / F.sum("maker_titles"), F.avg(own_share))
     second_words = (
         unfinished.where((F.col("depth") == 2) & _established(F.col("opening_titles")))
         .groupBy("last_word")
-        .agg((F.sum("opening_titles") / F.sum("maker_titles")).alias("usual_share"))
+        .agg(usual_share.alias("usual_share"))
     )
-    share = F.least(F.col("opening_titles") / F.col("maker_titles"), "usual_share")
-    is_maker = (F.col("depth") == 2) & (share >= _NEARLY_ALL)
+    is_maker = (F.col("depth") == 2) & (F.least(own_share, "usual_share") >= _NEARLY_ALL)
     judged = unfinished.join(second_words, "last_word", "left")
-    return judged.select("opening", is_maker.alias("is_maker"))
+    return judged.select("opening", F.lit(True).alias("is_unfinished"), is_maker.alias("is_maker"))
 
 
 def _established(titles: Column) -> Column:

@@ -23,6 +23,7 @@ from forecourt.models.training import train
 from forecourt.models.validation import Folds
 from forecourt.operators.encoding import NUMERIC_FEATURES
 from forecourt.sources.tables import small_table
+from forecourt.storage.store import StoredFolder
 
 SMOOTHINGS = (0, 1, 3, 10, 30, 100)
 LASSO_PENALTIES = (0.001, 0.01, 0.1)
@@ -146,9 +147,15 @@ def nonlinear_price_model(
 def explain_nonlinear_quotes(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:
-    """Attribute the challenger's quote for each valid request to the request's five inputs."""
+    """Attribute the challenger's quote for each valid request to the request's five inputs.
+
+    The challenger is trained afresh, unless `model_dir` names a saved `nonlinear_model`.
+    """
     job = Job(spark, data_dir, **options)
-    model = ForestModel.fit(job.split().train, job.settings)
+    if options.get("model_dir"):
+        model = ForestModel.load(StoredFolder(spark, job.model_dir))
+    else:
+        model = ForestModel.fit(job.split().train, job.settings)
     requests = job.distinct_requests()
     checked = scoring.validate_requests(requests, model.trend.fuel_types, job.settings)
     return attribution.explain_quotes(checked.where(F.col("error").isNull()), model, job.settings)

@@ -6,6 +6,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.functions import metrics
 from forecourt.job import Job, JobOptions
 from forecourt.models import model_store, scoring
@@ -50,7 +51,7 @@ def promote_model_if_better(
     The store `released_models` receives all earlier versions and, if it wins, the new one.
     """
     job = Job(spark, data_dir, **options)
-    current, split = job.current_model(), job.split()
+    current, split = together(spark, job.current_model, job.split)
     new = replace(train(split.train, job.settings).model, version=current.version + 1)
     contenders = {"new": new, "current": current}
     scores = {

@@ -5,6 +5,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import together
 from forecourt.job import Job, JobOptions
 from forecourt.models.fuel import FuelGuesser
 from forecourt.operators import cleaning, salvage, spelling, titles
@@ -29,12 +30,14 @@ def impute_missing_fuel(
     """Guess the fuel of ads dropped for lacking one (`missing`), and of `test` rows as a check."""
     job = Job(spark, data_dir, **options)
     clues = ("title", "model", "fuel_type")
-    split = job.split(*clues)
     titled = job.table("raw_listings").withColumn("title", F.col("name"))
     missing = cleaning.lacking_fuel(titled, job.settings)
-    ads = split.test.select("listing_id", F.lit("test").alias("role"), *clues).union(
-        stage(missing.select("listing_id", F.lit("missing").alias("role"), *clues))
+    split, unknown = together(
+        spark,
+        lambda: job.split(*clues),
+        lambda: stage(missing.select("listing_id", F.lit("missing").alias("role"), *clues)),
     )
+    ads = split.test.select("listing_id", F.lit("test").alias("role"), *clues).union(unknown)
     guesses = FuelGuesser.fit(split.train).predict(ads)
     return guesses.select("listing_id", "role", "fuel_type", "predicted_fuel")
 

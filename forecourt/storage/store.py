@@ -53,6 +53,13 @@ class StoredFolder:
             parts.append(filesystem.join(self.path, commit.name))
         return parts
 
+    def superseded(self) -> list[str]:
+        """The subfolders, finished or not, that are older than everything in force."""
+        in_force_from = self._last_number(_Commit(mode=_REPLACE))
+        names = filesystem.list_names(self.spark, self.path, _Commit().name)
+        older = (name for name in names if int(name[:_NUMBER_DIGITS]) < in_force_from)
+        return [filesystem.join(self.path, name) for name in older]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._last_number(_Commit()) > 0

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from forecourt.errors import ModelUnavailableError
 from forecourt.models import attribution, depreciation, effects, segments
 from forecourt.models.forest import FEATURES, ForestModel
 from forecourt.plans import experiments, features, stock
@@ -280,3 +281,13 @@ def test_every_valid_request_is_explained_once(spark, market_dir):
     assert sorted(found.request_id) == sorted(valid)
     total = found.base_price + found.filter(like="_effect").sum(axis=1)
     assert list(total) == pytest.approx(list(found.predicted_price))
+
+
+def test_quotes_are_explained_from_a_saved_challenger_alone(spark, challenger, tmp_path):
+    data_dir = add_tables(tmp_path, valuation_requests=[made_up.request()])
+    store = StoredFolder(spark, tmp_path / "saved")
+    with pytest.raises(ModelUnavailableError):
+        experiments.explain_nonlinear_quotes(spark, data_dir, model_dir=store.path)
+    challenger[1].save(store)
+    (row,) = experiments.explain_nonlinear_quotes(spark, data_dir, model_dir=store.path).collect()
+    assert row.predicted_price == row.base_price

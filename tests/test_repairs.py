@@ -34,6 +34,7 @@ SALVAGE = [
     ({"kms_driven": "-62,000 kms"}, {"kms_driven": None}),
     ({"kms_driven": "petrol", "fuel_type": None}, {"kms_driven": None, "fuel_type": "Petrol"}),
     ({"kms_driven": "Petrol", "fuel_type": "7 km"}, {"kms_driven": 7, "fuel_type": "Petrol"}),
+    ({"fuel_type": None, "name": "Orvel Larch (petrol)"}, {"fuel_type": "Petrol", "usable": True}),
     ({"year": "", "company": "ORVEL "}, {"company": "Orvel", "repaired": ["company"]}),
     ({"fuel_type": "LPG"}, {"fuel_type": "LPG", "repaired": [], "usable": False}),
     ({**FREE_TEXT, "name": "Selling my car"}, {"company": None, "repaired": []}),
@@ -148,6 +149,7 @@ def test_titles_are_cut_where_their_parts_were_joined(spark, at_any_size):
         cars += [(maker, name) for name in names[:5]] + [(maker, f"Grand {n}") for n in names[5:]]
     trims = ["GX", "LX Plus", "1.2 GX", "Sport well kept", "LX", None]
     truth = [(*dice.choice(cars), dice.choice(trims)) for _ in range(3000)]
+    truth += [("Ashby", "Grand Hit", "GX")] * 1500
     truth += [("Orvel", None, "GX"), ("Orvel", None, None), ("ORVEL", "Typo", "LX " * 500 + "end")]
     texts = [" ".join(filter(None, parts)) for parts in truth]
     texts += [f"Land  Skiff\t{cars[20][1]}, LX", " ", None]

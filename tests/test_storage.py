@@ -33,6 +33,7 @@ def test_a_table_is_its_last_replacement_and_what_was_appended(spark, tmp_path):
     table.replace(spark.range(0))
     assert ids(table.read()) == [] and table.has("batch-0")
     assert ids(earlier) == [0, 1]
+    assert ids(spark.read.parquet(*table.superseded())) == [0, 1, 5]
 
 
 def test_a_write_that_dies_changes_nothing(spark, tmp_path):
