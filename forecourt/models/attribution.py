@@ -36,8 +36,11 @@ def explain_quotes(
         .alias(feature)
         for bit, (name, feature) in enumerate(FEATURES.items())
     )
+    # Adaptive execution would size the tasks for the requests, not for 32 times as many blends.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blends = (
         model.with_features(requests)
+        .repartition(tasks, "request_id")
         .withColumn("blend", F.explode(F.sequence(F.lit(0), F.lit(_BLENDS - 1))))
         .select("request_id", "blend", *blended)
     )
