@@ -11,7 +11,8 @@ from forecourt.operators.ordering import MIDDLE_PLACES
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.storage.scratch import stage
 
-_MODEL_YEAR = [*MODEL_KEY, "year"]
+# Spark sorts fastest when the key that varies most comes first.
+_MODEL_YEAR = ["model", "company", "year"]
 _CAR = [*_MODEL_YEAR, "fuel_type"]
 
 
@@ -156,8 +157,8 @@ def _stops(offers: DataFrame, count: int) -> DataFrame:
     beyond = F.collect_list("ads").over(along.rowsBetween(1, count))
     near = F.concat(*(F.slice(F.flatten(side), 1, count) for side in (up_to, beyond)))
     return (
-        ordering.top_per_group(offers, [*_CAR, "stop"], ["kms_driven", "listing_id"], count)
-        .groupBy(*_CAR, "stop")
+        ordering.top_per_group(offers, ["stop", *_CAR], ["kms_driven", "listing_id"], count)
+        .groupBy("stop", *_CAR)
         .agg(ads.alias("ads"))
         .select(*_CAR, "stop", near.alias("near"))
     )

@@ -9,6 +9,7 @@ from forecourt.job import Job, JobOptions
 from forecourt.models import scoring
 from forecourt.operators import catalog
 from forecourt.sources import catalog_json
+from forecourt.storage import filesystem
 
 
 def read_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -17,7 +18,7 @@ def read_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOption
     Editions that cannot be read give no rows and are kept in `unreadable_catalog_files`.
     """
     job = Job(spark, data_dir, **options)
-    editions = job.table("catalog_files")
+    editions = _editions(job)
     unreadable = editions.where(~catalog_json.is_readable())
     stored = job.output("unreadable_catalog_files").replace(unreadable)
     job.report("unreadable_catalog_files", files=stored.count())
@@ -68,4 +69,11 @@ def price_guide(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions
 
 
 def _current(job: Job) -> DataFrame:
-    return catalog_json.current_catalog(job.table("catalog_files"))
+    return catalog_json.current_catalog(_editions(job))
+
+
+def _editions(job: Job) -> DataFrame:
+    single_file = filesystem.join(job.data_dir, catalog_json.CATALOG_FILE)
+    if job.has_input("catalog_files") or not filesystem.exists(job.spark, single_file):
+        return job.table("catalog_files")
+    return catalog_json.read_catalog_file(job.spark, single_file)

@@ -47,10 +47,9 @@ def current_catalog(editions: DataFrame) -> DataFrame:
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """`company` and `models` of one JSON file; empty if it is unreadable."""
-    text = spark.read.text(path, wholetext=True)
-    edition = text.select(F.lit(0).alias("catalog_version"), F.col("value").alias("json_text"))
-    return parse_editions(edition).drop("catalog_version")
+    """One JSON file as the only edition, with version 1."""
+    version = F.lit(1).cast("bigint").alias("catalog_version")
+    return spark.read.text(path, wholetext=True).select(version, F.col("value").alias("json_text"))
 
 
 def write_catalog_file(catalog: DataFrame, store: StoredFolder) -> str:

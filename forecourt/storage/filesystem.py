@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the full URI `path` lies below `folder`, however that is spelt."""
+    system, location = _resolve(spark, folder)
+    return path.startswith(join(system.makeQualified(location).toString(), ""))
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str, start: int = 0) -> list[str]:
     """The sorted names in a folder that match a glob pattern, from index `start` as in a slice."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

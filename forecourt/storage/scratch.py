@@ -22,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise SetupError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="forecourt-")
-    if context.getCheckpointDir() is None:
+    if folder != in_use and not filesystem.is_inside(spark, in_use, folder):
         context.setCheckpointDir(folder)
     return folder
 

@@ -61,7 +61,8 @@ def test_the_published_file_reads_back(spark, market_dir, tmp_path, at_any_size)
     expected = column(published, "models", by="company")
     path = reports(tmp_path, "catalog")[-1]["file"]
     assert list(json.loads(Path(path).read_bytes()).items()) == list(expected.items())
-    assert column(catalog_json.read_catalog_file(spark, path), "models", by="company") == expected
+    read_back = catalog.read_catalog(spark, str(Path(path).parent))
+    assert column(read_back, "models", by="company") == expected
 
 
 def test_an_empty_market_publishes_an_empty_object(spark, tmp_path):

@@ -46,12 +46,16 @@ def test_a_write_that_dies_changes_nothing(spark, tmp_path):
     assert ids(table.replace(spark.range(1))) == ids(table.read()) == [0]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     assert all(str(shared) in file for file in scratch.stage(spark.range(3)).inputFiles())
     before = set(shared.glob("*/rdd-*"))
     scratch.checkpoint(spark.range(3))
     assert set(shared.glob("*/rdd-*")) - before
+    settled = spark.sparkContext.getCheckpointDir()
+    scratch.shared_folder(spark)
+    assert spark.sparkContext.getCheckpointDir() == settled
 
 
 def test_a_block_removes_only_what_it_staged(spark):
