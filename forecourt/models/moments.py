@@ -19,7 +19,8 @@ _VALUE_NOISE = 1e-26
 
 def moment_columns(variables: Sequence[str]) -> list[Column]:
     """Aggregates `mean_<a>` and `scatter_<a>_<b>`, the summed products of deviations."""
-    means = [f"avg({name}) AS mean_{name}" for name in variables]
+    # A long sum drifts. Keeping the mean within the values keeps that of a constant exact.
+    means = [f"least(greatest(avg({v}), min({v})), max({v})) AS mean_{v}" for v in variables]
     scatters = [
         f"covar_pop({a}, {b}) * count(*) AS {scatter_name(a, b)}"
         for a, b in combinations_with_replacement(variables, 2)

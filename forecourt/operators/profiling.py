@@ -1,7 +1,5 @@
 """Descriptions of the listings that back the cleaning rules and the choice of features."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from forecourt.storage.scratch import checkpoint
 
 _PARSED_FIELD = {"invalid_year": "year", "invalid_price": "price", "invalid_kms": "kms_driven"}
 
-# Quantile sketches are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 2000
 # Distinct-count sketches of 2**14 registers have a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 
@@ -144,12 +140,6 @@ def category_growth(titled: DataFrame) -> DataFrame:
     )
 
 
-def approx_quantiles(value: str, percents: Sequence[int], prefix: str) -> list[Column]:
-    """Aggregates `<prefix><percent>`, all read from one sketch."""
-    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return [sketch[index].alias(f"{prefix}{percent}") for index, percent in enumerate(percents)]
-
-
 def company_support(split: Split, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind each company's encoding; the low-confidence makers always appear."""
     makers = settings.low_confidence_companies

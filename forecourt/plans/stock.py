@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.models import scoring, segments
-from forecourt.operators import cleaning, market, profiling
+from forecourt.operators import cleaning, market, ranges
 
 
 def value_listings(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -52,29 +52,14 @@ def approx_price_quantiles(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:
     """Give approximate price ranges per company and, marked `is_total`, for the whole market."""
-    quantiles = profiling.approx_quantiles("price", (10, 25, 50, 75, 90), "p")
-    ranges = Job(spark, data_dir, **options).clean_listings().rollup("company").agg(
-        (F.grouping("company") == 1).alias("is_total"), F.count("*").alias("listings"), *quantiles
-    )
-    return ranges.select("is_total", *ranges.drop("is_total").columns)
+    return ranges.price_ranges(Job(spark, data_dir, **options).clean_listings())
 
 
 def approx_error_quantiles(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:
     """Report the current model's typical and worst relative errors per year of manufacture."""
-    miss = F.try_divide(F.abs(F.col("predicted_price") - F.col("price")), "price")
-    return (
-        _valued(Job(spark, data_dir, **options))
-        .where(F.col("error").isNull() & (F.col("price") > 0))
-        .withColumn("miss", miss)
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("listings"),
-            F.count_if(F.col("miss") <= 0.1).alias("within_tenth"),
-            *profiling.approx_quantiles("miss", (50, 90, 99), "error_p"),
-        )
-    )
+    return ranges.error_ranges(_valued(Job(spark, data_dir, **options)))
 
 
 def market_segments(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.models import uncertainty
-from forecourt.operators import frequent
+from forecourt.operators import frequent, ranges
 from forecourt.plans import evaluation, profiles, stock
 from forecourt.storage.scratch import checkpoint
 from tests.helpers import by_sql
@@ -37,6 +37,13 @@ def test_price_quantiles(spark, data_dir):
             assert_near_rank(prices, row[f"p{percent}"], percent / 100, 0.002)
 
 
+def test_huge_prices_keep_their_last_digits(spark):
+    listings = spark.range(10).selectExpr("string(null) AS company", f"{2**62} + id AS price")
+    quantiles = [2**62 + place for place in (0, 2, 4, 7, 8)]
+    expected = [(is_total, None, 10, *quantiles) for is_total in (False, True)]
+    assert sorted(ranges.price_ranges(listings).collect()) == expected
+
+
 def test_error_quantiles(spark, data_dir):
     valued = by_sql(data_dir, "valued_listings").to_pandas().query("error.isna() and price > 0")
     years = stock.approx_error_quantiles(spark, data_dir).collect()

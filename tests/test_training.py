@@ -104,6 +104,20 @@ def test_thousands_of_rare_fuel_spellings_each_get_their_effect(spark):
     assert list(alone.predicted_price) == pytest.approx(list(alone.price))
 
 
+def test_a_constant_price_stays_constant_over_many_rows(spark):
+    rows = spark.range(0, 2_000_000, 1, 2).selectExpr(
+        "string(least(id % 1000, 3)) AS company",
+        "'m' AS model",
+        "2000 + id % 7 AS year",
+        "id % 13 AS kms_driven",
+        "'Petrol' AS fuel_type",
+        "325000 AS price",
+    )
+    trained = training.train(rows)
+    assert trained.by_fuel["Petrol"].correlation("year", "log_price") is None
+    assert trained.r2_log == 1 and trained.model.coefficients.slopes == (0, 0, 0, 0)
+
+
 def test_the_largest_prices_do_not_overflow(spark):
     rows = spark.createDataFrame(listings(price=2**63 - 1), LISTING)
     assert training.train(rows).model.encoders.global_mean == pytest.approx(2.0**63)
