@@ -1,52 +1,50 @@
-"""Approximate quantiles of prices and of pricing errors, from one mergeable sketch per group."""
+"""Approximate quantiles of prices and of pricing errors, from one KLL sketch per group.
 
-from collections.abc import Mapping
+A KLL sketch keeps its size however many are merged, whereas `percentile_approx` stalls on the
+partial results of a few hundred tasks. Every quantile is a value that occurs. Small groups are
+exact; for large ones a rerun may pick a close neighbour.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators import ordering
-from forecourt.storage.scratch import checkpoint
-
 _PRICE_SHARES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 _ERROR_SHARES = {"error_p50": 0.5, "error_p90": 0.9, "error_p99": 0.99}
 
-# A sketch is off by at most one rank in this many.
-_ACCURACY = 2000
-# Sketches hold doubles, which lose the last digits of whole numbers from here on.
-_EXACT_BELOW = 2**53
+# Sketch sizes, for rank errors of about 0.15% and 0.04% of a group.
+_PRICE_SKETCH, _ERROR_SKETCH = 2048, 8192
 
 
 def price_ranges(listings: DataFrame) -> DataFrame:
-    """Five price quantiles per company and, marked `is_total`, overall. Each is a real price."""
-    groups = ["is_total", "company"]
-    prices = listings.withColumn("is_total", F.explode(F.lit([False, True]))).select(
-        "is_total", F.when(~F.col("is_total"), F.col("company")).alias("company"), "price"
+    """Five price quantiles per company and, marked `is_total`, overall."""
+    groups = listings.rollup("company").agg(
+        (F.grouping("company") == 1).alias("is_total"),
+        F.count("*").alias("listings"),
+        F.kll_sketch_agg_bigint("price", _PRICE_SKETCH).alias("sketch"),
     )
-    quantiles = _sketched("price", _PRICE_SHARES)
-    sketched = checkpoint(prices.groupBy(*groups).agg(F.count("*").alias("listings"), *quantiles))
-    if sketched.where((F.col("p10") <= -_EXACT_BELOW) | (F.col("p90") >= _EXACT_BELOW)).isEmpty():
-        return sketched
-    places = {name: ordering.quantile_place(share) for name, share in _PRICE_SHARES.items()}
-    exact = ordering.order_statistics(prices, groups, "price", places)
-    return exact.withColumnRenamed("size", "listings")
+    quantiles = _quantiles(F.kll_sketch_get_quantile_bigint, _PRICE_SHARES)
+    return groups.select("is_total", "company", "listings", *quantiles)
 
 
 def error_ranges(valued: DataFrame) -> DataFrame:
     """Per year, how far estimates lie from positive asking prices, as a share of the price."""
     miss = F.try_divide(F.abs(F.col("predicted_price") - F.col("price")), "price")
-    return (
+    years = (
         valued.where(F.col("error").isNull() & (F.col("price") > 0))
         .withColumn("miss", miss)
         .groupBy("year")
         .agg(
             F.count("*").alias("listings"),
             F.count_if(F.col("miss") <= 0.1).alias("within_tenth"),
-            *_sketched("miss", _ERROR_SHARES),
+            F.kll_sketch_agg_double("miss", _ERROR_SKETCH).alias("sketch"),
         )
     )
+    quantiles = _quantiles(F.kll_sketch_get_quantile_double, _ERROR_SHARES)
+    return years.select("year", "listings", "within_tenth", *quantiles)
 
 
-def _sketched(value: str, shares: Mapping[str, float]) -> list[Column]:
-    sketch = F.percentile_approx(value, list(shares.values()), _ACCURACY)
-    return [sketch[index].alias(name) for index, name in enumerate(shares)]
+def _quantiles(read: Callable[[str, Column], Column], shares: Mapping[str, float]) -> list[Column]:
+    values = read("sketch", F.lit(list(shares.values())))
+    return [values[index].alias(name) for index, name in enumerate(shares)]

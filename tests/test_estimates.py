@@ -44,6 +44,16 @@ def test_huge_prices_keep_their_last_digits(spark):
     assert sorted(ranges.price_ranges(listings).collect()) == expected
 
 
+def test_price_sketches_of_many_tasks_merge_within_their_error(spark):
+    size = 2_000_003
+    prices = spark.range(0, size, 1, 500).selectExpr(
+        "'A' AS company", f"id * 7919 % {size} AS price"
+    )
+    for row in ranges.price_ranges(prices).collect():
+        shares = [value / size for value in row[3:]]
+        assert shares == pytest.approx([0.1, 0.25, 0.5, 0.75, 0.9], abs=0.005)
+
+
 def test_error_quantiles(spark, data_dir):
     valued = by_sql(data_dir, "valued_listings").to_pandas().query("error.isna() and price > 0")
     years = stock.approx_error_quantiles(spark, data_dir).collect()
