@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal (a struct or an array), which the optimizer folds before the job runs."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from forecourt.functions.columns import named
+from forecourt.functions.columns import named, unused_name
 from forecourt.operators.skew import CrowdedKeys
 from forecourt.storage.scratch import checkpoint
 
@@ -18,7 +18,6 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 # A stream cannot be counted beforehand, so all its keys are dealt out alike.
 _STREAM_SALTS = 16
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -67,10 +66,11 @@ class Lookup:
         salts = F.lit(_STREAM_SALTS)
         if not rows.isStreaming:
             salts = CrowdedKeys.of(rows, on).tasks_needed()
-        plain = [named(field.name) for field in rows.schema if not _is_nested(field)]
-        dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*on, *plain), salts))
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+        # The partition number parts even equal rows, reads no column and is the same on a retry.
+        salt = unused_name("salt", rows, self.table)
+        dealt = rows.withColumn(salt, F.spark_partition_id() % salts)
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _row_bytes(table: DataFrame) -> Column:

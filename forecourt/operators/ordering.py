@@ -37,9 +37,9 @@ class OrderedGroups:
         crowded = CrowdedKeys.of(rows, by)
         if not crowded.tasks:
             return cls(rows, by, order_by)
-        ranges = rows.where(crowded.may_be_crowded()).repartitionByRange(*by, *order_by)
+        ranges = rows.where(crowded.is_crowded()).repartitionByRange(*by, *order_by)
         sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(rows.where(~crowded.may_be_crowded()), by, order_by, sliced)
+        return cls(rows.where(~crowded.is_crowded()), by, order_by, sliced)
 
     def to_frame(self) -> DataFrame:
         """All rows, with the columns added so far."""

@@ -1,48 +1,52 @@
 """Finding the keys that hold more than one task's fair share of a table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import mapped
-
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_CROWD = "spark.forecourt.skew.minRows"
 _DEFAULT_MIN_CROWD = 50_000
-_MOST_LISTED = 256
 
 
 @dataclass(frozen=True)
 class CrowdedKeys:
-    """The most crowded keys by hash, with the tasks that each needs; `complete` if that is all."""
+    """Every crowded key by hash, with the tasks that it needs: a power of two.
+
+    Each holds more than one shuffle partition's share of the rows, so there are fewer of them than
+    partitions, however large the table is.
+    """
 
     on: Sequence[str]
     tasks: dict[int, int]
-    complete: bool
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "CrowdedKeys":
         """Count the rows per key. Without key columns the whole table is one key."""
         settings = rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        least = int(settings.get(MIN_CROWD, str(_DEFAULT_MIN_CROWD)))
         counts = rows.select(_hash(on).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_LISTED + 1))
-        fair_share = max(
-            largest.pop(None, 0) // int(settings.get("spark.sql.shuffle.partitions")),
-            int(settings.get(MIN_CROWD, str(_DEFAULT_MIN_CROWD))),
-        )
-        tasks = {key: size // fair_share + 1 for key, size in largest.items() if size > fair_share}
-        return cls(on, tasks, complete=len(tasks) < _MOST_LISTED)
-
-    def may_be_crowded(self) -> Column:
-        """False only for a row whose key is known to be small enough for one task."""
-        return _hash(self.on).isin(list(self.tasks)) if self.complete else F.lit(True)
+        sizeable = counts.where(F.col("count") > least)
+        largest = dict(sizeable.orderBy(F.desc("count"), "key").take(partitions + 1))
+        share = max(largest.pop(None, 0) // partitions, least)
+        crowded = {key: size for key, size in largest.items() if size > share}
+        return cls(on, {key: 2 ** (size // share).bit_length() for key, size in crowded.items()})
+
+    def is_crowded(self) -> Column:
+        """Whether the row's key is too large for one task."""
+        return _hash(self.on).isin(list(self.tasks))
 
     def tasks_needed(self) -> Column:
         """Over how many tasks to deal the row's key."""
-        tasks = {str(key): needed for key, needed in self.tasks.items()}
-        return F.coalesce(mapped(_hash(self.on).cast("string"), tasks, "int"), F.lit(1))
+        keys_needing = defaultdict(list)
+        for key, tasks in self.tasks.items():
+            keys_needing[tasks].append(key)
+        cases = (F.when(_hash(self.on).isin(keys), tasks) for tasks, keys in keys_needing.items())
+        return F.coalesce(*cases, F.lit(1))
 
 
 def _hash(on: Sequence[str]) -> Column:

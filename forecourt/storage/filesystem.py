@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute, escaped URI, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the full URI `path` lies below `folder`, however that is spelt."""
     system, location = _resolve(spark, folder)

@@ -44,14 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` now into Parquet. Suits large tables whose readers need only some columns.
 
     The table gets a folder of its own, which is removed again when the application ends.
     """
     spark = rows.sparkSession
     own_folder = fresh_path(spark, "staged")
-    rows.write.parquet(own_folder)
+    rows.write.parquet(own_folder, compression=compression)
     filesystem.remove_at_exit(spark, own_folder)
     _staged_in_block.get([]).append(own_folder)
     return spark.read.schema(rows.schema).parquet(own_folder)

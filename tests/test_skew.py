@@ -10,6 +10,7 @@ from forecourt.operators import ordering, skew
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import BROADCAST_BYTES, Lookup
 from forecourt.operators.ordering import OrderedGroups
+from forecourt.storage.scratch import stage
 from tests.helpers import assert_same_table, physical_plan, session_settings
 
 
@@ -46,6 +47,26 @@ def test_a_large_lookup_is_not_broadcast_and_splits_the_crowded_key(crowded, as_
     assert largest_task_share(joined.where("key = 'hot'")) < 0.5
 
 
+def test_a_flood_of_equal_rows_is_spread_too(spark, as_if_large):
+    flood = spark.range(8000, numPartitions=8).selectExpr("string(id DIV 8000) AS key")
+    joined = Lookup.of(flood.groupBy("key").count()).join_to(flood, ["key"])
+    assert joined.count() == 8000 and largest_task_share(joined) < 0.5
+
+
+def test_a_large_lookup_reads_only_the_columns_that_are_used(crowded, as_if_large):
+    rows = stage(crowded.withColumn("salt", F.lit("a column of the caller's")))
+    joined = Lookup.of(crowded.groupBy("key").count()).join_to(rows, ["key"])
+    assert joined.columns == ["key", "id", "value", "salt", "count"]
+    assert "ReadSchema: struct<key:string>" in physical_plan(joined.select("count"))
+
+
+def test_every_crowded_key_is_dealt_out_however_many_there_are(spark):
+    rows = spark.range(3100).selectExpr("if(id < 3000, id % 300, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000", skew.MIN_CROWD: "1"}):
+        needed = skew.CrowdedKeys.of(rows, ["key"]).tasks_needed()
+    assert dict(rows.distinct().groupBy(needed).count().collect()) == {4: 300, 1: 100}
+
+
 def test_a_small_part_of_a_large_lookup_is_broadcast(spark, crowded):
     with session_settings(spark, {BROADCAST_BYTES: "10000"}):
         whole = Lookup.of(crowded)
@@ -68,9 +89,7 @@ def test_running_totals_equal_a_plain_window(crowded, at_any_size, by):
     assert_same_table(found.select(*expected.columns), expected.toArrow())
 
 
-@pytest.mark.parametrize("most_listed", [1, 256])
-def test_neighbours_equal_a_plain_window(crowded, as_if_large, monkeypatch, most_listed):
-    monkeypatch.setattr(skew, "_MOST_LISTED", most_listed)
+def test_neighbours_equal_a_plain_window(crowded, as_if_large):
     # The gap empties whole slices, which the links between slices have to bridge.
     kept, window = ~F.col("id").between(500, 5000), Window.partitionBy("key").orderBy("id")
     expected = crowded.where(kept).withColumns(
