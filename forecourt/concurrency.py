@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,5 +12,6 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all actions at once in the caller's job group; give their results or the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = (inheritable_thread_target(spark)(action) for action in actions)
+        pending = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [future.result() for future in pending]

@@ -25,3 +25,7 @@ class TrainingError(ForecourtError):
 
 class ModelUnavailableError(ForecourtError):
     """No model is saved where one is expected, or it cannot be read."""
+
+
+class ReleaseConflictError(ForecourtError):
+    """A release would change or lose a version that has been released already."""

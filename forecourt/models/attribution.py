@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import constant, largest_magnitude
 from forecourt.models.forest import FEATURES, ForestModel
+from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
+from forecourt.storage.scratch import stage
 
 _BLENDS = 2 ** len(FEATURES)
 
@@ -15,10 +17,10 @@ _BLENDS = 2 ** len(FEATURES)
 def explain_quotes(
     requests: DataFrame, model: ForestModel, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per distinct `request_id`: quote, `base_price` and one `<input>_effect` each, in rupees.
+    """Per request: its id, quote, `base_price` and one `<input>_effect` each, in rupees.
 
     The base car has the form's default year and distance, an average company and model, and the
-    commonest fuel. Each request is priced in all 32 blends of its own inputs with the base car's,
+    commonest fuel. Each distinct car is priced in all 32 blends of its inputs with the base car's,
     so the effects are exact and add up to the quote minus the base price. A company's effect is
     that of its average model, and a model's effect is measured within its company.
     """
@@ -31,23 +33,26 @@ def explain_quotes(
     }
     blend, price = F.col("blend"), F.col("predicted_price")
     blended = (
-        F.when(F.getbit(blend, F.lit(bit)) == 1, F.col(feature))
+        F.when(F.getbit(blend, F.lit(bit)) == 1, F.col("car")[feature])
         .otherwise(float(base_car[name]))
         .alias(feature)
         for bit, (name, feature) in enumerate(FEATURES.items())
     )
-    # Adaptive execution would size the tasks for the requests, not for 32 times as many blends.
+    car = F.struct(*FEATURES.values()).alias("car")
+    cars = stage(model.with_features(requests).select("request_id", car))
+    # Adaptive execution would size the tasks for the cars, not for 32 times as many blends.
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blends = (
-        model.with_features(requests)
-        .repartition(tasks, "request_id")
+        cars.select("car")
+        .distinct()
+        .repartition(tasks, "car")
         .withColumn("blend", F.explode(F.sequence(F.lit(0), F.lit(_BLENDS - 1))))
-        .select("request_id", "blend", *blended)
+        .select("car", "blend", *blended)
     )
     effects = {name: F.sum(price * _weight(bit, blend)) for bit, name in enumerate(FEATURES)}
-    return (
+    explained = Lookup.of(
         model.predict_from_features(blends)
-        .groupBy("request_id")
+        .groupBy("car")
         .agg(
             F.max(F.when(blend == _BLENDS - 1, price)).alias("predicted_price"),
             F.max(F.when(blend == 0, price)).alias("base_price"),
@@ -55,6 +60,7 @@ def explain_quotes(
             largest_magnitude(effects).alias("main_driver"),
         )
     )
+    return explained.join_to(cars, ["car"]).drop("car")
 
 
 def _weight(bit: int, blend: Column) -> Column:

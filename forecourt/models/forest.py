@@ -18,14 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import ModelUnavailableError, TrainingError
-from forecourt.functions.columns import constant
-from forecourt.models.training import MAX_FUEL_TYPES, check_vocabulary_size
-from forecourt.operators import encoding
+from forecourt.operators import encoding, ordering
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.tables import small_table
 from forecourt.storage import filesystem
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint, observing
 from forecourt.storage.store import StoredFolder, write_tables
 
 # The feature that carries each input of a request.
@@ -38,6 +36,7 @@ FEATURES = {
 }
 
 _KEYS = ("company_key", "model_key")
+_TABLES = ("companies", "models", "fuels")
 _STEPS_PER_UNIT = 256
 _CLIP = 0.5
 # Each level is mixed with this many listings at the level above it.
@@ -51,29 +50,25 @@ _TREND_COLUMNS = {
     "intercept": "double",
     "per_year": "double",
     "per_km": "double",
-    "fuel_types": "array<string>",
 }
 
 
 @dataclass(frozen=True)
 class Trend:
-    """The straight part of the model, the input ranges that it covers, and fuels by frequency."""
+    """The straight part of the model, and the input ranges that it covers."""
 
     years: list[float]
     max_kms: float
     intercept: float = 0.0
     per_year: float = 0.0
     per_km: float = 0.0
-    fuel_types: tuple[str, ...] = ()
 
     def with_inputs(self, cars: DataFrame) -> DataFrame:
-        """Add year and distance limited to their ranges, and the fuel's rank (0 if unknown)."""
-        rank = F.array_position(constant(self.fuel_types, "array<string>"), F.col("fuel_type"))
+        """Add year and distance limited to their ranges."""
         return cars.withColumns(
             {
                 "year_value": _limited(F.col("year"), *self.years),
                 "kms_value": _limited(F.col("kms_driven"), 0.0, self.max_kms),
-                "fuel_rank": F.coalesce(rank, F.lit(0)).cast("double"),
             }
         )
 
@@ -90,18 +85,20 @@ class ForestModel:
     trend: Trend
     companies: Lookup
     models: Lookup
+    fuels: Lookup
     forest: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, listings: DataFrame, settings: Settings = DEFAULTS) -> "ForestModel":
         """Learn from clean listings that have a `listing_id` and a price of 0 or more."""
-        trend, size = _fit_trend(encoding.log_target(listings), settings)
+        fuels, size = _rank_fuels(listings)
+        trend = _fit_trend(encoding.log_target(listings), settings)
         rows = trend.with_inputs(encoding.log_target(listings))
         companies, models = _fit_levels(rows.withColumn("miss", F.col("log_price") - trend.value()))
         rest = _limited(F.col("log_price") - _levels(trend), -_CLIP, _CLIP)
         # The forest draws its samples per partition, so the layout must follow from the keys.
         examples = (
-            _with_levels(rows, companies, models)
+            _with_levels(rows, companies, models, fuels)
             .select("listing_id", *FEATURES.values(), _in_steps(rest).alias("label"))
             .repartition(max(size // _ROWS_PER_PARTITION, _MIN_PARTITIONS), "listing_id")
             .sortWithinPartitions("listing_id")
@@ -114,11 +111,11 @@ class ForestModel:
             seed=settings.seed,
             predictionCol="refinement",
         )
-        return cls(trend, companies, models, learner.fit(_as_vectors(checkpoint(examples))))
+        return cls(trend, companies, models, fuels, learner.fit(_as_vectors(checkpoint(examples))))
 
     def with_features(self, cars: DataFrame) -> DataFrame:
-        """Add the `FEATURES`. An unknown company or model has level 0."""
-        return _with_levels(self.trend.with_inputs(cars), self.companies, self.models)
+        """Add the `FEATURES`. An unknown company or model has level 0, an unknown fuel rank 0."""
+        return _with_levels(self.trend.with_inputs(cars), self.companies, self.models, self.fuels)
 
     def predict_from_features(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_price`, which is finite and not negative, to rows of `FEATURES`."""
@@ -133,7 +130,7 @@ class ForestModel:
     def save(self, store: StoredFolder) -> None:
         """Make this the model in `store`."""
         trend = small_table(store.spark, _TREND_COLUMNS, [asdict(self.trend).values()])
-        tables = {"trend": trend, "companies": self.companies.table, "models": self.models.table}
+        tables = {"trend": trend, **{name: getattr(self, name).table for name in _TABLES}}
         with store.writing() as folder:
             write_tables(store.spark, {filesystem.join(folder, n): t for n, t in tables.items()})
             self.forest.save(filesystem.join(folder, "forest"))
@@ -144,25 +141,28 @@ class ForestModel:
         folder = (store.parts() or [store.path])[-1]
         if not filesystem.exists(store.spark, filesystem.join(folder, "forest")):
             raise ModelUnavailableError(f"No non-linear model is saved in {store.path}")
-        trend, companies, models = (
-            store.spark.read.parquet(filesystem.join(folder, name))
-            for name in ("trend", "companies", "models")
+        trend, *tables = (
+            store.spark.read.parquet(filesystem.join(folder, name)) for name in ("trend", *_TABLES)
         )
         return cls(
             Trend(**trend.first().asDict()),
-            Lookup.measured(companies),
-            Lookup.measured(models),
+            *map(Lookup.measured, tables),
             RandomForestRegressionModel.load(filesystem.join(folder, "forest")),
         )
 
 
-def _fit_trend(listings: DataFrame, settings: Settings) -> tuple[Trend, int]:
-    """The least-squares plane of log price over year and distance, and the number of rows."""
-    counts = listings.groupBy("fuel_type").count().orderBy(F.desc("count"), "fuel_type")
-    fuels = dict(counts.take(MAX_FUEL_TYPES + 1))
-    check_vocabulary_size(len(fuels))
-    if not fuels:
+def _rank_fuels(listings: DataFrame) -> tuple[Lookup, int]:
+    """Each fuel's `fuel_rank` by frequency, from 1, and the number of rows."""
+    counts = listings.groupBy("fuel_type").agg((-F.count("*")).alias("rarity"))
+    counts, figures = observing(checkpoint, counts, (-F.sum("rarity")).alias("size"))
+    if not figures["size"]:
         raise TrainingError("There are no training rows")
+    ranked = ordering.numbered(counts, ["rarity", "fuel_type"], "fuel_rank")
+    return Lookup.of(ranked.select("fuel_type", F.col("fuel_rank").cast("double"))), figures["size"]
+
+
+def _fit_trend(listings: DataFrame, settings: Settings) -> Trend:
+    """The least-squares plane of log price over year and distance."""
     ranges = ([float(settings.min_year), float(settings.max_year)], float(settings.max_kms))
     variables = ("year_value", "kms_value", "log_price")
     covariances = (F.array(*(F.covar_pop(a, b) for b in variables)) for a in variables[:2])
@@ -171,7 +171,7 @@ def _fit_trend(listings: DataFrame, settings: Settings) -> tuple[Trend, int]:
     means, normal = summary[0], summary[1:]
     slopes = [_stable(slope) for slope in np.linalg.lstsq(normal[:, :2], normal[:, 2])[0]]
     intercept = _stable(means[2] - means[:2] @ slopes)
-    return Trend(*ranges, intercept, *slopes, tuple(fuels)), sum(fuels.values())
+    return Trend(*ranges, intercept, *slopes)
 
 
 def _fit_levels(rows: DataFrame) -> tuple[Lookup, Lookup]:
@@ -191,9 +191,10 @@ def _fit_levels(rows: DataFrame) -> tuple[Lookup, Lookup]:
     return companies, Lookup.of(within.select(*_KEYS, offset.alias("model_level")))
 
 
-def _with_levels(cars: DataFrame, companies: Lookup, models: Lookup) -> DataFrame:
+def _with_levels(cars: DataFrame, companies: Lookup, models: Lookup, fuels: Lookup) -> DataFrame:
     found = models.join_to(companies.join_to(_with_keys(cars), ["company_key"]), _KEYS)
-    return found.drop(*_KEYS).fillna(0.0, ["company_level", "model_level"])
+    ranked = fuels.join_to(found.drop(*_KEYS), ["fuel_type"])
+    return ranked.fillna(0.0, ["company_level", "model_level", "fuel_rank"])
 
 
 def _with_keys(cars: DataFrame) -> DataFrame:

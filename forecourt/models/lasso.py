@@ -1,13 +1,22 @@
-"""Sparse price models. Any number of penalties is fitted from the moments of one training pass."""
+"""Sparse price models. Any number of penalties is fitted from the moments of one training pass.
 
-from collections.abc import Mapping
+Most fuels get no effect, and those are pooled into one group. A fuel is singled out only once its
+residuals pull harder than the penalty. A round can find at most `variance / penalty²` such fuels,
+however many listings and spellings there are, and rounds go on until none is left.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
-from forecourt.models.least_squares import squared_error
-from forecourt.models.linear import Coefficients
-from forecourt.models.moments import Moments
+from forecourt.models.least_squares import fuel_effect
+from forecourt.models.linear import Coefficients, Plane
+from forecourt.models.moments import MEANS, FuelMoments, Summary, exact_numbers
+from forecourt.operators.lookup import Lookup
+from forecourt.sources.tables import small_table
 
 # A fit has converged when its objective is provably within this share of the minimum.
 _TOLERANCE = 1e-8
@@ -24,28 +33,74 @@ class LassoFit:
     converged: bool
 
 
-def fit_lasso(by_fuel: Mapping[str, Moments], penalty: float) -> LassoFit:
-    """Minimise half the mean squared log error plus `penalty` times the standardised L1 norm.
+@dataclass(frozen=True)
+class _Solution:
+    plane: Plane
+    effects: np.ndarray
+    objective: float
+    converged: bool
+
+
+def fit_lasso(moments: FuelMoments, penalties: Sequence[float]) -> list[LassoFit]:
+    """Minimise half the mean squared log error plus a penalty times the standardised L1 norm."""
+    table, total = moments.by_fuel.table, moments.summary.total
+    singled_out, fuels, rest = F.lit(False), [], moments.summary
+    while True:
+        solutions = [_solve(moments.summary, fuels, rest, penalty) for penalty in penalties]
+        for solution, penalty in zip(solutions, penalties, strict=True):
+            singled_out |= _pull(solution.plane, total.weight) > penalty
+        found = sorted(table.where(singled_out).select("fuel_type", "weight", *MEANS).collect())
+        if len(found) == len(fuels):
+            return [_as_fit(solution, fuels, moments.by_fuel) for solution in solutions]
+        sums = table.where(~singled_out).agg(*Summary.aggregates(exact_numbers(total.mean))).first()
+        fuels, rest = found, Summary.of(sums, total.mean)
+
+
+def _pull(plane: Plane, size: float) -> Column:
+    """The gradient on the standardised indicator of a fuel that has no effect."""
+    odds = F.try_divide("weight", size - F.col("weight"))
+    return F.coalesce(F.abs(fuel_effect(plane.as_column())) * F.sqrt(odds), F.lit(0.0))
+
+
+def _as_fit(solution: _Solution, fuels: Sequence[Row], by_fuel: Lookup) -> LassoFit:
+    columns = {"fuel_type": "string", "fuel_effect": "double"}
+    rows = zip((fuel.fuel_type for fuel in fuels), solution.effects.tolist(), strict=False)
+    nonzero = small_table(by_fuel.table.sparkSession, columns, rows)
+    effects = by_fuel.table.select("fuel_type").join(nonzero, "fuel_type", "left").fillna(0.0)
+    fit = solution.plane.with_effects(by_fuel.narrowed_to(effects))
+    return LassoFit(fit, solution.objective, solution.converged)
+
 
-    Each sweep solves the intercept and all fuel effects exactly for the current slopes, and then
-    improves the slopes one by one. Sweeps end when the duality gap has closed.
+def _solve(whole: Summary, fuels: Sequence[Row], rest: Summary | None, penalty: float) -> _Solution:
+    """The best fit in which only `fuels` have effects.
+
+    Each sweep improves the slopes one by one, and then solves the intercept and all fuel effects
+    exactly for them. Sweeps end when the duality gap has closed.
     """
-    parts = list(by_fuel.values())
-    total = Moments.pooled(parts)
-    shares = np.array([part.weight for part in parts]) / total.weight
+    total, within = whole.total, whole.within
+    groups = [fuel[1:] for fuel in fuels]
+    if rest:
+        groups.append((rest.total.weight, *rest.total.mean))
+        within = within + (rest.total.scatter - rest.within)
+    shares, means = np.array(groups)[:, 0] / total.weight, np.array(groups)[:, 1:]
     fuel_spread = np.sqrt(shares * (1 - shares))
-    spread = np.sqrt(np.diag(total.scatter)[:-1] / total.weight)
+    limits = np.where(np.arange(len(groups)) < len(fuels), penalty * fuel_spread / shares, np.inf)
+
     # From here on the features are standardised, and a constant one is zero.
+    spread = np.sqrt(np.diag(total.scatter)[:-1] / total.weight)
     unscale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
     scales = np.append(unscale, float(total.scatter[-1, -1] > 0))
-    means = (np.array([part.mean for part in parts]) - total.mean) * scales
-    within = sum(part.scatter for part in parts) / total.weight * np.outer(scales, scales)
+    means = (means - total.mean) * scales
+    within = within / total.weight * np.outer(scales, scales)
     covariance = total.scatter / total.weight * np.outer(scales, scales)
 
-    weights = np.zeros(len(spread))
+    weights, with_residual = np.zeros(len(spread)), np.zeros(len(scales))
     for _ in range(_MAX_SWEEPS):
+        for j, weight in enumerate(weights):
+            weights[j] = _shrunk(weight + with_residual[j], penalty)
+            with_residual -= covariance[j] * (weights[j] - weight)
         contrast = np.append(-weights, 1.0)
-        level, effects = _fuel_effects(means @ contrast, shares, penalty * fuel_spread / shares)
+        level, effects = _fuel_effects(means @ contrast, shares, limits)
         bias = means @ contrast - level - effects
         with_residual = within @ contrast + means.T @ (shares * bias)
 
@@ -53,22 +108,12 @@ def fit_lasso(by_fuel: Mapping[str, Moments], penalty: float) -> LassoFit:
         primal = error / 2 + penalty * (np.abs(weights).sum() + fuel_spread @ np.abs(effects))
         shrink = penalty / max(np.abs(with_residual[:-1]).max(), penalty)
         dual = shrink * with_residual[-1] - shrink**2 * error / 2
-        converged = bool(primal - dual <= _TOLERANCE * primal)
-        if converged:
+        if converged := bool(primal - dual <= _TOLERANCE * primal):
             break
-        for j, weight in enumerate(weights):
-            weights[j] = _shrunk(weight + with_residual[j], penalty)
-            with_residual -= covariance[j] * (weights[j] - weight)
 
     slopes = weights * unscale
-    fit = Coefficients(
-        intercept=float(total.mean[-1] + level - slopes @ total.mean[:-1]),
-        slopes=tuple(slopes.tolist()),
-        fuel_effects=dict(zip(by_fuel, effects.tolist(), strict=True)),
-    )
-    norm = np.abs(weights).sum() + fuel_spread @ np.abs(effects)
-    objective = squared_error(fit, by_fuel) / (2 * total.weight) + penalty * norm
-    return LassoFit(fit, float(objective), converged)
+    plane = Plane(float(total.mean[-1] + level - slopes @ total.mean[:-1]), tuple(slopes.tolist()))
+    return _Solution(plane, effects, float(primal), converged)
 
 
 def _fuel_effects(

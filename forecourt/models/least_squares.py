@@ -2,84 +2,90 @@
 
 With one indicator per fuel, the slopes depend only on the scatter within the fuels (the
 Frisch-Waugh-Lovell theorem). The system to solve therefore stays 4 by 4, however many fuel
-spellings there are, and no indicator column is ever built.
+spellings there are. A fuel's effect is then its mean residual, which is computed in its own row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from forecourt.models.linear import Coefficients
-from forecourt.models.moments import Moments
+from forecourt.models.linear import Coefficients, Plane, slope
+from forecourt.models.moments import FuelMoments, Moments, Summary
 from forecourt.operators.encoding import NUMERIC_FEATURES
 
 # A combination of standardised features that varies less than this counts as constant.
 _RANK_TOLERANCE = 1e-11
 
 
-def fit_linear_model(
-    by_fuel: Mapping[str, Moments], features: Sequence[str] = NUMERIC_FEATURES
-) -> Coefficients:
-    """Fit log price on `features` and all fuel indicators, with an intercept and no penalty.
+def fit_linear_model(moments: FuelMoments) -> Coefficients:
+    """Fit log price on the numeric features and all fuel indicators; see `fit_plane`."""
+    plane = fit_plane(moments.summary)
+    effects = moments.by_fuel.table.select("fuel_type", fuel_effect(plane.as_column()))
+    return plane.with_effects(moments.by_fuel.narrowed_to(effects))
+
+
+def fit_plane(summary: Summary, features: Sequence[str] = NUMERIC_FEATURES) -> Plane:
+    """The intercept and slopes of an unpenalised fit on `features` and all fuel indicators.
 
     The indicators add up to the intercept, so many fits are equally good. This is the one with
     the least sum of squared coefficients, the intercept aside; its fuel effects sum to zero.
     """
-    fuels = sorted(by_fuel, key=lambda fuel: (-by_fuel[fuel].weight, fuel))
     used = [NUMERIC_FEATURES.index(feature) for feature in features]
-    within = sum(by_fuel[fuel].scatter for fuel in fuels)
-    means = np.array([by_fuel[fuel].mean for fuel in fuels])
-
-    solution, free = _solve(within[np.ix_(used, used)], within[used, -1])
+    basis, free = directions(summary.within[np.ix_(used, used)])
+    solution = basis @ (basis.T @ summary.within[used, -1])
     if free.size:
         # Moving along `free` changes no prediction, but it changes slopes and fuel effects alike.
-        offsets = means - means.mean(axis=0)
+        # The squares of the few `offsets` add up to those of all the fuels' means.
+        spread = summary.fuel_means.scatter
+        offsets = directions(spread)[0].T @ spread
         size_of = np.vstack([np.eye(len(used)), offsets[:, used]])
         target = np.concatenate([np.zeros(len(used)), offsets[:, -1]])
         solution += free @ np.linalg.lstsq(size_of @ free, target - size_of @ solution)[0]
 
     slopes = np.zeros(len(NUMERIC_FEATURES))
     slopes[used] = solution
-    levels = means[:, -1] - means[:, :-1] @ slopes
-    effects = dict(zip(fuels, (levels - levels.mean()).tolist(), strict=True))
-    return Coefficients(float(levels.mean()), tuple(slopes.tolist()), effects)
+    intercept = summary.fuel_means.mean @ np.append(-slopes, 1.0)
+    return Plane(float(intercept), tuple(slopes.tolist()))
+
+
+def fuel_effect(terms: Column) -> Column:
+    """For a row that has its fuel's means, the `fuel_effect` that goes with a fitted plane."""
+    effect = F.col("mean_log_price")
+    for feature in NUMERIC_FEATURES:
+        effect -= slope(terms, feature) * F.col(f"mean_{feature}")
+    return (effect - terms["intercept"]).alias("fuel_effect")
 
 
-def fit_without_fuel(by_fuel: Mapping[str, Moments]) -> Coefficients:
-    """Fit log price on the numeric features alone."""
-    fit = fit_linear_model({"any": Moments.pooled(list(by_fuel.values()))})
-    return Coefficients(fit.intercept, fit.slopes, {})
+def as_one_fuel(summary: Summary) -> Summary:
+    """The same rows as if they had one fuel, for a fit on the numeric features alone."""
+    total = summary.total
+    return Summary(total, total.scatter, Moments(1.0, total.mean, np.zeros_like(total.scatter)))
 
 
-def squared_error(fit: Coefficients, by_fuel: Mapping[str, Moments]) -> float:
-    """The sum of squared log-scale residuals of `fit` over the summarised rows."""
+def squared_error(fit: Plane, summary: Summary) -> float:
+    """The sum of squared log-scale residuals of a least-squares fit over its own rows."""
     contrast = np.append(-np.array(fit.slopes), 1.0)
-    error = 0.0
-    for fuel, part in by_fuel.items():
-        bias = part.mean @ contrast - fit.intercept - fit.fuel_effects.get(fuel, 0.0)
-        error += contrast @ part.scatter @ contrast + part.weight * bias**2
-    return max(float(error), 0.0)
+    return max(float(contrast @ summary.within @ contrast), 0.0)
 
 
-def log_scale_r2(fit: Coefficients, by_fuel: Mapping[str, Moments]) -> float | None:
+def log_scale_r2(fit: Plane, summary: Summary) -> float | None:
     """The R² of a least-squares fit on its own rows, in log space; None below two rows."""
-    total = Moments.pooled(list(by_fuel.values()))
-    if total.weight < 2:
+    if summary.total.weight < 2:
         return None
-    variation = float(total.scatter[-1, -1])
-    return max(1 - squared_error(fit, by_fuel) / variation, 0.0) if variation > 0 else 1.0
+    variation = float(summary.total.scatter[-1, -1])
+    return max(1 - squared_error(fit, summary) / variation, 0.0) if variation > 0 else 1.0
 
 
-def _solve(scatter: np.ndarray, with_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One solution of the normal equations, and as columns the directions that they leave free."""
+def directions(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As columns: uncorrelated directions of scatter 1, and unit directions without any."""
     size = len(scatter)
     varies = np.diag(scatter) > 0
     unscale = np.eye(size)[:, varies] / np.sqrt(np.diag(scatter)[varies])
-    strengths, directions = np.linalg.eigh(unscale.T @ scatter @ unscale)
+    strengths, axes = np.linalg.eigh(unscale.T @ scatter @ unscale)
     firm = strengths > _RANK_TOLERANCE
-    basis = unscale @ directions[:, firm]
-    solution = basis @ (basis.T @ with_target / strengths[firm])
     # Dust in a free direction would be blown up by the very different units of the features.
-    loose = np.where(np.abs(directions[:, ~firm]) > _RANK_TOLERANCE, directions[:, ~firm], 0.0)
+    loose = np.where(np.abs(axes[:, ~firm]) > _RANK_TOLERANCE, axes[:, ~firm], 0.0)
     free = np.hstack([unscale @ loose, np.eye(size)[:, ~varies]])
-    return solution, free / np.linalg.norm(free, axis=0)
+    return unscale @ axes[:, firm] / np.sqrt(strengths[firm]), free / np.linalg.norm(free, axis=0)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +11,44 @@ from forecourt.functions.columns import constant, value_for
 from forecourt.operators import encoding
 from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders
 from forecourt.operators.lookup import Lookup
+from forecourt.sources.tables import small_table
 
-_TERMS = "struct<intercept:double,slopes:array<double>,fuels:array<string>,effects:array<double>>"
-
-COEFFICIENT_COLUMNS = {"position": "int", "feature": "string", "coefficient": "double"}
+_TERMS = "struct<intercept:double,slopes:array<double>>"
 
 
 @dataclass(frozen=True)
-class Coefficients:
-    """The terms of one fit. `slopes` follow `NUMERIC_FEATURES`; common fuels should come first."""
+class Plane:
+    """The part of a fit whose size is fixed. `slopes` follow `NUMERIC_FEATURES`."""
 
     intercept: float
     slopes: tuple[float, ...]
-    fuel_effects: dict[str, float]
-
-    @property
-    def fuel_types(self) -> list[str]:
-        """The fuels that the fit knows, in code point order."""
-        return sorted(self.fuel_effects)
-
-    def by_feature(self) -> dict[str, float]:
-        """Each feature's coefficient, in the model's feature order."""
-        values = [*self.slopes, *(self.fuel_effects[fuel] for fuel in self.fuel_types)]
-        return dict(zip(encoding.feature_names(self.fuel_types), values, strict=True))
-
-    def rows(self) -> list[tuple[int, str, float]]:
-        """Rows of `COEFFICIENT_COLUMNS`, with the intercept at position 0."""
-        terms = {"intercept": self.intercept, **self.by_feature()}
-        return [(position, *term) for position, term in enumerate(terms.items())]
 
     def as_column(self) -> Column:
         """The terms as a literal for `predict_log_price`."""
         return constant(_as_terms(self), _TERMS)
 
+    def with_effects(self, fuel_effects: Lookup) -> "Coefficients":
+        """The whole fit."""
+        return Coefficients(self.intercept, self.slopes, fuel_effects)
+
+
+@dataclass(frozen=True)
+class Coefficients(Plane):
+    """The terms of one fit, with a table of each known `fuel_type` and its `fuel_effect`."""
 
-def terms_array(fits: Sequence[Coefficients]) -> Column:
+    fuel_effects: Lookup
+
+    def table(self) -> DataFrame:
+        """`position`, `feature` and `coefficient` of all terms, with the intercept at 0."""
+        fixed = zip(count(), ("intercept", *NUMERIC_FEATURES), (self.intercept, *self.slopes))
+        columns = {"position": "int", "feature": "string", "coefficient": "double"}
+        fuels = encoding.in_feature_order(self.fuel_effects).select(
+            F.col("position") + len(NUMERIC_FEATURES), "feature", "fuel_effect"
+        )
+        return small_table(fuels.sparkSession, columns, fixed).union(fuels)
+
+
+def terms_array(fits: Sequence[Plane]) -> Column:
     """Several fits as a literal array, so that each row can pick its own."""
     return constant([_as_terms(fit) for fit in fits], f"array<{_TERMS}>")
 
@@ -54,14 +58,9 @@ def slope(terms: Column, feature: str) -> Column:
     return terms["slopes"][NUMERIC_FEATURES.index(feature)]
 
 
-def fuel_effect(terms: Column) -> Column:
-    """The coefficient of the row's fuel, or null for a fuel that the fit does not know."""
-    return value_for(F.col("fuel_type"), terms["fuels"], terms["effects"])
-
-
-def predict_log_price(terms: Column) -> Column:
+def predict_log_price(terms: Column, fuel_effect: Column | str = "fuel_effect") -> Column:
     """The fitted value of an encoded row. An unknown fuel adds nothing."""
-    fitted = terms["intercept"] + F.coalesce(fuel_effect(terms), F.lit(0.0))
+    fitted = terms["intercept"] + F.coalesce(fuel_effect, F.lit(0.0))
     for feature in NUMERIC_FEATURES:
         fitted += slope(terms, feature) * F.col(feature)
     return fitted
@@ -87,8 +86,9 @@ class PriceModel:
         return self.coefficients.as_column()
 
     def encode(self, cars: DataFrame) -> DataFrame:
-        """Add the encoded company and model."""
-        return encoding.apply_target_encoding(cars, self.encoders)
+        """Add the encoded company and model, and `fuel_effect`: null for an unknown fuel."""
+        encoded = encoding.apply_target_encoding(cars, self.encoders)
+        return self.coefficients.fuel_effects.join_to(encoded, ["fuel_type"])
 
     def predict(self, cars: DataFrame) -> DataFrame:
         """Price every car, without checking whether its values are plausible."""
@@ -97,11 +97,11 @@ class PriceModel:
 
 @dataclass(frozen=True)
 class Release:
-    """One saved version, apart from its encodings."""
+    """One saved version, apart from its encodings and fuel effects."""
 
     version: int
     saved_at_micros: int
-    coefficients: Coefficients
+    plane: Plane
     global_mean: float
 
 
@@ -111,6 +111,7 @@ class ModelVersions:
 
     releases: Sequence[Release]
     encodings: Lookup
+    fuel_effects: Lookup
 
     @property
     def versions(self) -> list[int]:
@@ -120,12 +121,13 @@ class ModelVersions:
     @property
     def terms(self) -> Column:
         """The coefficients of the row's version."""
-        return self._of_row(terms_array([release.coefficients for release in self.releases]))
+        return self._of_row(terms_array([release.plane for release in self.releases]))
 
     def encode(self, cars: DataFrame) -> DataFrame:
-        """Add the company and model as the row's version encodes them."""
+        """Add the company, model and fuel as the row's version encodes them."""
         means = constant([release.global_mean for release in self.releases], "array<double>")
-        return encoding.with_encodings(cars, self.encodings, self._of_row(means), ["model_version"])
+        cars = encoding.with_encodings(cars, self.encodings, self._of_row(means), ["model_version"])
+        return self.fuel_effects.join_to(cars, ["model_version", "fuel_type"])
 
     def predict(self, cars: DataFrame) -> DataFrame:
         """Price every car with its version, without checks."""
@@ -149,6 +151,5 @@ class ModelVersions:
         return value_for(F.col("model_version"), versions, per_release)
 
 
-def _as_terms(fit: Coefficients) -> dict[str, object]:
-    fuels, effects = list(fit.fuel_effects), list(fit.fuel_effects.values())
-    return {"intercept": fit.intercept, "slopes": fit.slopes, "fuels": fuels, "effects": effects}
+def _as_terms(fit: Plane) -> dict[str, object]:
+    return {"intercept": fit.intercept, "slopes": fit.slopes}

@@ -4,102 +4,153 @@ A model folder is either a data folder that holds the two tables, or a store wri
 `save_model`, in which both tables change together.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.errors import MissingColumnsError, ModelUnavailableError, SetupError
-from forecourt.models.linear import Coefficients, ModelVersions, PriceModel, Release
-from forecourt.operators.encoding import NUMERIC_FEATURES, TargetEncoders, fuel_feature
+from forecourt.errors import (
+    MissingColumnsError,
+    ModelUnavailableError,
+    ReleaseConflictError,
+    SetupError,
+)
+from forecourt.functions.columns import constant, value_for
+from forecourt.models.linear import ModelVersions, Plane, PriceModel, Release
+from forecourt.operators.encoding import FUEL_PREFIX, NUMERIC_FEATURES, TargetEncoders
 from forecourt.operators.lookup import Lookup
 from forecourt.sources.tables import SCHEMAS, read_table, small_table, table_path
 from forecourt.storage.store import StoredFolder, write_tables
 
 _MODELS, _ENCODINGS = "saved_models", "saved_encodings"
+_TERM = "term"
+# Two fits of the same rows differ by less than this share of each number, or its square in all.
+_NOISE = 1e-6
 
 
 def save_model(model: PriceModel, store: StoredFolder) -> None:
     """Make `model` the only model in `store`."""
-    _write(_as_tables(store.spark, model), store)
+    _write(_as_tables(model), store)
 
 
 def save_history(model_dir: str, addition: PriceModel | None, store: StoredFolder) -> None:
-    """Fill `store` with all versions in `model_dir`, and with `addition` if there is one."""
-    folder = _folder_in_force(store.spark, model_dir)
-    tables = {name: _read(store.spark, folder, name) for name in (_MODELS, _ENCODINGS)}
+    """Fill `store` with all versions in `model_dir`, and with `addition` if there is one.
+
+    Every version that `store` already holds must be among them, unchanged.
+    """
+    tables = _tables(store.spark, model_dir)
     if addition is not None:
-        added = _as_tables(store.spark, addition)
+        added = _as_tables(addition)
         tables = {name: table.unionByName(added[name]) for name, table in tables.items()}
+    if store.exists() and (changed := _changed_versions(_tables(store.spark, store.path), tables)):
+        raise ReleaseConflictError(
+            f"{store.path} holds other models as versions {changed}. To release on top of them,"
+            " give that folder as the model folder."
+        )
     _write(tables, store)
 
 
+def is_same_model(one: PriceModel, other: PriceModel) -> bool:
+    """Whether all terms and encodings agree, but for the noise of adding in another order."""
+    if not math.isclose(one.encoders.global_mean, other.encoders.global_mean, rel_tol=_NOISE):
+        return False
+    return not _changed_versions(_as_tables(one), _as_tables(replace(other, version=one.version)))
+
+
 def load_model(spark: SparkSession, model_dir: str) -> PriceModel:
     """The current model: the one with the highest version."""
     saved = load_versions(spark, model_dir, newest=1)
-    release = _only(saved.releases, model_dir)
+    if not saved.releases:
+        raise ModelUnavailableError(f"No model is saved in {model_dir}; train one first")
+    (release,) = saved.releases
+    effects = saved.fuel_effects.narrowed_to(saved.fuel_effects.table.drop("model_version"))
     encoders = TargetEncoders(saved.encodings, release.global_mean)
-    return PriceModel(release.coefficients, encoders, release.version)
-
-
-def load_coefficients(spark: SparkSession, model_dir: str) -> Coefficients:
-    """The current model's coefficients and fuels, for jobs that need no encodings."""
-    with _explained(model_dir):
-        releases = _releases(spark, _folder_in_force(spark, model_dir), newest=1)
-    return _only(releases, model_dir).coefficients
+    return PriceModel(release.plane.with_effects(effects), encoders, release.version)
 
 
 def load_versions(spark: SparkSession, model_dir: str, newest: int | None = None) -> ModelVersions:
     """All saved versions, or only the `newest` few. Later saves do not affect the result."""
     with _explained(model_dir):
-        folder = _folder_in_force(spark, model_dir)
-        releases = _releases(spark, folder, newest)
+        tables = _tables(spark, model_dir)
+        releases = _releases(tables[_MODELS], newest)
         wanted = F.col("model_version").isin([release.version for release in releases])
-        return ModelVersions(releases, Lookup.of(_read(spark, folder, _ENCODINGS).where(wanted)))
-
-
-def _releases(spark: SparkSession, folder: str, newest: int | None) -> list[Release]:
-    models = _read(spark, folder, _MODELS).withColumn("saved_at", F.unix_micros("saved_at"))
-    rows = models.orderBy(F.desc("model_version")).take(newest) if newest else models.collect()
-    return [_as_release(row) for row in rows]
-
-
-def _as_release(row: Row) -> Release:
-    try:
-        by_feature = dict(zip(row["feature_columns"], row["coefficients"], strict=True))
-        coefficients = Coefficients(
-            intercept=float(row["intercept"]),
-            slopes=tuple(float(by_feature[feature]) for feature in NUMERIC_FEATURES),
-            fuel_effects={
-                fuel: float(by_feature[fuel_feature(fuel)]) for fuel in row["fuel_types"]
-            },
-        )
-        global_mean = float(row["global_mean"])
-    except (KeyError, TypeError, ValueError) as error:
-        version = row["model_version"]
-        raise ModelUnavailableError(f"Saved model {version} is incomplete: {error!r}") from error
-    return Release(row["model_version"], row["saved_at"], coefficients, global_mean)
-
-
-def _as_tables(spark: SparkSession, model: PriceModel) -> dict[str, DataFrame]:
-    by_feature = model.coefficients.by_feature()
-    values = {
-        "model_version": model.version,
-        "saved_at": None,
-        "intercept": model.coefficients.intercept,
-        "feature_columns": list(by_feature),
-        "coefficients": list(by_feature.values()),
-        "fuel_types": list(model.coefficients.fuel_effects),
-        "global_mean": model.encoders.global_mean,
+        values = Lookup.of(_values(tables).where(wanted))
+    is_term = F.col("encoder") == _TERM
+    effects = values.table.where(is_term & F.col("category").startswith(FUEL_PREFIX)).select(
+        "model_version",
+        F.substr("category", F.lit(len(FUEL_PREFIX) + 1)).alias("fuel_type"),
+        F.col("encoded").alias("fuel_effect"),
+    )
+    encodings = values.narrowed_to(values.table.where(~is_term))
+    return ModelVersions(releases, encodings, values.narrowed_to(effects))
+
+
+def _releases(models: DataFrame, newest: int | None) -> list[Release]:
+    """The fixed-size part of each version. Its lists of fuels are checked where they lie."""
+    features, coefficients = F.col("feature_columns"), F.col("coefficients")
+    fuel_features = F.transform("fuel_types", lambda fuel: F.concat(F.lit(FUEL_PREFIX), fuel))
+    expected = F.concat(F.lit(list(NUMERIC_FEATURES)), fuel_features)
+    numbers = F.concat(coefficients, F.array("intercept", "global_mean"))
+    all_given = (F.size(features) == F.size(coefficients)) & F.forall(numbers, F.isnotnull)
+    heads = models.select(
+        "model_version",
+        F.unix_micros("saved_at"),
+        "intercept",
+        F.array(*(value_for(F.lit(name), features, coefficients) for name in NUMERIC_FEATURES)),
+        "global_mean",
+        all_given & (F.sort_array(features) == F.sort_array(expected)),
+    )
+    rows = heads.orderBy(F.desc("model_version")).take(newest) if newest else heads.collect()
+    releases = []
+    for version, saved_at, intercept, slopes, global_mean, complete in rows:
+        if not complete:
+            raise ModelUnavailableError(f"Saved model {version} is incomplete")
+        releases.append(Release(version, saved_at, Plane(intercept, tuple(slopes)), global_mean))
+    return releases
+
+
+def _values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every number of every version in the form of an encoding; the terms have encoder `_TERM`."""
+    names = F.concat(F.lit(["intercept", "global_mean"]), "feature_columns")
+    numbers = F.concat(F.array("intercept", "global_mean"), "coefficients")
+    terms = F.inline(F.arrays_zip(names, numbers))
+    return tables[_ENCODINGS].union(tables[_MODELS].select("model_version", F.lit(_TERM), terms))
+
+
+def _changed_versions(earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> list[int]:
+    """The versions of `earlier` that `later` lacks or has with other numbers."""
+    before = _values(earlier).withColumnRenamed("encoded", "before")
+    after = _values(later).join(earlier[_MODELS], "model_version", "semi")
+    pairs = before.join(after, ["model_version", "encoder", "category"], "full")
+    agrees = F.abs(F.col("encoded") - F.col("before")) <= _NOISE * F.abs("before") + _NOISE**2
+    changed = pairs.where(~F.coalesce(agrees, F.lit(False))).select("model_version").distinct()
+    return sorted(row["model_version"] for row in changed.collect())
+
+
+def _as_tables(model: PriceModel) -> dict[str, DataFrame]:
+    fit, version = model.coefficients, F.lit(model.version).cast("bigint")
+    # The format keeps a version's fuels in lists, so one task assembles that row.
+    fuels = fit.fuel_effects.table.coalesce(1).agg(
+        F.expr("sort_array(collect_list(struct(fuel_type, fuel_effect))) AS fuels")
+    )
+    fuel_features = F.transform("fuels.fuel_type", lambda fuel: F.concat(F.lit(FUEL_PREFIX), fuel))
+    row = {
+        "model_version": version,
+        "saved_at": F.current_timestamp(),
+        "intercept": F.lit(fit.intercept),
+        "feature_columns": F.concat(constant(NUMERIC_FEATURES, "array<string>"), fuel_features),
+        "coefficients": F.concat(constant(fit.slopes, "array<double>"), "fuels.fuel_effect"),
+        "fuel_types": F.col("fuels.fuel_type"),
+        "global_mean": model.encoders.fallback,
     }
-    models = small_table(spark, SCHEMAS[_MODELS], [[values[name] for name in SCHEMAS[_MODELS]]])
-    version = F.lit(model.version).cast("bigint")
     encodings = model.encoders.values.table.withColumn("model_version", version)
     return {
-        _MODELS: models.withColumn("saved_at", F.current_timestamp()),
+        _MODELS: fuels.select(*(row[name].alias(name) for name in SCHEMAS[_MODELS])),
         _ENCODINGS: encodings.select(*SCHEMAS[_ENCODINGS]),
     }
 
@@ -109,19 +160,10 @@ def _write(tables: dict[str, DataFrame], store: StoredFolder) -> None:
         write_tables(store.spark, {table_path(folder, name): tables[name] for name in tables})
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name).select(*SCHEMAS[name])
-
-
-def _folder_in_force(spark: SparkSession, model_dir: str) -> str:
-    parts = StoredFolder(spark, model_dir).parts()
-    return parts[-1] if parts else model_dir
-
-
-def _only(releases: list[Release], model_dir: str) -> Release:
-    if not releases:
-        raise ModelUnavailableError(f"No model is saved in {model_dir}; train one first")
-    return releases[0]
+def _tables(spark: SparkSession, model_dir: str) -> dict[str, DataFrame]:
+    folder = (StoredFolder(spark, model_dir).parts() or [model_dir])[-1]
+    names = (_MODELS, _ENCODINGS)
+    return {name: read_table(spark, folder, name).select(*SCHEMAS[name]) for name in names}
 
 
 @contextmanager

@@ -1,17 +1,24 @@
-"""Counts, means and scatter matrices: all that a linear fit needs to know about its rows."""
+"""Counts, means and scatter matrices: all that a linear fit needs to know about its rows.
 
-from collections.abc import Sequence
+There is one set of moments per fuel. Misspellings make the fuels grow with the listings, so those
+sets stay in a table, and only a `Summary` of fixed size is brought to the solver.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.encoding import NUMERIC_FEATURES
+from forecourt.operators.lookup import Lookup
 
 VARIABLES = (*NUMERIC_FEATURES, "log_price")
+MEANS = tuple(f"mean_{name}" for name in VARIABLES)
 
+_PAIRS = tuple(combinations_with_replacement(VARIABLES, 2))
 # A scatter below these shares of the sums that it came from is left over from floating point.
 _SUBTRACTION_NOISE = 1e-12
 _VALUE_NOISE = 1e-26
@@ -33,53 +40,63 @@ def scatter_name(a: str, b: str) -> str:
     return f"scatter_{a}_{b}"
 
 
-def shifted_sums(weight: str, summarised: Sequence[str] = ()) -> list[Column]:
-    """Weighted sums of `VARIABLES` and of their products, for `Moments.from_shifted_sums`.
+def weighted_moments(
+    rows: DataFrame, by: Sequence[str], summarised: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: the total `weight`, the `moment_columns` of `VARIABLES`, and any other `totals`.
 
-    The caller first subtracts a centre near the mean from each variable, which keeps the sums of
-    products free of cancellation. For the `summarised` variables each input row is itself a
-    group, and its own scatter is added.
+    Each row has a `weight`, and its group's `centre`: an array of values near the group's means,
+    which keeps the sums of products free of cancellation. For the `summarised` variables a row is
+    itself a group, with its own means and scatter.
     """
-    sums = [f"sum({weight}) AS weight"]
-    sums += [f"sum({weight} * {name}) AS sum_{name}" for name in VARIABLES]
-    for a, b in combinations_with_replacement(VARIABLES, 2):
+    values = [f"mean_{name}" if name in summarised else name for name in VARIABLES]
+    offsets = {name: f"({values[at]} - centre[{at}])" for at, name in enumerate(VARIABLES)}
+    sums = [f"sum({name}) AS {name}" for name in ("weight", *totals)]
+    for at, name in enumerate(VARIABLES):
+        sums.append(f"max(centre[{at}]) AS centre_{name}")
+        sums.append(f"sum(weight * {offsets[name]}) / sum(weight) AS shift_{name}")
+    for a, b in _PAIRS:
         own = scatter_name(a, b) if a in summarised and b in summarised else 0
-        sums.append(f"sum({weight} * {a} * {b} + {own}) AS {scatter_name(a, b)}")
-    return [F.expr(text) for text in sums]
+        sums.append(f"sum(weight * {offsets[a]} * {offsets[b]} + {own}) AS {scatter_name(a, b)}")
+
+    def scatter(a: str, b: str) -> str:
+        return f"({scatter_name(a, b)} - weight * shift_{a} * shift_{b})"
+
+    def varies(a: str) -> str:
+        noise = f"{_SUBTRACTION_NOISE} * {scatter_name(a, a)}"
+        return f"{scatter(a, a)} > {noise} + {_VALUE_NOISE} * weight * centre_{a} * centre_{a}"
+
+    kept = (*by, "weight", *totals)
+    return (
+        rows.groupBy(*by)
+        .agg(*map(F.expr, sums))
+        .selectExpr("*", *(f"{varies(name)} AS varies_{name}" for name in VARIABLES))
+        .selectExpr(
+            *kept,
+            *(f"centre_{name} + shift_{name} AS mean_{name}" for name in VARIABLES),
+            *(
+                f"if(varies_{a} AND varies_{b}, {scatter(a, b)}, 0) AS {scatter_name(a, b)}"
+                for a, b in _PAIRS
+            ),
+        )
+    )
 
 
 @dataclass(frozen=True)
 class Moments:
-    """A set of rows as its weight, and the means and scatter matrix of `VARIABLES`."""
+    """A set of points as its weight, and the means and scatter matrix of `VARIABLES`."""
 
     weight: float
     mean: np.ndarray
     scatter: np.ndarray
 
     @classmethod
-    def from_summary(cls, row: Row) -> "Moments":
-        """From a row of `listings` and `moment_columns(VARIABLES)`."""
-        mean = np.array([row[f"mean_{name}"] for name in VARIABLES])
-        return cls._without_noise(row["listings"], mean, _matrix(row))
-
-    @classmethod
-    def from_shifted_sums(cls, row: Row, centre: Sequence[float]) -> "Moments":
-        """From a row of `shifted_sums` that were taken around `centre`."""
-        shift = np.array([row[f"sum_{name}"] for name in VARIABLES]) / row["weight"]
-        products = _matrix(row)
-        scatter = products - row["weight"] * np.outer(shift, shift)
-        noise = _SUBTRACTION_NOISE * np.diag(products)
-        return cls._without_noise(row["weight"], np.asarray(centre) + shift, scatter, noise)
-
-    @classmethod
-    def pooled(cls, parts: Sequence["Moments"]) -> "Moments":
-        """The moments of all rows of `parts` together."""
-        weights = np.array([part.weight for part in parts], dtype=float)
-        means = np.array([part.mean for part in parts])
-        mean = weights @ means / weights.sum()
-        between = (means - mean).T @ ((means - mean) * weights[:, None])
-        within = sum(part.scatter for part in parts)
-        return cls._without_noise(weights.sum(), mean, within + between)
+    def without_noise(
+        cls, weight: float, mean: np.ndarray, scatter: np.ndarray, noise: np.ndarray | float = 0.0
+    ) -> "Moments":
+        """Give constant variables a scatter of exactly zero, so that solvers can tell them."""
+        varies = np.diag(scatter) > noise + _VALUE_NOISE * weight * mean**2
+        return cls(float(weight), mean, scatter * np.outer(varies, varies))
 
     def correlation(self, a: str, b: str) -> float | None:
         """Pearson's correlation, or None if either variable is constant."""
@@ -87,17 +104,72 @@ class Moments:
         spread = np.sqrt(self.scatter[i, i]) * np.sqrt(self.scatter[j, j])
         return float(np.clip(self.scatter[i, j] / spread, -1, 1)) if spread > 0 else None
 
+
+@dataclass(frozen=True)
+class Summary:
+    """What the moments of any number of fuels come to.
+
+    Attributes:
+        total: the moments of all rows together.
+        within: the scatter of the rows around the means of their own fuels.
+        fuel_means: the moments of those means, with every fuel counting once.
+    """
+
+    total: Moments
+    within: np.ndarray
+    fuel_means: Moments
+
+    @staticmethod
+    def aggregates(centre: Sequence[str]) -> list[Column]:
+        """Aggregates over rows of moments. `centre` has a SQL term near each mean."""
+        offsets = {name: f"(mean_{name} - {at})" for name, at in zip(VARIABLES, centre)}
+        arrays = {
+            "within": (f"sum({scatter_name(a, b)})" for a, b in _PAIRS),
+            "offsets": (f"sum(weight * {offset})" for offset in offsets.values()),
+            "products": (f"sum(weight * {offsets[a]} * {offsets[b]})" for a, b in _PAIRS),
+            "mean_of_means": (f"avg({mean})" for mean in MEANS),
+            "covariance_of_means": (f"covar_pop(mean_{a}, mean_{b})" for a, b in _PAIRS),
+        }
+        texts = (f"array({', '.join(terms)}) AS {name}" for name, terms in arrays.items())
+        return [*map(F.expr, texts), F.count("*").alias("fuels"), F.sum("weight").alias("weight")]
+
     @classmethod
-    def _without_noise(
-        cls, weight: float, mean: np.ndarray, scatter: np.ndarray, noise: np.ndarray | float = 0.0
-    ) -> "Moments":
-        """Give constant variables a scatter of exactly zero, so that solvers can tell them."""
-        varies = np.diag(scatter) > noise + _VALUE_NOISE * weight * mean**2
-        return cls(float(weight), mean, scatter * np.outer(varies, varies))
+    def of(cls, sums: Mapping[str, object], centre: Sequence[float]) -> "Summary | None":
+        """From the values of `aggregates`; None if there were no rows."""
+        if not sums["fuels"]:
+            return None
+        weight, fuels, within = sums["weight"], sums["fuels"], _matrix(sums["within"])
+        shift, products = np.array(sums["offsets"]) / weight, _matrix(sums["products"])
+        total = Moments.without_noise(
+            weight,
+            np.asarray(centre) + shift,
+            within + products - weight * np.outer(shift, shift),
+            _SUBTRACTION_NOISE * np.diag(products),
+        )
+        middle, spread = np.array(sums["mean_of_means"]), _matrix(sums["covariance_of_means"])
+        return cls(total, within, Moments.without_noise(fuels, middle, fuels * spread))
+
+
+@dataclass(frozen=True)
+class FuelMoments:
+    """A table of `fuel_type`, `weight` and `moment_columns(VARIABLES)`, with its summary."""
+
+    by_fuel: Lookup
+    summary: Summary | None
+
+    @classmethod
+    def of(cls, table: DataFrame, centre: Sequence[float]) -> "FuelMoments":
+        """Compute the table once. `centre` is a point near the means of all rows."""
+        by_fuel, sums = Lookup.observed(table, *Summary.aggregates(exact_numbers(centre)))
+        return cls(by_fuel, Summary.of(sums, centre))
+
+
+def exact_numbers(values: Sequence[float]) -> list[str]:
+    """Numbers as SQL terms that lose no digit."""
+    return [f"double('{float(value)!r}')" for value in values]
 
 
-def _matrix(row: Row) -> np.ndarray:
+def _matrix(upper_triangle: Sequence[float]) -> np.ndarray:
     matrix = np.zeros((len(VARIABLES), len(VARIABLES)))
-    for (i, a), (j, b) in combinations_with_replacement(enumerate(VARIABLES), 2):
-        matrix[i, j] = matrix[j, i] = row[scatter_name(a, b)]
-    return matrix
+    matrix[np.triu_indices_from(matrix)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T

@@ -5,13 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import mapped
-from forecourt.models import linear
-from forecourt.models.least_squares import fit_linear_model
+from forecourt.models import least_squares, linear
 from forecourt.models.linear import Coefficients
-from forecourt.models.moments import VARIABLES, Moments, shifted_sums
+from forecourt.models.moments import (
+    MEANS,
+    VARIABLES,
+    FuelMoments,
+    Summary,
+    exact_numbers,
+    weighted_moments,
+)
 from forecourt.models.training import Training
 from forecourt.operators import encoding
+from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import stage
 
 # Passes end when one improves the loss by less than this share.
@@ -37,26 +43,29 @@ def fit_huber(
     aggregation that gives both the current loss and the sums for the next fit. (MLlib's Huber
     regression estimates the threshold itself, so it solves a different problem.)
     """
-    rows = stage(encoding.log_target(start.model.encode(listings)).select("fuel_type", *VARIABLES))
-    fit = start.model.coefficients
-    centres = {fuel: start.by_fuel[fuel].mean.tolist() for fuel in fit.fuel_effects}
-    centre = mapped(F.col("fuel_type"), centres, "array<double>")
-    offsets = {name: F.col(name) - centre[index] for index, name in enumerate(VARIABLES)}
-    size = sum(part.weight for part in start.by_fuel.values())
+    encoded = encoding.apply_target_encoding(encoding.log_target(listings), start.model.encoders)
+    rows = stage(encoded.select("fuel_type", *VARIABLES))
+    moments, total = start.moments, start.moments.summary.total
+    aggregates = [*Summary.aggregates(exact_numbers(total.mean)), F.sum("loss").alias("loss")]
 
     miss = F.col("miss")
-    pull = threshold / F.greatest(miss, F.lit(threshold))
+    weight = threshold / F.greatest(miss, F.lit(threshold))
     loss = F.when(miss <= threshold, miss * miss / 2).otherwise(threshold * (miss - threshold / 2))
-    aggregates = [F.sum(loss).alias("loss"), *shifted_sums("pull")]
 
     previous_loss, passes = float("inf"), 0
     while True:
-        residual = F.col("log_price") - linear.predict_log_price(fit.as_column())
-        weighted = rows.withColumn("miss", F.abs(residual)).withColumns({"pull": pull, **offsets})
-        sums = {r["fuel_type"]: r for r in weighted.groupBy("fuel_type").agg(*aggregates).collect()}
-        mean_loss, passes = sum(row["loss"] for row in sums.values()) / size, passes + 1
+        terms = least_squares.fit_plane(moments.summary).as_column()
+        known = ("fuel_type", least_squares.fuel_effect(terms), F.array(*MEANS).alias("centre"))
+        fuels = moments.by_fuel.narrowed_to(moments.by_fuel.table.select(*known))
+        weighted = (
+            fuels.join_to(rows, ["fuel_type"])
+            .withColumn("miss", F.abs(F.col("log_price") - linear.predict_log_price(terms)))
+            .withColumns({"weight": weight, "loss": loss})
+        )
+        reweighted = weighted_moments(weighted, ["fuel_type"], totals=["loss"])
+        by_fuel, sums = Lookup.observed(reweighted, *aggregates)
+        mean_loss, passes = sums["loss"] / total.weight, passes + 1
         converged = previous_loss - mean_loss <= _TOLERANCE * mean_loss
         if converged or passes >= max_passes:
-            return RobustFit(fit, mean_loss, passes, converged)
-        by_fuel = {fuel: Moments.from_shifted_sums(sums[fuel], centres[fuel]) for fuel in sums}
-        fit, previous_loss = fit_linear_model(by_fuel), mean_loss
+            return RobustFit(least_squares.fit_linear_model(moments), mean_loss, passes, converged)
+        moments, previous_loss = FuelMoments(by_fuel, Summary.of(sums, total.mean)), mean_loss

@@ -12,9 +12,12 @@ from forecourt.functions.columns import (
     first_true,
     is_one_of,
     largest_magnitude,
+    mapped,
+    unused_name,
 )
 from forecourt.models import linear
 from forecourt.models.linear import ModelVersions, PriceModel
+from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.tables import CAR_FIELDS
 
@@ -32,24 +35,34 @@ def score_requests(
 
     Every request gets an answer: a bad one has an error and no price, and never stops the job.
     """
-    error = first_true(_failures(linear.fuel_effect(model.terms).isNotNull(), settings))
-    return _answered(requests.withColumn("error", evaluated_once(error)), model, settings)
+    error = first_true(_failures(F.isnotnull("fuel_effect"), settings))
+    checked = model.encode(requests).withColumn("error", evaluated_once(error))
+    return _answered(checked, model, settings)
 
 
 def valid_quotes(
     requests: DataFrame, model: PriceModel, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The answers of `score_requests` that have a price. The checks reach the scan as filters."""
-    for passed in _checks(linear.fuel_effect(model.terms).isNotNull(), settings).values():
-        requests = requests.where(passed)
-    return _answered(requests.withColumn("error", F.lit(None).cast("string")), model, settings)
+    valid = model.encode(requests)
+    for passed in _checks(F.isnotnull("fuel_effect"), settings).values():
+        valid = valid.where(passed)
+    return _answered(valid.withColumn("error", F.lit(None).cast("string")), model, settings)
 
 
 def validate_requests(
-    requests: DataFrame, fuel_types: Sequence[str], settings: Settings = DEFAULTS
+    requests: DataFrame, known_fuels: Lookup, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add the first `error`, all `failed_checks`, and a `message` that says what is allowed."""
-    failures = _failures(F.col("fuel_type").isin(list(fuel_types)), settings)
+    """Add the first `error` and all `failed_checks`, given a table of each known `fuel_type`."""
+    known = unused_name("known_fuel", requests)
+    marks = known_fuels.narrowed_to(known_fuels.table.select("fuel_type", F.lit(True).alias(known)))
+    failures = _failures(F.col(known), settings)
+    verdicts = {"error": first_true(failures), "failed_checks": all_true(failures)}
+    return marks.join_to(requests, ["fuel_type"]).withColumns(verdicts).drop(known)
+
+
+def error_message(fuel_types: Sequence[str], settings: Settings = DEFAULTS) -> Column:
+    """What to tell the user about a request's `error`: the field, and what is allowed in it."""
     messages = {
         "invalid_company": "company is required",
         "invalid_model": "model is required",
@@ -57,13 +70,7 @@ def validate_requests(
         "invalid_kms": f"kms_driven has to be from 0 to {settings.max_kms}",
         "invalid_fuel_type": f"fuel_type has to be one of: {', '.join(fuel_types)}",
     }
-    return requests.withColumns(
-        {
-            "error": first_true(failures),
-            "failed_checks": all_true(failures),
-            "message": first_true({messages[check]: failed for check, failed in failures.items()}),
-        }
-    )
+    return mapped(F.col("error"), messages, "string")
 
 
 def flag_low_confidence(settings: Settings = DEFAULTS) -> Column:
@@ -99,7 +106,7 @@ def with_factors(quotes: DataFrame, model: PriceModel, settings: Settings = DEFA
     for name, (feature, value) in base_car.items():
         base += linear.slope(terms, feature) * value
         effects[name] = linear.slope(terms, feature) * (F.col(feature) - value)
-    effects["fuel"] = linear.fuel_effect(terms)
+    effects["fuel"] = F.col("fuel_effect")
     return quotes.withColumns(
         {
             "base_price": F.expm1(base),
@@ -142,7 +149,7 @@ def _answered(
     checked: DataFrame, model: PriceModel | ModelVersions, settings: Settings
 ) -> DataFrame:
     valid = F.col("error").isNull()
-    return model.encode(checked).withColumns(
+    return checked.withColumns(
         {
             "predicted_price": F.when(valid, F.expm1(linear.predict_log_price(model.terms))),
             "low_confidence": valid & flag_low_confidence(settings),

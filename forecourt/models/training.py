@@ -1,31 +1,26 @@
 """Training the price model with a single pass over the listings.
 
 All listings of one company, model and fuel get the same encodings and indicators. The pass
-therefore reduces them to one summary row per such car, and the encoders, the fuel vocabulary and
-the regression are all derived from that much smaller table.
+therefore reduces them to one summary row per such car, and the encoders, the fuel effects and the
+regression are all derived from that much smaller table.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import together
 from forecourt.errors import TrainingError
-from forecourt.functions.columns import mapped
 from forecourt.models import least_squares
 from forecourt.models.linear import PriceModel
-from forecourt.models.moments import VARIABLES, Moments, moment_columns, shifted_sums
+from forecourt.models.moments import VARIABLES, FuelMoments, moment_columns, weighted_moments
 from forecourt.operators import encoding
+from forecourt.operators.encoding import TargetEncoders
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.storage.scratch import checkpoint
-
-# Every fuel type is a feature and is stored in the model's row. More than this many means that
-# the column holds something else, such as free text.
-MAX_FUEL_TYPES = 65_536
+from forecourt.storage.scratch import checkpoint, observing
 
 _SUMMARISED = ("year", "kms_driven", "log_price")
 
@@ -35,113 +30,80 @@ class Training:
     """A trained model, and the moments of its training rows for further fits and figures."""
 
     model: PriceModel
-    by_fuel: Mapping[str, Moments]
+    moments: FuelMoments
 
     @property
     def r2_log(self) -> float | None:
         """The R² on the training rows, in log space."""
-        return least_squares.log_scale_r2(self.model.coefficients, self.by_fuel)
+        return least_squares.log_scale_r2(self.model.coefficients, self.moments.summary)
 
 
 def train(listings: DataFrame, settings: Settings = DEFAULTS) -> Training:
-    """Fit encoders, fuel vocabulary and coefficients on these clean listings and no others."""
-    cars = summarise_cars(listings)
-    market, totals = together(
+    """Fit encoders, fuel effects and coefficients on these clean listings and no others."""
+    cars, totals = observing(checkpoint, summarise_cars(listings), *Market.aggregates())
+    market = Market.of([totals])
+    categories, centres = together(
         cars.sparkSession,
-        lambda: Market.from_totals(fuel_totals(cars)),
         lambda: Lookup.of(encoding.category_totals(cars)),
+        lambda: fuel_centres(cars),
     )
-    encoders = encoding.TargetEncoders.from_totals(totals, market.mean_price, settings.smoothing)
-    encoded = encoding.apply_target_encoding(cars, encoders)
-    sums = sums_by_fuel(encoded, market.centre)
-    by_fuel = market.moments(sums)
-    return Training(PriceModel(least_squares.fit_linear_model(by_fuel), encoders), by_fuel)
+    encoders = TargetEncoders.from_totals(categories, market.mean_price, settings.smoothing)
+    by_fuel = moments_by_fuel(encoding.apply_target_encoding(cars, encoders), centres)
+    moments = FuelMoments.of(by_fuel, market.centre)
+    return Training(PriceModel(least_squares.fit_linear_model(moments), encoders), moments)
 
 
 def summarise_cars(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Price totals and moments per company, model and fuel, computed once."""
+    """Price totals and moments per company, model and fuel."""
     cars = encoding.log_target(listings).groupBy(*by, *encoding.ENCODERS, "fuel_type")
-    usable = F.col("log_price").isNotNull()
-    for column in ("year", "kms_driven", "fuel_type"):
-        usable &= F.col(column).isNotNull()
-    unusable = F.count_if(~usable).alias("unusable")
-    return checkpoint(cars.agg(*encoding.price_totals(), unusable, *moment_columns(_SUMMARISED)))
-
-
-def fuel_totals(cars: DataFrame, by: Sequence[str] = (), groups: int = 1) -> list[Row]:
-    """Totals of summarised cars per fuel, within each of the `groups` values of `by`."""
-    totals = cars.groupBy(*by, "fuel_type").agg(
-        *(F.sum(column).alias(column) for column in ("listings", "price_sum", "unusable")),
-        *(F.sum(F.col("listings") * F.col(f"mean_{name}")).alias(name) for name in _SUMMARISED),
-    )
-    rows = totals.orderBy("fuel_type", *by).take(MAX_FUEL_TYPES * groups + 1)
-    check_vocabulary_size(len({row["fuel_type"] for row in rows}))
-    unusable = sum(row["unusable"] for row in rows)
-    if unusable:
-        raise TrainingError(
-            f"{unusable} training rows have a negative price or lack price, year, distance or fuel"
-        )
-    return rows
-
+    lacking = " OR ".join(f"{name} IS NULL" for name in (*_SUMMARISED, "fuel_type"))
+    unusable = F.expr(f"count_if({lacking}) AS unusable")
+    return cars.agg(*encoding.price_totals(), unusable, *moment_columns(_SUMMARISED))
 
-def category_vocabulary(listings: DataFrame) -> list[str]:
-    """The distinct fuels of training rows in code point order, which is their feature order."""
-    rows = listings.select("fuel_type").distinct().orderBy("fuel_type").take(MAX_FUEL_TYPES + 1)
-    check_vocabulary_size(len(rows))
-    return [row["fuel_type"] for row in rows]
 
+def fuel_centres(cars: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """Per fuel, a `centre` near its means of `VARIABLES`. An encoding lies near the mean price."""
+    sums = (f"listings * mean_{name}" if name in _SUMMARISED else "price_sum" for name in VARIABLES)
+    means = ", ".join(f"sum({term}) / sum(listings)" for term in sums)
+    return Lookup.of(cars.groupBy(*by, "fuel_type").agg(F.expr(f"array({means}) AS centre")))
 
-def check_vocabulary_size(fuel_types: int) -> None:
-    """Refuse to make features of a column that evidently does not hold fuel types."""
-    if fuel_types > MAX_FUEL_TYPES:
-        raise TrainingError(f"The training rows name more than {MAX_FUEL_TYPES} fuel types")
 
-
-def sums_by_fuel(encoded_cars: DataFrame, centre: Column, by: Sequence[str] = ()) -> list[Row]:
-    """Shifted sums of summarised, encoded cars per fuel, taken around a `Market.centre`."""
-    offsets = {
-        name: F.col(f"mean_{name}" if name in _SUMMARISED else name) - centre[index]
-        for index, name in enumerate(VARIABLES)
-    }
-    sums = shifted_sums("listings", _SUMMARISED)
-    return encoded_cars.withColumns(offsets).groupBy(*by, "fuel_type").agg(*sums).collect()
+def moments_by_fuel(encoded_cars: DataFrame, centres: Lookup, by: Sequence[str] = ()) -> DataFrame:
+    """The moments of summarised, encoded cars per fuel, within each group of `by`."""
+    centred = centres.join_to(encoded_cars, centres.table.columns[:-1])
+    weighted = centred.withColumnRenamed("listings", "weight")
+    return weighted_moments(weighted, [*by, "fuel_type"], _SUMMARISED)
 
 
 @dataclass(frozen=True)
 class Market:
-    """The mean price of some training rows, and per fuel a point near its means of `VARIABLES`."""
+    """The number and mean price of some training rows, and a point near their means."""
 
     listings: int
     mean_price: float
-    centres: dict[str, list[float]]
-
-    @classmethod
-    def from_totals(cls, totals: Sequence[Row]) -> "Market":
-        """Combine rows of `fuel_totals`."""
-        if not totals:
-            raise TrainingError("There are no training rows")
-        mean_price = _mean(totals, "price_sum")
-        by_fuel = defaultdict(list)
-        for row in sorted(totals, key=lambda row: -row["listings"]):
-            by_fuel[row["fuel_type"]].append(row)
-        centres = {
-            fuel: [_mean(rows, name) if name in _SUMMARISED else mean_price for name in VARIABLES]
-            for fuel, rows in by_fuel.items()
-        }
-        return cls(sum(row["listings"] for row in totals), mean_price, centres)
+    centre: list[float]
 
-    @property
-    def centre(self) -> Column:
-        """The centre for the row's fuel."""
-        return mapped(F.col("fuel_type"), self.centres, "array<double>")
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The totals of summarised cars that `of` takes."""
+        plain = [f"sum({name}) AS {name}" for name in ("listings", "price_sum", "unusable")]
+        weighted = [f"sum(listings * mean_{name}) AS {name}" for name in _SUMMARISED]
+        return [F.expr(text) for text in plain + weighted]
 
-    def moments(self, sums: Sequence[Row]) -> dict[str, Moments]:
-        """Each fuel's moments, from `sums_by_fuel` taken around this market's centres."""
-        return {
-            row["fuel_type"]: Moments.from_shifted_sums(row, self.centres[row["fuel_type"]])
-            for row in sums
-        }
+    @classmethod
+    def of(cls, parts: Sequence[Mapping[str, float | None]]) -> "Market":
+        """Add up the totals of some parts of the rows, which must be fit for training."""
 
+        def total(name: str) -> float:
+            return sum(part[name] or 0 for part in parts)
 
-def _mean(totals: Sequence[Row], column: str) -> float:
-    return sum(row[column] for row in totals) / sum(row["listings"] for row in totals)
+        if not total("listings"):
+            raise TrainingError("There are no training rows")
+        if total("unusable"):
+            raise TrainingError(
+                f"{total('unusable')} training rows have a negative price"
+                " or lack price, year, distance or fuel"
+            )
+        means = {name: total(name) / total("listings") for name in ("price_sum", *_SUMMARISED)}
+        centre = [means.get(name, means["price_sum"]) for name in VARIABLES]
+        return cls(total("listings"), means["price_sum"], centre)

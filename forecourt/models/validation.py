@@ -1,66 +1,81 @@
-"""Cross-validation, in which encoders, fuel types and coefficients are all refitted per fold.
+"""Validation in which encoders, fuel types and coefficients are all refitted per fold.
 
 However many folds and smoothing weights there are, the listings are read twice: once to
 summarise them per fold and car, and once to predict them.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import constant, value_for
 from forecourt.functions.draws import fold_of
-from forecourt.models import linear, training
-from forecourt.models.least_squares import fit_linear_model
+from forecourt.models import least_squares, linear, training
+from forecourt.models.moments import VARIABLES, Summary
 from forecourt.models.training import Market
 from forecourt.operators import encoding
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
+from forecourt.storage.scratch import checkpoint
 
 
 class Folds:
-    """Listings dealt into folds, and for each fold the totals of all other folds.
+    """Listings with an integer `fold`, and for each fold the totals of those that it learns from.
 
-    A fold that is empty, or that has all the rows, cannot be validated.
+    `learns_from(fold, other)` is a comparison that works on numbers and on columns. A fold that is
+    empty, or has nothing to learn from, cannot be validated.
     """
 
-    def __init__(self, listings: DataFrame, settings: Settings = DEFAULTS) -> None:
-        self._listings = listings.withColumn("fold", fold_of(["listing_id"], settings.folds))
-        cars = training.summarise_cars(self._listings, ["fold"])
-        totals = training.fuel_totals(cars, ["fold"], settings.folds)
-        filled = sorted({row["fold"] for row in totals})
-        self._markets = {
-            fold: Market.from_totals([row for row in totals if row["fold"] != fold])
-            for fold in (filled if len(filled) > 1 else [])
-        }
+    def __init__(self, listings: DataFrame, learns_from: Callable[[Any, Any], Any]) -> None:
+        self._listings = listings
+        cars = checkpoint(training.summarise_cars(listings, ["fold"]))
+        totals = sorted(cars.groupBy("fold").agg(*Market.aggregates()).collect())
+        sources = {row.fold: [t for t in totals if learns_from(row.fold, t.fold)] for row in totals}
+        self._markets = {fold: Market.of(parts) for fold, parts in sources.items() if parts}
         self._folds = constant(list(self._markets), "array<int>")
-        others = F.array_except(self._folds, F.array("fold"))
-        self._fit_cars = cars.withColumn("fold", F.explode(others))
+        learners = F.filter(self._folds, lambda fold: learns_from(fold, F.col("fold")))
+        self._fit_cars = cars.withColumn("fold", F.explode(learners))
         self._totals = Lookup.of(encoding.category_totals(self._fit_cars, ["fold"]))
 
+    @classmethod
+    def at_random(cls, listings: DataFrame, settings: Settings = DEFAULTS) -> "Folds":
+        """For cross-validation: listings are dealt by id, and a fold learns from all others."""
+        fold = fold_of(["listing_id"], settings.folds)
+        return cls(listings.withColumn("fold", fold), operator.ne)
+
+    @classmethod
+    def in_time(cls, listings: DataFrame, period: Column) -> "Folds":
+        """For backtests: each numbered period is a fold, and learns from the earlier ones."""
+        return cls(listings.withColumn("fold", period), operator.gt)
+
     def encoded(self, smoothing: float) -> DataFrame:
         """Every listing with its `fold` and with encodings taken from the other folds."""
         return self._encode(self._listings, [smoothing])
 
     def predictions(self, smoothings: Sequence[float]) -> DataFrame:
         """Every listing once per `smoothing`, priced by a model of the other folds' `fit_rows`."""
-        centres = (F.when(F.col("fold") == fold, m.centre) for fold, m in self._markets.items())
-        centre = F.coalesce(*centres, F.lit(None).cast("array<double>"))
-        sums = defaultdict(list)
+        fit_key = ["fold", "trial"]
+        centres = training.fuel_centres(self._fit_cars, ["fold"])
         encoded_cars = self._encode(self._fit_cars, smoothings)
-        for row in training.sums_by_fuel(encoded_cars, centre, ["fold", "trial"]):
-            sums[row["fold"], row["trial"]].append(row)
-        fits = [
-            fit_linear_model(market.moments(sums[fold, trial]))
-            for fold, market in self._markets.items()
-            for trial in range(len(smoothings))
+        by_fuel = Lookup.of(training.moments_by_fuel(encoded_cars, centres, fit_key))
+
+        centred = by_fuel.table.withColumn("centre", self._of_fold("centre", "array<double>"))
+        aggregates = Summary.aggregates([f"centre[{at}]" for at in range(len(VARIABLES))])
+        planes = [
+            least_squares.fit_plane(Summary.of(sums, self._markets[sums.fold].centre))
+            for sums in sorted(centred.groupBy(*fit_key).agg(*aggregates).collect())
         ]
-        terms = F.get(linear.terms_array(fits), self._place() * len(smoothings) + F.col("trial"))
+        place = F.array_position(self._folds, F.col("fold")).cast("int") - 1
+        terms = F.get(linear.terms_array(planes), place * len(smoothings) + F.col("trial"))
+        effects = by_fuel.table.select(*fit_key, "fuel_type", least_squares.fuel_effect(terms))
+
         held = self._listings.withColumn("fit_rows", self._of_fold("listings", "bigint"))
-        priced = linear.with_predictions(self._encode(encoding.log_target(held), smoothings), terms)
-        return priced if self._markets else priced.limit(0)
+        encoded = self._encode(encoding.log_target(held.dropna(subset="fit_rows")), smoothings)
+        complete = by_fuel.narrowed_to(effects).join_to(encoded, [*fit_key, "fuel_type"])
+        return linear.with_predictions(complete, terms)
 
     def _encode(self, rows: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """Each row once per smoothing, numbered as `trial`, with the encodings of its `fold`."""
@@ -73,12 +88,9 @@ class Folds:
         )
 
     def _of_fold(self, field: str, data_type: str) -> Column:
-        """A field of the `Market` that the other folds form, or null if there is none."""
+        """A field of the `Market` that the row's fold learns from, or null if there is none."""
         values = [getattr(market, field) for market in self._markets.values()]
-        return F.get(constant(values, f"array<{data_type}>"), self._place())
-
-    def _place(self) -> Column:
-        return F.array_position(self._folds, F.col("fold")).cast("int") - 1
+        return value_for(F.col("fold"), self._folds, constant(values, f"array<{data_type}>"))
 
 
 def _smoothed_encodings() -> Mapping[str, Column]:

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import constant, exact, named, stacked
+from forecourt.functions.columns import exact, named, stacked
+from forecourt.operators import ordering
 from forecourt.operators.lookup import Lookup
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint, observing
 
 ENCODERS = ("company", "model")
 NUMERIC_FEATURES = ("year", "kms_driven", "company_encoded", "model_encoded")
@@ -51,9 +52,9 @@ class TargetEncoders:
 
 def fit_target_encoding(listings: DataFrame, smoothing: float) -> TargetEncoders:
     """Fit the company and the model encoder in one pass over `listings`."""
-    totals = Lookup.of(category_totals(listings.groupBy(*ENCODERS).agg(*price_totals())))
-    global_mean = totals.table.agg(F.sum("price_sum") / F.sum("listings")).collect()[0][0]
-    return TargetEncoders.from_totals(totals, global_mean, smoothing)
+    sums = category_totals(listings.groupBy(*ENCODERS).agg(*price_totals()))
+    totals, market = Lookup.observed(sums, _mean_price())
+    return TargetEncoders.from_totals(totals, market["mean_price"], smoothing)
 
 
 def apply_target_encoding(cars: DataFrame, encoders: TargetEncoders) -> DataFrame:
@@ -104,9 +105,9 @@ def running_encoders(parts: Sequence[DataFrame], smoothing: float) -> DataFrame:
     """
     columns = ("encoder", "category", "listings", "price_sum")
     entries = reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
-    totals = checkpoint(_add_up(entries).where(F.col("listings") > 0))
-    mean_price = F.sum("price_sum").cast("double") / F.sum("listings")
-    market = F.lit(totals.agg(mean_price).collect()[0][0]).cast("double")
+    remaining = _add_up(entries).where(F.col("listings") > 0)
+    totals, figures = observing(checkpoint, remaining, _mean_price())
+    market = F.lit(figures["mean_price"]).cast("double")
     price_sum = F.col("price_sum").cast("double")
     encoded = smoothed_mean(price_sum, F.col("listings"), market, F.lit(smoothing))
     return totals.withColumns({"encoded": encoded, "global_mean": market})
@@ -132,22 +133,35 @@ def smoothed_mean(price_sum: Column, listings: Column, market: Column, smoothing
     return F.coalesce(F.try_divide(price_sum + smoothing * market, listings + smoothing), market)
 
 
-def fuel_feature(fuel_type: str) -> str:
-    """The name of a fuel's indicator feature."""
-    return FUEL_PREFIX + fuel_type
+def category_vocabulary(listings: DataFrame) -> DataFrame:
+    """Each `fuel_type` of the rows, its `train_rows`, and the columns of `in_feature_order`."""
+    counts = listings.groupBy("fuel_type").agg(F.count("*").alias("train_rows"))
+    return in_feature_order(Lookup.of(counts))
 
 
-def feature_names(fuel_types: Sequence[str]) -> list[str]:
-    """All features of a model, in their fixed order."""
-    return [*NUMERIC_FEATURES, *map(fuel_feature, fuel_types)]
+def in_feature_order(fuels: Lookup) -> DataFrame:
+    """Add each fuel's `position` in code point order, from 1, and the name of its `feature`."""
+    if fuels.is_small:
+        position = F.row_number().over(Window.orderBy("fuel_type"))
+        ranked = fuels.table.coalesce(1).withColumn("position", position)
+    else:
+        ranked = ordering.numbered(fuels.table, ["fuel_type"], "position")
+    feature = F.concat(F.lit(FUEL_PREFIX), "fuel_type")
+    return ranked.withColumns({"position": F.col("position").cast("int"), "feature": feature})
 
 
-def fuel_flags(fuel_types: Sequence[str]) -> Column:
-    """One 0 or 1 per known fuel, in the given order. An unknown fuel gives all zeros."""
-    known, zero = constant(list(fuel_types), "array<string>"), F.lit(0)
-    place = F.array_position(known, F.col("fuel_type")).cast("int")
-    flagged = F.array_insert(F.array_repeat(zero, len(fuel_types) - 1), place, 1)
-    return F.when(place > 0, flagged).otherwise(F.array_repeat(zero, len(fuel_types)))
+def spelt_out(fuels: DataFrame) -> list[str]:
+    """The fuels in feature order, for results that name every one in each row or in the header."""
+    return sorted(row["fuel_type"] for row in fuels.select("fuel_type").collect())
+
+
+def with_fuel_flags(cars: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """Add `fuel_flags`: a 0 or 1 for each fuel of `category_vocabulary`; all 0 for another."""
+    places = vocabulary.narrowed_to(vocabulary.table.selectExpr("fuel_type", "position fuel_flags"))
+    place, zero = F.col("fuel_flags"), F.lit(0)
+    flagged = F.array_insert(F.array_repeat(zero, vocabulary.rows - 1), place, 1)
+    flags = F.when(place > 0, flagged).otherwise(F.array_repeat(zero, vocabulary.rows))
+    return places.join_to(cars, ["fuel_type"]).withColumn("fuel_flags", flags)
 
 
 def one_hot(cars: DataFrame, fuel_types: Sequence[str]) -> DataFrame:
@@ -159,10 +173,10 @@ def one_hot(cars: DataFrame, fuel_types: Sequence[str]) -> DataFrame:
     taken = {name.lower() for name in cars.columns}
     indicators = []
     for fuel_type in fuel_types:
-        name, copy = fuel_feature(fuel_type), 1
+        name, copy = FUEL_PREFIX + fuel_type, 1
         while name.lower() in taken:
             copy += 1
-            name = f"{fuel_feature(fuel_type)}_{copy}"
+            name = f"{FUEL_PREFIX}{fuel_type}_{copy}"
         taken.add(name.lower())
         indicators.append(F.col("fuel_type").eqNullSafe(fuel_type).cast("int").alias(name))
     return cars.select("*", *indicators)
@@ -182,6 +196,10 @@ def log_target(listings: DataFrame) -> DataFrame:
     return listings.withColumn("log_price", F.log1p("price"))
 
 
+def _mean_price() -> Column:
+    return (F.sum("price_sum").cast("double") / F.sum("listings")).alias("mean_price")
+
+
 def _add_up(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums = (F.sum(column).alias(column) for column in ("listings", "price_sum"))
     return entries.groupBy(*by, "encoder", "category").agg(*sums)

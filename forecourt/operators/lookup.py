@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from forecourt.functions.columns import named, unused_name
 from forecourt.operators.skew import CrowdedKeys
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint, observing
 
 # Session setting: the largest table that is sent to every executor.
 BROADCAST_BYTES = "spark.forecourt.lookup.broadcastBytes"
@@ -31,7 +31,14 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute `table` once, so that it cannot change between uses, and measure it."""
-        return cls.measured(checkpoint(table))
+        return cls.observed(table)[0]
+
+    @classmethod
+    def observed(cls, table: DataFrame, *aggregates: Column) -> tuple["Lookup", dict]:
+        """As `of`, with further named aggregates over the table from the same pass."""
+        size = F.count("*").alias("table_rows"), F.sum(_row_bytes(table)).alias("table_bytes")
+        stored, figures = observing(checkpoint, table, *size, *aggregates)
+        return cls(stored, figures["table_rows"], figures["table_bytes"] or 0), figures
 
     @classmethod
     def measured(cls, table: DataFrame) -> "Lookup":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.models import scoring
-from forecourt.operators import catalog
+from forecourt.operators import catalog, encoding
 from forecourt.sources import catalog_json
 from forecourt.storage import filesystem
 
@@ -61,7 +61,8 @@ def price_guide(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions
     """Store in `price_guide` a price for every car on the form, at its default distance."""
     job = Job(spark, data_dir, **options)
     model = job.current_model()
-    cars = catalog.form_choices(_current(job), model.coefficients.fuel_types, job.settings)
+    fuel_types = encoding.spelt_out(model.coefficients.fuel_effects.table)
+    cars = catalog.form_choices(_current(job), fuel_types, job.settings)
     guide = scoring.score_requests(cars, model, job.settings).select(
         "company", "model", "year", "fuel_type", "predicted_price", "low_confidence"
     )

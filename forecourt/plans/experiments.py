@@ -1,5 +1,6 @@
 """Jobs that question the model's design: other settings, other losses and other kinds of model."""
 
+from functools import reduce
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,22 +8,26 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import metrics
 from forecourt.functions.columns import mapped, stacked
+from forecourt.functions.dates import utc_day
 from forecourt.job import Job, JobOptions
 from forecourt.models import (
     attribution,
     depreciation,
     effects,
+    influence,
     lasso,
     least_squares,
     robust,
     scoring,
 )
 from forecourt.models.forest import ForestModel
-from forecourt.models.linear import COEFFICIENT_COLUMNS, predict_log_price
+from forecourt.models.linear import predict_log_price
+from forecourt.models.moments import MEANS
 from forecourt.models.training import train
 from forecourt.models.validation import Folds
-from forecourt.operators.encoding import NUMERIC_FEATURES
-from forecourt.sources.tables import small_table
+from forecourt.operators.encoding import NUMERIC_FEATURES, apply_target_encoding
+from forecourt.sources.tables import CAR_FIELDS, small_table
+from forecourt.storage.scratch import stage
 from forecourt.storage.store import StoredFolder
 
 SMOOTHINGS = (0, 1, 3, 10, 30, 100)
@@ -34,7 +39,8 @@ def cross_validate_price_model(
 ) -> DataFrame:
     """Measure how stable the accuracy is across folds of the train rows, refitting everything."""
     job = Job(spark, data_dir, **options)
-    predictions = Folds(job.split().train, job.settings).predictions([job.settings.smoothing])
+    folds = Folds.at_random(job.split().train, job.settings)
+    predictions = folds.predictions([job.settings.smoothing])
     return predictions.groupBy("fold", "fit_rows").agg(
         F.count("*").alias("held_rows"),
         *metrics.error_metrics(F.col("price"), F.col("predicted_price"), "mae", "rmse", "r2"),
@@ -42,12 +48,48 @@ def cross_validate_price_model(
     )
 
 
+def backtest_by_month(
+    spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
+) -> DataFrame:
+    """Measure the model as it is used: price each month's ads by a fit on all earlier months.
+
+    Months are those of `posted_at` in UTC. Ads without that time play no part.
+    """
+    job = Job(spark, data_dir, **options)
+    month = F.unix_date(F.trunc(utc_day(F.col("posted_at")), "month")).alias("month")
+    dated = job.clean_listings().where("price >= 0 AND posted_at IS NOT NULL")
+    months = Folds.in_time(stage(dated.select(month, "price", *CAR_FIELDS)), F.col("month"))
+    price, predicted = F.col("price"), F.col("predicted_price")
+    return (
+        months.predictions([job.settings.smoothing])
+        .groupBy(F.date_from_unix_date("month").alias("month_start"))
+        .agg(
+            F.max("fit_rows").alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            *metrics.error_metrics(price, predicted, "mae", "rmse", "r2"),
+            metrics.r2(F.col("log_price"), F.col("fitted")).alias("r2_log"),
+            *metrics.error_metrics(price, predicted, "mean_residual"),
+        )
+    )
+
+
+def training_influence(
+    spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
+) -> DataFrame:
+    """Measure how strongly each train row pulls the fit, to see if extreme ads should stay in."""
+    job = Job(spark, data_dir, **options)
+    train_rows = job.split().train
+    rows = influence.with_influence(train_rows, train(train_rows, job.settings))
+    return rows.selectExpr("listing_id", "fitted AS fitted_value", "leverage", "cooks_distance")
+
+
 def tune_encoder_smoothing(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:
     """Choose the encoders' smoothing by cross-validated log error. The larger one wins a tie."""
     job = Job(spark, data_dir, **options)
-    predictions = Folds(job.split().train, job.settings).predictions(SMOOTHINGS)
+    folds = Folds.at_random(job.split().train, job.settings)
+    predictions = folds.predictions(SMOOTHINGS)
     scores = predictions.groupBy(F.col("smoothing").cast("int").alias("smoothing")).agg(
         F.count("*").alias("held_rows"),
         metrics.mae(F.col("price"), F.col("predicted_price")).alias("mae"),
@@ -66,18 +108,18 @@ def feature_ablation(
     job = Job(spark, data_dir, **options)
     split = job.split()
     training = train(split.train, job.settings)
-    fits = {"none": training.model.coefficients}
-    for left_out in NUMERIC_FEATURES:
-        others = [feature for feature in NUMERIC_FEATURES if feature != left_out]
-        fits[left_out] = least_squares.fit_linear_model(training.by_fuel, others)
-    fits["fuel"] = least_squares.fit_without_fuel(training.by_fuel)
-
-    train_r2 = {
-        name: least_squares.log_scale_r2(fit, training.by_fuel) for name, fit in fits.items()
-    }
-    fitted = {name: predict_log_price(fit.as_column()) for name, fit in fits.items()}
+    summary, by_fuel = training.moments.summary, training.moments.by_fuel
+    fitted, train_r2 = {}, {}
+    for left_out in ("none", *NUMERIC_FEATURES, "fuel"):
+        used = least_squares.as_one_fuel(summary) if left_out == "fuel" else summary
+        plane = least_squares.fit_plane(used, [f for f in NUMERIC_FEATURES if f != left_out])
+        effect = F.lit(0.0) if left_out == "fuel" else least_squares.fuel_effect(plane.as_column())
+        fitted[left_out] = predict_log_price(plane.as_column(), effect)
+        train_r2[left_out] = least_squares.log_scale_r2(plane, used)
+
+    means = by_fuel.narrowed_to(by_fuel.table.select("fuel_type", *MEANS))
     return (
-        training.model.encode(split.test)
+        means.join_to(apply_target_encoding(split.test, training.model.encoders), ["fuel_type"])
         .select("price", stacked(fitted, "left_out", "fitted"))
         .groupBy("left_out")
         .agg(
@@ -96,8 +138,7 @@ def robust_price_model(
     train_rows = job.split().train
     fit = robust.fit_huber(train_rows, train(train_rows, job.settings))
     job.report("robust_fit", converged=fit.converged, passes=fit.passes, mean_loss=fit.mean_loss)
-    terms = small_table(spark, COEFFICIENT_COLUMNS, fit.coefficients.rows())
-    return terms.withColumn("mean_loss", F.lit(fit.mean_loss))
+    return fit.coefficients.table().withColumn("mean_loss", F.lit(fit.mean_loss))
 
 
 def lasso_price_models(
@@ -105,14 +146,13 @@ def lasso_price_models(
 ) -> DataFrame:
     """Fit sparse models at rising penalties, to see which features and fuel spellings can go."""
     job = Job(spark, data_dir, **options)
-    by_fuel = train(job.split().train, job.settings).by_fuel
-    rows = []
-    for strength, penalty in enumerate(LASSO_PENALTIES, start=1):
-        fit = lasso.fit_lasso(by_fuel, penalty)
+    fits = lasso.fit_lasso(train(job.split().train, job.settings).moments, LASSO_PENALTIES)
+    tables = []
+    for strength, (penalty, fit) in enumerate(zip(LASSO_PENALTIES, fits, strict=True), start=1):
         job.report("lasso_fit", strength=strength, penalty=penalty, converged=fit.converged)
-        rows += [(strength, *term, fit.objective) for term in fit.coefficients.rows()]
-    columns = {"strength": "int", **COEFFICIENT_COLUMNS, "objective": "double"}
-    return small_table(spark, columns, rows)
+        columns = F.lit(strength).alias("strength"), "*", F.lit(fit.objective).alias("objective")
+        tables.append(fit.coefficients.table().select(*columns))
+    return reduce(DataFrame.union, tables)
 
 
 def category_price_effects(
@@ -157,5 +197,5 @@ def explain_nonlinear_quotes(
     else:
         model = ForestModel.fit(job.split().train, job.settings)
     requests = job.distinct_requests()
-    checked = scoring.validate_requests(requests, model.trend.fuel_types, job.settings)
+    checked = scoring.validate_requests(requests, model.fuels, job.settings)
     return attribution.explain_quotes(checked.where(F.col("error").isNull()), model, job.settings)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.models import training
-from forecourt.models.moments import VARIABLES, Moments
+from forecourt.models.moments import VARIABLES
 from forecourt.models.validation import Folds
-from forecourt.operators import encoding, ordering
+from forecourt.operators import encoding
+from forecourt.operators.encoding import NUMERIC_FEATURES
+from forecourt.operators.lookup import Lookup
 from forecourt.sources.tables import small_table
 from forecourt.storage import filesystem
 from forecourt.storage.store import write_tables
@@ -34,13 +36,8 @@ def fit_target_encoders(
 def fuel_vocabulary(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
     """List the fuel spellings seen in training, in the order of their indicator features."""
     train_rows = Job(spark, data_dir, **options).split("fuel_type").train
-    counts = train_rows.groupBy("fuel_type").agg(F.count("*").alias("train_rows"))
-    return ordering.numbered(counts, ["fuel_type"], "position").select(
-        "fuel_type",
-        F.col("position").cast("int"),
-        F.concat(F.lit(encoding.FUEL_PREFIX), "fuel_type").alias("feature"),
-        "train_rows",
-    )
+    vocabulary = encoding.category_vocabulary(train_rows)
+    return vocabulary.select("fuel_type", "position", "feature", "train_rows")
 
 
 def listing_features(
@@ -53,12 +50,14 @@ def listing_features(
     job = Job(spark, data_dir, **options)
     split = job.split()
     encoders = encoding.fit_target_encoding(split.train, job.settings.smoothing)
-    fuel_types = training.category_vocabulary(split.train)
-    flags = encoding.fuel_flags(fuel_types).alias("fuel_flags")
+    vocabulary = Lookup.of(encoding.category_vocabulary(split.train))
     encoded = encoding.log_target(encoding.apply_target_encoding(split.rows, encoders))
-    features = encoded.select("listing_id", "side", *encoding.NUMERIC_FEATURES, flags, "log_price")
-    names = enumerate(encoding.feature_names(fuel_types), start=1)
-    legend = small_table(spark, {"position": "int", "feature": "string"}, names)
+    flagged = encoding.with_fuel_flags(encoded, vocabulary)
+    features = flagged.select("listing_id", "side", *NUMERIC_FEATURES, "fuel_flags", "log_price")
+    numeric = enumerate(NUMERIC_FEATURES, start=1)
+    legend = small_table(spark, {"position": "int", "feature": "string"}, numeric).union(
+        vocabulary.table.select(F.col("position") + len(NUMERIC_FEATURES), "feature")
+    )
     with job.output("listing_features").writing() as folder:
         rows_path = filesystem.join(folder, "rows")
         write_tables(spark, {rows_path: features, filesystem.join(folder, "names"): legend})
@@ -70,7 +69,7 @@ def out_of_fold_encoding(
 ) -> DataFrame:
     """Encode each train row from the other folds only, so that its own price cannot leak in."""
     job = Job(spark, data_dir, **options)
-    encoded = Folds(job.split().train, job.settings).encoded(job.settings.smoothing)
+    encoded = Folds.at_random(job.split().train, job.settings).encoded(job.settings.smoothing)
     return encoded.select("listing_id", "fold", "company_encoded", "model_encoded")
 
 
@@ -79,10 +78,11 @@ def feature_correlations(
 ) -> DataFrame:
     """Correlate the numeric features with each other and with log price, over the train rows."""
     job = Job(spark, data_dir, **options)
-    split = job.split()
+    split = job.split("year", "kms_driven", *encoding.ENCODERS)
     correlations = dict.fromkeys(combinations(VARIABLES, 2))
     if split.train_rows:
-        moments = Moments.pooled(list(training.train(split.train, job.settings).by_fuel.values()))
+        any_fuel = split.train.withColumn("fuel_type", F.lit("any"))
+        moments = training.train(any_fuel, job.settings).moments.summary.total
         correlations = {pair: moments.correlation(*pair) for pair in correlations}
     columns = {
         "first_variable": "string",

@@ -9,7 +9,7 @@ from forecourt.job import Job, JobOptions
 from forecourt.models import linear, model_store, scoring, uncertainty
 from forecourt.models.linear import PriceModel
 from forecourt.models.training import train
-from forecourt.operators import market
+from forecourt.operators import encoding, market
 from forecourt.plans.training import MODEL_STORE, train_and_save
 from forecourt.sources.tables import CAR_FIELDS
 
@@ -42,10 +42,11 @@ def rejected_requests(
 ) -> DataFrame:
     """Store each invalid request once in `rejected_requests`, with its inputs and failed checks."""
     job = Job(spark, data_dir, **options)
-    fuel_types = model_store.load_coefficients(spark, job.model_dir).fuel_types
+    fuels = job.current_model().coefficients.fuel_effects
     requests = job.table("valuation_requests").select("request_id", "requested_at", *CAR_FIELDS)
-    checked = scoring.validate_requests(requests, fuel_types, job.settings)
-    rejected = checked.where(F.col("error").isNotNull()).distinct()
+    checked = scoring.validate_requests(requests, fuels, job.settings)
+    message = scoring.error_message(encoding.spelt_out(fuels.table), job.settings)
+    rejected = checked.where(F.col("error").isNotNull()).distinct().withColumn("message", message)
     stored = job.output("rejected_requests").replace(rejected)
     return stored.select("request_id", "error", "failed_checks", "message")
 

@@ -1,15 +1,17 @@
 """Jobs that decide when a model should be replaced, and show what replacing it changes."""
 
 from dataclasses import replace
+from functools import partial
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import together
 from forecourt.functions import metrics
 from forecourt.job import Job, JobOptions
 from forecourt.models import model_store, scoring
+from forecourt.models.linear import PriceModel
 from forecourt.models.training import train
 from forecourt.operators import diagnostics, drift
 from forecourt.sources.tables import CAR_FIELDS, small_table
@@ -48,17 +50,23 @@ def promote_model_if_better(
 ) -> DataFrame:
     """Retrain, and release the new model only if its held-out MAE beats the current model's.
 
-    The store `released_models` receives all earlier versions and, if it wins, the new one.
+    The store `released_models` receives all earlier versions and, if it wins, the new one. The job
+    fails rather than change or lose a version that the store already holds.
     """
     job = Job(spark, data_dir, **options)
     current, split = together(spark, job.current_model, job.split)
     new = replace(train(split.train, job.settings).model, version=current.version + 1)
     contenders = {"new": new, "current": current}
-    scores = {
-        name: diagnostics.regression_metrics(model.predict(split.test)).collect()[0]
-        for name, model in contenders.items()
-    }
-    winner = "new" if _is_gain(scores["new"]["mae"], scores["current"]["mae"]) else "current"
+
+    def measure(model: PriceModel) -> Row:
+        return diagnostics.regression_metrics(model.predict(split.test)).first()
+
+    measured = together(spark, *(partial(measure, model) for model in contenders.values()))
+    scores = dict(zip(contenders, measured, strict=True))
+    # Retraining on unchanged rows gives the current model again, and a model cannot beat itself.
+    if model_store.is_same_model(new, current):
+        scores["new"] = scores["current"]
+    winner = "new" if scores["new"].mae < scores["current"].mae else "current"
     addition = new if winner == "new" else None
     model_store.save_history(job.model_dir, addition, job.output("released_models"))
     job.report("release", chosen=winner, model_version=contenders[winner].version)
@@ -93,8 +101,3 @@ def unseen_request_categories(
     requests = job.distinct_requests("requested_at", *CAR_FIELDS)
     quotes = scoring.valid_quotes(requests, job.current_model(), job.settings)
     return drift.unseen_categories(quotes, job.clean_listings())
-
-
-def _is_gain(new_error: float, current_error: float) -> bool:
-    """Retraining on unchanged rows moves the last digits only, and must not make a new release."""
-    return new_error < current_error * (1 - 1e-9)

@@ -8,8 +8,8 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.job import Job, JobOptions
-from forecourt.models import model_store, scoring
-from forecourt.models.training import category_vocabulary, train
+from forecourt.models import scoring
+from forecourt.models.training import train
 from forecourt.operators import cleaning, encoding
 from forecourt.sources.tables import small_table
 
@@ -83,7 +83,7 @@ def one_hot(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -
     """Give both sides of the split one indicator column per fuel type seen in training."""
     split = Job(spark, data_dir, **options).split("fuel_type")
     fuels = split.rows.select("listing_id", "fuel_type")
-    return encoding.one_hot(fuels, category_vocabulary(split.train))
+    return encoding.one_hot(fuels, encoding.spelt_out(encoding.category_vocabulary(split.train)))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -91,8 +91,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, **options: Unpack[JobOpti
     job = Job(spark, data_dir, **options)
     split = job.split()
     encoders = encoding.fit_target_encoding(split.train, job.settings.smoothing)
+    fuel_types = encoding.spelt_out(encoding.category_vocabulary(split.train))
     keys = ["listing_id", "side", "price"]
-    return encoding.feature_matrix(split.rows, keys, encoders, category_vocabulary(split.train))
+    return encoding.feature_matrix(split.rows, keys, encoders, fuel_types)
 
 
 def log_scale_r2(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -117,8 +118,8 @@ def validate_requests(
 ) -> DataFrame:
     """Give every delivered request its first failed check, if any, without pricing it."""
     job = Job(spark, data_dir, **options)
-    fuel_types = model_store.load_coefficients(spark, job.model_dir).fuel_types
-    checked = scoring.validate_requests(job.table("valuation_requests"), fuel_types, job.settings)
+    fuels = job.current_model().coefficients.fuel_effects
+    checked = scoring.validate_requests(job.table("valuation_requests"), fuels, job.settings)
     return checked.select("request_id", "error")
 
 

@@ -9,7 +9,7 @@ from forecourt.concurrency import together
 from forecourt.errors import SetupError
 from forecourt.job import Job, JobOptions
 from forecourt.models import model_store
-from forecourt.models.linear import COEFFICIENT_COLUMNS, PriceModel
+from forecourt.models.linear import PriceModel
 from forecourt.models.training import Training, train
 from forecourt.operators import diagnostics, reconciliation
 from forecourt.operators.split import Split, split_listings
@@ -48,7 +48,7 @@ def train_price_model(
         lambda: train_and_save(job, split),
         lambda: _reconcile(job, split.offered, "trusted_listings"),
     )
-    return small_table(spark, COEFFICIENT_COLUMNS, training.model.coefficients.rows())
+    return training.model.coefficients.table()
 
 
 def evaluate_price_model(
@@ -113,7 +113,7 @@ def _learn_from_exports(job: Job, listings: DataFrame, *, evaluate: bool) -> dic
         "test_rows": split.test_rows,
         "companies": categories.get("company", 0),
         "models": categories.get("model", 0),
-        "features": len(model.coefficients.by_feature()),
+        "features": len(model.coefficients.slopes) + model.coefficients.fuel_effects.rows,
         "global_mean": model.encoders.global_mean,
         "train_r2_log": training.r2_log,
         **(_evaluate(job, model, split) if evaluate else {}),

@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.errors import SetupError
 from forecourt.storage import filesystem
@@ -19,7 +19,8 @@ _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset. It then gets a temporary folder,
+    which is removed again when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
@@ -28,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise SetupError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="forecourt-")
+        filesystem.remove_at_exit(spark, folder)
     if folder != in_use and not filesystem.is_inside(spark, in_use, folder):
         context.setCheckpointDir(folder)
     return folder
@@ -40,6 +42,9 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. Suits aggregates that are read back whole."""
+    # Spark gives up a checkpoint's files only when it happens to collect its garbage.
+    if _staged_in_block.get(None) is not None:
+        return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -57,9 +62,17 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
+def observing(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Store `rows`, and give the named aggregates over them without reading them again."""
+    observation = Observation()
+    return store(rows.observe(observation, *aggregates)), observation.get
+
+
 @contextmanager
 def staged_until_done(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `stage` writes within the block as soon as the block ends."""
+    """Remove what `stage` and `checkpoint` write within the block as soon as the block ends."""
     own_folders: list[str] = []
     token = _staged_in_block.set(own_folders)
     try:

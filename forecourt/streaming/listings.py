@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.least_squares import fit_linear_model
-from forecourt.models.moments import VARIABLES, Moments, moment_columns
+from forecourt.models.moments import MEANS, VARIABLES, FuelMoments, moment_columns
 from forecourt.operators import changes, cleaning, encoding, intake
 from forecourt.operators.listing_store import ListingStore
 from forecourt.sources.tables import small_table
+from forecourt.storage.scratch import checkpoint, observing
 from forecourt.streaming.runner import StreamJob, StreamOptions
 
 _REFITTED = {"feature": "string", "coefficient": "double", "listings": "bigint"}
@@ -99,18 +100,21 @@ def refit_coefficients_stream(
     """
     job = StreamJob(spark, data_dir, **options)
     model = job.current_model()
-    usable = (F.col("price") >= 0) & F.col("fuel_type").isin(model.coefficients.fuel_types)
-    listings = cleaning.clean_listings(job.stream("raw_listings"), job.settings).where(usable)
-    per_fuel = encoding.log_target(model.encode(listings)).groupBy("fuel_type")
-
-    def refit(moments: DataFrame) -> DataFrame:
-        summaries, terms = moments.collect(), {}
-        if summaries:
-            fit = fit_linear_model({row.fuel_type: Moments.from_summary(row) for row in summaries})
-            never_set = dict.fromkeys(model.coefficients.by_feature(), 0.0)
-            terms = {"intercept": fit.intercept, **never_set, **fit.by_feature()}
-        size = sum(row["listings"] for row in summaries)
-        return small_table(spark, _REFITTED, [(*term, size) for term in terms.items()])
-
-    moments = per_fuel.agg(F.count("*").alias("listings"), *moment_columns(VARIABLES))
-    return job.keep_current("refitted_coefficients", moments, refit)
+    listings = cleaning.clean_listings(job.stream("raw_listings"), job.settings)
+    usable = model.encode(listings).where("price >= 0 AND fuel_effect IS NOT NULL")
+    per_fuel = encoding.log_target(usable).groupBy("fuel_type")
+
+    def refit(by_fuel: DataFrame) -> DataFrame:
+        overall = (F.expr(f"sum(weight * {mean}) / sum(weight) AS {mean}") for mean in MEANS)
+        by_fuel, means = observing(checkpoint, by_fuel, *overall)
+        if None in means.values():
+            return small_table(spark, _REFITTED, [])
+        moments = FuelMoments.of(by_fuel, [means[mean] for mean in MEANS])
+        # A fuel that has not arrived yet keeps its feature, with no weight.
+        features = model.coefficients.table().select("feature")
+        terms = features.join(fit_linear_model(moments).table(), "feature", "left").fillna(0.0)
+        size = F.lit(moments.summary.total.weight).cast("bigint")
+        return terms.withColumn("listings", size).select(*_REFITTED)
+
+    totals = per_fuel.agg(F.count("*").alias("weight"), *moment_columns(VARIABLES))
+    return job.keep_current("refitted_coefficients", totals, refit)

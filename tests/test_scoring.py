@@ -64,7 +64,7 @@ def test_a_reloaded_model_prices_exactly_as_before(spark, tmp_path):
     trained = train(listings.where("price >= 0")).model
     model_store.save_model(trained, StoredFolder(spark, tmp_path))
     loaded = model_store.load_model(spark, str(tmp_path))
-    assert loaded.coefficients == trained.coefficients
+    assert records(loaded.coefficients.table()) == records(trained.coefficients.table())
     assert records(loaded.predict(listings)) == records(trained.predict(listings))
 
 

@@ -1,5 +1,7 @@
 """Encoders and the linear model against brute force and MLlib, and the jobs around them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,13 +9,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from forecourt.errors import SetupError, TrainingError
-from forecourt.models import model_store, training
+from forecourt.errors import ReleaseConflictError, SetupError, TrainingError
+from forecourt.job import Job
+from forecourt.models import model_store, scoring, training
 from forecourt.operators import encoding
+from forecourt.operators.lookup import Lookup
 from forecourt.plans import releases
 from forecourt.plans.training import evaluate_price_model, run_all_stages, train_price_model
+from forecourt.storage.scratch import stage
+from forecourt.storage.store import StoredFolder
 from tests import brute_force, made_up
-from tests.helpers import add_tables, by_sql, column, records, reports, stored
+from tests.helpers import add_tables, by_sql, column, physical_plan, records, reports, stored
 
 LISTING = "company string, model string, year long, kms_driven long, fuel_type string, price long"
 
@@ -54,8 +60,8 @@ def test_the_fit_is_the_least_squares_solution_of_least_norm(spark, design):
     rows = DESIGNS[design]
     expected = brute_force.least_squares(brute_force.features(rows, rows), np.log1p(rows.price))
     fit = training.train(spark.createDataFrame(rows, LISTING)).model.coefficients
-    assert [term[1] for term in fit.rows()] == list(expected.terms())
-    found = [term[2] for term in fit.rows()]
+    _, features, found = map(list, zip(*sorted(fit.table().collect()), strict=True))
+    assert features == list(expected.terms())
     assert found == pytest.approx(list(expected.terms().values()), rel=1e-6, abs=1e-12)
 
 
@@ -71,7 +77,8 @@ def test_an_absurd_car_with_its_own_fuel_leaves_the_other_fits_alone(spark):
 def test_the_feature_matrix_gives_mllib_the_same_predictions(spark):
     rows = spark.createDataFrame(listings(), LISTING)
     model = training.train(rows).model
-    matrix = encoding.feature_matrix(rows, ["price"], model.encoders, model.coefficients.fuel_types)
+    fuel_types = encoding.spelt_out(encoding.category_vocabulary(rows))
+    matrix = encoding.feature_matrix(rows, ["price"], model.encoders, fuel_types)
     assert matrix.columns[5:] == ["fuel_C.N.G.", "fuel_Petrol", "fuel_petrol_2"]
 
     independent = encoding.log_target(matrix.drop("fuel_C.N.G."))
@@ -95,12 +102,15 @@ def test_encoders_lean_on_the_mean_of_all_rows(spark, at_any_size):
     assert encoded == pytest.approx({"A": 4600 / 13, "B": 5000 / 11, "a": 400, None: 400})
 
 
-def test_thousands_of_rare_fuel_spellings_each_get_their_effect(spark):
-    rows = listings(12_000)
-    rows.loc[:5999, "fuel_type"] = ["f" * 60_000, *(f"fuel `{n}`" for n in range(5999))]
-    cars = spark.createDataFrame(rows, LISTING)
-    alone = training.train(cars).model.predict(cars).where("fuel_type LIKE 'f%'").toPandas()
-    assert len(alone) == 6000
+def test_any_number_of_fuel_spellings_is_trained_saved_loaded_and_scored(spark, tmp_path):
+    rows = listings(76_000).fillna("other")
+    rows.loc[:69_999, "fuel_type"] = ["f" * 60_000, *(f"fuel `{n}`" for n in range(69_999))]
+    cars = stage(spark.createDataFrame(rows, LISTING))
+    model_store.save_model(training.train(cars).model, StoredFolder(spark, tmp_path))
+    answers = scoring.score_requests(cars, model_store.load_model(spark, str(tmp_path)))
+    assert "array_position" not in physical_plan(answers)
+    alone = answers.where("fuel_type LIKE 'f%'").toArrow().to_pandas()
+    assert len(alone) == 70_000
     assert list(alone.predicted_price) == pytest.approx(list(alone.price))
 
 
@@ -114,7 +124,7 @@ def test_a_constant_price_stays_constant_over_many_rows(spark):
         "325000 AS price",
     )
     trained = training.train(rows)
-    assert trained.by_fuel["Petrol"].correlation("year", "log_price") is None
+    assert trained.moments.summary.total.correlation("year", "log_price") is None
     assert trained.r2_log == 1 and trained.model.coefficients.slopes == (0, 0, 0, 0)
 
 
@@ -134,7 +144,6 @@ def test_unknown_fuels_set_no_indicator(spark):
     [
         (listings(0), "no training rows"),
         (listings(3, price=-1), "3 training rows have a negative price"),
-        (listings(70_000, fuel_type=list(map(str, range(70_000)))), "more than 65536 fuel types"),
     ],
 )
 def test_unusable_training_rows_are_a_clear_error(spark, rows, message):
@@ -214,3 +223,33 @@ def test_a_better_model_is_released_once(spark, market_dir, tmp_path):
         contest = releases.promote_model_if_better(spark, data_dir, **options)
         assert column(contest, "contender", by="chosen")[True] == winner
         assert sorted(model_store.load_versions(spark, store).versions) == [3, 4]
+
+
+def test_a_released_version_never_changes(spark, tmp_path):
+    def release(seed):
+        weak = made_up.saved_model(3, intercept=-167.0)
+        data_dir = add_tables(tmp_path / str(seed), raw_listings=made_up.ads(300, seed, 0), **weak)
+        releases.promote_model_if_better(spark, data_dir, out_dir=tmp_path)
+
+    def released():
+        return model_store.load_model(spark, f"{tmp_path}/released_models").coefficients.slopes
+
+    release(1)
+    first = released()
+    with pytest.raises(ReleaseConflictError, match=r"versions \[4\]"):
+        release(2)
+    assert released() == first
+
+
+def test_the_smallest_gain_of_another_model_is_enough(spark, tmp_path):
+    data_dir = add_tables(tmp_path, raw_listings=made_up.ads(300, fault_rate=0))
+    model = training.train(Job(spark, data_dir).split().train).model
+    fit, winners = model.coefficients, []
+    other_fuel = fit.fuel_effects.table.union(spark.sql("SELECT 'Steam', 0D"))
+    for nudge in (-1e-10, 1e-10):
+        nudged = replace(fit, intercept=fit.intercept + nudge, fuel_effects=Lookup.of(other_fuel))
+        store = StoredFolder(spark, tmp_path / "current")
+        model_store.save_model(replace(model, coefficients=nudged), store)
+        contest = releases.promote_model_if_better(spark, data_dir, model_dir=store.path)
+        winners.append(column(contest, "contender", by="chosen")[True])
+    assert sorted(winners) == ["current", "new"]
