@@ -1,10 +1,11 @@
 """Market segments: k-means over standardised year, distance and log price.
 
-MLlib's k-means seeds itself per partition and may leave a cluster empty. Here the seeds come from
-a fixed-size draw that depends only on the values, every pass of Lloyd's algorithm is one
-aggregation over all distinct points, and an empty segment is reseeded.
+MLlib's k-means seeds itself per partition and may leave a cluster empty. Here every seed is
+drawn from all distinct points by a hash of their values, every pass of Lloyd's algorithm is one
+aggregation over them, and an empty segment is reseeded.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,8 @@ from forecourt.storage.scratch import checkpoint, stage
 
 AXES = ("year", "kms_driven", "log_price")
 
-_SEEDING_POINTS = 4096
-_SEEDING_SWEEPS = 50
 # Passes end when at most this share of the listings would still change segment.
 _SETTLED = 0.005
-_MAX_PASSES = 100
 
 _POINT = tuple(f"z_{axis}" for axis in AXES)
 _MEANS = ("price", "year", "kms_driven", *_POINT)
@@ -32,11 +30,11 @@ _PROFILE = {"segment": "int", "listings": "bigint", **{f"mean_{n}": "double" for
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The listings with their `segment`, and each segment's size and means."""
+    """The listings with their `segment`, each segment's size and means, and the passes made."""
 
     listings: DataFrame
     profiles: DataFrame
-    converged: bool
+    passes: int
 
 
 def segment_market(listings: DataFrame, segments: int = 8, seed: int = 0) -> Segmentation:
@@ -45,9 +43,9 @@ def segment_market(listings: DataFrame, segments: int = 8, seed: int = 0) -> Seg
     totals = (F.sum(F.col(name).cast("double")).alias(f"sum_{name}") for name in _MEANS)
     points = checkpoint(rows.groupBy(*_POINT).agg(F.count("*").alias("listings"), *totals))
 
-    centres, clusters, converged = _seeds(points, segments, seed), [], True
+    centres, clusters, passes = _seeds(points, segments, seed), [], 0
     if len(centres):
-        centres, clusters, converged = _settle(points, centres)
+        centres, clusters, passes = _settle(points, centres)
 
     by_price = sorted(clusters, key=lambda cluster: cluster["sum_price"] / cluster["listings"])
     ranks = constant([cluster["cluster"] for cluster in by_price], "array<int>")
@@ -59,7 +57,7 @@ def segment_market(listings: DataFrame, segments: int = 8, seed: int = 0) -> Seg
     return Segmentation(
         rows.select(*listings.columns, segment),
         small_table(listings.sparkSession, _PROFILE, profiles),
-        converged,
+        passes,
     )
 
 
@@ -75,34 +73,31 @@ def _standardised(rows: DataFrame) -> DataFrame:
 
 
 def _seeds(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Distinct starting centres: k-means++ and some sweeps on a priority sample of the points."""
-    values = (F.col(f"sum_{name}") for name in ("year", "kms_driven", "price"))
-    priority = F.col("listings") / uniform(F.lit(seed), *values)
-    drawn = points.select(*_POINT, "listings", priority.alias("priority"))
-    table = np.array(drawn.orderBy(F.desc("priority"), *_POINT).take(_SEEDING_POINTS), dtype=float)
-    if not len(table):
-        return np.empty((0, len(AXES)))
-    sample, weights = table[:, : len(AXES)], table[:, -2]
-    if len(table) == _SEEDING_POINTS:
-        weights = np.maximum(weights, table[-1, -1])
-
-    random = np.random.default_rng(seed)
-    centres = sample[:1].copy()
-    while len(centres) < min(count, len(sample)):
-        odds = weights * _distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-    for _ in range(_SEEDING_SWEEPS):
-        nearest = _distances(sample, centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            centres[cluster] = np.average(sample[members], axis=0, weights=weights[members])
+    """Distinct starting centres by k-means++, each from one pass over all points.
+
+    A point's odds are its listings times its squared distance from the centres so far. The point
+    with the highest odds over an exponential draw wins, which it does in proportion to its odds.
+    """
+    values = [F.col(f"sum_{name}") for name in ("year", "kms_driven", "price")]
+    centres = np.empty((0, len(AXES)))
+    while len(centres) < count:
+        distance = F.coalesce(F.array_min(_distance_column(centres)), F.lit(1.0))
+        draw = -F.log(uniform(F.lit(f"{seed}:{len(centres)}"), *values))
+        race = points.where(distance > 0).orderBy(draw / (F.col("listings") * distance), *_POINT)
+        winner = race.select(*_POINT).first()
+        if winner is None:
+            break
+        centres = np.vstack([centres, winner])
     return centres
 
 
-def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row], bool]:
-    """Lloyd's algorithm. Returns centres, the clusters that they form, and whether it settled."""
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row], int]:
+    """Lloyd's algorithm: the final centres, the clusters that they form, and the passes made.
+
+    Every pass that moves a point lowers the sum of squared distances, so the passes come to an end.
+    """
     clusters = _clusters(points, centres, centres)
-    for _ in range(_MAX_PASSES):
+    for passes in itertools.count(1):
         means = np.array([[c[f"sum_{name}"] / c["listings"] for name in _POINT] for c in clusters])
         complete = len(means) == len(centres)
         while len(means) < len(centres):
@@ -111,9 +106,8 @@ def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Ro
         following = _clusters(points, means, centres)
         moved = sum(cluster["moved"] for cluster in following)
         if complete and moved <= _SETTLED * sum(cluster["listings"] for cluster in clusters):
-            return centres, clusters, True
+            return centres, clusters, passes
         centres, clusters = means, following
-    return centres, clusters, False
 
 
 def _clusters(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[Row]:
@@ -136,7 +130,3 @@ def _distance_column(centres: np.ndarray) -> Column:
         for centre in centres.tolist()
     )
     return F.expr(f"array({', '.join(distances)})").cast("array<double>")
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import uniform
 from forecourt.operators import ordering
-from forecourt.storage.scratch import checkpoint
 
-_BUCKETS = 2048
 # Cumulative Poisson probabilities at mean 1; the rest is below one in a hundred million.
 _POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
@@ -21,21 +19,22 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per `metric` in `values`: the row count `size`, the exact mean, and its 95% interval.
 
-    Rows are dealt into buckets at random and summed in one pass. Each resample then draws every
-    bucket a Poisson number of times, which varies the mean as drawing the rows would, at a cost
-    that does not grow with them. The bounds are null below two rows.
+    Each resample draws every row a Poisson number of times, by a hash of its `key`. A task adds up
+    its own draws, so it passes on one row per resample. The bounds are null below two rows.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), key), _BUCKETS).alias("bucket")
-    sums = (F.sum(value).alias(name) for name, value in values.items())
-    buckets = checkpoint(rows.groupBy(bucket).agg(F.count("*").alias("size"), *sums))
+    # Tasks are sized for the rows as they are stored, not for a thousand draws on each.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    identity = F.xxhash64(F.lit(seed), key).alias("row")
+    narrow = rows.select(identity, *(value.alias(name) for name, value in values.items()))
 
-    # Resample 0 takes every bucket once, and so gives the exact figures.
+    # Resample 0 takes every row once, and so gives the exact figures.
     original, times = F.col("resample") == 0, F.col("times")
     drawn = sum((F.col("chance") > step).cast("int") for step in _POISSON_STEPS)
-    size = F.sum(times * F.col("size"))
+    size = F.sum(times)
     means = (
-        buckets.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("chance", uniform(F.lit(seed), F.col("bucket"), F.col("resample")))
+        narrow.repartition(tasks, "row")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("chance", uniform(F.col("row"), F.col("resample")))
         .withColumn("times", F.when(original, 1).otherwise(drawn))
         .groupBy("resample")
         .agg(

@@ -1,6 +1,6 @@
 """Learning from the titles themselves where maker, model and trim begin and end.
 
-A title reads `maker model trim...`, and maker and model have one or two words each. Cleaning
+A title reads `maker model trim...`. A maker has one or two words and a model any number. Cleaning
 takes a fixed word for the model, which makes every Land Rover a "Rover". Three regularities tell
 the parts apart without any list of names:
 
@@ -17,8 +17,8 @@ from forecourt.functions import parsing
 from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import checkpoint, stage
 
-# The most words that maker and model take together.
-_NAME_WORDS = 4
+# An opening of a title is known by its maker, its number of words and the last of them.
+_OPENING = ["maker", "depth", "last_word"]
 # The share of titles that counts as "nearly all", leaving room for typos and omissions.
 _NEARLY_ALL = 0.75
 # An opening is no mere typo if this many titles, and this share of its maker's, begin with it.
@@ -30,10 +30,10 @@ _TRIM_CONTEXTS = 4
 def split_titles(titled: DataFrame) -> DataFrame:
     """Add `maker`, `full_model` and `trim`: the words of `title` in three runs, null if empty."""
     all_words = parsing.words(F.col("title"))
-    head = F.lower(_without_marks(_text(F.slice(all_words, 1, _NAME_WORDS))))
-    rows = stage(titled.withColumn("_head", head))
-    lengths = Lookup.of(_name_lengths(rows.dropna(subset="_head").groupBy("_head").count()))
-    measured = lengths.join_to(rows, ["_head"]).withColumn("_words", all_words)
+    rows = stage(titled.withColumn("_plain", F.lower(_without_marks(_text(all_words)))))
+    lengths = Lookup.of(_name_lengths(rows.dropna(subset="_plain").groupBy("_plain").count()))
+    measured = lengths.join_to(rows.withColumn("_title", _title_key()), ["_title"])
+    measured = measured.withColumn("_words", all_words)
     words, maker, model = F.col("_words"), F.col("_maker_words"), F.col("_model_words")
     return measured.select(
         *titled.columns,
@@ -44,54 +44,42 @@ def split_titles(titled: DataFrame) -> DataFrame:
 
 
 def _name_lengths(counts: DataFrame) -> DataFrame:
-    """For each distinct head of a title, the number of words of its maker and of its model."""
-    heads = checkpoint(counts.withColumn("words", F.split("_head", " ")))
-    steps = _steps(heads)
+    """For each distinct title, the number of words of its maker and of its model."""
+    walks = _walks(checkpoint(counts))
+    steps = _steps(walks)
     trims = Lookup.of(_trim_words(steps))
     names = Lookup.of(_unfinished_names(trims.join_to(steps, ["word"])))
 
-    # After one, two and three words: does a name word follow, and does it continue the name?
-    for depth in range(1, _NAME_WORDS):
-        heads = trims.join_to(heads.withColumn("word", F.get("words", depth)), ["word"])
-        heads = names.join_to(heads.withColumn("opening", _opening(F.lit(depth))), ["opening"])
-        is_name = F.col("word").isNotNull() & F.col("is_trim").isNull()
-        heads = heads.withColumns(
-            {
-                f"name_after_{depth}": is_name,
-                f"continues_{depth}": is_name & F.col("is_unfinished").isNotNull(),
-                f"maker_{depth}": F.col("is_maker"),
-            }
-        ).drop("is_trim", "is_unfinished", "is_maker")
+    depth, is_name = F.col("depth"), F.col("word").isNotNull() & F.col("is_trim").isNull()
+    ends_here = ~is_name | F.col("is_unfinished").isNull()
 
     def model_words(maker_words: int) -> Column:
-        second = F.col(f"continues_{maker_words + 1}").cast("int")
-        return F.when(F.col(f"name_after_{maker_words}"), 1 + second).otherwise(0)
-
-    return heads.select(
-        "_head",
-        F.when(F.col("maker_2"), 2).otherwise(1).alias("_maker_words"),
-        F.when(F.col("maker_2"), model_words(2)).otherwise(model_words(1)).alias("_model_words"),
+        end = F.min(F.when((depth > maker_words) & ends_here, depth))
+        return F.when(F.bool_or((depth == maker_words) & is_name), end - maker_words).otherwise(0)
+
+    judged = names.join_to(trims.join_to(walks, ["word"]), _OPENING)
+    long_maker = F.bool_or("is_maker")
+    return judged.groupBy("_title").agg(
+        F.when(long_maker, 2).otherwise(1).alias("_maker_words"),
+        F.when(long_maker, model_words(2)).otherwise(model_words(1)).alias("_model_words"),
     )
 
 
-def _steps(heads: DataFrame) -> DataFrame:
-    """How many titles go on with `word` after an `opening` of `depth` words; null is the end."""
-    depth = F.col("depth")
-    depths = F.explode(F.sequence(F.lit(1), F.least(F.size("words"), F.lit(_NAME_WORDS - 1))))
-    steps = checkpoint(
-        heads.withColumn("depth", depths)
-        .groupBy(
-            F.get("words", 0).alias("maker"),
-            depth,
-            _opening(depth).alias("opening"),
-            F.get("words", depth - 1).alias("last_word"),
-            F.get("words", depth).alias("word"),
-        )
-        .agg(F.sum("count").alias("titles"))
-    )
-    sizes = Lookup.of(steps.groupBy("opening").agg(F.sum("titles").alias("opening_titles")))
-    makers = sizes.narrowed_to(sizes.table.toDF("maker", "maker_titles"))
-    return checkpoint(makers.join_to(sizes.join_to(steps, ["opening"]), ["maker"]))
+def _walks(counts: DataFrame) -> DataFrame:
+    """Every opening of every title, with the `word` that follows it; null is the end."""
+    words = F.split("_plain", " ")
+    pairs = F.arrays_zip(words.alias("last_word"), F.slice(words, 2, F.size(words)).alias("word"))
+    title = _title_key().alias("_title"), F.substring_index("_plain", " ", 1).alias("maker")
+    places = counts.select(*title, "count", pairs.alias("pairs")).select("*", F.posexplode("pairs"))
+    return places.select("_title", "maker", "count", (F.col("pos") + 1).alias("depth"), "col.*")
+
+
+def _steps(walks: DataFrame) -> DataFrame:
+    """How many `titles` go on with `word` after an opening, beside its own and its maker's."""
+    steps = checkpoint(walks.groupBy(*_OPENING, "word").agg(F.sum("count").alias("titles")))
+    sizes = Lookup.of(steps.groupBy(*_OPENING).agg(F.sum("titles").alias("opening_titles")))
+    makers = sizes.table.where("depth = 1").selectExpr("maker", "opening_titles AS maker_titles")
+    return checkpoint(sizes.narrowed_to(makers).join_to(sizes.join_to(steps, _OPENING), ["maker"]))
 
 
 def _trim_words(steps: DataFrame) -> DataFrame:
@@ -113,7 +101,7 @@ def _unfinished_names(steps: DataFrame) -> DataFrame:
     goes_on = F.col("word").isNotNull() & F.col("is_trim").isNull()
     unfinished = checkpoint(
         steps.where((F.col("depth") > 1) & goes_on)
-        .groupBy("opening", "depth", "last_word", "opening_titles", "maker_titles")
+        .groupBy(*_OPENING, "opening_titles", "maker_titles")
         .agg(F.sum("titles").alias("continued"))
         .where(F.col("continued") >= _NEARLY_ALL * F.col("opening_titles"))
     )
@@ -128,15 +116,15 @@ def _unfinished_names(steps: DataFrame) -> DataFrame:
     )
     is_maker = (F.col("depth") == 2) & (F.least(own_share, "usual_share") >= _NEARLY_ALL)
     judged = unfinished.join(second_words, "last_word", "left")
-    return judged.select("opening", F.lit(True).alias("is_unfinished"), is_maker.alias("is_maker"))
+    return judged.select(*_OPENING, F.lit(True).alias("is_unfinished"), is_maker.alias("is_maker"))
 
 
 def _established(titles: Column) -> Column:
     return (titles >= _ESTABLISHED_TITLES) & (titles >= _ESTABLISHED_SHARE * F.col("maker_titles"))
 
 
-def _opening(depth: Column) -> Column:
-    return F.array_join(F.slice("words", 1, depth), " ")
+def _title_key() -> Column:
+    return F.unhex(F.md5("_plain"))
 
 
 def _without_marks(text: Column) -> Column:

@@ -74,7 +74,7 @@ def market_segments(spark: SparkSession, data_dir: str, **options: Unpack[JobOpt
     points = listings.select("listing_id", "year", "kms_driven", "price")
     result = segments.segment_market(points, seed=limits.seed)
     job.output("segment_profiles").replace(result.profiles)
-    job.report("segments", converged=result.converged)
+    job.report("segments", passes=result.passes)
     return result.listings.select("listing_id", "segment")
 
 

@@ -147,6 +147,7 @@ def test_titles_are_cut_where_their_parts_were_joined(spark, at_any_size):
     for maker in makers:
         names = [f"{maker[0]}{dice.randint(100, 999)}" for _ in range(7)]
         cars += [(maker, name) for name in names[:5]] + [(maker, f"Grand {n}") for n in names[5:]]
+    cars += [("Land Skiff", "Far Away Runner"), ("Corvo", "Very Long Name Indeed")]
     trims = ["GX", "LX Plus", "1.2 GX", "Sport well kept", "LX", None]
     truth = [(*dice.choice(cars), dice.choice(trims)) for _ in range(3000)]
     truth += [("Ashby", "Grand Hit", "GX")] * 1500
