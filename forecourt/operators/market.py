@@ -8,12 +8,15 @@ from forecourt.operators import ordering
 from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import MIDDLE_PLACES
+from forecourt.operators.skew import CrowdedKeys
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.storage.scratch import stage
+from forecourt.storage.scratch import checkpoint, stage
 
 # Spark sorts fastest when the key that varies most comes first.
 _MODEL_YEAR = ["model", "company", "year"]
 _CAR = [*_MODEL_YEAR, "fuel_type"]
+_BAND = [*_CAR, "band"]
+_BAND_KMS = 4096
 
 
 def price_outliers(listings: DataFrame, times: int = 5, min_peers: int = 5) -> DataFrame:
@@ -118,16 +121,19 @@ def comparable_listings(
 
     Each distance at which a car is on offer is a stop that keeps its best `count` ads. The answer
     for any distance lies in the `count` stops on either side of it. Distances beyond the limit
-    for requests share one last stop, so a car has a bounded number of stops however many ads it
-    has, and equal requests are answered once.
+    for requests share one last stop, and equal requests are answered once. A car with too many
+    stops for one task is cut into bands of distance, each with the nearest stops beyond its edges.
     """
     asked = requests.dropna(subset=_CAR).where(F.col("kms_driven").between(0, settings.max_kms))
     stop = F.least("kms_driven", F.lit(settings.max_kms + 1))
     stops = _stops(named_models(listings).withColumn("stop", stop), count)
-
-    # A distance takes the ads around the stop before it, or around the car's first stop.
     distances = asked.select(*_CAR, F.col("kms_driven").alias("stop")).distinct()
-    along = Window.partitionBy(*_CAR).orderBy("stop", F.col("near").isNull())
+    places = _in_bands(checkpoint(stops.unionByName(distances, allowMissingColumns=True)), count)
+    stops = _with_near_ads(places.where(F.isnotnull("ads")), count)
+    distances = places.where(F.isnull("ads")).drop("ads")
+
+    # A distance takes the ads around the stop before it, or around its band's first stop.
+    along = Window.partitionBy(*_BAND).orderBy("stop", F.col("near").isNull())
     nearby = F.coalesce(
         F.last("near", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, 0)),
         F.first("near", ignorenulls=True).over(
@@ -150,18 +156,44 @@ def comparable_listings(
 
 
 def _stops(offers: DataFrame, count: int) -> DataFrame:
-    """Each car's stops with the ads `near` them: the best `count` up to it, and beyond it."""
+    """Each car's stops with their best `count` ads."""
+    best = ordering.top_per_group(offers, ["stop", *_CAR], ["kms_driven", "listing_id"], count)
     ads = F.sort_array(F.collect_list(F.struct("kms_driven", "listing_id", "price")))
-    along = Window.partitionBy(*_CAR).orderBy("stop")
+    return best.groupBy("stop", *_CAR).agg(ads.alias("ads"))
+
+
+def _in_bands(places: DataFrame, count: int) -> DataFrame:
+    """Add `band` to stops and asked distances, and repeat in each band the stops next to it."""
+    crowded = CrowdedKeys.of(places, _CAR)
+    band = F.when(crowded.is_crowded(), F.floor(F.col("stop") / _BAND_KMS))
+    places = places.withColumn("band", band)
+    if not crowded.tasks:
+        return places
+
+    def first(stops: Column) -> Column:
+        return F.slice(F.sort_array(stops), 1, count)
+
+    def last(stops: Column) -> Column:
+        return F.slice(F.sort_array(stops, asc=False), 1, count)
+
+    own = F.collect_list(F.when(F.isnotnull("ads"), F.struct("stop", "ads")))
+    ends = places.dropna(subset="band").groupBy(*_BAND).agg(
+        first(own).alias("first"), last(own).alias("last")
+    )
+    along = Window.partitionBy(*_CAR).orderBy("band")
+    before = F.collect_list("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.collect_list("first").over(along.rowsBetween(1, Window.unboundedFollowing))
+    edges = ends.withColumn("beside", F.concat(last(F.flatten(before)), first(F.flatten(after))))
+    return places.unionByName(edges.select(*_BAND, F.inline("beside")))
+
+
+def _with_near_ads(stops: DataFrame, count: int) -> DataFrame:
+    """The stops with the ads `near` them: the best `count` up to each, and beyond it."""
+    along = Window.partitionBy(*_BAND).orderBy("stop")
     up_to = F.reverse(F.collect_list("ads").over(along.rowsBetween(1 - count, 0)))
     beyond = F.collect_list("ads").over(along.rowsBetween(1, count))
     near = F.concat(*(F.slice(F.flatten(side), 1, count) for side in (up_to, beyond)))
-    return (
-        ordering.top_per_group(offers, ["stop", *_CAR], ["kms_driven", "listing_id"], count)
-        .groupBy("stop", *_CAR)
-        .agg(ads.alias("ads"))
-        .select(*_CAR, "stop", near.alias("near"))
-    )
+    return stops.select(*_BAND, "stop", near.alias("near"))
 
 
 def _nearest(count: int) -> Column:
