@@ -66,6 +66,11 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     common.add_argument(
         "--settings", type=_settings, default=DEFAULTS, help='overrides, such as {"smoothing": 30}'
     )
+    common.add_argument(
+        "--column-maps",
+        type=json.loads,
+        help='other column names, such as {"raw_listings": {"price": ["asking_price"]}}',
+    )
     common.add_argument("--master", help="Spark master, when not started by spark-submit")
 
     parser = argparse.ArgumentParser(prog="forecourt", description="Used-car valuation on Spark.")

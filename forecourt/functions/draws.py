@@ -17,6 +17,13 @@ def digest(label: str, keys: Sequence[str]) -> Column:
     return F.md5(F.concat_ws(":", F.lit(label), *(F.col(key).cast("string") for key in keys)))
 
 
+def content_digest(*values: Column) -> Column:
+    """A hexadecimal MD5 digest that is equal for equal values, where null equals only null."""
+    texts = (value.cast("string") for value in values)
+    parts = (F.coalesce(F.concat(F.length(text), F.lit(" "), text), F.lit("-")) for text in texts)
+    return F.md5(F.concat(*parts))
+
+
 def draw(label: str, keys: Sequence[str]) -> Column:
     """A number below `DRAWS` that orders rows as `digest` does, apart from ties."""
     return F.conv(F.substring(digest(label, keys), 1, 8), 16, 10).cast("bigint")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,7 +19,9 @@ from forecourt.operators import cleaning
 from forecourt.operators.identity import with_listing_ids
 from forecourt.operators.split import Split, split_listings
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources import csv_files, csv_table, tables
+from forecourt.sources import csv_table, tables
+from forecourt.sources.csv_folder import CsvFolder
+from forecourt.sources.tables import ColumnMap
 from forecourt.storage import filesystem, scratch
 from forecourt.storage.store import StoredTable
 
@@ -36,6 +39,7 @@ class JobOptions(TypedDict, total=False):
     out_dir: str | None
     model_dir: str | None
     csv_folders: Mapping[str, str] | None
+    column_maps: Mapping[str, ColumnMap] | None
     settings: Settings
 
 
@@ -47,12 +51,14 @@ class Job:
         data_dir: the folder of the input tables, each named `<table>.parquet`. The two listing
             tables may also be plain CSV: `raw_listings.csv` and `trusted_listings.csv`.
         out_dir: where results, models, reports and stream progress are kept. Running a job again
-            with the same folder replaces its results or resumes its stream. By default each run
-            gets a new folder under `spark.checkpoint.dir`.
+            with the same folder replaces its results or resumes its stream. By default a run that
+            writes anything gets a new folder under `spark.checkpoint.dir`.
         model_dir: where saved models are loaded from, such as `<out_dir>/price_model` of a
             training run. By default it is `data_dir`.
         csv_folders: folders of CSV files to read in place of the tables `listing_files` and
             `trusted_files`, by table name.
+        column_maps: by table name, the other names that its columns may have, such as
+            `{"raw_listings": {"price": ["asking_price"]}}`.
         settings: the business rules.
     """
 
@@ -61,19 +67,21 @@ class Job:
     out_dir: str | None = None
     model_dir: str | None = None
     csv_folders: Mapping[str, str] | None = None
+    column_maps: Mapping[str, ColumnMap] | None = None
     settings: Settings = DEFAULTS
 
     def __post_init__(self) -> None:
-        self.out_dir = str(self.out_dir or scratch.fresh_path(self.spark, "output"))
         self.model_dir = str(self.model_dir or self.data_dir)
-        _log.info("any outputs go to %s", self.out_dir)
+        self._outputs: dict[str, StoredTable] = {}
+        self._choosing_folder = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
+        column_map = (self.column_maps or {}).get(name)
         if name not in _CSV_TABLES or self._holds(name, "parquet") or not self._holds(name, "csv"):
-            return tables.read_table(self.spark, self.data_dir, name)
-        path = filesystem.join(self.data_dir, f"{name}.csv")
-        rows = _CSV_TABLES[name](self.spark, path, multi_line=self.settings.multi_line_csv)
+            return tables.read_table(self.spark, self.data_dir, name, column_map)
+        how = {"multi_line": self.settings.multi_line_csv, "column_map": column_map}
+        rows = _CSV_TABLES[name](self.spark, filesystem.join(self.data_dir, f"{name}.csv"), **how)
         return with_listing_ids(rows) if name == "raw_listings" else rows
 
     def has_input(self, name: str) -> bool:
@@ -83,8 +91,10 @@ class Job:
 
     def files(self, name: str) -> DataFrame:
         """A CSV feed with one row per file, from its folder if one is given, else its table."""
-        folder = (self.csv_folders or {}).get(name)
-        return csv_files.read_folder(self.spark.read, str(folder)) if folder else self.table(name)
+        if folder := (self.csv_folders or {}).get(name):
+            stand_ins = scratch.own_folder(self.spark, "stand-ins")
+            return CsvFolder(self.spark, str(folder), stand_ins).read(self.spark.read)
+        return self.table(name)
 
     def judged_ads(self) -> DataFrame:
         """All ads of `raw_listings`, each with the first cleaning rule that it fails."""
@@ -116,7 +126,15 @@ class Job:
 
     def output(self, name: str) -> StoredTable:
         """One of the run's stored results."""
-        return StoredTable(self.spark, filesystem.join(self.out_dir, name))
+        return self._outputs.setdefault(name, StoredTable(self.spark, self.out_path(name)))
+
+    def out_path(self, *names: str) -> str:
+        """A path in the output folder. The default folder is chosen when it is first needed."""
+        with self._choosing_folder:
+            if not self.out_dir:
+                self.out_dir = scratch.fresh_path(self.spark, "output")
+                _log.info("outputs go to %s", self.out_dir)
+        return filesystem.join(self.out_dir, *names)
 
     def store(self, **results: DataFrame) -> list[DataFrame]:
         """Replace several stored results side by side, and return them as stored."""
@@ -127,7 +145,7 @@ class Job:
         """Log figures, and keep them as a line of JSON in the folder `reports/<topic>`."""
         _log.info("%s: %s", topic, figures)
         line = json.dumps({"reported_at": datetime.now(UTC).isoformat(), **figures})
-        path = filesystem.join(self.out_dir, "reports", topic, f"{uuid.uuid4().hex}.json")
+        path = self.out_path("reports", topic, f"{uuid.uuid4().hex}.json")
         filesystem.create_file(self.spark, path, line + "\n")
 
     def _holds(self, name: str, file_format: str) -> bool:

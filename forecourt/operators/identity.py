@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
-from forecourt.operators import ordering
+from forecourt.functions.draws import content_digest
 
 _COPIES_PER_BLOCK = 10_000
 
 
 def with_listing_ids(ads: DataFrame) -> DataFrame:
-    """Number the ads from 1 as `listing_id`, unless they have that column, which is then typed.
+    """Add `listing_id`, unless the ads have that column, which is then typed.
 
-    The numbers depend on the table's contents alone, so a split on them survives any reordering
-    of the rows and any retry of a task.
+    An id is 64 bits of a digest of the ad and of its number among equal ads. So it needs no sort,
+    and survives any reordering, any retry of a task and the arrival of other ads. Among a billion
+    ads, the chance that any two share an id is under 3%.
     """
     if "listing_id" in ads.columns:
         return ads.withColumn("listing_id", F.col("listing_id").cast("bigint"))
-    columns = [named(name) for name in ads.columns]
-    copies, first = F.col("copies"), F.col("first")
-    counts = ads.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    distinct = counts.select(F.struct(*columns).alias("ad"), F.col("_copies").alias("copies"))
-    # Copies are dealt out again in blocks, so that no task gets all copies of an ad.
-    blocks = (
-        ordering.running_totals(distinct, [], ["ad"], copies)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition("before", "first")
-    )
+    copies, first = F.col("count"), F.col("first")
+    counts = ads.groupBy(F.struct(*map(named, ads.columns)).alias("ad")).count()
+    firsts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))
+    blocks = counts.withColumn("first", F.explode(firsts))
+    # A flood of copies is dealt out again in blocks, so that no task has to restore all of them.
+    blocks = blocks.where(first == 1).union(blocks.where(first > 1).repartition("ad", "first"))
     copy = F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, copies)))
-    listing_id = (F.col("before") + F.col("copy")).alias("listing_id")
+    digest = content_digest(F.col("copy"), *(F.col("ad")[name] for name in ads.columns))
+    listing_id = F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint").alias("listing_id")
     return blocks.withColumn("copy", copy).select(listing_id, "ad.*")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning
@@ -10,31 +10,23 @@ from forecourt.operators.cleaning import REASON, RULES
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import csv_files
-from forecourt.storage.scratch import checkpoint, stage
+from forecourt.sources.tables import ColumnMap
+from forecourt.storage.scratch import stage
 
 ACCEPTED = "accepted"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """What became of a set of exports."""
+    """What became of a set of exports.
+
+    `counts` has the files by outcome, and for the accepted ones the records read, dropped and kept.
+    """
 
     verdicts: DataFrame
     listings: DataFrame
     refused_files: DataFrame
-
-    def counts(self) -> dict[str, int]:
-        """Files by outcome, and for the accepted ones the records read, dropped and kept."""
-        accepted = F.col("verdict") == ACCEPTED
-        totals = self.verdicts.agg(
-            F.count_if(accepted).alias("files_accepted"),
-            F.count_if(~accepted).alias("files_refused"),
-            *(
-                F.coalesce(F.sum(F.when(accepted, F.col(name))), F.lit(0)).alias(name)
-                for name in ("records", *RULES, "loaded_rows")
-            ),
-        )
-        return totals.collect()[0].asDict()
+    counts: dict[str, int]
 
 
 def check_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,22 +38,38 @@ def check_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return _verdicts(_judged_records(files, settings))
 
 
-def take_in(files: DataFrame, settings: Settings = DEFAULTS) -> Intake:
-    """Parse every file once; clean the accepted files and set the others aside with their text."""
-    records = stage(cleaning.typed(_judged_records(files, settings), settings))
-    verdicts = checkpoint(_verdicts(records))
-    reasons = verdicts.select("file_id", "verdict", "missing_columns", "first_bad_record")
-    refused = Lookup.measured(reasons.where(F.col("verdict") != ACCEPTED))
+def take_in(
+    files: DataFrame, settings: Settings = DEFAULTS, headers: ColumnMap | None = None
+) -> Intake:
+    """Parse every file once; clean the accepted files and set the others aside with their text.
+
+    `headers` gives the accepted names of all six ad fields, if they are not the marketplace's.
+    """
+    records = stage(cleaning.typed(_judged_records(files, settings, headers), settings))
+    counts = _counts()
+    verdicts, figures = Lookup.observed(_verdicts(records), *(counts[n].alias(n) for n in counts))
+    reasons = verdicts.table.select("file_id", "verdict", "missing_columns", "first_bad_record")
+    refused = verdicts.narrowed_to(reasons.where(F.col("verdict") != ACCEPTED))
     usable = csv_files.only_records(records).where(F.col(REASON).isNull()).drop(REASON)
     return Intake(
-        verdicts=verdicts,
+        verdicts=verdicts.table,
         listings=refused.join_to(usable, ["file_id"], "anti"),
         refused_files=refused.join_to(files, ["file_id"], "inner"),
+        counts={name: figures[name] or 0 for name in counts},
     )
 
 
-def _judged_records(files: DataFrame, settings: Settings) -> DataFrame:
-    return cleaning.judge(csv_files.split_records(files, csv_files.LISTING_HEADERS), settings)
+def _counts() -> dict[str, Column]:
+    accepted = F.col("verdict") == ACCEPTED
+    sums = {n: F.sum(F.when(accepted, F.col(n))) for n in ("records", *RULES, "loaded_rows")}
+    return {"files_accepted": F.count_if(accepted), "files_refused": F.count_if(~accepted), **sums}
+
+
+def _judged_records(
+    files: DataFrame, settings: Settings, headers: ColumnMap | None = None
+) -> DataFrame:
+    records = csv_files.split_records(files, headers or csv_files.LISTING_HEADERS)
+    return cleaning.judge(records, settings)
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

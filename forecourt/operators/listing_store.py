@@ -60,7 +60,7 @@ class ListingStore:
         if len(self._table.parts()) > self._rewrite_after:
             self._table.replace(_overlay(self._current(), versions), tag)
         else:
-            self._table.append(versions, tag)
+            self._table.append(versions, tag, compact=False)
 
     def _current(self) -> DataFrame:
         parts = self._table.parts()

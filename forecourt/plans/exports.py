@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.operators import intake
+from forecourt.operators.lookup import Lookup
 from forecourt.sources import csv_files
+from forecourt.storage.scratch import observing, stage
 
 
 def read_listing_files(
@@ -57,9 +59,8 @@ def load_exports(job: Job) -> tuple[DataFrame, dict[str, int]]:
     """Clean, store and report the marketplace's exports; give the listings and the counts."""
     taken = intake.take_in(job.files("listing_files"), job.settings)
     listings, _ = job.store(clean_file_listings=taken.listings, refused_files=taken.refused_files)
-    counts = taken.counts()
-    job.report("file_cleaning", **counts)
-    return listings, counts
+    job.report("file_cleaning", **taken.counts)
+    return listings, taken.counts
 
 
 def trusted_records(job: Job) -> DataFrame:
@@ -72,8 +73,10 @@ def _read_feed(
     job: Job, feed: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     files = job.files(feed)
-    inspected = csv_files.inspect_files(files, required)
-    unreadable = inspected.where(F.col("problem").isNotNull()).drop("lines")
-    stored = job.output(f"unreadable_{feed}").replace(unreadable)
-    job.report(f"unreadable_{feed}", files=stored.count())
-    return csv_files.only_records(csv_files.split_records(files, required, optional))
+    parsed = csv_files.split_records(files, required, optional)
+    records, figures = observing(stage, parsed, F.count("problem").alias("files"))
+    problems = records.where(F.isnotnull("problem")).select("file_id", "problem", "missing_columns")
+    unreadable = Lookup.of(problems).join_to(files, ["file_id"], "inner", skewed=False)
+    job.output(f"unreadable_{feed}").replace(unreadable)
+    job.report(f"unreadable_{feed}", **figures)
+    return csv_files.only_records(records)

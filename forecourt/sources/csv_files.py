@@ -5,14 +5,14 @@ broken. Here a file is one row, (`file_id`, `csv_text`), and built-in functions
 records. Spark limits a value to 2 GB; for larger files use `forecourt.sources.csv_table`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions import parsing
-from forecourt.functions.columns import evaluated_once, first_true
+from forecourt.functions.columns import all_true, evaluated_once, first_true
+from forecourt.sources.tables import ColumnMap
 
 # Header names, exactly as the feeds spell them. A column is named after its header in lower case.
 LISTING_HEADERS = ("name", "company", "year", "Price", "kms_driven", "fuel_type")
@@ -56,23 +56,7 @@ _FIELD = rf'(?:"{_QUOTED}"|(?!")){_PLAIN}'
 _NEXT_LINE = r"\G(?:\r?\n)*+(?!\z)"
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `*.csv` files of a folder as `file_id`, `file_name` and `csv_text`.
-
-    A file named by a number, such as `17.csv`, has that id; any other has a hash of its name.
-    Spark does not list files of zero bytes.
-    """
-    files = reader.option("pathGlobFilter", "*.[cC][sS][vV]").text(folder, wholetext=True)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    number = parsing.unsigned_number(F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.csv\z", 1))
-    return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("file_id"),
-        name.alias("file_name"),
-        F.col("value").alias("csv_text"),
-    )
-
-
-def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
+def inspect_files(files: DataFrame, required: Sequence[str] | ColumnMap) -> DataFrame:
     """Add each file's `header`, non-empty `lines`, `missing_columns` and, if any, its `problem`.
 
     The problem is `malformed` for an unclosed quote or a record wider than the header, and else
@@ -87,14 +71,15 @@ def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
         (F.size("header") - 1).cast("string"),
         F.lit(r"}+)(?:\r?\n|\z)|(?s:.++))"),
     )
-    absent = F.array_except(F.lit(sorted(required)), "header")
+    wanted = sorted(_accepted_names(required).values())
+    absent = all_true({" or ".join(names): _place(names).isNull() for names in wanted})
     problem = first_true(
         {"malformed": F.array_contains("lines", ""), "missing_columns": F.size(absent) > 0}
     )
     missing = F.when(F.col("problem") == "missing_columns", absent).otherwise(F.array())
     return (
         files.withColumn("csv_text", text)
-        .withColumn("header", evaluated_once(F.transform(_fields(first_line), _unquoted)))
+        .withColumn("header", evaluated_once(F.transform(fields(first_line), _unquoted)))
         .withColumn("lines", evaluated_once(F.regexp_extract_all("csv_text", line_or_rest, 1)))
         .withColumn("problem", problem)
         .withColumn("missing_columns", missing)
@@ -102,7 +87,7 @@ def inspect_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def split_records(
-    files: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
+    files: DataFrame, required: Sequence[str] | ColumnMap, optional: Sequence[str] = ()
 ) -> DataFrame:
     """One row per record: its file's `problem`, its `record_no` from 1, and the named fields.
 
@@ -118,8 +103,8 @@ def split_records(
     if partitions < cores:
         files = files.repartition(cores, "file_id")
 
-    headers = {name.lower(): name for name in (*required, *optional)}
-    places = {c: F.array_position("header", name).cast("int") - 1 for c, name in headers.items()}
+    headers = _accepted_names(required) | _accepted_names(optional)
+    places = {column: _place(names) for column, names in headers.items()}
     body = F.when(F.col("problem").isNull(), F.slice("lines", 2, F.size("lines")))
     lines = (
         inspect_files(files, required)
@@ -129,7 +114,7 @@ def split_records(
     if lopsided:
         lines = lines.repartition(cores, "file_id", "index")
     return (
-        lines.withColumn("fields", _fields(F.col("line")))
+        lines.withColumn("fields", fields(F.col("line")))
         .withColumns({column: _unquoted(F.get("fields", F.col(column))) for column in places})
         .select(
             *_FILE_COLUMNS,
@@ -155,17 +140,30 @@ def with_trusted_types(records: DataFrame) -> DataFrame:
     return records.withColumns({name: parsing.signed_number(F.col(name)) for name in numbers})
 
 
+def fields(line: Column) -> Column:
+    """The fields of one record as they are written, quotes included."""
+    after_comma = rf',((?:"{_QUOTED}")?+[^,]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)
+
+
+def _accepted_names(headers: Sequence[str] | ColumnMap) -> dict[str, list[str]]:
+    if isinstance(headers, Mapping):
+        return {column: list(names) for column, names in headers.items()}
+    return {name.lower(): [name] for name in headers}
+
+
+def _place(names: Sequence[str]) -> Column:
+    """Where the header has the first of the names that it has at all, from 0; else null."""
+    places = (F.nullifzero(F.array_position("header", name)) for name in names)
+    return F.coalesce(*places).cast("int") - 1
+
+
 def _has_outsized_file(files: DataFrame, cores: int) -> bool:
     size = F.octet_length("csv_text")
     largest, total = files.agg(F.max(size), F.sum(size)).collect()[0]
     return largest is not None and largest > max(total / cores, _SMALL_FILE_BYTES)
 
 
-def _fields(line: Column) -> Column:
-    after_comma = rf',((?:"{_QUOTED}")?+[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(after_comma), 1)
-
-
 def _unquoted(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"(.*)', group) for group in (1, 2))
     content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

@@ -1,37 +1,66 @@
-"""CSV tables of any size with one column order, read in parallel by Spark's own reader."""
+"""CSV tables of any size with one column order, read in parallel by Spark's own reader.
+
+A value never lands in the wrong column unnoticed. A file with another column order, a record with
+more fields than the header, and a quoted line break without `multi_line` each stop the job when
+they are read. For feeds in which single files may be unfit, use `forecourt.sources.csv_files`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from forecourt.functions.columns import named
+from forecourt.functions.columns import first_true, named, unused_name
 from forecourt.sources import csv_files
-from forecourt.sources.tables import require_columns
+from forecourt.sources.tables import ColumnMap, require_columns, with_own_names
 
-# What Spark and other tools call an exported row index whose header is empty.
+# Spark reads an empty field as this text, in the header too. Only under that name can it check an
+# empty header, such as that of an exported row index.
+_EMPTY = "#N/A"
 _INDEX_COLUMNS = ("_c0", "Unnamed: 0")
 
 
-def read_listings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_listings(
+    spark: SparkSession, path: str, *, multi_line: bool = False, column_map: ColumnMap | None = None
+) -> DataFrame:
     """Raw ads as text columns, bound by header name, with missing values as nulls.
 
     Set `multi_line` if quoted fields hold line breaks. Each file is then read by a single task.
     """
-    ads = _read_text_columns(spark, path, multi_line)
+    ads = with_own_names(_read_text_columns(spark, path, multi_line), column_map, path)
     require_columns(ads, csv_files.LISTING_HEADERS, path)
     return ads.withColumnRenamed("Price", "price")
 
 
-def read_trusted_listings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_trusted_listings(
+    spark: SparkSession, path: str, *, multi_line: bool = False, column_map: ColumnMap | None = None
+) -> DataFrame:
     """The vendor's clean listings with typed numbers and without their exported row index."""
-    listings = _read_text_columns(spark, path, multi_line).drop(*_INDEX_COLUMNS)
+    listings = with_own_names(_read_text_columns(spark, path, multi_line), column_map, path)
     require_columns(listings, csv_files.TRUSTED_HEADERS, path)
-    return csv_files.with_trusted_types(listings.withColumnRenamed("Price", "price"))
+    listings = listings.drop(*_INDEX_COLUMNS).withColumnRenamed("Price", "price")
+    return csv_files.with_trusted_types(listings)
 
 
 def _read_text_columns(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
-    schema = reader.csv(path).schema
-    # Unless the schema is enforced, a file with another column order fails instead of swapping
-    # columns. Spark cannot make that check against a header with an empty name.
-    unnamed = any(name == f"_c{place}" for place, name in enumerate(schema.names))
-    table = reader.csv(path, schema=schema, enforceSchema=unnamed)
-    return table.select(*(csv_files.null_if_missing(named(c)).alias(c) for c in table.columns))
+    reader = spark.read.options(escape='"', multiLine=multi_line, nullValue=_EMPTY, header=True)
+    unchecked = reader.csv(path)
+    names, odd = unchecked.columns, unused_name("odd_record", unchecked)
+    headers = [_EMPTY if name == f"_c{place}" else name for place, name in enumerate(names)]
+    schema = StructType([StructField(name, StringType()) for name in (*headers, odd)])
+    checking = {"enforceSchema": False, "columnNameOfCorruptRecord": odd, "emptyValue": _EMPTY}
+    table = reader.csv(path, schema, **checking).toDF(*names, odd)
+
+    # Spark gives the text of a record with too few or too many fields. A short one is just padded.
+    too_wide = named(names[-1]).isNotNull() | (F.size(csv_files.fields(F.col(odd))) > len(names))
+    cut = (F.regexp_count(odd, F.lit('"')) % 2 == 1) & F.lit(not multi_line)
+    fault = first_true(
+        {
+            "A quoted field holds a line break; set multi_line_csv": cut,
+            "A record has more fields than the header": F.isnotnull(odd) & too_wide,
+        }
+    )
+    # Spark counts fields only if all columns are read, which naming them here brings about.
+    record = F.concat_ws(",", *map(named, names))
+    error = F.raise_error(F.format_string("%s. In %s: %s", fault, F.lit(path), record))
+    checked = table.where(F.when(fault.isNotNull(), error).otherwise(True))
+    return checked.select(*(csv_files.null_if_missing(named(name)).alias(name) for name in names))

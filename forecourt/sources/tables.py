@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import MissingColumnsError, SetupError
-from forecourt.functions.columns import constant
+from forecourt.functions.columns import constant, named
 from forecourt.storage import filesystem
 
+# For some of the library's column names, the names that a source may use in their place.
+ColumnMap = Mapping[str, Sequence[str]]
+
 AD_FIELDS = ("name", "company", "year", "price", "kms_driven", "fuel_type")
 CAR_FIELDS = ("company", "model", "year", "kms_driven", "fuel_type")
 
@@ -31,6 +34,7 @@ SCHEMAS = {
         "year": "bigint",
         "price": "bigint",
         "kms_driven": "bigint",
+        "fuel_type": "string",
     },
     "valuation_requests": {
         "request_id": "bigint",
@@ -60,7 +64,12 @@ SCHEMAS = {
 }
 
 # Columns that only some jobs read, so a table without them is still usable.
-_OPTIONAL = ("posted_at", "exported_at")
+_OPTIONAL = {
+    "raw_listings": "posted_at",
+    "listing_files": "exported_at",
+    "trusted_files": "exported_at",
+    "trusted_listings": "fuel_type",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,23 +77,52 @@ def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns, after checking that the required ones are there."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, column_map: ColumnMap | None = None
+) -> DataFrame:
+    """A table with all its columns, after checking that any required ones are there."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise SetupError(f"There is no table {name} at {path}")
-    table = spark.read.parquet(path)
-    require_columns(table, (column for column in SCHEMAS[name] if column not in _OPTIONAL), name)
+    table = with_own_names(spark.read.parquet(path), column_map, name)
+    require_columns(table, (c for c in SCHEMAS.get(name, ()) if c != _OPTIONAL.get(name)), name)
     return table
 
 
+def with_own_names(table: DataFrame, column_map: ColumnMap | None, what: str) -> DataFrame:
+    """Rename to each mapped name the first of its listed columns that the table has, by exact case.
+
+    A column that has a mapped name already but was not chosen is left out.
+    """
+    if not column_map:
+        return table
+    chosen = {own: [n for n in column_map[own] if n in table.columns][:1] for own in column_map}
+    if missing := [" or ".join(column_map[own]) for own in chosen if not chosen[own]]:
+        raise MissingColumnsError(what, missing)
+    columns = []
+    for name in table.columns:
+        renamed = [named(name).alias(own) for own in chosen if chosen[own] == [name]]
+        columns += renamed or ([] if name.lower() in chosen else [named(name)])
+    return table.select(*columns)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    options: Mapping[str, str],
+    column_map: ColumnMap | None = None,
 ) -> DataFrame:
-    """A table's files as a stream with the declared schema; files added later are picked up."""
+    """A table's files as a stream; files added later are picked up.
+
+    With a column map the stream has the columns of the files so far, so it needs a first one.
+    """
+    declared = ddl(SCHEMAS[name])
+    schema = spark.read.parquet(table_path(data_dir, name)).schema if column_map else declared
     # A file stream takes a folder or a pattern but not a file, and a pattern covers both layouts.
     pattern = filesystem.join(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(ddl(SCHEMAS[name])).options(**options).parquet(pattern)
+    rows = spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return with_own_names(rows, column_map, name)
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None:

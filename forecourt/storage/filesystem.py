@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,12 +30,28 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     return path.startswith(join(system.makeQualified(location).toString(), ""))
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str, start: int = 0) -> list[str]:
-    """The sorted names in a folder that match a glob pattern, from index `start` as in a slice."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, location = _resolve(spark, join(literal_folder, pattern))
-    entries = system.globStatus(location) or []
-    return [entries[index].getPath().getName() for index in range(len(entries))[start:]]
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
+    return [entry.getPath().getName() for entry in _glob(spark, folder, pattern)]
+
+
+def list_empty(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files of zero bytes that match a glob pattern."""
+    entries = _glob(spark, folder, pattern)
+    return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new, unused name."""
+    settings = spark._jsc.hadoopConfiguration()
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, settings)
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -67,6 +84,18 @@ def remove_early(spark: SparkSession, own_folder: str) -> None:
         system.delete(location, True)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has created under a name of its own making."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Iterable[JavaObject]:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, join(literal_folder, pattern))
+    return system.globStatus(location) or []
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -40,6 +40,14 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_folder(spark), f"forecourt-{purpose}", uuid.uuid4().hex)
 
 
+def own_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = fresh_path(spark, purpose)
+    filesystem.create_folder(spark, folder)
+    filesystem.remove_at_exit(spark, folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. Suits aggregates that are read back whole."""
     # Spark gives up a checkpoint's files only when it happens to collect its garbage.
@@ -55,11 +63,11 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     The table gets a folder of its own, which is removed again when the application ends.
     """
     spark = rows.sparkSession
-    own_folder = fresh_path(spark, "staged")
-    rows.write.parquet(own_folder, compression=compression)
-    filesystem.remove_at_exit(spark, own_folder)
-    _staged_in_block.get([]).append(own_folder)
-    return spark.read.schema(rows.schema).parquet(own_folder)
+    folder = fresh_path(spark, "staged")
+    rows.write.parquet(folder, compression=compression)
+    filesystem.remove_at_exit(spark, folder)
+    _staged_in_block.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def observing(

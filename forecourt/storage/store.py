@@ -1,8 +1,8 @@
 """Outputs that change in one step, so that no reader ever sees half a write.
 
 Each write goes to a new subfolder and counts only once an empty marker of the same name appears
-in `_commits`. A job that dies leaves the previous contents in force. Nothing is deleted here:
-superseded subfolders stay until their owner expires them.
+in `_commits/<its number>`. A job that dies leaves the previous contents in force. Markers are
+looked up by number and never listed, so a write costs no more after a million others.
 """
 
 import uuid
@@ -17,22 +17,25 @@ from forecourt.concurrency import together
 from forecourt.errors import SetupError
 from forecourt.storage import filesystem
 
-_REPLACE, _APPEND = "replace", "append"
 _UNTAGGED = "run"
-_NUMBER_DIGITS, _ATTEMPT_DIGITS = 10, 12
+_NUMBER_DIGITS = 10
+# A retry concerns the latest write, so a tag is looked for among this many only.
+_RECENT_WRITES = 4
+# This many appended parts of similar size are merged into one.
+_PARTS_PER_MERGE = 16
 
 
 class _Commit(NamedTuple):
-    """The parts of a marker's name. The defaults make a pattern that matches every marker."""
+    """A write. It stands in for all writes from number `since` up to its own."""
 
-    number: str = "[0-9]" * _NUMBER_DIGITS
-    mode: str = "*"
-    attempt: str = "?" * _ATTEMPT_DIGITS
-    tag: str = "*"
+    number: int
+    since: int
+    attempt: str
+    tag: str
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return f"{self.number:0{_NUMBER_DIGITS}}-{self.since}-{self.attempt}-{self.tag}"
 
 
 class StoredFolder:
@@ -41,51 +44,79 @@ class StoredFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._markers = filesystem.join(path, "_commits")
+        self._newest_seen = 0
+        self._own_parts: set[str] = set()
 
     def parts(self) -> list[str]:
-        """The subfolders in force: the last replacement, then everything appended to it."""
-        parts: list[str] = []
-        superseded = max(self._last_number(_Commit(mode=_REPLACE)) - 1, 0)
-        for commit in self._commits(_Commit(), start=superseded):
-            if commit.mode == _REPLACE:
-                parts.clear()
-            parts.append(filesystem.join(self.path, commit.name))
-        return parts
+        """The subfolders in force, oldest first."""
+        return [self._part(commit) for commit in self._in_force(self._last_number())]
 
     def superseded(self) -> list[str]:
-        """The subfolders, finished or not, that are older than everything in force."""
-        in_force_from = self._last_number(_Commit(mode=_REPLACE))
-        names = filesystem.list_names(self.spark, self.path, _Commit().name)
-        older = (name for name in names if int(name[:_NUMBER_DIGITS]) < in_force_from)
-        return [filesystem.join(self.path, name) for name in older]
+        """The subfolders of earlier writes, finished or not, that their owner may expire."""
+        last, in_force = self._last_number(), self.parts()
+        names = filesystem.list_names(self.spark, self.path, "[0-9]" * _NUMBER_DIGITS + "-*")
+        earlier = (filesystem.join(self.path, n) for n in names if int(n[:_NUMBER_DIGITS]) <= last)
+        return [part for part in earlier if part not in in_force]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._last_number(_Commit()) > 0
+        return self._commit(1) is not None
 
     def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag has finished, so that a retry can skip it."""
-        return tag is not None and self._last_number(_Commit(tag=tag)) > 0
+        """Whether one of the latest writes had this tag, so that a retry can skip it."""
+        last = self._last_number() if tag is not None else 0
+        return any(self._commit(n).tag == tag for n in range(last, 0, -1)[:_RECENT_WRITES])
 
     @contextmanager
-    def writing(self, *, append: bool = False, tag: str | None = None) -> Iterator[str]:
-        """Yield a new subfolder to fill, and put it in force if the block ends without error."""
-        commit = _Commit(
-            number=str(self._last_number(_Commit()) + 1).zfill(_NUMBER_DIGITS),
-            mode=_APPEND if append else _REPLACE,
-            attempt=uuid.uuid4().hex[:_ATTEMPT_DIGITS],
-            tag=tag or _UNTAGGED,
-        )
-        yield filesystem.join(self.path, commit.name)
-        filesystem.create_file(self.spark, filesystem.join(self._markers, commit.name))
-
-    def _last_number(self, like: _Commit) -> int:
-        return max((int(commit.number) for commit in self._commits(like, start=-1)), default=0)
-
-    def _commits(self, like: _Commit, start: int) -> list[_Commit]:
-        names = filesystem.list_names(self.spark, self._markers, like.name, start)
-        return [_Commit(*name.split("-", 3)) for name in names]
+    def writing(self, *, since: int = 1, tag: str | None = None) -> Iterator[str]:
+        """Yield a new subfolder to fill, and put it in force if the block ends without error.
+
+        It takes the place of the writes from number `since` on: by default, of all.
+        """
+        commit = _Commit(self._last_number() + 1, since, uuid.uuid4().hex[:12], tag or _UNTAGGED)
+        yield self._part(commit)
+        filesystem.create_file(self.spark, filesystem.join(self._slot(commit.number), commit.name))
+        self._own_parts.add(self._part(commit))
+
+    def expire_own(self) -> None:
+        """Remove the subfolders that this very object wrote and that are long out of force.
+
+        What the latest write replaced stays, so that a reader who started before it can finish.
+        """
+        last = self._last_number()
+        needed = {self._part(commit) for at in (last, last - 1) for commit in self._in_force(at)}
+        for own_part in self._own_parts - needed:
+            filesystem.remove(self.spark, own_part)
+        self._own_parts &= needed
+
+    def _in_force(self, last: int) -> list[_Commit]:
+        commits = []
+        while last > 0:
+            commits.insert(0, self._commit(last))
+            last = commits[0].since - 1
+        return commits
+
+    def _last_number(self) -> int:
+        """Writes are numbered without gaps, so growing and then shrinking steps find the last."""
+        last, step = self._newest_seen, 1
+        while self._commit(last + step):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step if self._commit(last + step) else 0
+        self._newest_seen = last
+        return last
+
+    def _commit(self, number: int) -> _Commit | None:
+        for name in filesystem.list_names(self.spark, self._slot(number), "[0-9]*"):
+            _, since, attempt, tag = name.split("-", 3)
+            return _Commit(number, int(since), attempt, tag)
+        return None
+
+    def _slot(self, number: int) -> str:
+        return filesystem.join(self.path, "_commits", str(number))
+
+    def _part(self, commit: _Commit) -> str:
+        return filesystem.join(self.path, commit.name)
 
 
 class StoredTable(StoredFolder):
@@ -104,11 +135,23 @@ class StoredTable(StoredFolder):
             rows.write.parquet(part)
         return self.spark.read.schema(rows.schema).parquet(part)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`, unless a write with the same tag has already finished."""
-        if not self.has(tag):
-            with self.writing(append=True, tag=tag) as part:
-                rows.write.parquet(part)
+    def append(self, rows: DataFrame, tag: str | None = None, *, compact: bool = True) -> None:
+        """Add `rows`, unless a write with the same tag has just finished.
+
+        With `compact`, every 16th write takes in the 15 before it, every 256th the 255 before it,
+        and so on. So the parts stay few, and each row is rewritten only a few times.
+        """
+        if self.has(tag):
+            return
+        number, span = self._last_number() + 1, 1
+        while compact and number % (span * _PARTS_PER_MERGE) == 0:
+            span *= _PARTS_PER_MERGE
+        earlier = self._in_force(number - 1) if span > 1 else []
+        merged = [commit for commit in earlier if commit.since > number - span]
+        if merged:
+            rows = self.spark.read.parquet(*map(self._part, merged)).unionByName(rows)
+        with self.writing(since=merged[0].since if merged else number, tag=tag) as part:
+            rows.write.parquet(part)
 
 
 def write_tables(spark: SparkSession, by_path: Mapping[str, DataFrame]) -> None:

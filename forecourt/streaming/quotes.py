@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models import model_store, scoring
-from forecourt.storage import filesystem
 from forecourt.storage.scratch import checkpoint
 from forecourt.streaming.runner import StreamJob, StreamOptions, first_deliveries
 
@@ -22,7 +21,7 @@ def score_requests_stream(
     model = job.current_model()
     scored = scoring.score_requests(job.stream("valuation_requests"), model, job.settings)
     answers = scored.select("request_id", *scoring.ANSWER_COLUMNS)
-    path = filesystem.join(job.out_dir, "streamed_answers")
+    path = job.out_path("streamed_answers")
     job.run("streamed_answers", answers.writeStream.format("parquet").option("path", path))
     return spark.read.schema(answers.schema).parquet(path)
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from forecourt.functions.columns import unused_name
 from forecourt.job import Job, JobOptions
-from forecourt.sources import csv_files, tables
-from forecourt.storage import filesystem, scratch
+from forecourt.sources import tables
+from forecourt.sources.csv_folder import CsvFolder
+from forecourt.storage import scratch
 
 # Keeps state on the executors' disks instead of their heaps, and saves only what changed.
 _LARGE_STATE = {
@@ -21,6 +23,7 @@ _LARGE_STATE = {
 }
 _BYTES_PER_BATCH = 256 * 2**30
 _MIN_STATE_PARTITIONS = 8
+_LANES = 1024
 
 
 class StreamOptions(JobOptions, total=False):
@@ -43,6 +46,7 @@ class StreamJob(Job):
 
     poll_every: str | None = None
     files_per_batch: int | None = None
+    _folders: list[CsvFolder] = field(default_factory=list, init=False)
 
     def stream(self, name: str) -> DataFrame:
         """An input table, or the CSV folder given in its place, as a stream."""
@@ -52,14 +56,16 @@ class StreamJob(Job):
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
         else:
             options["maxBytesPerTrigger"] = str(_BYTES_PER_BATCH)
-        folder = (self.csv_folders or {}).get(name)
-        if folder:
-            return csv_files.read_folder(self.spark.readStream.options(**options), str(folder))
-        return tables.stream_table(self.spark, self.data_dir, name, options)
+        if path := (self.csv_folders or {}).get(name):
+            folder = CsvFolder(self.spark, str(path), self.out_path("progress", "stand_ins", name))
+            self._folders.append(folder)
+            return folder.read(self.spark.readStream.options(**options))
+        column_map = (self.column_maps or {}).get(name)
+        return tables.stream_table(self.spark, self.data_dir, name, options, column_map)
 
     def run(self, name: str, writer: DataStreamWriter, *, large_state: bool = False) -> None:
         """Start or resume a stream and wait until it ends."""
-        progress = filesystem.join(self.out_dir, "progress", name)
+        progress = self.out_path("progress", name)
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         # State partitions are never merged, and each costs time in every micro-batch.
         cores = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
@@ -85,7 +91,7 @@ class StreamJob(Job):
         """
 
         def handle_and_tidy(batch: DataFrame, number: int) -> None:
-            with scratch.staged_until_done(self.spark):
+            with self._tidied_up():
                 handle(batch, f"{name}.{number}")
 
         self.run(name, rows.writeStream.foreachBatch(handle_and_tidy), large_state=large_state)
@@ -104,25 +110,33 @@ class StreamJob(Job):
         table = self.output(name)
 
         def store(batch: DataFrame, _: int) -> None:
-            table.replace(finish(batch))
+            with self._tidied_up():
+                table.replace(finish(batch))
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(store)
         self.run(name, writer, large_state=large_state)
         return table.read() if table.exists() else table.replace(finish(_no_rows_like(totals)))
 
+    @contextmanager
+    def _tidied_up(self) -> Iterator[None]:
+        """Let a micro-batch leave nothing behind but its results."""
+        with scratch.staged_until_done(self.spark):
+            yield
+        for table in self._outputs.values():
+            table.expire_own()
+        for folder in self._folders:
+            folder.refresh()
+
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """One row per `key`, however far apart its identical deliveries are. Run with large state.
 
-    Spark sends all deliveries of a key to one task. Each Arrow batch is thinned first, so that a
-    flood of copies is reduced before the shuffle.
+    Spark sends all deliveries of a key to one task. So they are first thinned in several lanes,
+    which splits a flood of copies and lets only one per lane through.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.column(key).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    lane = unused_name("lane", rows)
+    thinned = rows.withColumn(lane, F.spark_partition_id() % _LANES).dropDuplicates([key, lane])
+    return thinned.drop(lane).dropDuplicates([key])
 
 
 def _no_rows_like(rows: DataFrame) -> DataFrame:

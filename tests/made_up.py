@@ -208,7 +208,7 @@ def _trusted(dice: random.Random) -> list[dict]:
         return int(digits) if digits.isascii() and digits.isdigit() and len(digits) < 19 else None
 
     return [
-        {"company": row["company"], **{f: number(row[f]) for f in ("year", "price", "kms_driven")}}
+        row | {field: number(row[field]) for field in ("year", "price", "kms_driven")}
         for row in ads(900)
         for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))
     ]

@@ -15,7 +15,16 @@ from forecourt.plans.training import train_price_model
 from forecourt.sources import csv_files, csv_table
 from forecourt.sources.tables import AD_FIELDS
 from tests import made_up
-from tests.helpers import assert_same_table, column, frame, physical_plan, records, reports, stored
+from tests.helpers import (
+    assert_same_table,
+    by_sql,
+    column,
+    frame,
+    physical_plan,
+    records,
+    reports,
+    stored,
+)
 from tests.made_up import ad, as_csv
 
 
@@ -94,15 +103,32 @@ def test_a_folder_of_files_reads_like_their_table(spark, market_dir, tmp_path):
     for file in made_up.market()["listing_files"]:
         (folder / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
     (folder / "broken export.csv").write_text('"')
+    (folder / "_hidden.csv").write_text(as_csv([ad()]))
+    (folder / ".empty.CSV").touch()
     (folder / "notes.txt").write_text(as_csv([ad()]))
 
     options = {"csv_folders": {"listing_files": folder}, "out_dir": tmp_path}
     from_folder = exports.read_listing_files(spark, "unused", **options)
     from_table = exports.read_listing_files(spark, market_dir)
-    assert set(from_folder.collect()) == set(from_table.collect())
+    (hidden,) = set(from_folder.collect()) ^ set(from_table.collect())
+    assert hidden.name == ad()["name"]
     unreadable = stored(spark, tmp_path, "unreadable_listing_files")
     problems = column(unreadable, "problem", by="file_name")
     assert problems["broken export.csv"] == "malformed" and problems["9.csv"] == "missing_columns"
+    assert problems[".empty.CSV"] == problems["11.csv"] == "missing_columns"
+    assert reports(tmp_path, "unreadable_listing_files") == [{"files": len(problems)}]
+
+    verdicts = exports.check_listing_files(spark, "unused", **options)
+    expected = by_sql(market_dir, "check_listing_files")
+    assert verdicts.count() == len(expected) + 3
+    assert_same_table(verdicts.where("file_id BETWEEN 1 AND 99"), expected)
+
+
+def test_unreadable_vendor_files_are_kept(spark, market_dir, tmp_path):
+    exports.read_trusted_files(spark, market_dir, out_dir=tmp_path)
+    unreadable = stored(spark, tmp_path, "unreadable_trusted_files")
+    kept = column(unreadable, "missing_columns", by="file_id")
+    assert kept == {3: ["Price"], 4: sorted(csv_files.TRUSTED_HEADERS)}
 
 
 def test_a_large_table_is_bound_by_header_name(spark, tmp_path):
@@ -124,10 +150,43 @@ def test_the_vendors_row_index_is_dropped(spark, tmp_path, index_header):
         csv_table.read_listings(spark, str(path))
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_with_different_column_orders_are_refused(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text(",company,year,Price,kms_driven\n0,A,2014,800000,5\n")
+    (tmp_path / "b.csv").write_text('"",company,year,Price,kms_driven\n0,A,2014,800000,5\n')
+    rows = csv_table.read_trusted_listings(spark, str(tmp_path), multi_line=multi_line)
+    assert rows.collect() == [("A", 2014, 800_000, 5)] * 2
+
+    (tmp_path / "c.csv").write_text(",company,Price,year,kms_driven\n0,A,800000,2014,5\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_table.read_trusted_listings(spark, str(tmp_path), multi_line=multi_line).collect()
+
+
+@pytest.mark.parametrize(
+    ("record", "multi_line", "message"),
+    [
+        ("A B,A,2015,3,15,000,40000 kms,Petrol", False, "more fields than the header"),
+        ("A B,A,2015,3,15,000,40000 kms,Petrol", True, "more fields than the header"),
+        ("A B,A,2015,3,15,,Petrol", True, "more fields than the header"),
+        ('"A\nB",A,2015,3,15,Petrol', False, "set multi_line_csv"),
+        ('A B,A,2015,3,15,"Pet\nrol"', False, "set multi_line_csv"),
+    ],
+)
+def test_a_record_never_spills_into_other_columns(spark, tmp_path, record, multi_line, message):
+    path = tmp_path / "ads.csv"
+    start = ",".join(csv_files.LISTING_HEADERS) + '\nshort,A\n16" rims,A,1,2,3,\n'
+    path.write_text(start)
+    assert csv_table.read_listings(spark, str(path), multi_line=multi_line).count() == 2
+    path.write_text(f"{start}{record}\n")
+    with pytest.raises(Exception, match=message):
+        csv_table.read_listings(spark, str(path), multi_line=multi_line).select("year").collect()
+
+
 def test_listing_ids_are_unique_and_ignore_the_layout(spark, at_any_size):
     rows = spark.range(25_000).selectExpr("if(id < 22000, null, id % 700) AS `a.b`", "'x' AS first")
     numbered = with_listing_ids(rows).orderBy("listing_id")
-    assert [row.listing_id for row in numbered.collect()] == list(range(1, 25_001))
+    assert len({row.listing_id for row in numbered.collect()} - {None}) == 25_000
+    assert "Sort " not in physical_plan(with_listing_ids(rows))
     assert_same_table(numbered.drop("listing_id"), rows.toArrow())
     assert_same_table(with_listing_ids(rows.repartition(3)), numbered.toArrow())
 

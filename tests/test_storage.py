@@ -7,11 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from forecourt.errors import SetupError
+from forecourt.job import Job
 from forecourt.operators import changes
 from forecourt.operators.listing_store import ListingStore
 from forecourt.plans.updates import merge_listing_updates
-from forecourt.storage import scratch
-from forecourt.storage.store import StoredTable
+from forecourt.storage import filesystem, scratch
+from forecourt.storage import store as store_module
+from forecourt.storage.store import StoredFolder, StoredTable
 from tests import made_up
 from tests.helpers import add_tables, assert_same_table, by_sql, column, frame, stored
 from tests.made_up import ad, update
@@ -36,6 +38,30 @@ def test_a_table_is_its_last_replacement_and_what_was_appended(spark, tmp_path):
     assert ids(spark.read.parquet(*table.superseded())) == [0, 1, 5]
 
 
+def test_parts_are_merged_and_only_the_writers_own_are_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "_PARTS_PER_MERGE", 2)
+    StoredTable(spark, tmp_path).replace(spark.range(1))
+    table, parts = StoredTable(spark, tmp_path), []
+    (foreign,) = table.parts()
+    for number in range(1, 9):
+        table.append(spark.range(number, number + 1, numPartitions=1), tag=f"batch.{number}")
+        table.expire_own()
+        parts.append(len(table.parts()))
+    assert parts == [1, 2, 1, 2, 2, 3, 1, 2] and ids(table.read()) == list(range(9))
+    assert table.superseded() == [foreign]
+
+
+def test_a_write_does_not_look_at_all_earlier_ones(spark, tmp_path, monkeypatch):
+    folder = StoredFolder(spark, tmp_path)
+    for _ in range(100):
+        with folder.writing():
+            pass
+    monkeypatch.setattr(filesystem, "list_names", listings := Mock(wraps=filesystem.list_names))
+    with StoredFolder(spark, tmp_path).writing() as part:
+        assert Path(part).name.startswith("0000000101-")
+    assert listings.call_count < 16
+
+
 def test_a_write_that_dies_changes_nothing(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(2))
@@ -72,6 +98,7 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+    assert Job(session, "data").out_dir is None
 
 
 def test_merging_in_pieces_with_rewrites_equals_merging_at_once(spark, market_dir, tmp_path):

@@ -15,6 +15,7 @@ from forecourt.errors import ModelUnavailableError
 from forecourt.storage import filesystem
 from forecourt.storage.store import StoredTable
 from forecourt.streaming import listings, monitors, quotes
+from forecourt.streaming.runner import StreamJob, first_deliveries
 from tests import brute_force, made_up
 from tests.helpers import add_tables, assert_same_table, by_sql, column, stored
 from tests.made_up import ad, request, saved_model, update
@@ -75,7 +76,13 @@ def test_batches_and_restarts_do_not_change_the_result(
 
     for piece in (1, 2):
         add_tables(data_dir, **{streamed: rows[piece::3]})
-    if name != "score_requests_stream":
+    if name == "score_requests_stream":
+        # Spark itself writes these answers. Without the last note of progress, it is as if the job
+        # had died between writing them and noting that.
+        job(spark, data_dir, **options)
+        for note in (tmp_path / "out/progress/streamed_answers/commits").glob("*2*"):
+            note.unlink()
+    else:
         with monkeypatch.context() as patch:
             stop_after_next_write(patch)
             with pytest.raises(StreamingQueryException, match="power cut"):
@@ -86,6 +93,22 @@ def test_batches_and_restarts_do_not_change_the_result(
     if name == "ingest_listing_files_stream":
         loaded = stored(spark, tmp_path / "out", "ingested_listings")
         assert_same_table(loaded, by_sql(market_dir, "prepare_listing_files"))
+        refusals = stored(spark, tmp_path / "out", "ingest_refusals").collect()
+        assert sorted(row.file_id for row in refusals) == [4, 5, 7, 8, 9, 11, 12]
+
+
+def test_batches_leave_nothing_behind_and_need_no_python(spark, tmp_path):
+    for number in range(4):
+        add_tables(tmp_path, valuation_requests=[request(number)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    monitors.most_requested_cars_stream(spark, str(tmp_path), out_dir=tmp_path, files_per_batch=1)
+    assert set(shared.glob("*/*")) <= before
+    assert len(StoredTable(spark, tmp_path / "requested_cars_summary").superseded()) == 1
+
+    requests = StreamJob(spark, str(tmp_path)).stream("valuation_requests")
+    plan = first_deliveries(requests, "request_id")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Deduplicate") == 2 and "Arrow" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
@@ -128,6 +151,13 @@ def test_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
         log = listings.ingest_listing_files_stream(spark, "unused", **options)
     assert sorted(log.collect()) == [(1, "accepted", 2, 1, 1), (2, "accepted", 2, 1, 1)]
 
+    (folder / "3.csv").touch()
+    (folder / "_4.csv").write_text(made_up.as_csv([ad()] * 3))
+    for _ in range(2):
+        log = listings.ingest_listing_files_stream(spark, "unused", **options)
+    added = sorted(row[1:4] for row in log.where("file_id NOT IN (1, 2)").collect())
+    assert added == [("accepted", 3, 3), ("missing_columns", None, 0)]
+
 
 def test_the_scoring_stream_refuses_to_start_without_a_model(spark, tmp_path):
     with pytest.raises(ModelUnavailableError):
