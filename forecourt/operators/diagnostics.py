@@ -14,6 +14,9 @@ from forecourt.functions.draws import digest
 from forecourt.functions.metrics import error_metrics
 from forecourt.operators import ordering
 
+# The lowest and the highest value; both None if there is none.
+Limits = Sequence[float | None]
+
 
 def regression_metrics(
     predictions: DataFrame,
@@ -31,17 +34,26 @@ def residuals(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("residual", F.col("price") - F.col("predicted_price"))
 
 
-def actual_vs_predicted(predictions: DataFrame) -> DataFrame:
+def plot_limits() -> list[Column]:
+    """Aggregates `axis_limits` and `residual_limits`, which save the two plots their first read."""
+    residual = F.col("price") - F.col("predicted_price")
+    return [
+        _range(F.col("price"), F.col("predicted_price")).alias("axis_limits"),
+        _range(F.when(is_finite(residual), residual)).alias("residual_limits"),
+    ]
+
+
+def actual_vs_predicted(predictions: DataFrame, limits: Limits | None = None) -> DataFrame:
     """Add `axis_min` and `axis_max`, the limits that both axes of the scatter plot share."""
-    low, high = _limits(predictions, "price", "predicted_price")
-    limits = {"axis_min": F.lit(low).cast("double"), "axis_max": F.lit(high).cast("double")}
-    return predictions.withColumns(limits)
+    low, high = limits or _limits(predictions, "price", "predicted_price")
+    axis = {"axis_min": F.lit(low).cast("double"), "axis_max": F.lit(high).cast("double")}
+    return predictions.withColumns(axis)
 
 
-def error_histogram(predictions: DataFrame, bins: int) -> DataFrame:
+def error_histogram(predictions: DataFrame, bins: int, limits: Limits | None = None) -> DataFrame:
     """Finite residuals counted in `bins` bins of equal width, empty bins included."""
     errors = residuals(predictions).where(is_finite(F.col("residual")))
-    low, high = _limits(errors, "residual")
+    low, high = limits or _limits(errors, "residual")
     all_bins = errors.sparkSession.range(0 if low is None else bins, numPartitions=1)
     low, high = _with_width(low, high)
     return (
@@ -108,9 +120,13 @@ def largest_errors(predictions: DataFrame, limit: int) -> DataFrame:
     return worst.withColumns({"place": F.row_number().over(so_far), "cumulative_share": share})
 
 
-def _limits(rows: DataFrame, *columns: str) -> tuple[float | None, float | None]:
-    values = F.array(*(F.col(column).cast("double") for column in columns))
-    return tuple(rows.agg(F.min(F.array_min(values)), F.max(F.array_max(values))).collect()[0])
+def _limits(rows: DataFrame, *columns: str) -> Limits:
+    return rows.agg(_range(*map(F.col, columns))).collect()[0][0]
+
+
+def _range(*values: Column) -> Column:
+    doubles = F.array(*(value.cast("double") for value in values))
+    return F.array(F.min(F.array_min(doubles)), F.max(F.array_max(doubles)))
 
 
 def _with_width(low: float | None, high: float | None) -> tuple[float, float]:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DRAWS, digest, draw
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.storage.scratch import stage
+from forecourt.storage.scratch import observing, stage
 
 _DRAW = "_draw"
 _BUCKETS = 2048
@@ -42,10 +42,14 @@ class Split:
 
 
 def split_listings(
-    listings: DataFrame, keys: Sequence[str] = ("listing_id",), settings: Settings = DEFAULTS
+    listings: DataFrame,
+    keys: Sequence[str] = ("listing_id",),
+    settings: Settings = DEFAULTS,
+    *,
+    stored: bool = False,
 ) -> Split:
     """Split the clean listings that can be learned from; a negative price has no logarithm."""
-    return train_test_split(listings, keys, settings, eligible=F.col("price") >= 0)
+    return train_test_split(listings, keys, settings, F.col("price") >= 0, stored=stored)
 
 
 def train_test_split(
@@ -53,35 +57,63 @@ def train_test_split(
     keys: Sequence[str],
     settings: Settings = DEFAULTS,
     eligible: Column | None = None,
+    *,
+    stored: bool = False,
 ) -> Split:
     """Hold out the `ceil(test_fraction * n)` of `n` eligible rows with the lowest seeded digest.
 
-    `keys` must identify a row. The rows are stored once; the side is then a plain predicate.
+    `keys` must identify a row. The rows are stored once, unless they are `stored` already; the side
+    is then a plain predicate.
     """
-    label = str(settings.seed)
+    label, expected_cut = str(settings.seed), int(settings.test_fraction * DRAWS)
     drawn = draw(label, keys) if eligible is None else F.when(eligible, draw(label, keys))
-    stored = stage(rows.withColumn(_DRAW, drawn))
-    histogram = _histogram(stored, range(DRAWS))
-    size = sum(count for _, count in histogram)
+    rows = rows.withColumn(_DRAW, drawn)
+    counts = F.count(_DRAW).alias("size"), F.count_if(F.col(_DRAW) < expected_cut).alias("below")
+    rows, seen = (rows, rows.agg(*counts).first()) if stored else observing(stage, rows, *counts)
+
+    size = seen["size"]
     test_rows = math.ceil(Fraction(str(settings.test_fraction)) * size)
     order = F.struct(digest(label, keys).alias("digest"), *keys)
-    held_out = _among_lowest(stored, order, histogram, test_rows) if size else F.lit(False)
+    held_out = F.lit(False)
+    if size:
+        last = _near_expected_cut(rows, order, expected_cut, test_rows - seen["below"], size)
+        held_out = _up_to(last or _by_zooming(rows, order, range(DRAWS), test_rows), order)
     side = F.when(held_out, "test").when(F.col(_DRAW).isNotNull(), "train")
-    return Split(stored.withColumn("side", side).drop(_DRAW), size - test_rows, test_rows)
+    return Split(rows.withColumn("side", side).drop(_DRAW), size - test_rows, test_rows)
 
 
-def _among_lowest(
-    stored: DataFrame, order: Column, histogram: list[tuple[range, int]], place: int
-) -> Column:
-    """A predicate for the first `place` rows, found by zooming in on the bucket of the last."""
-    for draws, count in histogram:
+def _near_expected_cut(
+    stored: DataFrame, order: Column, cut: int, lacking: int, size: int
+) -> Row | None:
+    """The last test row, given how many are `lacking` below `cut`; None if it is far from there.
+
+    Draws are even, so that row is usually about the square root of `size` rows away.
+    """
+    place = lacking if lacking > 0 else 1 - lacking
+    if place > _SORTABLE_ROWS:
+        return None
+    reach = (2 * place + 32) * DRAWS // size + 1
+    draws = range(cut, cut + reach) if lacking > 0 else range(cut - reach, cut)
+    nearest = _candidates(stored, order, draws).orderBy("order", ascending=lacking > 0).take(place)
+    return nearest[-1] if len(nearest) == place else None
+
+
+def _by_zooming(stored: DataFrame, order: Column, draws: range, place: int) -> Row:
+    """The row at a place among `draws`, found by zooming in on the bucket that holds it."""
+    for draws, count in _histogram(stored, draws):
         if place <= count:
             break
         place -= count
     if count > _SORTABLE_ROWS and len(draws) > 1:
-        return _among_lowest(stored, order, _histogram(stored, draws), place)
-    candidates = stored.where(_within(draws)).select(order.alias("order"), _DRAW)
-    last = candidates.orderBy("order").take(place)[-1]
+        return _by_zooming(stored, order, draws, place)
+    return _candidates(stored, order, draws).orderBy("order").take(place)[-1]
+
+
+def _candidates(stored: DataFrame, order: Column, draws: range) -> DataFrame:
+    return stored.where(_within(draws)).select(order.alias("order"), _DRAW)
+
+
+def _up_to(last: Row, order: Column) -> Column:
     limit = F.struct(*(F.lit(value).alias(name) for name, value in last["order"].asDict().items()))
     return (F.col(_DRAW) < last[_DRAW]) | ((F.col(_DRAW) == last[_DRAW]) & (order <= limit))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.concurrency import together
 from forecourt.errors import SetupError
+from forecourt.functions.metrics import error_metrics
 from forecourt.job import Job, JobOptions
 from forecourt.models import model_store
 from forecourt.models.linear import PriceModel
@@ -15,7 +16,7 @@ from forecourt.operators import diagnostics, reconciliation
 from forecourt.operators.split import Split, split_listings
 from forecourt.plans import exports
 from forecourt.sources.tables import CAR_FIELDS, small_table
-from forecourt.storage.scratch import checkpoint
+from forecourt.storage.scratch import checkpoint, observing
 
 # The stored folder, below the output folder, that receives a newly trained model.
 MODEL_STORE = "price_model"
@@ -60,8 +61,11 @@ def evaluate_price_model(
     """
     job = Job(spark, data_dir, **options)
     split = job.split()
-    metrics = _evaluate(job, train_and_save(job, split).model, split)
-    return small_table(spark, _METRICS, [metrics.values()])
+    training = train(split.train, job.settings)
+    metrics, _ = together(
+        spark, lambda: _evaluate(job, training.model, split), lambda: _save(job, training, split)
+    )
+    return small_table(spark, _METRICS, [[metrics[name] for name in _METRICS]])
 
 
 def run_all_stages(
@@ -97,17 +101,27 @@ def run_all_stages(
 def train_and_save(job: Job, split: Split) -> Training:
     """Fit on the train side, replace the job's saved model, and report sizes and fit."""
     training = train(split.train, job.settings)
+    _save(job, training, split)
+    return training
+
+
+def _save(job: Job, training: Training, split: Split) -> None:
     model_store.save_model(training.model, job.output(MODEL_STORE))
     sizes = {"train_rows": split.train_rows, "test_rows": split.test_rows}
     job.report("training", **sizes, train_r2_log=training.r2_log)
-    return training
 
 
 def _learn_from_exports(job: Job, listings: DataFrame, *, evaluate: bool) -> dict[str, object]:
-    split = split_listings(listings.drop("name"), ["file_id", "record_no"], job.settings)
-    training = train_and_save(job, split)
+    keys = ["file_id", "record_no"]
+    split = split_listings(listings.drop("name"), keys, job.settings, stored=True)
+    training = train(split.train, job.settings)
     model = training.model
-    categories = dict(model.encoders.values.table.groupBy("encoder").count().collect())
+    categories, metrics, _ = together(
+        job.spark,
+        lambda: dict(model.encoders.values.table.groupBy("encoder").count().collect()),
+        lambda: _evaluate(job, model, split) if evaluate else {},
+        lambda: _save(job, training, split),
+    )
     return {
         "train_rows": split.train_rows,
         "test_rows": split.test_rows,
@@ -116,7 +130,7 @@ def _learn_from_exports(job: Job, listings: DataFrame, *, evaluate: bool) -> dic
         "features": len(model.coefficients.slopes) + model.coefficients.fuel_effects.rows,
         "global_mean": model.encoders.global_mean,
         "train_r2_log": training.r2_log,
-        **(_evaluate(job, model, split) if evaluate else {}),
+        **metrics,
     }
 
 
@@ -131,14 +145,15 @@ def _reconcile(job: Job, listings: DataFrame, source: str) -> bool | None:
 
 def _evaluate(job: Job, model: PriceModel, split: Split) -> dict[str, float | None]:
     keys = [column for column in split.test.columns if column not in CAR_FIELDS]
-    points = checkpoint(model.predict(split.test).select(*keys, "predicted_price"))
+    measures = error_metrics(F.col("price"), F.col("predicted_price"), *list(_METRICS)[1:])
+    predictions = model.predict(split.test).select(*keys, "predicted_price")
+    points, figures = observing(checkpoint, predictions, *measures, *diagnostics.plot_limits())
     bins = job.settings.histogram_bins
-    metrics, *_ = together(
-        job.spark,
-        lambda: diagnostics.regression_metrics(points).collect()[0].asDict(),
-        lambda: job.output("actual_vs_predicted").replace(diagnostics.actual_vs_predicted(points)),
-        lambda: job.output("residuals").replace(diagnostics.residuals(points).drop("price")),
-        lambda: job.output("error_histogram").replace(diagnostics.error_histogram(points, bins)),
+    job.store(
+        actual_vs_predicted=diagnostics.actual_vs_predicted(points, figures.pop("axis_limits")),
+        residuals=diagnostics.residuals(points).drop("price"),
+        error_histogram=diagnostics.error_histogram(points, bins, figures.pop("residual_limits")),
     )
+    metrics = {"test_rows": split.test_rows, **figures}
     job.report("evaluation", **metrics)
     return metrics
