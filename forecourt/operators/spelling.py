@@ -49,17 +49,17 @@ def _links(spellings: DataFrame) -> DataFrame:
     long_words = words.where(F.length("word") >= MIN_LENGTH_FOR_TYPOS)
     # The words of one pattern differ in a single character, so the alphabet bounds the window.
     lowest = F.min("node").over(Window.partitionBy("pattern"))
-    patterns = _gap_patterns(long_words.withColumnRenamed("low", "node"))
+    patterns = gap_patterns(long_words.withColumnRenamed("low", "node"))
     one_edit = patterns.select(F.col("node").alias("high"), lowest.alias("low"))
     return same_letters.union(one_edit).where(F.col("high") != F.col("low"))
 
 
-def _gap_patterns(words: DataFrame) -> DataFrame:
+def gap_patterns(words: DataFrame) -> DataFrame:
     """Digests of each word with a gap at each place, the gap covering one character or none.
 
-    Two different words share a pattern exactly if one edit turns one into the other. Gaps are
-    handled in blocks whose surroundings are digested once, so a very long word does not cost the
-    square of its length.
+    Rows of `node`, `company` and `word` give rows of `node` and `pattern`. Two different words of a
+    company share a pattern exactly if one edit turns one into the other. Gaps are handled in blocks
+    whose surroundings are digested once, so a long word does not cost the square of its length.
     """
     word, skip, start, gap = F.col("word"), F.col("skip"), F.col("start"), F.col("gap")
     kept = F.col("kept")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from forecourt.job import Job, JobOptions
 from forecourt.models import scoring
-from forecourt.operators import catalog, encoding
+from forecourt.operators import catalog, corrections, encoding
 from forecourt.sources import catalog_json
+from forecourt.sources.tables import CAR_FIELDS
 from forecourt.storage import filesystem
+from forecourt.storage.scratch import stage
 
 
 def read_catalog(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
@@ -69,6 +71,28 @@ def price_guide(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions
     return job.output("price_guide").replace(guide)
 
 
+def correct_misspelt_requests(
+    spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
+) -> DataFrame:
+    """Price each request as the catalog spells its car, so that a typo gets no market average.
+
+    The quotes are stored beside the typed inputs in `corrected_quotes`.
+    """
+    job = Job(spark, data_dir, **options)
+    model = job.current_model()
+    matched = corrections.match_to_catalog(stage(job.distinct_requests()), _current(job))
+    as_typed = scoring.score_requests(matched, model, job.settings).select(
+        *matched.columns,
+        F.struct(*CAR_FIELDS).alias("typed"),
+        F.col("predicted_price").alias("uncorrected_price"),
+    )
+    corrected = {name: F.coalesce(f"matched_{name}", name) for name in ("company", "model")}
+    quotes = scoring.score_requests(as_typed.withColumns(corrected), model, job.settings)
+    answer = ("matched_company", "matched_model", "uncorrected_price", "error", "predicted_price")
+    stored = job.output("corrected_quotes").replace(quotes.select("request_id", "typed.*", *answer))
+    return stored.select("request_id", *answer)
+
+
 def _current(job: Job) -> DataFrame:
     return catalog_json.current_catalog(_editions(job))
 

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import stacked
-from forecourt.functions.metrics import error_metrics
+from forecourt.functions.draws import content_digest
+from forecourt.functions.metrics import error_metrics, r2
 from forecourt.job import Job, JobOptions
 from forecourt.models import scoring, uncertainty
 from forecourt.models.training import train
 from forecourt.operators import diagnostics
+from forecourt.operators.cleaning import clean_listings
+from forecourt.operators.lookup import Lookup
+from forecourt.operators.split import split_listings
+from forecourt.sources.tables import AD_FIELDS, CAR_FIELDS, small_table
 from forecourt.storage.scratch import checkpoint
 
 GRID_BINS = 100
@@ -103,6 +108,31 @@ def fit_by_side(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions
     return pairs.groupBy("side", "scale").agg(F.count("*").alias("listings"), *metrics)
 
 
+def repost_leakage(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+    """Measure held-out accuracy with and without the test ads that training has seen as reposts.
+
+    A repost has the same six fields exactly as typed. Copies among test rows alone leak nothing.
+    """
+    job = Job(spark, data_dir, **options)
+    as_typed = F.unhex(content_digest(*map(F.col, AD_FIELDS)))
+    ads = job.table("raw_listings").withColumn("ad", as_typed)
+    listings = clean_listings(ads, job.settings).select("listing_id", "ad", "price", *CAR_FIELDS)
+    split = split_listings(listings, settings=job.settings)
+    on_both_sides = F.bool_or(F.col("side") == "train") & F.bool_or(F.col("side") == "test")
+    sides = split.rows.groupBy("ad").agg(on_both_sides.alias("leaked"))
+    predictions = train(split.train, job.settings).model.predict(split.test)
+    marked = Lookup.of(sides.where("leaked")).join_to(predictions, ["ad"])
+
+    subsets = F.array(F.lit("all"), F.when(F.col("leaked"), "leaked").otherwise("not_leaked"))
+    scores = marked.withColumn("subset", F.explode(subsets)).groupBy("subset").agg(
+        F.count("*").alias("test_rows"),
+        *error_metrics(F.col("price"), F.col("predicted_price"), "mae", "rmse", "r2"),
+        r2(F.log1p("price"), F.col("fitted")).alias("r2_log"),
+    )
+    names = small_table(spark, {"subset": "string"}, zip(["all", "leaked", "not_leaked"]))
+    return names.join(scores, "subset", "left").fillna(0, ["test_rows"])
+
+
 def retransformation_bias(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:

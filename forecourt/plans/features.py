@@ -1,5 +1,6 @@
 """Jobs that show each step from clean listings to features. All state comes from train rows."""
 
+from collections.abc import Mapping
 from itertools import combinations
 from typing import Unpack
 
@@ -11,12 +12,15 @@ from forecourt.models import training
 from forecourt.models.moments import VARIABLES
 from forecourt.models.validation import Folds
 from forecourt.operators import encoding
+from forecourt.operators.column_encoders import ColumnEncoders
 from forecourt.operators.encoding import NUMERIC_FEATURES
 from forecourt.operators.lookup import Lookup
 from forecourt.sources.tables import small_table
 from forecourt.storage import filesystem
 from forecourt.storage.store import write_tables
 
+VENDOR_TARGETS = {"company": "price", "year": "kms_driven", "fuel_type": "kms_driven"}
+
 
 def split_listings(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
     """Give every listing that can be learned from its side: `test` for a fifth, else `train`."""
@@ -33,6 +37,28 @@ def fit_target_encoders(
     return encoders.values.table.withColumn("global_mean", encoders.fallback)
 
 
+def target_encode_columns(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Mapping[str, str] = VENDOR_TARGETS,
+    fit_on: str = "trusted_listings",
+    apply_to: str = "valuation_requests",
+    **options: Unpack[JobOptions],
+) -> DataFrame:
+    """Fit smoothed encoders for any columns of one table, and apply them to another.
+
+    `targets` names each category column's numeric target, and the smoothing is that of the
+    settings. The encoders are saved in `column_encoders` and applied from there alone.
+    """
+    job = Job(spark, data_dir, **options)
+    fitted = ColumnEncoders.fit(job.table(fit_on), targets, job.settings.smoothing)
+    fitted.save(job.output("column_encoders"))
+    for summary in fitted.summaries.values():
+        job.report("column_encoders", **summary._asdict())
+    saved = ColumnEncoders.load(job.output("column_encoders"))
+    return saved.apply(job.table(apply_to), list(targets))
+
+
 def fuel_vocabulary(spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
     """List the fuel spellings seen in training, in the order of their indicator features."""
     train_rows = Job(spark, data_dir, **options).split("fuel_type").train

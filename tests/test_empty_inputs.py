@@ -19,6 +19,14 @@ FIXED_ROWS = {
     "reconcile_with_trusted": 1,
     "tune_encoder_smoothing": 6,
 }
+NEED_TRAINING_ROWS = """
+    actual_vs_predicted_grid bootstrap_error_intervals diagnostic_plot_sample error_by_company
+    error_histogram evaluate_price_model explain_nonlinear_quotes feature_ablation fit_by_side
+    holdout_predictions impute_missing_fuel lasso_price_models log_scale_r2 nonlinear_price_model
+    promote_model_if_better quote_intervals repost_leakage residuals_by_price_band
+    retrain_and_score retransformation_bias robust_price_model run_all_stages train_price_model
+    training_influence worst_predictions
+""".split()
 
 
 def test_all_jobs_cope_with_empty_tables(spark, tmp_path):
@@ -28,8 +36,9 @@ def test_all_jobs_cope_with_empty_tables(spark, tmp_path):
         try:
             return len(job(spark, data_dir).collect())
         except TrainingError:
-            return 0
+            return "refused"
 
     with ThreadPoolExecutor(4) as pool:
         sizes = dict(zip(all_jobs(), pool.map(rows_of, all_jobs().values()), strict=True))
-    assert {name: size for name, size in sizes.items() if size} == FIXED_ROWS
+    expected = FIXED_ROWS | dict.fromkeys(NEED_TRAINING_ROWS, "refused")
+    assert {name: size for name, size in sizes.items() if size} == expected

@@ -1,5 +1,6 @@
 """Fits that SQL cannot state, against brute force, optimality conditions or held-out accuracy."""
 
+from datetime import timedelta
 from itertools import permutations
 
 import numpy as np
@@ -9,10 +10,19 @@ import pytest
 from forecourt.errors import ModelUnavailableError
 from forecourt.models import attribution, depreciation, effects, segments
 from forecourt.models.forest import FEATURES, ForestModel
-from forecourt.plans import experiments, features, stock
+from forecourt.plans import evaluation, experiments, features, stock
 from forecourt.storage.store import StoredFolder
 from tests import brute_force, made_up
-from tests.helpers import add_tables, by_sql, column, frame, records, reports, stored
+from tests.helpers import (
+    add_tables,
+    by_sql,
+    column,
+    frame,
+    records,
+    reports,
+    session_settings,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +72,61 @@ def test_the_best_smoothing_has_the_least_pooled_log_error(spark, market_dir, tr
     assert list(found.index[found.best]) == [found.rmse_log.idxmin()]
 
 
+def test_each_month_is_priced_by_the_months_before_it(spark, tmp_path):
+    ads = made_up.ads(600)
+    moments = [made_up.JULY + timedelta(days=days, microseconds=-1) for days in (-400, 0, 1, 70)]
+    ads = [{**ad, "posted_at": [*moments, None][at % 5]} for at, ad in enumerate(ads)]
+    data_dir = add_tables(tmp_path, raw_listings=ads)
+    rows, expected = pd.concat(brute_force.sides(data_dir)), []
+    for moment in moments[1:]:
+        earlier, held = rows[rows.posted_at < moment], rows[rows.posted_at == moment]
+        fit = brute_force.least_squares(brute_force.features(earlier, earlier), earlier.log_price)
+        fitted = fit.predict(brute_force.features(held, earlier))
+        errors = held.price - np.expm1(fitted)
+        fits = brute_force.r2(held.price, np.expm1(fitted)), brute_force.r2(held.log_price, fitted)
+        sizes = len(earlier), len(held)
+        expected.append((*sizes, errors.abs().mean(), rms(errors), *fits, errors.mean()))
+
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        found = sorted(experiments.backtest_by_month(spark, data_dir).collect())
+    assert [str(row.month_start) for row in found] == ["2026-06-01", "2026-07-01", "2026-09-01"]
+    assert np.array([row[1:] for row in found]) == pytest.approx(np.array(expected))
+
+
+def test_influence_equals_the_hat_matrix_and_refitting_without_the_row(spark, tmp_path):
+    ads = [{**ad, "company": "Only"} for ad in made_up.ads(150, fault_rate=0)]
+    ads += [made_up.ad(1000 + n, company="Only", fuel_type=f"f{n}") for n in range(3)]
+    data_dir = add_tables(tmp_path, raw_listings=ads)
+    train = brute_force.sides(data_dir)[0].set_index("listing_id")
+    found = experiments.training_influence(spark, data_dir).toPandas().set_index("listing_id")
+    found, matrix = found.loc[train.index], brute_force.features(train, train)
+
+    design = matrix.drop(columns="company_encoded").to_numpy()
+    assert list(found.leverage) == pytest.approx((np.linalg.qr(design)[0] ** 2).sum(axis=1))
+    assert list(found.cooks_distance.isna()) == list(train.fuel_type.str.startswith("f"))
+    size, terms = design.shape
+    variance = ((train.log_price - found.fitted_value) ** 2).sum() / (size - terms)
+    for listing_id, distance in found.cooks_distance.dropna().items():
+        others = train.drop(listing_id)
+        without = brute_force.least_squares(matrix.loc[others.index], others.log_price)
+        moved = ((without.predict(matrix) - found.fitted_value) ** 2).sum()
+        assert distance == pytest.approx(moved / (terms * variance), rel=1e-5)
+
+
+def test_a_perfect_fit_has_no_cooks_distance(spark, tmp_path):
+    data_dir = add_tables(tmp_path, raw_listings=map(made_up.ad, range(5)))
+    found = experiments.training_influence(spark, data_dir).collect()
+    assert [row[2:] for row in found] == [(0.25, None)] * 4
+
+
+def test_only_an_identical_train_ad_leaks(spark, tmp_path):
+    test_ids = sorted(range(20), key=lambda key: brute_force.md5(f"42:{key}"))[:4]
+    changes = dict(zip(test_ids, [{}, {"price": "325000"}, {"name": "Twin"}, {"name": "Twin"}]))
+    ads = [made_up.ad(key, company=None, **changes.get(key, {})) for key in range(20)]
+    found = evaluation.repost_leakage(spark, add_tables(tmp_path, raw_listings=ads))
+    assert column(found, "test_rows", by="subset") == {"all": 4, "leaked": 1, "not_leaked": 3}
+
+
 def test_a_single_fold_can_be_neither_validated_nor_encoded(spark, tmp_path):
     data_dir = add_tables(tmp_path, raw_listings=[made_up.ad(1), made_up.ad(2)])
     assert experiments.cross_validate_price_model(spark, data_dir).count() == 0
@@ -142,6 +207,14 @@ def test_joint_effects_reach_the_ridge_minimum(spark, train, block):
     assert ours == pytest.approx(least, rel=1e-4)
 
 
+def test_the_effects_job_covers_all_categories_and_reports(spark, market_dir, train, tmp_path):
+    found = experiments.category_price_effects(spark, market_dir, out_dir=tmp_path).toPandas()
+    assert dict(found.groupby("factor").size()) == dict(train[list(effects.FACTORS)].nunique())
+    assert found.train_rows[found.factor == "year"].sum() == len(train)
+    (report,) = reports(tmp_path, "effects_fit")
+    assert report["converged"] and {report["objective"]} == set(found.objective)
+
+
 def test_a_model_has_no_rates_exactly_if_its_points_lie_on_a_line(spark):
     falling = [(2000 + step, 10**7 - 300_001 * step) for step in range(12)]
     points = {
@@ -194,7 +267,7 @@ def test_an_empty_segment_is_reseeded(spark, monkeypatch):
     )
     listings = spark.range(90).selectExpr("2000 + id % 3 * 10 year", "id % 3 kms_driven", "9 price")
     result = segments.segment_market(listings, segments=3)
-    assert result.converged
+    assert result.passes > 1
     assert [row.listings for row in result.profiles.collect()] == [30, 30, 30]
 
 

@@ -11,10 +11,10 @@ from forecourt.functions import display
 from forecourt.models import model_store, scoring, uncertainty
 from forecourt.models.training import train
 from forecourt.operators import cleaning, diagnostics
-from forecourt.plans import quotes, releases
+from forecourt.plans import quotes, releases, stock
 from forecourt.storage.store import StoredFolder
 from tests import made_up
-from tests.helpers import add_tables, column, frame, physical_plan, records
+from tests.helpers import add_tables, column, frame, physical_plan, records, stored
 from tests.made_up import request, saved_model
 
 ERRORS = [
@@ -89,6 +89,12 @@ def test_a_damaged_model_is_a_clear_error(spark, tmp_path):
         model_store.load_model(spark, str(tmp_path))
 
 
+def test_stored_valuations_name_their_model_version(spark, market_dir, tmp_path):
+    size = stock.value_listings(spark, market_dir, out_dir=tmp_path).count()
+    versions = stored(spark, tmp_path, "listing_valuations").groupBy("model_version").count()
+    assert versions.collect() == [(7, size)]
+
+
 def test_one_saved_model_has_no_rescoring_impact(spark, tmp_path):
     data_dir = add_tables(tmp_path, valuation_requests=[request()], **saved_model(1))
     assert releases.rescoring_impact(spark, data_dir).count() == 0
