@@ -37,10 +37,14 @@ class OrderedGroups:
         crowded = CrowdedKeys.of(rows, by)
         if not crowded.tasks:
             return cls(rows, by, order_by)
-        ranges = rows.where(crowded.is_crowded()).repartitionByRange(*by, *order_by)
-        sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = _in_slices(rows.where(crowded.is_crowded()), [*by, *order_by])
         return cls(rows.where(~crowded.is_crowded()), by, order_by, sliced)
 
+    @classmethod
+    def evenly(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> "OrderedGroups":
+        """Slice all rows without counting the groups, for work that is costly on every row."""
+        return cls(rows.limit(0), by, order_by, _in_slices(rows, [*by, *order_by]))
+
     def to_frame(self) -> DataFrame:
         """All rows, with the columns added so far."""
         return self.rows if self.sliced is None else self.rows.unionByName(self.sliced.drop(_SLICE))
@@ -202,6 +206,10 @@ def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return order_statistics(rows, by, value, MIDDLE_PLACES).withColumn("median", middle_mean())
 
 
+def _in_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return checkpoint(rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _across() -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(_SLICE)
 
