@@ -40,7 +40,7 @@ ODD_TEXTS = [
 ]
 
 # Names that an operator might use for working columns, and one that needs quoting.
-CLASHING = ["result", "key", "salt", "quota", "cell", "first", "page", "leak", "copy", "count", "a.b"]
+CLASHING = "result key salt quota cell first page leak copy count a.b".split()
 
 
 def words(seed: object, count: int, lang: str = "aa") -> list[str]:
@@ -66,7 +66,8 @@ def corpus(per_language: int, count: int = 120) -> list[tuple]:
 
 def as_arrow(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Tuples as an input table. Fields left off at the end are null."""
-    return pa.Table.from_pylist([dict(zip(TYPES[name], row)) for row in rows], pa.schema(TYPES[name]))
+    schema = pa.schema(TYPES[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def table(spark, name: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -51,7 +51,7 @@ def test_the_directory_locates_every_member(monkeypatch, zip64):
     data = zipped(members, deflated=["deflated"], comment=b"PK\x05\x06" + b"." * 40)
     assert (b"PK\x06\x06" in data) == zip64
     file = pa.BufferReader(data)
-    assert {member.name: b"".join(member.chunks(file)) for member in read_directory(file)} == members
+    assert {found.name: b"".join(found.chunks(file)) for found in read_directory(file)} == members
 
 
 def test_a_member_beyond_four_gigabytes(tmp_path):

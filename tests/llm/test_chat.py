@@ -47,7 +47,8 @@ def test_no_text_can_forge_a_turn(spark, template):
     for row in found:
         expected = said[row["conv_id"]]
         assert [(turn["role"], turn["text"]) for turn in row["turns"]] == expected
-        assert row["loss_texts"] == [text for who, text in expected if who in template.trained_roles]
+        trained = [text for role, text in expected if role in template.trained_roles]
+        assert row["loss_texts"] == trained
         assert {row["text"].count(control) for control in template.controls} == {len(expected)}
 
 
@@ -74,7 +75,8 @@ def test_the_audit_of_the_sample_matches_its_source(spark, samples):
     audit = records(audit_conversations(jobs.format_chats(spark, str(samples / "sf0.01"))))
     assert sum(row["n_turns"] for row in audit) == len(source)
     for row in audit:
-        turns = sorted((t for t in source if t["conv_id"] == row["conv_id"]), key=lambda t: t["turn"])
+        turns = [turn for turn in source if turn["conv_id"] == row["conv_id"]]
+        turns.sort(key=lambda turn: turn["turn"])
         said = "".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns)
         trained = "".join(turn["text"] for turn in turns if turn["role"] == "assistant")
         assert row["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()

@@ -66,7 +66,8 @@ def test_reordered_scattered_and_restyled_passages(spark, at_any_size):
     docs = made_up.documents(spark, [text for text, _ in cases])
     flagged = flag_leaks(docs, made_up.table(spark, "benchmark", [(7, " ".join(ITEM))]))
     rows = sorted(records(flagged), key=lambda row: row["doc_id"])
-    assert [(row["coverage"], row["contaminated"]) for row in rows] == [(c, c > 0) for _, c in cases]
+    assert [row["coverage"] for row in rows] == [coverage for _, coverage in cases]
+    assert all(row["contaminated"] == (row["coverage"] > 0) for row in rows)
 
     encoded = rows[1]["text"].encode()
     passages = [encoded[tile["start"] : tile["end"]].decode().split() for tile in rows[1]["tiles"]]

@@ -1,7 +1,6 @@
 """Licence notices are found wherever they stand, and told from their relatives."""
 
 import random
-import re
 
 import pytest
 
@@ -30,7 +29,10 @@ def test_the_bands_are_just_enough(jaccard):
 
 def test_every_standard_template_is_found_as_itself_at_any_offset(spark):
     cases = [(template, before) for template in standard_templates() for before in (0, 1, 7, 33)]
-    texts = [f"{made_up.prose(0, n, 'bb')}\n{t.text.upper()}.\n{made_up.prose(1, n)}" for t, n in cases]
+    texts = [
+        f"{made_up.prose(0, words, 'bb')}\n{template.text.upper()}.\n{made_up.prose(1, words)}"
+        for template, words in cases
+    ]
     for (template, _), row in zip(cases, scanned(spark, texts), strict=True):
         (match,) = row["matches"]
         assert (row["licenses"], row["terms"]) == ([template.license], template.terms)
@@ -66,7 +68,7 @@ def test_several_notices_and_the_strictest_terms(spark):
 
 
 def test_no_notice_no_match(spark):
-    texts = [*made_up.ODD_TEXTS, "She studied at MIT, under the license desk.", "all rights", "reserved"]
+    texts = [*made_up.ODD_TEXTS, "At MIT, under the license desk.", "all rights", "reserved"]
     assert {(*row["licenses"], row["terms"]) for row in scanned(spark, texts)} == {(None,)}
     assert scanned(spark, ["All rights reserved"], [])[0]["matches"] == []
     assert scanned(spark, []) == []
@@ -76,7 +78,8 @@ def test_ties_repeats_and_extra_columns(spark):
     templates = [Template(name, PERMISSIVE, "do as you like") for name in ("first", "second")]
     docs = made_up.table(spark, "documents", [(None, "Do as you like!")] * 2)
     found = records(scan_licenses(made_up.with_extras(docs, "matches", "terms"), templates))
-    assert [row["licenses"] for row in found] == [["first"]] * 2 and made_up.extras_are_intact(found)
+    assert [row["licenses"] for row in found] == [["first"]] * 2
+    assert made_up.extras_are_intact(found)
     with pytest.raises(SetupError):
         scan_licenses(docs, [Template("short", PERMISSIVE, "two words")])
 
@@ -90,7 +93,7 @@ def test_the_job_finds_exactly_the_samples_notices(spark, samples):
         "MIT License": "MIT",
     }
     expected = {
-        row["doc_id"]: sorted({notices[found] for found in re.findall("|".join(notices), row["text"])})
+        row["doc_id"]: sorted(name for notice, name in notices.items() if notice in row["text"])
         for row in made_up.sample_rows(samples / "sf0.1", "documents")
     }
     found = jobs.scan_for_licenses(spark, str(samples / "sf0.1"))

@@ -32,7 +32,8 @@ def sized_documents(counts: dict) -> list[tuple]:
 
 def planned(spark, rows, weights, seed=0, **options) -> Mix:
     corpus = MeasuredCorpus.of(rows, seed)
-    return Mix.plan(corpus, spark.createDataFrame(weights, "source string, weight double"), **options)
+    table = spark.createDataFrame(weights, "source string, weight double")
+    return Mix.plan(corpus, table, **options)
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, tmp_path, at_any_size):

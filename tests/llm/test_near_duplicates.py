@@ -69,7 +69,8 @@ def test_bands_catch_pairs_at_the_threshold_and_few_unlike_ones(union):
 
 def test_the_sample_matches_its_sql(spark, samples):
     found = jobs.group_near_duplicates(spark, str(samples / "sf0.01"))
-    assert_same_table(found, made_up.by_sql(samples / "sf0.01", "documents", "near_duplicate_groups"))
+    expected = made_up.by_sql(samples / "sf0.01", "documents", "near_duplicate_groups")
+    assert_same_table(found, expected)
 
 
 def test_odd_texts_chains_and_the_exact_threshold(spark, tmp_path, at_any_size):
@@ -117,11 +118,12 @@ def test_null_and_repeated_ids_and_extra_columns(spark):
     one, two, three = (made_up.prose(seed) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (9, one + " more"), (9, two), (7, two), (8, three)]
     docs = made_up.with_extras(made_up.table(spark, "documents", rows), "kept", "root", "rows")
-    verdicts = {(row.doc_id, row.component_id, row.kept) for row in find_near_duplicates(docs).collect()}
-    assert verdicts == {(5, 5, True), (None, None, True), (9, 5, False), (7, 5, False), (8, 8, True)}
+    found = set(find_near_duplicates(docs).drop("n_shingles").collect())
+    assert found == {(5, 5, True), (None, None, True), (9, 5, False), (7, 5, False), (8, 8, True)}
 
     survivors = drop_near_duplicates(docs)
-    assert survivors.columns == docs.columns and made_up.extras_are_intact(kept := records(survivors))
+    kept = records(survivors)
+    assert survivors.columns == docs.columns and made_up.extras_are_intact(kept)
     assert sorted(str(row["doc_id"]) for row in kept) == ["5", "8", "None"]
 
 

@@ -74,12 +74,11 @@ def test_visible_lines(markup, lines):
 
 def test_each_page_loses_the_template_of_its_own_section(spark, at_any_size):
     sites = ["a.example/blog", "a.example/shop", "b.example/blog"]
+    spellings = ["http://{}/{}", "HTTPS://{}:443/{}", "//user@{}/{}"]
     pages = [
-        (f"{scheme}://{host}/{number}", plain_page(site, article((site, number))))
+        (f"{spelling.format(*site.split('/'))}/{number}", plain_page(site, article((site, number))))
         for site in sites
-        for number, (scheme, host) in enumerate(
-            [("http", site), ("https", site.replace("example", "EXAMPLE:443")), ("http", f"u@{site}")]
-        )
+        for number, spelling in enumerate(spellings)
     ]
     expected = ["\n".join(article((site, number))) for site in sites for number in range(3)]
     assert extracted(spark, pages) == expected

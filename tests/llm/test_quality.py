@@ -71,7 +71,8 @@ def test_profiles_count_every_usable_document(spark, monkeypatch):
         texts = [text for _, text, label, _ in clean if label == lang]
         counts = Counter(re.findall(r"\w+", " ".join(texts).lower()))
         top = sorted(counts, key=lambda word: (-counts[word], word))[:8]
-        assert list(profile.words.items()) == [(word, counts[word] / counts.total()) for word in top]
+        assert list(profile.words) == top
+        assert profile.words == {word: counts[word] / counts.total() for word in top}
         spaces = sorted(text.count(" ") / len(text) for text in texts)
         assert profile.classes["space"] == pytest.approx(spaces[9], abs=1 / 4000)
 
@@ -117,7 +118,8 @@ def test_odd_rows_extra_columns_and_empty_tables(spark, profiles):
 
 def test_the_job_agrees_with_the_samples_labels(spark, samples):
     labels = made_up.sample_rows(samples / "sf0.1", "labels")
-    found = {row["doc_id"]: row for row in records(jobs.judge_documents(spark, str(samples / "sf0.1")))}
+    verdicts = records(jobs.judge_documents(spark, str(samples / "sf0.1")))
+    found = {row["doc_id"]: row for row in verdicts}
 
     def kept_share(label):
         rows = [found[row["doc_id"]] for row in labels if row["quality"] == label]

@@ -80,7 +80,8 @@ def test_slots_do_not_depend_on_partitioning(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = made_up.table(spark, "documents", [(None, None), (None, "a"), (1, ""), (1, ""), (2, "b")])
+    odd = [(None, None), (None, "a"), (1, ""), (1, ""), (2, "b")]
+    rows = made_up.table(spark, "documents", odd)
     rows = made_up.with_extras(rows, "shard", "Slot").withColumn("nested", F.create_map())
     found = records(number_slots(assign_shards(rows, TREE), ["doc_id"]).drop("nested"))
     assert len(found) == 5 and made_up.extras_are_intact(found)

@@ -73,7 +73,8 @@ def test_shingles_are_equal_exactly_if_their_words_are(texts, width):
 def test_the_hash_index_is_a_join(keys, probes):
     index = HashIndex(mixed(np.array(keys, np.int64)), np.arange(len(keys)))
     found = zip(*index.pairs(*index.find(mixed(np.array(probes, np.int64)))))
-    assert list(found) == [(i, j) for i, p in enumerate(probes) for j, k in enumerate(keys) if p == k]
+    expected = [(i, j) for i, p in enumerate(probes) for j, key in enumerate(keys) if p == key]
+    assert list(found) == expected
 
 
 def test_an_outsized_item_is_a_slice_of_its_own():
