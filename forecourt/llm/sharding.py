@@ -20,12 +20,11 @@ from pyspark.sql.types import AtomicType, VariantType
 from forecourt.errors import SetupError
 from forecourt.functions.columns import named, unused_name
 from forecourt.functions.draws import uniform
+from forecourt.operators.lookup import Lookup
+from forecourt.storage.store import StoredFolder
 
 LEVELS = ("region", "rack", "shard")
 
-# Slots are numbered within this many cells in all, or one per shard if that is more.
-_CELLS = 2**15
-
 
 @dataclass(frozen=True)
 class Node:
@@ -93,22 +92,23 @@ def assign_shards(
     return placed.withColumns({"region": ancestor(0), "rack": ancestor(1)})
 
 
-def number_slots(rows: DataFrame, shuffle_by: Sequence[str], seed: int = 0) -> DataFrame:
+def number_slots(
+    rows: DataFrame, shuffle_by: Sequence[str], seed: int = 0, cells: int = 1024
+) -> DataFrame:
     """Add `slot`: each row's place within its `shard`, from 0 and without gaps.
 
     The order is a seeded shuffle on the columns `shuffle_by`, which should tell most rows apart.
     Ties are settled by the other plain columns, and rows equal in all of them take consecutive
-    slots. No task sorts a whole shard: each is cut into cells, and only the cells' counts are
+    slots. No task sorts a whole shard: each is cut into `cells`, and only the cells' counts are
     added up in order. `rows` are read twice, once for `shuffle_by` and the shard alone.
     """
     cell, first = unused_name("cell", rows), unused_name("first", rows)
     draw = F.xxhash64(F.lit(f"slot:{seed}"), *map(named, shuffle_by))
-    shards = rows.select("shard").distinct().count()
-    celled = rows.withColumn(cell, F.pmod(draw, F.lit(max(_CELLS // max(shards, 1), 1))))
+    celled = rows.withColumn(cell, F.pmod(draw, F.lit(cells)))
 
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(cell))
     counts = celled.groupBy("shard", cell).count()
-    firsts = counts.select("shard", cell, (so_far - F.col("count")).alias(first))
+    firsts = Lookup.of(counts.select("shard", cell, (so_far - F.col("count")).alias(first)))
 
     plain = [
         named(field.name)
@@ -116,11 +116,23 @@ def number_slots(rows: DataFrame, shuffle_by: Sequence[str], seed: int = 0) -> D
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
     place = F.row_number().over(Window.partitionBy("shard", cell).orderBy(draw, *plain))
-    numbered = celled.join(F.broadcast(firsts), ["shard", cell])
+    numbered = firsts.join_to(celled, ["shard", cell], skewed=False)
     others = [named(name) for name in rows.columns if name.lower() != "slot"]
     return numbered.select(*others, (F.col(first) + place - 1).alias("slot"))
 
 
+def write_shards(numbered: DataFrame, store: StoredFolder) -> str:
+    """Put rows with a `shard` and a `slot` in force in `store`, and return their Parquet folder.
+
+    Each shard is a subfolder `shard=<n>`, whose files in name order hold its slots in order. Many
+    tasks write one shard.
+    """
+    ordered = numbered.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    with store.writing() as folder:
+        ordered.write.partitionBy("shard").parquet(folder)
+    return folder
+
+
 def _paths(siblings: Sequence[Node]) -> Iterator[tuple[Node, ...]]:
     for node in siblings:
         for rest in _paths(node.children) if node.children else [()]:

@@ -3,13 +3,23 @@
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.errors import SetupError
 from forecourt.llm import jobs
-from forecourt.llm.sharding import Node, assign_shards, even_tree, number_slots, shard_of
+from forecourt.llm.sharding import (
+    Node,
+    assign_shards,
+    even_tree,
+    number_slots,
+    shard_of,
+    write_shards,
+)
+from forecourt.storage.store import StoredFolder
 from tests.helpers import physical_plan, records
 from tests.llm import made_up
 
@@ -89,6 +99,15 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_gapless(found)
 
 
+def test_written_shards_hold_their_slots_in_order(spark, tmp_path, as_if_large):
+    numbered = number_slots(assign_shards(spark.range(2000), TREE, "id"), ["id"])
+    folder = Path(write_shards(numbered, StoredFolder(spark, tmp_path)))
+    files = sorted((folder / "shard=2").glob("*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(numbered.where("shard = 2").count()))
+    assert spark.read.parquet(str(folder)).count() == 2000
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert not jobs.shard_documents(spark, made_up.data_folder(tmp_path, documents=[])).collect()
 
