@@ -161,11 +161,12 @@ def _fit(
     training: Training,
     rng: np.random.Generator,
 ) -> None:
-    """Train on windows that are sorted by label, drawing every language equally often."""
+    """Train on windows that are sorted by label. Rare languages are drawn above their share."""
     by_label, optimizer = run_bounds(labels), Adam(weights)
+    odds = np.sqrt(np.diff(by_label))
     position = np.arange(training.window)[:, None]
     for step in range(training.steps):
-        drawn = rng.integers(len(by_label) - 1, size=(2, training.batch))
+        drawn = rng.choice(len(odds), (2, training.batch), p=odds / odds.sum())
         pair = rng.integers(by_label[drawn], by_label[drawn + 1])
         # One window in four changes over to another text, and one in four ends early.
         change, end = rng.integers(1, 4 * training.window, (2, training.batch))
