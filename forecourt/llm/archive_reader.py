@@ -26,6 +26,8 @@ from forecourt.llm.arrays import run_bounds, slices_within
 from forecourt.llm.batches import map_groups
 from forecourt.llm.warc import GZIP_BITS, decode, whole_number
 from forecourt.llm.zip_directory import STORED, Member, inflated, read_directory
+from forecourt.operators.lookup import Lookup
+from forecourt.storage.scratch import stage
 
 _DAMAGE = (ValueError, zlib.error)
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
@@ -99,6 +101,20 @@ def read_records(
     return map_groups(entries, "stretch", ["offset"], read, _RECORDS, tasks)
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The rows of `read_records`, each revisit with the `payload` that its digest stands for.
+
+    That payload is null if none of the records holds it.
+    """
+    records, is_revisit = stage(records), F.col("record_type").eqNullSafe("revisit")
+    wanted = Lookup.of(records.where(is_revisit).select("payload_digest").distinct())
+    holders = records.where(~is_revisit).selectExpr("payload_digest", "payload AS original")
+    originals = Lookup.of(wanted.join_to(holders, ["payload_digest"], "semi").distinct())
+    payload = F.when(is_revisit, F.col("original")).otherwise(F.col("payload"))
+    joined = originals.join_to(records, ["payload_digest"])
+    return joined.withColumn("payload", payload).select(*records.columns)
+
+
 def _index_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = (name for batch in batches for name in batch["archive"].to_pylist())
     entries = ({"archive": name, **entry} for name in names for entry in _entries(name))

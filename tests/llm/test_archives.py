@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm import jobs, warc
-from forecourt.llm.archive_reader import list_archives, read_index, read_records
+from forecourt.llm.archive_reader import list_archives, read_index, read_records, restore_payloads
 from forecourt.llm.archive_writer import write_archives
 from forecourt.llm.zip_directory import read_directory
 from tests.helpers import assert_same_table, records, stored
@@ -68,14 +68,12 @@ def test_payloads_come_back_exactly_from_many_packages(spark, tmp_path):
     pages = made_up.with_extras(made_up.table(spark, "pages", PAGES), "digest", "payload")
     manifest = write_archives(pages.coalesce(1), str(tmp_path / "with space"), package_bytes=2000)
     assert manifest.count() > 3
-    found = records(read_records(read_index(manifest), stretch_bytes=500))
+    found = records(restore_payloads(read_records(read_index(manifest), stretch_bytes=500)))
     assert len(found) == len(PAGES) and not any(row["error"] for row in found)
 
-    responses = {row["record_id"]: row for row in found if row["record_type"] == "response"}
-    restored = {
-        (row["page_id"], responses[row["refers_to_record"] or row["record_id"]]["payload"])
-        for row in found
-    }
+    page_of = {None: None, **{row["record_id"]: row["page_id"] for row in found}}
+    assert all(page_of[row["refers_to_record"]] == row["refers_to"] for row in found)
+    restored = {(row["page_id"], row["payload"]) for row in found}
     assert restored == {(page_id, (html or "").encode()) for page_id, _, html in PAGES}
     assert {row["page_id"]: row["refers_to"] for row in found if row["refers_to"]} == {3: 9, -4: 9}
     urls = {row["page_id"]: row["url"] for row in found}
