@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 from html import unescape
+from operator import and_
 from typing import NamedTuple
 
 # Bits that describe where a line stands.
-FURNITURE, HEADER, MAIN, ARTICLE, PROSE, HEADLINE, LINKS, _UNSEEN = (1 << n for n in range(8))
+HEADER, MAIN, ARTICLE, PROSE, HEADLINE, LINKS, _FURNITURE, _UNSEEN = (1 << n for n in range(8))
 
 # HTML elements by their part in a page.
 _PROSE_TAGS = "p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split()
@@ -31,7 +32,7 @@ _ENDED_BY_SIBLING = {
 }
 _BITS_OF_TAG = {
     **dict.fromkeys(_PROSE_TAGS, PROSE),
-    **dict.fromkeys(_FURNITURE_TAGS, FURNITURE),
+    **dict.fromkeys(_FURNITURE_TAGS, _FURNITURE),
     **dict.fromkeys(_UNSEEN_TAGS, _UNSEEN),
     "h1": PROSE | HEADLINE,
     "header": HEADER,
@@ -65,10 +66,19 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """The text of one block, and the bits that hold for all of it; LINKS for two thirds."""
+    """The text of one block.
+
+    Attributes:
+        place: the bits that hold for all of it; `LINKS` for two thirds of it.
+        furniture: how many of the elements around it are menus, adverts, forms and the like.
+        shared_depth: how many elements enclose both it and the line before. Sections, and
+            elements within an article, do not count, since they divide one text.
+    """
 
     text: str
     place: int
+    furniture: int
+    shared_depth: int
 
 
 def visible_lines(html: str) -> list[Line]:
@@ -76,64 +86,78 @@ def visible_lines(html: str) -> list[Line]:
 
     As in a browser, elements may be left open and stray end tags are ignored.
     """
-    lines, parts, place, linked = [], [], ~LINKS, 0
-    for text, bits in _fragments(html):
-        if text is not None:
-            parts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
-            if letters := len(parts[-1].strip()):
-                place &= bits
-                linked += letters if bits & LINKS else 0
-        elif parts:
-            if line := " ".join("".join(parts).split()):
-                lines.append(Line(line, place | (LINKS if 3 * linked >= 2 * len(line) else 0)))
-            parts, place, linked = [], ~LINKS, 0
-    return lines
-
-
-def _fragments(html: str) -> Iterator[tuple[str | None, int]]:
-    """Each visible piece of text with its bits, and None wherever a block starts or ends."""
-    elements, position = _OpenElements(), int(html.startswith("\ufeff"))
+    page, position = _Page(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position and not elements.bits & _UNSEEN:
-            yield html[position : markup.start()], elements.bits
+        if markup.start() > position:
+            page.add_text(html[position : markup.start()])
         position = markup.end()
-        _, is_end, tag, attributes = markup.groups()
-        if tag:
-            tag = tag.lower()
-            if tag in _BLOCK_TAGS:
-                yield None, 0
-            if is_end:
-                elements.end(tag)
-            elif tag not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
-                elements.start(tag, attributes)
-    if not elements.bits & _UNSEEN:
-        yield html[position:], elements.bits
-    yield None, 0
-
-
-class _OpenElements:
-    """The elements around the current position, and the bits that they add up to."""
+        _, is_end, tag, attributes = markup.groups("")
+        if (tag := tag.lower()) in _BLOCK_TAGS:
+            page.end_line()
+        if is_end:
+            page.end(tag)
+        elif tag and tag not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
+            page.start(tag, attributes)
+    page.add_text(html[position:])
+    page.end_line()
+    return page.lines
+
+
+class _Element(NamedTuple):
+    """An open element, with what it and all those around it add up to."""
+
+    tag: str
+    bits: int
+    furniture: int
+    depth: int
+
+
+class _Page:
+    """The lines so far, the pieces of the current one, and the open elements."""
 
     def __init__(self) -> None:
-        self.bits = 0
-        self._stack: list[tuple[str, int]] = [("", 0)]
+        self.lines: list[Line] = []
+        self._pieces: list[tuple[str, _Element]] = []
+        self._open = [_Element("", 0, 0, 0)]
         self._counts: Counter[str] = Counter()
+        self._lowest_depth = self._shared_depth = 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS or tag == "a":
             self.end("a" if tag == "a" else "p")
-        while self._stack[-1][0] in _ENDED_BY_SIBLING.get(tag, ()):
-            self.end(self._stack[-1][0])
-        own = _bits_of(tag, attributes)
-        self._stack.append((tag, self.bits))
+        while self._open[-1].tag in _ENDED_BY_SIBLING.get(tag, ()):
+            self.end(self._open[-1].tag)
+        own, (_, bits, furniture, depth) = _bits_of(tag, attributes), self._open[-1]
+        if not bits & ARTICLE and (tag != "section" or own & ARTICLE):
+            depth += 1
+        bits = own | (bits & ~PROSE if own & ARTICLE else bits)
+        self._open.append(_Element(tag, bits, furniture + bool(own & _FURNITURE), depth))
         self._counts[tag] += 1
-        self.bits = own | (self.bits & ~PROSE if own & ARTICLE else self.bits)
 
     def end(self, tag: str) -> None:
         ended = None
         while self._counts.get(tag) and ended != tag:
-            ended, self.bits = self._stack.pop()
+            ended = self._open.pop().tag
             self._counts[ended] -= 1
+            self._lowest_depth = min(self._lowest_depth, self._open[-1].depth)
+
+    def add_text(self, text: str) -> None:
+        if not self._open[-1].bits & _UNSEEN:
+            if not self._pieces:
+                self._shared_depth = self._lowest_depth
+            decoded = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append((decoded, self._open[-1]))
+
+    def end_line(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
+            worded = [(len(piece.strip()), element) for piece, element in pieces if piece.strip()]
+            place = reduce(and_, (element.bits for _, element in worded))
+            if 3 * sum(size for size, element in worded if element.bits & LINKS) >= 2 * len(text):
+                place |= LINKS
+            furniture = min(element.furniture for _, element in worded)
+            self.lines.append(Line(text, place, furniture, self._shared_depth))
+            self._lowest_depth = self._open[-1].depth
 
 
 def _bits_of(tag: str, attributes: str) -> int:
@@ -154,7 +178,7 @@ def _bits_of(tag: str, attributes: str) -> int:
         elif words in (["main"], ["main", "content"]):
             bits |= MAIN
         elif _QUALIFIERS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
-            bits |= FURNITURE
+            bits |= _FURNITURE
         elif _QUALIFIERS.isdisjoint(words) and "header" in words and tag not in ("tr", "th", "td"):
             bits |= HEADER
     return bits

@@ -10,7 +10,6 @@ that two articles both quote. So where the markup says what a line is, that has
 Pages are parsed once. Only the hashes of their lines are sorted and shuffled.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from os.path import commonprefix
 
@@ -21,25 +20,14 @@ from xxhash import xxh3_64_digest
 
 from forecourt.functions.columns import unused_name
 from forecourt.llm.batches import computed, map_pieces, valid_text
-from forecourt.llm.html_lines import (
-    ARTICLE,
-    FURNITURE,
-    HEADER,
-    HEADLINE,
-    LINKS,
-    MAIN,
-    PROSE,
-    Line,
-    visible_lines,
-)
+from forecourt.llm.html_lines import visible_lines
+from forecourt.llm.page_regions import COMPARE, DROP, markup_verdicts
 from forecourt.llm.subsequence import common_subsequence
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import OrderedGroups
 from forecourt.storage.scratch import stage
 
-# What the markup makes of a line: it goes, it goes if the neighbour has it too, or it stays.
-_DROP, _COMPARE, _KEEP = range(3)
-# A page's outline holds, for each line, one of those verdicts and the hash of its text.
+# A page's outline holds, for each line, the markup's verdict and the hash of its text.
 _ENTRY_BYTES = 1 + 8
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(?=[/?#]|$)([^#]*)"
@@ -88,52 +76,27 @@ def _parse(pages: pa.Array, trust_markup: bool) -> dict:
     columns = {"lines": [], "outline": []}
     for html in pages.to_pylist():
         lines = visible_lines(html or "")
-        verdicts = _verdicts(lines) if trust_markup else [_COMPARE] * len(lines)
+        verdicts = markup_verdicts(lines) if trust_markup else [COMPARE] * len(lines)
         judged = [(verdict, line.text) for verdict, line in zip(verdicts, lines)]
         entries = (bytes([verdict]) + xxh3_64_digest(text.encode()) for verdict, text in judged)
-        columns["lines"].append([text for verdict, text in judged if verdict != _DROP])
+        columns["lines"].append([text for verdict, text in judged if verdict != DROP])
         columns["outline"].append(b"".join(entries))
     return columns
 
 
-def _verdicts(lines: Sequence[Line]) -> list[int]:
-    """Keep to the narrowest content region that the page marks, and drop marked furniture."""
-    places = [line.place for line in lines]
-    content = {place for place in places if not place & (FURNITURE | HEADER | LINKS)}
-    if not content:
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        places = [place & ~FURNITURE if place & (ARTICLE | MAIN) else place for place in places]
-        content = {place for place in places if not place & FURNITURE}
-    regions = (ARTICLE | MAIN, ARTICLE, MAIN)
-    region = next((r for r in regions if any(place & r == r for place in content)), 0)
-
-    def verdict(place: int) -> int:
-        if place & FURNITURE:
-            return _DROP
-        if place & HEADLINE and place & (ARTICLE | MAIN):
-            return _KEEP if place & ARTICLE else _COMPARE
-        if place & region != region or place & HEADER:
-            return _DROP
-        if place & ARTICLE and place & PROSE:
-            return _COMPARE if place & LINKS else _KEEP
-        return _DROP if place & LINKS and not place & HEADLINE else _COMPARE
-
-    return [verdict(place) for place in places]
-
-
 def _difference(paired: pa.RecordBatch) -> dict:
     columns = {"page": [], "deleted": []}
     for page in paired.to_pylist():
         verdicts = page["outline"][::_ENTRY_BYTES]
-        if _COMPARE not in verdicts:
+        if COMPARE not in verdicts:
             continue
-        remaining = [at for at, verdict in enumerate(verdicts) if verdict != _DROP]
+        remaining = [at for at, verdict in enumerate(verdicts) if verdict != DROP]
         neighbours = filter(None, (page["previous"], page["following"]))
         for other in sorted(neighbours, key=lambda n: _distance(page["path"], n["path"])):
             shared = set(common_subsequence(_hashes(page["outline"]), _hashes(other["outline"])))
             # A neighbour that has every line is a copy, and shows nothing of the template.
             if not shared.issuperset(remaining):
-                deleted = [at in shared and verdicts[at] == _COMPARE for at in remaining]
+                deleted = [at in shared and verdicts[at] == COMPARE for at in remaining]
                 if any(deleted):
                     columns["page"].append(page["page"])
                     columns["deleted"].append(deleted)

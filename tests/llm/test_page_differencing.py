@@ -114,9 +114,26 @@ def test_markup_settles_what_differencing_cannot_see(spark):
     assert "Buy 1" in by_difference_alone and "Both say this." not in by_difference_alone
 
 
-def test_a_page_wrapped_in_a_form_keeps_its_article(spark):
-    page = "<form><div>Log in</div><article><p>Story</p></article></form>"
-    assert extracted(spark, [("//a/1", page)]) == ["Story"]
+def test_a_wrapper_that_looks_like_furniture_hides_no_article(spark):
+    story = '<article><h1>Title</h1><p>Story</p><div class="ad">Buy</div></article>'
+    pages = [
+        f"<form><div>Log in</div>{story}</form>",
+        f'<p>Cookies</p><div class="sidebar-left">{story}<aside>More</aside></div>',
+        "<form><h1>Title</h1><p>Story<footer>End</footer></form>",
+        "<nav>Nothing but</nav><footer>furniture</footer>",
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["Title\nStory"] * 3 + [""]
+
+
+def test_unmarked_changing_blocks_outside_the_headlines_element_go(spark):
+    def page(number):
+        title, first, second = article(number)
+        return f"""<div>Offer {number}</div><div><div><h1>{title}</h1></div>
+            <section><p>{first}</p></section><div>Print</div><section><p>{second}</p></section>
+            </div><div><p>Reader {number} agrees.</p></div>"""
+
+    found = extracted(spark, [(f"//a/{number}", page(number)) for number in range(2)])
+    assert found == ["\n".join(article(number)) for number in range(2)]
 
 
 def test_odd_rows_and_extra_columns(spark):
