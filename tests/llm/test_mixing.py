@@ -37,7 +37,7 @@ def planned(spark, rows, weights, seed=0, **options) -> Mix:
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, tmp_path, at_any_size):
-    # By code point: Z, a, b, é, U+FF5E, an emoji, null. "é" overflows only after the first round.
+    # By code point: Z, a, b, é, U+FF5E, an emoji, null. "é" overflows only with the others' excess.
     counts = {"Z": 3, "a": 500, "b": 300, "é": 95, "～": 100, "🙂": 60, None: 8}
     data_dir = made_up.data_folder(tmp_path, documents=sized_documents(counts))
     by_source = defaultdict(list)
