@@ -1,8 +1,8 @@
 """Sparse price models. Any number of penalties is fitted from the moments of one training pass.
 
 Most fuels get no effect, and those are pooled into one group. A fuel is singled out only once its
-residuals pull harder than the penalty. A round can find at most `variance / penalty²` such fuels,
-however many listings and spellings there are, and rounds go on until none is left.
+residuals pull harder than the penalty. A search can find at most `variance / penalty²` such fuels,
+however many listings and spellings there are, and searches go on until none is left.
 """
 
 from collections.abc import Sequence

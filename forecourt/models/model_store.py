@@ -24,7 +24,7 @@ from forecourt.functions.columns import constant, value_for
 from forecourt.models.linear import ModelVersions, Plane, PriceModel, Release
 from forecourt.operators.encoding import FUEL_PREFIX, NUMERIC_FEATURES, TargetEncoders
 from forecourt.operators.lookup import Lookup
-from forecourt.sources.tables import SCHEMAS, read_table, small_table, table_path
+from forecourt.sources.tables import SCHEMAS, read_table, table_path
 from forecourt.storage.store import StoredFolder, write_tables
 
 _MODELS, _ENCODINGS = "saved_models", "saved_encodings"
