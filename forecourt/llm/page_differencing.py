@@ -67,7 +67,7 @@ def _deletions(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract("url", _URL, part) for part in (1, 2))
     located = pages.select(F.lower(host).alias("host"), path.alias("path"), "page", "outline")
     located = located.where((F.col("host") != "") & (F.length("outline") > 0)).distinct()
-    ordered = OrderedGroups.of(located, ["host"], ["path", "page"])
+    ordered = OrderedGroups.evenly(located, ["host"], ["path", "page"])
     paired = ordered.with_neighbours("path", "outline").to_frame().drop("host", "place")
     return map_pieces(paired, "outline", _difference, _DELETIONS)
 
