@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from forecourt.functions.columns import named, unused_name
 from forecourt.operators.skew import CrowdedKeys
@@ -83,10 +83,6 @@ class Lookup:
 def _row_bytes(table: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType) or _is_nested(field):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
     return size
-
-
-def _is_nested(field: StructField) -> bool:
-    return isinstance(field.dataType, (ArrayType, MapType, StructType))

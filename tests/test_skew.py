@@ -75,9 +75,9 @@ def test_a_small_part_of_a_large_lookup_is_broadcast(spark, crowded):
 
 def test_long_text_counts_towards_the_size_of_a_lookup(spark):
     table = spark.range(10).selectExpr(
-        "repeat('x', 1000) AS key", "array(repeat('y', 500)) AS more"
+        "repeat('x', 1000) AS key", "array(repeat('y', 500)) AS more", "binary(space(300)) AS bytes"
     )
-    assert Lookup.of(table).size_in_bytes > 15_000
+    assert Lookup.of(table).size_in_bytes > 18_000
 
 
 @pytest.mark.parametrize("by", [["key"], []])
