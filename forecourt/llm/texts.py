@@ -14,6 +14,8 @@ CLASS_NAMES = (
 LOWER, UPPER, MARK, DIGIT, SPACE, NEWLINE, PUNCTUATION, SYMBOL, OTHER = range(len(CLASS_NAMES))
 
 _BY_CATEGORY = {"L": LOWER, "M": MARK, "N": DIGIT, "Z": SPACE, "P": PUNCTUATION, "S": SYMBOL}
+# The lead bytes of U+3000 to U+9FFF: kana and ideographs, three bytes each.
+_UNSPACED = range(0xE3, 0xEA)
 _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -101,11 +103,11 @@ class Texts(NamedTuple):
         is_upper = (self.data >= ord("A")) & (self.data <= ord("Z"))
         return Texts(self.data + is_upper.view(np.uint8) * np.uint8(32), self.offsets)
 
-    def runs(self, inside: np.ndarray) -> Spans:
-        """The longest runs of flagged bytes. No run reaches from one text into the next."""
+    def runs(self, inside: np.ndarray, *breaks: np.ndarray) -> Spans:
+        """The longest runs of flagged bytes that reach across no text's end and no other break."""
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
-        continues[self.offsets] = False
+        continues[np.concatenate([self.offsets, *breaks])] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
         return Spans(self.data, starts, ends, np.searchsorted(starts, self.offsets))
@@ -117,6 +119,7 @@ class Texts(NamedTuple):
     def tokens(self, classes: np.ndarray | None = None) -> Spans:
         """The runs of letters and digits, in lower case, at their offsets in the original text.
 
+        Chinese and Japanese are written without spaces, so each of their characters is a token.
         The few letters whose lower case takes another number of bytes stay as they are.
         """
         classes = self.classes() if classes is None else classes
@@ -126,7 +129,8 @@ class Texts(NamedTuple):
         forms = [(character.encode(), character.lower().encode()) for character in characters]
         table = b"".join((new if len(new) == len(old) else old).ljust(4) for old, new in forms)
         lower.data[ranges(leads, sizes)] = np.frombuffer(table, np.uint8)[ranges(4 * which, sizes)]
-        return lower.runs(classes <= DIGIT)
+        unspaced = np.flatnonzero((self.data >= _UNSPACED[0]) & (self.data <= _UNSPACED[-1]))
+        return lower.runs(classes <= DIGIT, unspaced, unspaced + 3)
 
     def _characters_at(self, leads: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct multi-byte characters; and for each lead byte, which one and its size."""

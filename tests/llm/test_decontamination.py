@@ -109,6 +109,12 @@ def test_odd_items_null_and_repeated_ids_and_extra_columns(spark):
     assert column(clean, "text", by="doc_id") == {1: "Yes.", None: None}
 
 
+def test_text_without_spaces(spark):
+    benchmark = made_up.table(spark, "benchmark", [(1, "甲乙丙丁戊己庚辛壬癸子丑")])
+    docs = made_up.documents(spark, ["前庚辛壬癸子丑中甲乙丙丁戊己后", "前甲乙丙中"])
+    assert column(flag_leaks(docs, benchmark), "coverage", by="doc_id") == {0: 1, 1: 0}
+
+
 def test_empty_tables(spark):
     benchmark = made_up.table(spark, "benchmark", [(1, " ".join(ITEM))])
     docs = made_up.documents(spark, [" ".join(ITEM)])

@@ -34,7 +34,8 @@ def test_words_and_tokens(texts):
         re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts
     ]
     assert per_text(tokens.strings().to_pylist(), tokens.bounds) == [
-        regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for text in texts
+        regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower().replace("漢", " 漢 "))
+        for text in texts
     ]
 
 
