@@ -19,6 +19,8 @@ BUCKETS = 2**BUCKET_BITS
 _FLOAT_BITS = 53
 # Row `t` names the bucket that each empty bucket tries to borrow from at its attempt `t`.
 _LENDERS = np.argsort(fixed_draws(BUCKETS, BUCKETS), axis=0).astype(np.uint8)
+# Few buckets are left after the first attempts, so later ones are made several at a time.
+_ATTEMPT_GROUPS = [1, 3, *range(8, BUCKETS, 8)]
 
 
 class ShingleSets(NamedTuple):
@@ -102,11 +104,9 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     """
     dense = registers.copy()
     rows, buckets = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
-    attempt = 0
-    while len(rows):
-        # Few buckets are left after some attempts, so ever more attempts are made at once.
-        offers = registers[rows, _LENDERS[attempt : 2 * attempt + 1, buckets]]
+    for lenders in np.split(_LENDERS, _ATTEMPT_GROUPS):
+        offers = registers[rows, lenders[:, buckets]]
         taken = offers[np.argmax(offers != 0, axis=0), np.arange(len(rows))]
         dense[rows, buckets] = taken
-        rows, buckets, attempt = rows[taken == 0], buckets[taken == 0], 2 * attempt + 1
+        rows, buckets = rows[taken == 0], buckets[taken == 0]
     return dense
