@@ -73,6 +73,7 @@ class Job:
     def __post_init__(self) -> None:
         self.model_dir = str(self.model_dir or self.data_dir)
         self._outputs: dict[str, StoredTable] = {}
+        self._numbered: dict[str, DataFrame] = {}
         self._choosing_folder = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
@@ -80,9 +81,13 @@ class Job:
         column_map = (self.column_maps or {}).get(name)
         if name not in _CSV_TABLES or self._holds(name, "parquet") or not self._holds(name, "csv"):
             return tables.read_table(self.spark, self.data_dir, name, column_map)
+        if name in self._numbered:
+            return self._numbered[name]
         how = {"multi_line": self.settings.multi_line_csv, "column_map": column_map}
         rows = _CSV_TABLES[name](self.spark, filesystem.join(self.data_dir, f"{name}.csv"), **how)
-        return with_listing_ids(rows) if name == "raw_listings" else rows
+        if name == "raw_listings":
+            rows = self._numbered[name] = scratch.stage(with_listing_ids(rows))
+        return rows
 
     def has_input(self, name: str) -> bool:
         """Whether an optional input is there, in any of its forms."""

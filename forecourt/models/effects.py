@@ -17,7 +17,7 @@ from forecourt.functions.columns import constant, stacked
 from forecourt.models.moments import moment_columns, scatter_name
 from forecourt.operators import encoding, ordering
 from forecourt.operators.lookup import Lookup
-from forecourt.storage.scratch import checkpoint, stage
+from forecourt.storage.scratch import checkpoint, observing, release, stage
 
 FACTORS = ("company", "model", "year", "fuel_type")
 
@@ -50,7 +50,7 @@ def fit_effects(listings: DataFrame, penalty: float = 10.0, block: int = 1024) -
     inverse = np.linalg.pinv(normal, hermitian=True)
 
     start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
-    state = categories.table.withColumns(start).select("id", *_STATE)
+    state = stored = categories.table.withColumns(start).select("id", *_STATE)
     steps, last_descent = 0, float("inf")
     while True:
         progress = _Progress.of(state, inverse, penalty)
@@ -60,9 +60,12 @@ def fit_effects(listings: DataFrame, penalty: float = 10.0, block: int = 1024) -
         if converged or steps == _MAX_STEPS:
             break
         direction = progress.correction + progress.descent / last_descent * F.col("direction")
-        state = stage(_with_response(state.withColumn("direction", direction), cars, categories))
+        answered = _with_response(state.withColumn("direction", direction), cars, categories)
         response = F.col("response") + penalty * F.col("direction")
-        stride = progress.descent / state.agg(F.sum(F.col("direction") * response)).collect()[0][0]
+        curvature = F.sum(F.col("direction") * response).alias("curvature")
+        state, figures = observing(stage, answered, curvature)
+        release(stored)
+        stored, stride = state, progress.descent / figures["curvature"]
         moved = {
             "effect": F.col("effect") + stride * F.col("direction"),
             "residual": F.col("residual") - stride * response,

@@ -5,12 +5,14 @@ number of steps grows with the logarithm of a chain's length, the links never gr
 no component is ever gathered in one place.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import stacked
 from forecourt.operators.lookup import Lookup
-from forecourt.storage.scratch import stage
+from forecourt.storage.scratch import release, stage, stage_alone
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(links.select("high", "low").distinct())
     while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        earlier = links
+        links = stage_alone(links.sparkSession, partial(_both_steps, earlier))
+        release(earlier)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _both_steps(links: DataFrame) -> DataFrame:
+    return _small_star(_large_star(links))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link down to that node's lowest neighbour."""
     # The root of a large component is the lower end of most links, so this join is skewed.

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,7 @@ from forecourt.storage import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,7 +69,22 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, compression=compression)
     filesystem.remove_at_exit(spark, folder)
     _staged_in_block.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folders[staged] = folder
+    return staged
+
+
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage a result, and remove whatever was staged on the way to it."""
+    outside = copy_context()
+    with staged_until_done(spark):
+        return outside.run(stage, compute())
+
+
+def release(staged: DataFrame) -> None:
+    """Remove now a table that `stage` has returned. Any other table is left alone."""
+    if folder := _folders.pop(staged, None):
+        filesystem.remove_early(staged.sparkSession, folder)
 
 
 def observing(

@@ -92,6 +92,23 @@ def test_a_block_removes_only_what_it_staged(spark):
     assert not inside.parent.exists() and outside.count() == 3
 
 
+def test_only_a_staged_table_itself_can_be_released(spark, market_dir):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    def by_way_of_another():
+        on_the_way.append(scratch.stage(spark.range(3)))
+        return on_the_way[0]
+
+    on_the_way, given = [], spark.read.parquet(f"{market_dir}/raw_listings.parquet")
+    result = scratch.stage_alone(spark, by_way_of_another)
+    scratch.release(given)
+    scratch.release(result.where("id > 0"))
+    assert ids(result) == [0, 1, 2] and folder_of(given).exists()
+    scratch.release(result)
+    assert not folder_of(result).exists() and not folder_of(on_the_way[0]).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
