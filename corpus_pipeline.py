@@ -5,11 +5,13 @@ but the last return rows with exactly the columns that they were given, and no s
 An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import decontamination, jobs, language, near_duplicates, sharding
 from forecourt.llm.tables import read_table, use_small_batches
-from forecourt.storage.scratch import stage
+from forecourt.storage.scratch import release, stage_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +59,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`.
 
     Each result is written as Parquet to the shared folder and read back for the next stage, so a
-    lost executor never costs more than a task of the current one.
+    lost executor never sets back an earlier stage. A result is removed once the next is complete.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        earlier, docs = docs, stage_alone(spark, partial(step, spark, docs, sf_dir))
+        release(earlier)
     return docs
