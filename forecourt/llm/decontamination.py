@@ -9,6 +9,7 @@ bounded size, with one pass over the corpus for each block.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import SetupError
 from forecourt.functions.columns import named, unused_name
-from forecourt.llm.arrays import HashIndex, run_bounds, slices_within
+from forecourt.llm.arrays import HashIndex, fixed_draws, run_bounds, slices_within
 from forecourt.llm.batches import map_pieces, valid_text
-from forecourt.llm.texts import Shingles, Texts
-from forecourt.llm.tiling import greedy_tiles
+from forecourt.llm.texts import Shingles, Spans, Texts
+from forecourt.llm.tiling import Tile, tiles_from_seeds
 from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import stage
 
@@ -136,7 +137,8 @@ class _Items(NamedTuple):
     tokens: np.ndarray
     bounds: np.ndarray
     needed: np.ndarray
-    seeds: HashIndex
+    seeds: Shingles
+    places_by_seed: HashIndex
     min_match: int
 
     @classmethod
@@ -146,48 +148,58 @@ class _Items(NamedTuple):
         by_share = np.ceil(np.round(rule.min_coverage * sizes, 9))
         needed = np.maximum(by_share, np.minimum(sizes, rule.min_tokens))
         seeds = Shingles.of(tokens, spans.bounds, rule.min_match)
-        index = HashIndex(seeds.hashes, seeds.owners())
+        index = HashIndex(seeds.hashes, seeds.firsts)
         ids = items["item_id"].to_pylist()
-        return cls(ids, tokens, spans.bounds, needed, index, rule.min_match)
+        return cls(ids, tokens, spans.bounds, needed, seeds, index, rule.min_match)
 
     def leaks(self, documents: pa.RecordBatch) -> dict:
         texts = Texts.of(documents["text"])
         spans = texts.tokens()
         tokens = spans.hashes()
-        rows, found = [], {"item_id": [], "coverage": [], "tiles": []}
-        for row, item in self._candidates(Shingles.of(tokens, spans.bounds, self.min_match)):
-            own = slice(spans.bounds[row], spans.bounds[row + 1])
+        seeds = Shingles.of(tokens, spans.bounds, self.min_match)
+        places, entries = self.places_by_seed.find(seeds.hashes)
+        rows = np.searchsorted(seeds.bounds, places, "right") - 1
+        row_keys = fixed_draws(len(documents))
+        hits = HashIndex(seeds.hashes[places] ^ row_keys[rows], seeds.firsts[places])
+
+        leaking, found = [], {"item_id": [], "coverage": [], "tiles": []}
+        for row, item in self._candidates(rows, entries):
+            wanted = self.seeds.hashes[self.seeds.bounds[item] : self.seeds.bounds[item + 1]]
+            _, firsts = hits.pairs(*hits.find(np.unique(wanted) ^ row_keys[row]))
             pattern = self.tokens[self.bounds[item] : self.bounds[item + 1]]
-            tiles = greedy_tiles(pattern, tokens[own], self.min_match)
+            tiles = tiles_from_seeds(pattern, tokens, firsts, self.min_match)
             covered = sum(tile.length for tile in tiles)
             if covered >= self.needed[item]:
-                starts, ends, offset = spans.starts[own], spans.ends[own], texts.offsets[row]
-                rows.append(row)
+                leaking.append(row)
                 found["item_id"].append(self.ids[item])
                 found["coverage"].append(covered / len(pattern))
-                found["tiles"].append(
-                    sorted(
-                        (starts[at] - offset, ends[at + length - 1] - offset, item_token, length)
-                        for item_token, at, length in tiles
-                    )
-                )
-        leaking = documents.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
-        return {"doc_id": leaking["doc_id"], "text_hash": leaking["text_hash"], **found}
-
-    def _candidates(self, seeds: Shingles) -> list[tuple[int, int]]:
-        """The documents and items whose shared seeds could cover enough if none overlapped."""
-        places, entries = self.seeds.find(seeds.hashes)
-        if not len(places):
-            return []
-        rows = np.searchsorted(seeds.bounds, places, "right") - 1
-        rows, entries = np.divmod(np.unique(rows * len(self.seeds) + entries), len(self.seeds))
-        by_row, candidates = run_bounds(rows), []
+                found["tiles"].append(_in_bytes(tiles, spans, texts.offsets[row]))
+        leaked = documents.select(["doc_id", "text_hash"]).take(pa.array(leaking, pa.int64()))
+        return {"doc_id": leaked["doc_id"], "text_hash": leaked["text_hash"], **found}
+
+    def _candidates(self, rows: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The documents and items whose shared seeds cover enough. No tile lies outside them."""
+        if not len(rows):
+            return
+        index = self.places_by_seed
+        rows, entries = np.divmod(np.unique(rows * len(index) + entries), len(index))
+        by_row = run_bounds(rows)
         # A stock phrase can be a seed of most items, so only so many matches are listed at a time.
-        for some in slices_within(np.add.reduceat(self.seeds.sizes(entries), by_row[:-1]), 2**20):
+        for some in slices_within(np.add.reduceat(index.sizes(entries), by_row[:-1]), 2**20):
             hits = slice(by_row[some.start], by_row[some.stop])
-            row, item = self.seeds.pairs(rows[hits], entries[hits])
-            pairs, shared = np.unique(row * len(self.ids) + item, return_counts=True)
-            row, item = np.divmod(pairs, len(self.ids))
-            enough = shared * self.min_match >= self.needed[item]
-            candidates += zip(row[enough].tolist(), item[enough].tolist())
-        return candidates
+            row, place = index.pairs(rows[hits], entries[hits])
+            keys = np.sort(row * len(self.tokens) + place)
+            newly_covered = np.minimum(np.diff(keys, prepend=-self.min_match), self.min_match)
+            row, place = np.divmod(keys, len(self.tokens))
+            item = np.searchsorted(self.bounds, place, "right") - 1
+            pairs = run_bounds(row * len(self.ids) + item)[:-1]
+            enough = pairs[np.add.reduceat(newly_covered, pairs) >= self.needed[item[pairs]]]
+            yield from zip(row[enough].tolist(), item[enough].tolist())
+
+
+def _in_bytes(tiles: list[Tile], tokens: Spans, text_offset: int) -> list[tuple]:
+    starts, ends = tokens.starts, tokens.ends
+    return sorted(
+        (starts[at] - text_offset, ends[at + length - 1] - text_offset, item_token, length)
+        for item_token, at, length in tiles
+    )

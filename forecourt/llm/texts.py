@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from forecourt.llm.arrays import GOLDEN_RATIO, bounds_of, mixed, owners_of, ranges
+from forecourt.llm.arrays import GOLDEN_RATIO, bounds_of, mixed, ranges
 
 CLASS_NAMES = (
     "lower", "upper", "mark", "digit", "space", "newline", "punctuation", "symbol", "other"
@@ -168,10 +168,6 @@ class Shingles(NamedTuple):
             hashes[places] = values
         return cls(mixed(hashes), firsts, shingle_bounds)
 
-    def owners(self) -> np.ndarray:
-        """For each shingle, the number of its text."""
-        return owners_of(self.bounds)
-
 
 def _eight_byte_view(data: np.ndarray) -> np.ndarray:
     """Entry `i` is the little-endian number in the eight bytes from `data[i]` on."""

@@ -8,6 +8,7 @@ import numpy as np
 from forecourt.llm.arrays import GOLDEN_RATIO
 
 _INVERSE = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
+_NO_TOKEN = 0
 
 
 class Tile(NamedTuple):
@@ -59,6 +60,20 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     return tiles
 
 
+def tiles_from_seeds(
+    pattern: np.ndarray, text: np.ndarray, seeds: np.ndarray, min_match: int
+) -> list[Tile]:
+    """As `greedy_tiles`, given all places where the text starts a shared run of `min_match`.
+
+    Only the tokens of those runs are looked at, so the length of the text costs nothing.
+    """
+    places = np.unique(seeds[:, None] + np.arange(min_match))
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    excerpt, places = np.insert(text[places], gaps, _NO_TOKEN), np.insert(places, gaps, -1)
+    tiles = greedy_tiles(pattern, excerpt, min_match)
+    return [tile._replace(text_start=int(places[tile.text_start])) for tile in tiles]
+
+
 def _windows(ours: _Tokens, theirs: _Tokens, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return [ours.windows(length), theirs.windows(length)]
 
