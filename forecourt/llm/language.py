@@ -131,9 +131,12 @@ def segment_languages(documents: DataFrame, model: LanguageModel, text: str = "t
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows whose `text` has a score above `min_score`, with all their columns unchanged."""
+    """The rows whose `text` has a score above `min_score`, with all their columns unchanged.
+
+    The default lets through a text that is evenly split between two learned languages.
+    """
     score = computed([valid_text("text")], model.predict, _PREDICTIONS)["score"]
     return documents.where(score > min_score)
 

@@ -62,6 +62,13 @@ def test_the_whole_text_votes(spark, model):
     assert lang == "bb" and 0.7 < score < 0.85
 
 
+def test_a_text_in_two_languages_is_kept_and_a_jumble_of_all_is_not(spark, model):
+    parts = [made_up.prose(0, 2000, lang).encode()[:6000] for lang in made_up.LANGUAGES]
+    texts = [b" ".join(parts[:count]).decode(errors="ignore") for count in (1, 2, 3)]
+    kept = keep_identified(made_up.documents(spark, texts), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_spans_show_where_the_language_changes(spark, model):
     first, second = made_up.prose(1, 50, "cc"), made_up.prose(2, 50, "aa")
     docs = made_up.documents(spark, [None, f"{first} {second}", "1 é!"])
