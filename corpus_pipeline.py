@@ -15,7 +15,7 @@ from forecourt.storage.scratch import release, stage_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not mostly in one of them.
+    """Learn the labelled languages, and drop the documents in which none of them stands out.
 
     Null texts and texts without a letter go. A document whose own label is null or wrong stays.
     """
