@@ -6,8 +6,9 @@
 3. Stars are cut into tiles of bounded size. Within a tile the sketches say which pairs might be
    similar. Only those documents' texts are fetched, and compared on their full shingle sets.
 4. Where a star took several tiles, the members that are still outside its largest group meet all
-   the others, again tile by tile. So no candidate is skipped, and a flood of true copies costs
-   time in proportion to its size. Only a flood of texts just short of the threshold costs more.
+   the others, again tile by tile. Before that, those with too many shingles of their own to reach
+   the threshold with anyone are set aside. So no possible link is skipped, and neither a flood of
+   copies nor a flood of texts around one template costs the square of its size.
 """
 
 from collections.abc import Iterator
@@ -40,10 +41,10 @@ from forecourt.storage.scratch import stage
 # A pair is compared in full unless its estimate is this many standard errors too low.
 _STANDARD_ERRORS = 5
 
-_ID = pa.int64()
+_IDENTITY = ["doc_id", "text_hash"]
 _SKETCHES = pa.schema(
     {
-        "doc_id": _ID,
+        "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "n_shingles": pa.int64(),
         "set_digest": pa.binary(),
@@ -54,14 +55,15 @@ _SKETCHES = pa.schema(
 _SCREENED = pa.schema(
     {
         "tile": pa.string(),
-        "doc_id": _ID,
+        "doc_id": pa.int64(),
         "text_hash": pa.int64(),
-        "group": _ID,
+        "group": pa.int64(),
         "place": pa.int64(),
         "partners": pa.binary(),
     }
 )
-_LINKS = pa.schema({"high": _ID, "low": _ID})
+_SHINGLES = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "shingle": pa.int64()})
+_LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,11 @@ class Similarity:
         if min(self.shingle_words, self.block_documents, self.block_shingles) < 1:
             raise SetupError("Shingles and blocks must not be empty")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of integer `doc_id` and `text`: `doc_id`, `n_shingles`, `component_id`, `kept`.
@@ -180,10 +187,9 @@ class _Search:
         blocks = stars.groupBy("hub").agg(F.ceil(F.sum("load")).alias("blocks"))
 
         members = Lookup.of(stars.select("doc_id").distinct())
-        identity = ["doc_id", "text_hash"]
-        sketches = sketches.select(*identity, "n_shingles", "registers")
+        sketches = sketches.select(*_IDENTITY, "n_shingles", "registers")
         sketches, texts = (
-            stage(members.join_to(rows, ["doc_id"], "semi").dropDuplicates(identity))
+            stage(members.join_to(rows, ["doc_id"], "semi").dropDuplicates(_IDENTITY))
             for rows in (sketches, texts)
         )
         return cls(similarity, stars, Lookup.of(blocks.where("blocks > 1")), sketches, texts)
@@ -200,12 +206,13 @@ class _Search:
 
     def links_across_blocks(self, components: DataFrame) -> DataFrame:
         """Compare each block of a large star's strays with each block of the whole star."""
-        members = self.blocks.join_to(self.stars, ["hub"], "inner")
+        members = self._with_any_chance(self.blocks.join_to(self.stars, ["hub"], "inner"))
         members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        members = members.withColumn("group", F.coalesce("root", "doc_id"))
+        members = stage(members.withColumn("group", F.coalesce("root", "doc_id")))
         groups = members.groupBy("hub", "group").agg(F.sum("load").alias("load"))
         unsettled = groups.groupBy("hub").agg(
             commonest("group", "load").alias("largest"),
+            F.ceil(F.sum("load")).alias("blocks"),
             F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
         )
         members = Lookup.of(unsettled.where("stray_blocks > 0")).join_to(members, ["hub"], "inner")
@@ -217,18 +224,40 @@ class _Search:
         everyone = dealt(members, _every("stray_blocks"), _own("blocks"))
         return self._links(strays.unionByName(everyone), ["hub", "down", "across"])
 
+    def _with_any_chance(self, members: DataFrame) -> DataFrame:
+        """The members that might reach the threshold with another member of their star.
+
+        A shingle that no other member has is in no intersection but in every union. At best a text
+        so meets one that has all its other shingles and is as small as any in the star.
+        """
+        texts = self.texts.join(members.select("doc_id"), "doc_id", "semi")
+        listed = partial(_list_shingles, shingle_words=self.similarity.shingle_words)
+        holders = map_pieces(texts, "text", listed, _SHINGLES).groupBy("shingle")
+        holders = holders.agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in _IDENTITY))
+        own_counts = holders.where("texts = 1").groupBy(*_IDENTITY).agg(F.count("*").alias("own"))
+
+        sizes = self.sketches.drop("registers")
+        sized = members.join(sizes, "doc_id")
+        smallest = Lookup.of(sized.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
+        sized = smallest.join_to(sized, ["hub"]).join(own_counts, _IDENTITY, "left")
+        own = F.coalesce("own", F.lit(0))
+        common = F.col("n_shingles") - own
+        top, bottom = self.similarity.exact_threshold.as_integer_ratio()
+        has_chance = common * bottom >= (own + F.greatest(common, "smallest")) * top
+        return sized.where(has_chance).select("hub", "doc_id", "load")
+
     def _links(self, members: DataFrame, tile_by: list[str]) -> DataFrame:
         """Links between the `group`s that meet in a tile."""
         tiles = members.select(F.concat_ws(":", *tile_by).alias("tile"), "doc_id", "group")
         screen = partial(_screen, threshold=self.similarity.threshold)
         sketched = tiles.join(self.sketches, "doc_id")
-        screened = map_groups(sketched, "tile", ["doc_id", "text_hash"], screen, _SCREENED)
+        screened = map_groups(sketched, "tile", _IDENTITY, screen, _SCREENED)
         verify = partial(
             _verify,
-            threshold=Fraction(self.similarity.threshold).limit_denominator(10**6),
+            threshold=self.similarity.exact_threshold,
             shingle_words=self.similarity.shingle_words,
         )
-        with_texts = screened.join(self.texts, ["doc_id", "text_hash"])
+        with_texts = screened.join(self.texts, _IDENTITY)
         return map_groups(with_texts, "tile", ["place"], verify, _LINKS)
 
 
@@ -254,6 +283,12 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int, width: int) -> dict:
     }
 
 
+def _list_shingles(batch: pa.RecordBatch, shingle_words: int) -> dict:
+    sets = ShingleSets.of(batch["text"], shingle_words)
+    holders = batch.select(_IDENTITY).take(owners_of(sets.bounds))
+    return {**dict(zip(_IDENTITY, holders.columns)), "shingle": sets.hashes.view(np.int64)}
+
+
 def _screen(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> Iterator[dict]:
     """Keep the members with a likely partner in another group, and mark those in a bitmap."""
     packed = b"".join(batch["registers"].to_pylist())

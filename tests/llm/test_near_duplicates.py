@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import hyperminhash, jobs
+from forecourt.llm import hyperminhash, jobs, near_duplicates
 from forecourt.llm.hyperminhash import ShingleSets, band_keys, band_width, registers_of
 from forecourt.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.helpers import assert_same_table, column, records
@@ -114,6 +114,18 @@ def test_two_strays_meet_even_if_their_only_star_is_a_crowded_one(spark):
     assert found == {order[at]: min(order[at % 30], order[at % 30 + 30]) for at in range(60)}
 
 
+def test_texts_that_only_share_a_template_never_meet_across_blocks(spark, monkeypatch):
+    def counting(search, members, tile_by):
+        dealt.append(members.count())
+        return links(search, members, tile_by)
+
+    dealt, links = [], near_duplicates._Search._links
+    monkeypatch.setattr(near_duplicates._Search, "_links", counting)
+    texts = [f"{numbers(0, 200)} {numbers(1000 * own, 30)}" for own in range(1, 100)]
+    found = find_near_duplicates(made_up.documents(spark, texts), Similarity(block_documents=8))
+    assert found.where("kept").count() == len(texts) and dealt[0] > 0 and dealt[1:] == [0]
+
+
 def test_null_and_repeated_ids_and_extra_columns(spark):
     one, two, three = (made_up.prose(seed) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (9, one + " more"), (9, two), (7, two), (8, three)]
