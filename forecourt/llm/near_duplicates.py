@@ -11,60 +11,23 @@
    copies nor a flood of texts around one template costs the square of its size.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import SetupError
 from forecourt.functions.columns import commonest, named, unused_name
-from forecourt.llm.arrays import bounds_of, owners_of, run_bounds
-from forecourt.llm.batches import map_groups, map_pieces, pieces, valid_text
-from forecourt.llm.hyperminhash import (
-    BUCKETS,
-    ShingleSets,
-    band_keys,
-    band_width,
-    estimate_jaccard,
-    registers_of,
-)
+from forecourt.llm import near_duplicate_steps as steps
+from forecourt.llm.batches import map_groups, map_pieces, valid_text
+from forecourt.llm.hyperminhash import band_width
+from forecourt.llm.near_duplicate_steps import IDENTITY
 from forecourt.operators.components import connected_components
 from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import stage
 
-# A pair is compared in full unless its estimate is this many standard errors too low.
-_STANDARD_ERRORS = 5
-
-_IDENTITY = ["doc_id", "text_hash"]
-_SKETCHES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "n_shingles": pa.int64(),
-        "set_digest": pa.binary(),
-        "registers": pa.binary(),
-        "bands": pa.list_(pa.int64()),
-    }
-)
-_SCREENED = pa.schema(
-    {
-        "tile": pa.string(),
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "group": pa.int64(),
-        "place": pa.int64(),
-        "partners": pa.binary(),
-    }
-)
-_SHINGLES = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "shingle": pa.int64()})
-_LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -110,8 +73,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), valid_text("text")
     )
     width = band_width(similarity.threshold, similarity.miss_rate)
-    sketch = partial(_sketch, shingle_words=similarity.shingle_words, width=width)
-    sketches = stage(map_pieces(texts, "text", sketch, _SKETCHES))
+    sketch = partial(steps.sketch, shingle_words=similarity.shingle_words, width=width)
+    sketches = stage(map_pieces(texts, "text", sketch, steps.SKETCHES))
 
     copies, originals = _split_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
     search = _Search.of(originals, texts, similarity)
@@ -187,9 +150,9 @@ class _Search:
         blocks = stars.groupBy("hub").agg(F.ceil(F.sum("load")).alias("blocks"))
 
         members = Lookup.of(stars.select("doc_id").distinct())
-        sketches = sketches.select(*_IDENTITY, "n_shingles", "registers")
+        sketches = sketches.select(*IDENTITY, "n_shingles", "registers")
         sketches, texts = (
-            stage(members.join_to(rows, ["doc_id"], "semi").dropDuplicates(_IDENTITY))
+            stage(members.join_to(rows, ["doc_id"], "semi").dropDuplicates(IDENTITY))
             for rows in (sketches, texts)
         )
         return cls(similarity, stars, Lookup.of(blocks.where("blocks > 1")), sketches, texts)
@@ -231,15 +194,15 @@ class _Search:
         so meets one that has all its other shingles and is as small as any in the star.
         """
         texts = self.texts.join(members.select("doc_id"), "doc_id", "semi")
-        listed = partial(_list_shingles, shingle_words=self.similarity.shingle_words)
-        holders = map_pieces(texts, "text", listed, _SHINGLES).groupBy("shingle")
-        holders = holders.agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in _IDENTITY))
-        own_counts = holders.where("texts = 1").groupBy(*_IDENTITY).agg(F.count("*").alias("own"))
+        listed = partial(steps.list_shingles, shingle_words=self.similarity.shingle_words)
+        holders = map_pieces(texts, "text", listed, steps.SHINGLES).groupBy("shingle")
+        holders = holders.agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in IDENTITY))
+        own_counts = holders.where("texts = 1").groupBy(*IDENTITY).agg(F.count("*").alias("own"))
 
         sizes = self.sketches.drop("registers")
         sized = members.join(sizes, "doc_id")
         smallest = Lookup.of(sized.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
-        sized = smallest.join_to(sized, ["hub"]).join(own_counts, _IDENTITY, "left")
+        sized = smallest.join_to(sized, ["hub"]).join(own_counts, IDENTITY, "left")
         own = F.coalesce("own", F.lit(0))
         common = F.col("n_shingles") - own
         top, bottom = self.similarity.exact_threshold.as_integer_ratio()
@@ -249,16 +212,16 @@ class _Search:
     def _links(self, members: DataFrame, tile_by: list[str]) -> DataFrame:
         """Links between the `group`s that meet in a tile."""
         tiles = members.select(F.concat_ws(":", *tile_by).alias("tile"), "doc_id", "group")
-        screen = partial(_screen, threshold=self.similarity.threshold)
+        screen = partial(steps.screen, threshold=self.similarity.threshold)
         sketched = tiles.join(self.sketches, "doc_id")
-        screened = map_groups(sketched, "tile", _IDENTITY, screen, _SCREENED)
+        screened = map_groups(sketched, "tile", IDENTITY, screen, steps.SCREENED)
         verify = partial(
-            _verify,
+            steps.verify,
             threshold=self.similarity.exact_threshold,
             shingle_words=self.similarity.shingle_words,
         )
-        with_texts = screened.join(self.texts, _IDENTITY)
-        return map_groups(with_texts, "tile", ["place"], verify, _LINKS)
+        with_texts = screened.join(self.texts, IDENTITY)
+        return map_groups(with_texts, "tile", ["place"], verify, steps.LINKS)
 
 
 def _own(blocks: str) -> Column:
@@ -267,89 +230,3 @@ def _own(blocks: str) -> Column:
 
 def _every(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
-
-
-def _sketch(batch: pa.RecordBatch, shingle_words: int, width: int) -> dict:
-    sets = ShingleSets.of(batch["text"], shingle_words)
-    registers = registers_of(sets)
-    bands = band_keys(registers, width)
-    return {
-        "doc_id": batch["doc_id"],
-        "text_hash": batch["text_hash"],
-        "n_shingles": np.diff(sets.bounds),
-        "set_digest": [xxhash.xxh3_128_digest(members) for members in sets.each()],
-        "registers": [row.tobytes() for row in registers],
-        "bands": list(bands),
-    }
-
-
-def _list_shingles(batch: pa.RecordBatch, shingle_words: int) -> dict:
-    sets = ShingleSets.of(batch["text"], shingle_words)
-    holders = batch.select(_IDENTITY).take(owners_of(sets.bounds))
-    return {**dict(zip(_IDENTITY, holders.columns)), "shingle": sets.hashes.view(np.int64)}
-
-
-def _screen(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> Iterator[dict]:
-    """Keep the members with a likely partner in another group, and mark those in a bitmap."""
-    packed = b"".join(batch["registers"].to_pylist())
-    registers = np.frombuffer(packed, "<u2").reshape(-1, BUCKETS)
-    all_sizes, all_groups = batch["n_shingles"].to_numpy(), batch["group"].to_numpy()
-    rows, places, partners = [], [], []
-    for start, end in zip(tiles, tiles[1:]):
-        sizes, groups = all_sizes[start:end], all_groups[start:end]
-        estimate, buckets = estimate_jaccard(registers[start:end], sizes)
-        error = np.sqrt(threshold * (1 - threshold) / buckets)
-        likely = estimate >= threshold - _STANDARD_ERRORS * error - 1 / buckets
-        likely &= (sizes[:, None] + 1 > threshold * sizes) & (groups[:, None] != groups)
-        likely &= likely.T
-        paired = np.flatnonzero(likely.any(axis=1))
-        rows.extend(start + paired)
-        places.extend(range(len(paired)))
-        partners.extend(map(bytes, np.packbits(likely[paired][:, paired], axis=1)))
-    kept = batch.take(pa.array(rows, pa.int64()))
-    yield {**dict(zip(kept.schema.names, kept.columns)), "place": places, "partners": partners}
-
-
-def _verify(
-    batch: pa.RecordBatch, tiles: np.ndarray, threshold: Fraction, shingle_words: int
-) -> Iterator[dict]:
-    """Merge each tile's groups by exact similarity, and link every group to its lowest."""
-    texts, before = batch["text"], batch["group"].to_numpy()
-    shingled = (ShingleSets.of(texts[piece], shingle_words) for piece in pieces(texts))
-    sets = [members for piece in shingled for members in piece.each()]
-    partners, after = batch["partners"].to_pylist(), before.copy()
-    for start, end in zip(tiles, tiles[1:]):
-        bitmap = np.frombuffer(b"".join(partners[start:end]), np.uint8).reshape(end - start, -1)
-        likely = np.unpackbits(bitmap, axis=1, count=end - start).view(bool)
-        after[start:end] = _merged(before[start:end], sets[start:end], np.triu(likely), threshold)
-    yield {"high": before[after != before], "low": after[after != before]}
-
-
-def _merged(
-    groups: np.ndarray, sets: list[np.ndarray], likely: np.ndarray, threshold: Fraction
-) -> np.ndarray:
-    groups, sizes = groups.copy(), np.array([len(members) for members in sets])
-    bitsets = _shared_shingles(sets, sizes)
-    for member, partners in enumerate(likely):
-        others = np.flatnonzero(partners & (groups != groups[member]))
-        if len(others):
-            common = np.bitwise_count(bitsets[others] & bitsets[member]).sum(axis=1, dtype=np.int64)
-            union = sizes[member] + sizes[others] - common
-            similar = others[common * threshold.denominator >= union * threshold.numerator]
-            joined = np.append(groups[similar], groups[member])
-            groups[(groups[:, None] == joined).any(axis=1)] = joined.min()
-    return groups
-
-
-def _shared_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Each set as a row of bits, with a bit for every shingle that two or more of the sets hold."""
-    hashes = np.concatenate(sets)
-    order = np.argsort(hashes, kind="stable")
-    holders = np.diff(run_bounds(hashes[order]))
-    shared = holders > 1
-    rows = owners_of(bounds_of(sizes))[order[np.repeat(shared, holders)]]
-    bits = owners_of(bounds_of(holders[shared]))
-    bitsets = np.zeros((len(sets), np.count_nonzero(shared) // 64 + 1), np.uint64)
-    cells = rows * bitsets.shape[1] + (bits >> 6)
-    np.add.at(bitsets.ravel(), cells, np.uint64(1) << (bits & 63).view(np.uint64))
-    return bitsets
