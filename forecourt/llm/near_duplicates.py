@@ -11,7 +11,7 @@
    copies nor a flood of texts around one template costs the square of its size.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
@@ -80,7 +80,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     search = _Search.of(originals, texts, similarity)
     components = connected_components(copies.unionByName(search.links_within_blocks()))
     if search.has_large_stars():
-        late = stage(search.links_across_blocks(components))
+        late = stage(search.of_large_stars().links_across_blocks(components))
         if not late.isEmpty():
             components = connected_components(components.toDF("high", "low").unionByName(late))
 
@@ -160,6 +160,16 @@ class _Search:
     def has_large_stars(self) -> bool:
         return self.blocks.rows > 0
 
+    def of_large_stars(self) -> "_Search":
+        """The same search without the stars that fit into one block, and without their texts."""
+        stars = self.blocks.join_to(self.stars, ["hub"], "semi")
+        members = Lookup.of(stars.select("doc_id").distinct())
+        sketches, texts = (
+            members.join_to(rows, ["doc_id"], "semi", skewed=False)
+            for rows in (self.sketches, self.texts)
+        )
+        return replace(self, stars=stars, sketches=sketches, texts=texts)
+
     def links_within_blocks(self) -> DataFrame:
         """Compare each block within itself. The hub joins every block of its star."""
         members = self.blocks.join_to(self.stars, ["hub"]).fillna({"blocks": 1})
@@ -168,8 +178,8 @@ class _Search:
         return self._links(members.withColumn("group", F.col("doc_id")), ["hub", "block"])
 
     def links_across_blocks(self, components: DataFrame) -> DataFrame:
-        """Compare each block of a large star's strays with each block of the whole star."""
-        members = self._with_any_chance(self.blocks.join_to(self.stars, ["hub"], "inner"))
+        """Compare each block of a star's strays with each block of the whole star."""
+        members = self._members_with_any_chance()
         members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = stage(members.withColumn("group", F.coalesce("root", "doc_id")))
         groups = members.groupBy("hub", "group").agg(F.sum("load").alias("load"))
@@ -187,20 +197,18 @@ class _Search:
         everyone = dealt(members, _every("stray_blocks"), _own("blocks"))
         return self._links(strays.unionByName(everyone), ["hub", "down", "across"])
 
-    def _with_any_chance(self, members: DataFrame) -> DataFrame:
+    def _members_with_any_chance(self) -> DataFrame:
         """The members that might reach the threshold with another member of their star.
 
         A shingle that no other member has is in no intersection but in every union. At best a text
         so meets one that has all its other shingles and is as small as any in the star.
         """
-        texts = self.texts.join(members.select("doc_id"), "doc_id", "semi")
         listed = partial(steps.list_shingles, shingle_words=self.similarity.shingle_words)
-        holders = map_pieces(texts, "text", listed, steps.SHINGLES).groupBy("shingle")
+        holders = map_pieces(self.texts, "text", listed, steps.SHINGLES).groupBy("shingle")
         holders = holders.agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in IDENTITY))
         own_counts = holders.where("texts = 1").groupBy(*IDENTITY).agg(F.count("*").alias("own"))
 
-        sizes = self.sketches.drop("registers")
-        sized = members.join(sizes, "doc_id")
+        sized = self.stars.join(self.sketches.drop("registers"), "doc_id")
         smallest = Lookup.of(sized.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
         sized = smallest.join_to(sized, ["hub"]).join(own_counts, IDENTITY, "left")
         own = F.coalesce("own", F.lit(0))
