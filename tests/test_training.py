@@ -104,7 +104,8 @@ def test_encoders_lean_on_the_mean_of_all_rows(spark, at_any_size):
 
 def test_any_number_of_fuel_spellings_is_trained_saved_loaded_and_scored(spark, tmp_path):
     rows = listings(76_000).fillna("other")
-    rows.loc[:69_999, "fuel_type"] = ["f" * 60_000, *(f"fuel `{n}`" for n in range(69_999))]
+    spellings = ["f" * 60_000, *(f"fuel `{n}`" for n in range(69_999))]
+    rows.loc[:69_999, "fuel_type"] = np.array(spellings, dtype=object)
     cars = stage(spark.createDataFrame(rows, LISTING))
     model_store.save_model(training.train(cars).model, StoredFolder(spark, tmp_path))
     answers = scoring.score_requests(cars, model_store.load_model(spark, str(tmp_path)))
