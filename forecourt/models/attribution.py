@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import constant, largest_magnitude
+from forecourt.functions.draws import content_digest
 from forecourt.models.forest import FEATURES, ForestModel
 from forecourt.operators.lookup import Lookup
 from forecourt.settings import DEFAULTS, Settings
@@ -33,18 +34,18 @@ def explain_quotes(
     }
     blend, price = F.col("blend"), F.col("predicted_price")
     blended = (
-        F.when(F.getbit(blend, F.lit(bit)) == 1, F.col("car")[feature])
+        F.when(F.getbit(blend, F.lit(bit)) == 1, F.col(feature))
         .otherwise(float(base_car[name]))
         .alias(feature)
         for bit, (name, feature) in enumerate(FEATURES.items())
     )
-    car = F.struct(*FEATURES.values()).alias("car")
-    cars = stage(model.with_features(requests).select("request_id", car))
+    car = content_digest(*map(F.col, FEATURES.values())).alias("car")
+    cars = stage(model.with_features(requests).select("request_id", car, *FEATURES.values()))
     # Adaptive execution would size the tasks for the cars, not for 32 times as many blends.
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blends = (
-        cars.select("car")
-        .distinct()
+        cars.groupBy("car")
+        .agg(*(F.max(feature).alias(feature) for feature in FEATURES.values()))
         .repartition(tasks, "car")
         .withColumn("blend", F.explode(F.sequence(F.lit(0), F.lit(_BLENDS - 1))))
         .select("car", "blend", *blended)
