@@ -2,28 +2,39 @@
 
 A batch of turns is assembled by columns: the lengths of all segments give their offsets, and each
 kind of segment is then scattered into one preallocated Arrow buffer in a single step.
+
+A very long conversation is cut into parts, so that many tasks format it and none holds it whole.
 """
 
+import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import permutations
+from itertools import groupby, permutations
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from forecourt.errors import SetupError
 from forecourt.llm.arrays import bounds_of, owners_of, ranges, slices_within
 from forecourt.llm.batches import PIECE_BYTES, map_groups, valid_text
 from forecourt.llm.texts import Texts
+from forecourt.operators.lookup import Lookup
+from forecourt.operators.ordering import running_totals
+from forecourt.storage.scratch import stage
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SEGMENTS, _CONTENT = 5, 3
+# Cuts are planned on short sort keys. Turns that tie on such a key go to the same part.
+_KEY_CHARACTERS = 64
+_DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
 
 
 @dataclass(frozen=True)
@@ -57,24 +68,38 @@ class ChatTemplate:
         return self.opening, self.separator, self.closing
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text` to `conv_id`, `text` and `loss_spans`.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """From `conv_id`, `turn`, `role` and `text` to `conv_id`, `part`, `text` and `loss_spans`.
+
+    The spans give the `start` and `end`, in the row's UTF-8 bytes, of what the trained roles said.
 
-    The spans give the `start` and `end`, in UTF-8 bytes, of what the trained roles said.
+    A conversation of up to `part_bytes`, escapes aside, is one row with a null `part`. A longer one
+    is cut between turns into rows of about that size. Their texts, joined in the order of `part`,
+    are the whole conversation. No turn is ever divided or cut off.
 
     Every row is a turn, a repeated row too. Turns are ordered by number, null last, and then by
     role and text. A null role or text is empty. The rows without `conv_id` form one conversation.
-    Other columns are ignored, and an empty table gives an empty result. A conversation becomes one
-    value, so it must fit in a task's memory; nothing is ever cut off.
+    Other columns are ignored, and an empty table gives an empty result.
     """
+    if part_bytes < 1:
+        raise SetupError("part_bytes must be positive")
     filled = [F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")]
-    key_type = to_arrow_type(turns.select("conv_id").schema[0].dataType)
-    schema = pa.schema({"conv_id": key_type, "text": pa.string(), "loss_spans": pa.list_(_SPAN)})
-    work = partial(
-        _format, controls=template.controls, escape=template.escape, trained=template.trained_roles
-    )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    return map_groups(turns.select("conv_id", "turn", *filled), "conv_id", order, work, schema)
+    # Inside a struct, a null id equals a null id.
+    rows = turns.select("conv_id", "turn", *filled, F.struct("conv_id").alias("key"))
+    framing = len("".join(template.controls).encode())
+    rows = rows.withColumn("bytes", F.octet_length("role") + F.octet_length("text") + framing)
+    sizes = rows.groupBy("key").agg(F.sum("bytes").alias("bytes"))
+    too_long = Lookup.of(sizes.where(F.col("bytes") > part_bytes).select("key"))
+
+    uncut = too_long.join_to(rows, ["key"], "anti").withColumn("part", F.lit(None).cast("bigint"))
+    formatted = _formatted(uncut, "conv_id", template)
+    if not too_long.rows:
+        return formatted
+    cut = _with_parts(too_long.join_to(rows, ["key"], "semi"), part_bytes)
+    cut = cut.withColumn("name", F.to_json(F.struct("conv_id", "part")))
+    return formatted.unionByName(_formatted(cut, "name", template))
 
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -101,22 +126,68 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and digests of what formatted texts hold, to be held against their source.
+    """Per conversation, counts and digests of its formatted text, to be held against the source.
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and
-    `loss_sha256` cover all text under the loss mask, with nothing in between.
+    `loss_sha256` cover all text under the loss mask, with nothing in between. SHA-256 cannot be
+    shared among tasks, so the parsed parts of a cut conversation stream through one, in order.
     """
+
+    def digest_unless_cut(text: Column) -> Column:
+        return F.when(F.isnull("part"), F.sha2(text, 256)).otherwise(text)
+
     line_break = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
     trained = F.array_join("loss_texts", "")
-    return parse_conversations(formatted, template).select(
+    audits = parse_conversations(formatted, template).select(
         "conv_id",
+        "part",
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        digest_unless_cut(F.array_join(lines, "")).alias("turns_sha256"),
         F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        digest_unless_cut(trained).alias("loss_sha256"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
+    audits = stage(audits)
+    uncut = audits.where(F.isnull("part")).drop("part")
+    cut = audits.where(F.isnotnull("part")).repartition("conv_id")
+    add_up = partial(_audit_parts, schema=to_arrow_schema(uncut.schema))
+    return uncut.union(cut.sortWithinPartitions("conv_id", "part").mapInArrow(add_up, uncut.schema))
+
+
+def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add `part`, from the bytes that come before each turn in its conversation."""
+    start = F.substring("text", 1, _KEY_CHARACTERS).alias("start")
+    rows = rows.withColumn("order", F.struct(F.isnull("turn").alias("last"), "turn", "role", start))
+    sizes = rows.groupBy("key", "order").agg(F.sum("bytes").alias("bytes"))
+    placed = running_totals(sizes, ["key"], ["order"], F.col("bytes"))
+    parts = placed.select("key", "order", F.floor(F.col("before") / part_bytes).alias("part"))
+    return Lookup.of(parts).join_to(rows, ["key", "order"], "inner")
+
+
+def _formatted(rows: DataFrame, key: str, template: ChatTemplate) -> DataFrame:
+    """One formatted row for each value of column `key`."""
+    id_type = to_arrow_type(rows.select("conv_id").schema[0].dataType)
+    schema = pa.schema(
+        {"conv_id": id_type, "part": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)}
+    )
+    work = partial(
+        _format, controls=template.controls, escape=template.escape, trained=template.trained_roles
+    )
+    needed = rows.select(*dict.fromkeys([key, "conv_id", "part", "turn", "role", "text"]))
+    return map_groups(needed, key, [F.asc_nulls_last("turn"), "role", "text"], work, schema)
+
+
+def _audit_parts(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        counts, digests = Counter(), {name: hashlib.sha256() for name in _DIGESTS}
+        for part in parts:
+            counts.update({name: part[name] for name in _COUNTS})
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        finished = {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **counts, **finished}], schema)
 
 
 def _format(
@@ -141,6 +212,7 @@ def _format(
         spans = pa.StructArray.from_arrays(ends, _SPAN.names)
         yield {
             "conv_id": rows["conv_id"].take(firsts[:-1]),
+            "part": rows["part"].take(firsts[:-1]),
             "text": Texts(data, text_offsets).to_arrow(),
             "loss_spans": pa.ListArray.from_arrays(np.searchsorted(taught, firsts), spans),
         }

@@ -13,7 +13,7 @@ from forecourt.llm.chat import (
     format_conversations,
     parse_conversations,
 )
-from tests.helpers import column, records, session_settings
+from tests.helpers import assert_same_table, column, records, session_settings
 from tests.llm import made_up
 
 OTHER_TEMPLATE = ChatTemplate("«from ", "«:\n", "«end\n", "^", trained_roles=("user", "tool"))
@@ -70,6 +70,26 @@ def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
     }
 
 
+def test_long_conversations_are_cut_into_parts_that_add_up(spark, at_any_size):
+    roles = ("user", "assistant")
+    rows = [
+        *((1, at // 2, roles[at % 2], f"é </turn> {at}") for at in range(900)),
+        *((None, None, roles[at % 2], f"unnumbered {at}") for at in range(300)),
+        *[(1, None, None, None), (1, 7, "user", "twice"), (1, 7, "user", "twice")],
+        *((conv_id, 0, "assistant", "short") for conv_id in range(2, 30)),
+    ]
+    turns = made_up.table(spark, "conversations", random.Random(5).sample(rows, len(rows)))
+    whole, cut = format_conversations(turns), format_conversations(turns, part_bytes=1000)
+
+    parts = sorted(records(cut), key=lambda row: row["part"] or 0)
+    assert max(len(row["text"].encode()) for row in parts) < 1200
+    assert {row["conv_id"] for row in parts if row["part"] is not None} == {1, None}
+    for conv_id, text in column(whole, "text", by="conv_id").items():
+        assert "".join(row["text"] for row in parts if row["conv_id"] == conv_id) == text
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_table(audit_conversations(cut), audit_conversations(whole).toArrow())
+
+
 def test_the_audit_of_the_sample_matches_its_source(spark, samples):
     source = made_up.sample_rows(samples / "sf0.01", "conversations")
     audit = records(audit_conversations(jobs.format_chats(spark, str(samples / "sf0.01"))))
