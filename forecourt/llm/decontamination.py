@@ -4,8 +4,9 @@ Texts are compared as lower-case runs of letters and digits. Every short run of
 seed. Documents are joined with items on their seeds, and a pair that shares enough of them is tiled
 greedily. The share of the item that the tiles cover decides.
 
-The corpus is never shuffled. The benchmark is measured and sent to the executors in blocks of
-bounded size, with one pass over the corpus for each block.
+The benchmark is measured and sent to the executors in blocks of bounded size. If one block holds it,
+every document is judged where it is read, without a join. Otherwise each block takes a pass over
+the corpus, and the leaks are joined back.
 """
 
 import math
@@ -16,28 +17,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import SetupError
 from forecourt.functions.columns import named, unused_name
 from forecourt.llm.arrays import HashIndex, fixed_draws, run_bounds, slices_within
-from forecourt.llm.batches import map_pieces, valid_text
+from forecourt.llm.batches import computed, valid_text
 from forecourt.llm.texts import Shingles, Spans, Texts
 from forecourt.llm.tiling import Tile, tiles_from_seeds
 from forecourt.operators.lookup import Lookup
 from forecourt.storage.scratch import stage
 
 _TILE = pa.struct(dict.fromkeys(("start", "end", "item_token", "tokens"), pa.int64()))
-_LEAKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "item_id": pa.int64(),
-        "coverage": pa.float64(),
-        "tiles": pa.list_(_TILE),
-    }
-)
+_LEAK = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
 
 @dataclass(frozen=True)
@@ -74,19 +67,7 @@ def find_leaks(
     repeated item counts once. Other columns are ignored. If either table is empty, so is the
     result.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), valid_text("text")
-    )
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    blocks = math.ceil(size / rule.block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-
-    def leaks_of(block: int) -> DataFrame:
-        chosen = items.where(F.isnotnull("text") & (block_of == block)).distinct().toArrow()
-        return stage(map_pieces(texts, "text", _Items.of(chosen, rule).leaks, _LEAKS))
-
-    return reduce(DataFrame.unionByName, map(leaks_of, range(blocks)))
+    return _leaks_by_block(documents, _blocks(benchmark, rule), rule)
 
 
 def flag_leaks(
@@ -119,17 +100,50 @@ def _with_worst_leak(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 ) -> tuple[DataFrame, str]:
     key, leak = unused_name("key", documents), unused_name("leak", documents)
-    worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias(leak)
-    leaks = find_leaks(documents, benchmark, rule)
+    blocks = _blocks(benchmark, rule)
+    if len(blocks) == 1:
+        rows = documents.withColumn(leak, _leaks_of_text(blocks[0], rule))
+        return rows.withColumn(leak, F.array_min(F.transform(leak, _worst_first))), leak
+
+    worst = F.min(_worst_first(F.struct(*_LEAK.names))).alias(leak)
+    leaks = _leaks_by_block(documents, blocks, rule)
     # Inside a struct, a null id equals a null id.
     by_row = Lookup.of(leaks.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(worst))
-    identity = F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
-    rows = by_row.join_to(documents.withColumn(key, identity), [key])
+    rows = by_row.join_to(documents.withColumn(key, F.struct(*_identity())), [key])
     return rows.select(*map(named, documents.columns), leak), leak
 
 
+def _blocks(benchmark: DataFrame, rule: LeakRule) -> list[DataFrame]:
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text"))
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    count = math.ceil(size / rule.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(F.isnotnull("text") & (block == at)).distinct() for at in range(count)]
+
+
+def _leaks_by_block(documents: DataFrame, blocks: list[DataFrame], rule: LeakRule) -> DataFrame:
+    def leaks_of(block: DataFrame) -> DataFrame:
+        found = documents.select(*_identity(), _leaks_of_text(block, rule).alias("leaks"))
+        return stage(found.select("doc_id", "text_hash", F.inline("leaks")))
+
+    return reduce(DataFrame.unionByName, map(leaks_of, blocks))
+
+
+def _leaks_of_text(block: DataFrame, rule: LeakRule) -> Column:
+    """The list of a block's items that the row's `text` gives away."""
+    items, schema = _Items.of(block.toArrow(), rule), pa.schema({"leaks": pa.list_(_LEAK)})
+    return computed([valid_text("text")], items.leaks, schema)["leaks"]
+
+
+def _identity() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+
+
+def _worst_first(leak: Column) -> Column:
+    fields = (leak[name].alias(name) for name in _LEAK.names)
+    return F.struct((-leak["coverage"]).alias("order"), *fields)
+
+
 class _Items(NamedTuple):
     """A block of the benchmark. `needed` is the number of covered tokens that makes a leak."""
 
@@ -152,8 +166,8 @@ class _Items(NamedTuple):
         ids = items["item_id"].to_pylist()
         return cls(ids, tokens, spans.bounds, needed, seeds, index, rule.min_match)
 
-    def leaks(self, documents: pa.RecordBatch) -> dict:
-        texts = Texts.of(documents["text"])
+    def leaks(self, documents: pa.Array) -> dict:
+        texts = Texts.of(documents)
         spans = texts.tokens()
         tokens = spans.hashes()
         seeds = Shingles.of(tokens, spans.bounds, self.min_match)
@@ -162,7 +176,7 @@ class _Items(NamedTuple):
         row_keys = fixed_draws(len(documents))
         hits = HashIndex(seeds.hashes[places] ^ row_keys[rows], seeds.firsts[places])
 
-        leaking, found = [], {"item_id": [], "coverage": [], "tiles": []}
+        found = [[] for _ in range(len(documents))]
         for row, item in self._candidates(rows, entries):
             wanted = self.seeds.hashes[self.seeds.bounds[item] : self.seeds.bounds[item + 1]]
             _, firsts = hits.pairs(*hits.find(np.unique(wanted) ^ row_keys[row]))
@@ -170,12 +184,9 @@ class _Items(NamedTuple):
             tiles = tiles_from_seeds(pattern, tokens, firsts, self.min_match)
             covered = sum(tile.length for tile in tiles)
             if covered >= self.needed[item]:
-                leaking.append(row)
-                found["item_id"].append(self.ids[item])
-                found["coverage"].append(covered / len(pattern))
-                found["tiles"].append(_in_bytes(tiles, spans, texts.offsets[row]))
-        leaked = documents.select(["doc_id", "text_hash"]).take(pa.array(leaking, pa.int64()))
-        return {"doc_id": leaked["doc_id"], "text_hash": leaked["text_hash"], **found}
+                passages = _in_bytes(tiles, spans, texts.offsets[row])
+                found[row].append((self.ids[item], covered / len(pattern), passages))
+        return {"leaks": found}
 
     def _candidates(self, rows: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, int]]:
         """The documents and items whose shared seeds cover enough. No tile lies outside them."""

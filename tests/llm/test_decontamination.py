@@ -10,7 +10,7 @@ from forecourt.llm import jobs
 from forecourt.llm.arrays import mixed
 from forecourt.llm.decontamination import LeakRule, drop_leaks, find_leaks, flag_leaks
 from forecourt.llm.tiling import greedy_tiles
-from tests.helpers import column, records
+from tests.helpers import assert_same_table, column, physical_plan, records
 from tests.llm import made_up
 
 ITEM = [f"q{number}é" for number in range(40)]
@@ -109,6 +109,19 @@ def test_odd_items_null_and_repeated_ids_and_extra_columns(spark):
     assert column(clean, "text", by="doc_id") == {1: "Yes.", None: None}
 
 
+def test_one_block_takes_one_pass_and_agrees_with_many(spark, at_any_size):
+    items = [(3, " ".join(ITEM)), (2, " ".join(ITEM)), (1, " ".join(ITEM[10:] + ["more"] * 9))]
+    benchmark = made_up.table(spark, "benchmark", items)
+    texts = [hidden_in_prose(ITEM), hidden_in_prose(ITEM[15:]), made_up.prose(1), None]
+    docs = made_up.table(spark, "documents", [(at, text) for at in (1, 1, None) for text in texts])
+
+    flagged = flag_leaks(docs, benchmark)
+    plan = physical_plan(flagged)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert column(flagged, "item_id", by="text") == dict(zip(texts, [2, 1, None, None]))
+    assert_same_table(flagged, flag_leaks(docs, benchmark, LeakRule(block_bytes=300)).toArrow())
+
+
 def test_text_without_spaces(spark):
     benchmark = made_up.table(spark, "benchmark", [(1, "甲乙丙丁戊己庚辛壬癸子丑")])
     docs = made_up.documents(spark, ["前庚辛壬癸子丑中甲乙丙丁戊己后", "前甲乙丙中"])
