@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case runs of letters and digits. Every short run of such tokens is a
 seed. Documents are joined with items on their seeds, and a pair that shares enough of them is tiled
-greedily. The share of the item that the tiles cover decides.
+greedily. The share of the item that the tiles cover decides, unless one tile is long enough alone.
 
 The benchmark is measured and sent to the executors in blocks of bounded size. If one block holds it,
 every document is judged where it is read, without a join. Otherwise each block takes a pass over
@@ -42,16 +42,19 @@ class LeakRule:
             nothing.
         min_coverage: the least share of the item's tokens that tiles must cover.
         min_tokens: fewer covered tokens than this count only if they are the whole item.
+        long_match: a single tile of this many tokens is a leak, however long the item is.
         block_bytes: how much benchmark text is broadcast at a time. It changes no result.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_tokens: int = 10
+    long_match: int = 50
     block_bytes: int = 16 * 2**20
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_coverage <= 1 or min(self.min_match, self.block_bytes) < 1:
+        sizes = self.min_match, self.long_match, self.block_bytes
+        if not 0 < self.min_coverage <= 1 or min(sizes) < 1:
             raise SetupError("Coverage must be above 0 and at most 1, and sizes must be positive")
 
 
@@ -154,6 +157,7 @@ class _Items(NamedTuple):
     seeds: Shingles
     places_by_seed: HashIndex
     min_match: int
+    long_match: int
 
     @classmethod
     def of(cls, items: pa.Table, rule: "LeakRule") -> "_Items":
@@ -164,7 +168,7 @@ class _Items(NamedTuple):
         seeds = Shingles.of(tokens, spans.bounds, rule.min_match)
         index = HashIndex(seeds.hashes, seeds.firsts)
         ids = items["item_id"].to_pylist()
-        return cls(ids, tokens, spans.bounds, needed, seeds, index, rule.min_match)
+        return cls(ids, tokens, spans.bounds, needed, seeds, index, rule.min_match, rule.long_match)
 
     def leaks(self, documents: pa.Array) -> dict:
         texts = Texts.of(documents)
@@ -183,7 +187,7 @@ class _Items(NamedTuple):
             pattern = self.tokens[self.bounds[item] : self.bounds[item + 1]]
             tiles = tiles_from_seeds(pattern, tokens, firsts, self.min_match)
             covered = sum(tile.length for tile in tiles)
-            if covered >= self.needed[item]:
+            if covered >= self.needed[item] or any(t.length >= self.long_match for t in tiles):
                 passages = _in_bytes(tiles, spans, texts.offsets[row])
                 found[row].append((self.ids[item], covered / len(pattern), passages))
         return {"leaks": found}
@@ -204,7 +208,8 @@ class _Items(NamedTuple):
             row, place = np.divmod(keys, len(self.tokens))
             item = np.searchsorted(self.bounds, place, "right") - 1
             pairs = run_bounds(row * len(self.ids) + item)[:-1]
-            enough = pairs[np.add.reduceat(newly_covered, pairs) >= self.needed[item[pairs]]]
+            fewest = np.minimum(self.needed[item[pairs]], self.long_match)
+            enough = pairs[np.add.reduceat(newly_covered, pairs) >= fewest]
             yield from zip(row[enough].tolist(), item[enough].tolist())
 
 

@@ -74,6 +74,15 @@ def test_reordered_scattered_and_restyled_passages(spark, at_any_size):
     assert passages == [ITEM[30:], ITEM[10:30], ITEM[:10]]
 
 
+def test_a_long_passage_of_a_much_longer_item_is_a_leak(spark):
+    item = [f"w{number}" for number in range(1000)]
+    scattered = (item[at : at + 10] for at in range(0, 1000, 100))
+    texts = [hidden_in_prose(*parts) for parts in ([item[300:350]], [item[300:349]], scattered)]
+    benchmark = made_up.table(spark, "benchmark", [(1, " ".join(item))])
+    flagged = flag_leaks(made_up.documents(spark, texts), benchmark)
+    assert column(flagged, "coverage", by="doc_id") == {0: 0.05, 1: 0, 2: 0}
+
+
 def test_every_pair_agrees_with_brute_force_in_any_number_of_blocks(spark):
     rng = random.Random(2)
     items, texts = ([rng.choices("abcd", k=rng.randint(0, 30)) for _ in range(n)] for n in (12, 90))
