@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 _WINDOWS_AT_ONCE = 512
 _EXCERPT_CHARACTERS = 512
+_LETTER = r"\p{L}"
 
 _PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
@@ -135,8 +136,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose `text` has a score above `min_score`, with all their columns unchanged.
 
-    The default lets through a text that is evenly split between two learned languages.
+    The default lets through a text that is evenly split between two learned languages. A model that
+    has learned no language has no ground to reject a text, so it keeps all that have a letter.
     """
+    if not model.languages:
+        return documents.where(valid_text("text").rlike(_LETTER))
     score = computed([valid_text("text")], model.predict, _PREDICTIONS)["score"]
     return documents.where(score > min_score)
 
@@ -144,13 +148,13 @@ def keep_identified(
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     """Excerpts of each language's share of the sample. Few others ever leave their scan task."""
     usable = labelled.select(valid_text("lang"), valid_text("text"))
-    usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     draw = uniform(F.lit(f"language:{training.seed}"), F.col("text"))
     counts = Lookup.of(usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("texts")))
     quota = max(training.sample_rows // max(counts.rows, 1), 1)
 
     likely = counts.join_to(usable, ["lang"]).where(draw * F.col("texts") < 2 * quota + 30)
-    first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
+    first_letter = F.regexp_instr("text", F.lit(_LETTER))
     room = F.greatest(F.length("text") - first_letter - _EXCERPT_CHARACTERS, F.lit(1))
     excerpt = F.substring("text", first_letter + F.pmod(F.hash("text"), room), _EXCERPT_CHARACTERS)
     excerpts = likely.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()

@@ -48,6 +48,11 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     assert sorted(whole_run.collect()) == sorted(docs.select(*places).collect())
 
 
+def test_a_corpus_without_any_label_keeps_its_texts(spark, tmp_path):
+    docs = made_up.documents(spark, [made_up.prose(0), made_up.prose(1, lang="cc"), "12 3", None])
+    assert ids(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))) == Counter([0, 1])
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     data_dir = made_up.data_folder(tmp_path, documents=[], benchmark=[])
     assert not corpus_pipeline.run(spark, data_dir).collect()
