@@ -12,7 +12,7 @@ from forecourt.functions.draws import DRAWS, digest, draw
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.storage.scratch import observing, stage
 
-_DRAW = "_draw"
+_DRAW, _GROUP = "_draw", "_group"
 _BUCKETS = 2048
 _SORTABLE_ROWS = 10_000
 
@@ -82,6 +82,21 @@ def train_test_split(
     return Split(rows.withColumn("side", side).drop(_DRAW), size - test_rows, test_rows)
 
 
+def split_by_group(rows: DataFrame, group: str, settings: Settings = DEFAULTS) -> Split:
+    """Split the distinct values of `group` as `train_test_split` does; rows follow their value.
+
+    Null counts as the empty text. The side is a predicate on the value's digest, so the rows are
+    neither joined nor shuffled, however large a group is.
+    """
+    rows = stage(rows).withColumn(_GROUP, F.coalesce(F.col(group).cast("string"), F.lit("")))
+    groups = train_test_split(rows.select(_GROUP).distinct(), [_GROUP], settings)
+    order = digest(str(settings.seed), [_GROUP])
+    held_out = order <= groups.test.agg(F.max(order)).first()[0]
+    sided = rows.withColumn("side", F.when(held_out, "test").otherwise("train")).drop(_GROUP)
+    sizes = dict(sided.groupBy("side").count().collect())
+    return Split(sided, sizes.get("train", 0), sizes.get("test", 0))
+
+
 def _near_expected_cut(
     stored: DataFrame, order: Column, cut: int, lacking: int, size: int
 ) -> Row | None:

@@ -14,7 +14,7 @@ from forecourt.models.training import train
 from forecourt.operators import diagnostics
 from forecourt.operators.cleaning import clean_listings
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.split import split_listings
+from forecourt.operators.split import split_by_group, split_listings
 from forecourt.sources.tables import AD_FIELDS, CAR_FIELDS, small_table
 from forecourt.storage.scratch import checkpoint
 
@@ -114,9 +114,7 @@ def repost_leakage(spark: SparkSession, data_dir: str, **options: Unpack[JobOpti
     A repost has the same six fields exactly as typed. Copies among test rows alone leak nothing.
     """
     job = Job(spark, data_dir, **options)
-    as_typed = F.unhex(content_digest(*map(F.col, AD_FIELDS)))
-    ads = job.table("raw_listings").withColumn("ad", as_typed)
-    listings = clean_listings(ads, job.settings).select("listing_id", "ad", "price", *CAR_FIELDS)
+    listings = _with_ad_digests(job).withColumn("ad", F.unhex("ad"))
     split = split_listings(listings, settings=job.settings)
     on_both_sides = F.bool_or(F.col("side") == "train") & F.bool_or(F.col("side") == "test")
     sides = split.rows.groupBy("ad").agg(on_both_sides.alias("leaked"))
@@ -133,6 +131,19 @@ def repost_leakage(spark: SparkSession, data_dir: str, **options: Unpack[JobOpti
     return names.join(scores, "subset", "left").fillna(0, ["test_rows"])
 
 
+def repost_free_split(
+    spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
+) -> DataFrame:
+    """Hold out a fifth of the distinct ads with all their reposts, so that no test ad leaks.
+
+    Every listing that can be learned from gets its `side`, and as `ad` the digest of its six fields
+    as typed, which its reposts share.
+    """
+    job = Job(spark, data_dir, **options)
+    listings = _with_ad_digests(job).where(F.col("price") >= 0).select("listing_id", "ad")
+    return split_by_group(listings, "ad", job.settings).rows
+
+
 def retransformation_bias(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:
@@ -164,3 +175,8 @@ def _held_out(job: Job) -> DataFrame:
     split = job.split()
     predictions = train(split.train, job.settings).model.predict(split.test)
     return predictions.select("listing_id", "company", "price", "predicted_price")
+
+
+def _with_ad_digests(job: Job) -> DataFrame:
+    ads = job.table("raw_listings").withColumn("ad", content_digest(*map(F.col, AD_FIELDS)))
+    return clean_listings(ads, job.settings).select("listing_id", "ad", "price", *CAR_FIELDS)

@@ -17,6 +17,7 @@ from forecourt.models import (
     influence,
     lasso,
     least_squares,
+    model_store,
     robust,
     scoring,
 )
@@ -83,6 +84,37 @@ def training_influence(
     return rows.selectExpr("listing_id", "fitted AS fitted_value", "leverage", "cooks_distance")
 
 
+def influence_trimmed_model(
+    spark: SparkSession, data_dir: str, cutoff: float = 4.0, **options: Unpack[JobOptions]
+) -> DataFrame:
+    """Refit without the train rows that pull hardest, and compare both fits on the test rows.
+
+    A row goes if its Cook's distance is above `cutoff` divided by the number of train rows. Those
+    rows are kept for review in `influential_listings`, and the refit is saved in `trimmed_model`.
+    The result has a row for the `full` and for the `trimmed` fit. No test row is left out.
+    """
+    job = Job(spark, data_dir, **options)
+    split = job.split()
+    full = train(split.train, job.settings)
+    rows = stage(influence.with_influence(split.train, full))
+    pulls = F.coalesce(F.col("cooks_distance") > cutoff / split.train_rows, F.lit(False))
+    trimmed = train(rows.where(~pulls), job.settings)
+    job.store(influential_listings=rows.where(pulls))
+    model_store.save_model(trimmed.model, job.output("trimmed_model"))
+
+    scores = (
+        fit.model.predict(split.test).agg(
+            F.lit(name).alias("fit"),
+            F.lit(fit.moments.summary.total.weight).cast("bigint").alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            *metrics.error_metrics(F.col("price"), F.col("predicted_price"), "mae", "rmse"),
+            metrics.rmse(F.log1p("price"), F.col("fitted")).alias("rmse_log"),
+        )
+        for name, fit in {"full": full, "trimmed": trimmed}.items()
+    )
+    return reduce(DataFrame.union, scores)
+
+
 def tune_encoder_smoothing(
     spark: SparkSession, data_dir: str, **options: Unpack[JobOptions]
 ) -> DataFrame:

@@ -22,10 +22,10 @@ FIXED_ROWS = {
 NEED_TRAINING_ROWS = """
     actual_vs_predicted_grid bootstrap_error_intervals diagnostic_plot_sample error_by_company
     error_histogram evaluate_price_model explain_nonlinear_quotes feature_ablation fit_by_side
-    holdout_predictions impute_missing_fuel lasso_price_models log_scale_r2 nonlinear_price_model
-    promote_model_if_better quote_intervals repost_leakage residuals_by_price_band
-    retrain_and_score retransformation_bias robust_price_model run_all_stages train_price_model
-    training_influence worst_predictions
+    holdout_predictions impute_missing_fuel influence_trimmed_model lasso_price_models log_scale_r2
+    nonlinear_price_model promote_model_if_better quote_intervals repost_leakage
+    residuals_by_price_band retrain_and_score retransformation_bias robust_price_model
+    run_all_stages train_price_model training_influence worst_predictions
 """.split()
 
 

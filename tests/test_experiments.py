@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from forecourt.errors import ModelUnavailableError
-from forecourt.models import attribution, depreciation, effects, segments
+from forecourt.models import attribution, depreciation, effects, model_store, segments
 from forecourt.models.forest import FEATURES, ForestModel
 from forecourt.plans import evaluation, experiments, features, stock
 from forecourt.storage.store import StoredFolder
@@ -113,6 +113,28 @@ def test_influence_equals_the_hat_matrix_and_refitting_without_the_row(spark, tm
         assert distance == pytest.approx(moved / (terms * variance), rel=1e-5)
 
 
+def test_trimming_sets_a_mistyped_price_aside_and_refits_on_the_rest(spark, tmp_path):
+    ads = made_up.ads(300, fault_rate=0)
+    mistyped = max(ads, key=lambda ad: brute_force.md5(f"42:{ad['listing_id']}"))
+    mistyped.update(price="3", fuel_type="Petrol")
+    data_dir, out_dir = add_tables(tmp_path, raw_listings=ads), tmp_path / "out"
+    fits = records(experiments.influence_trimmed_model(spark, data_dir, out_dir=str(out_dir)))
+
+    train, test = brute_force.sides(data_dir)
+    distances = experiments.training_influence(spark, data_dir).toPandas()
+    gone = set(distances.listing_id[distances.cooks_distance > 4 / len(train)])
+    assert mistyped["listing_id"] in gone
+    assert set(stored(spark, out_dir, "influential_listings").toPandas().listing_id) == gone
+    learned_from = {"full": train, "trimmed": train[~train.listing_id.isin(gone)]}
+    for found, (name, rows) in zip(fits, learned_from.items(), strict=True):
+        fit = brute_force.least_squares(brute_force.features(rows, rows), rows.log_price)
+        error = rms(test.log_price - fit.predict(brute_force.features(test, rows)))
+        assert list(found.values())[:3] == [name, len(rows), len(test)]
+        assert found["rmse_log"] == pytest.approx(error)
+    saved = model_store.load_model(spark, str(out_dir / "trimmed_model"))
+    assert saved.coefficients.intercept == pytest.approx(fit.intercept)
+
+
 def test_a_perfect_fit_has_no_cooks_distance(spark, tmp_path):
     data_dir = add_tables(tmp_path, raw_listings=map(made_up.ad, range(5)))
     found = experiments.training_influence(spark, data_dir).collect()

@@ -48,3 +48,15 @@ def test_equal_draws_are_told_apart_by_the_whole_digest(spark):
     twins = spark.range(key + 1).where(F.col("id").isin(key, other))
     expected = min(key, other, key=lambda twin: md5(f"42:{twin}"))
     assert held_out(split.train_test_split(twins, ["id"])) == {expected}
+
+
+@pytest.mark.parametrize("size", [0, 1, 600])
+def test_a_group_stays_on_one_side(spark, size):
+    ads = [None if key % 3 == 0 else key % 50 for key in range(size)]
+    rows = spark.range(size).selectExpr("id", "if(id % 3 = 0, NULL, id % 50) AS ad")
+    result = split.split_by_group(rows, "ad")
+
+    in_order = sorted(set(ads), key=lambda ad: md5(f"42:{'' if ad is None else ad}"))
+    expected = {key for key, ad in enumerate(ads) if ad in in_order[: (len(in_order) + 4) // 5]}
+    assert held_out(result) == expected
+    assert (result.train_rows, result.test_rows) == (size - len(expected), len(expected))
