@@ -5,32 +5,34 @@ commonest words, with one more bin for all other words. Each is held against the
 by Jensen-Shannon distance, which runs from 0 for equal to 1 for disjoint. Symbol soup and shouting
 stand out in the first, and keyword lists in the second.
 
-Profiles are counted over the whole corpus, in one pass that adds up within each task. Judging is a
-second pass without a shuffle.
+Profiles are counted over the whole corpus, in one pass that adds up within each task, and are kept
+in a table. If they fit one block, judging is a second pass without a shuffle. Otherwise each
+document is joined with its own profile, and those that do not fit it try the others block by block.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import ItemsView, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forecourt.functions.columns import unused_name
 from forecourt.llm.arrays import HashIndex, owners_of
-from forecourt.llm.batches import pieces, valid_text, with_computed
+from forecourt.llm.batches import computed, pieces, valid_text, with_computed
 from forecourt.llm.text_statistics import STATISTICS, fails_base, repeated_words, text_statistics
 from forecourt.llm.texts import CLASS_NAMES, Spans, Texts
 from forecourt.operators import ordering
-from forecourt.storage.scratch import stage
+from forecourt.operators.lookup import Lookup
+from forecourt.storage.scratch import release, stage
 
-# A language needs one part in this many of all documents for a profile, which bounds their number.
-_MOST_PROFILES = 10_000
+# How many profiles are sent to the executors at a time. It changes no result.
+_PROFILES_PER_BLOCK = 10_000
 _SHARE_STEPS = 2000
 _TALLIES_HELD = 500_000
 
@@ -53,6 +55,8 @@ _VERDICTS = pa.schema(
         "word_distance": pa.float64(),
     }
 )
+# While profiles are still being tried, a verdict also tells by how much the best one misses.
+_INTERIM = _VERDICTS.append(pa.field("excess", pa.float64()))
 
 
 class LanguageProfile(NamedTuple):
@@ -62,6 +66,38 @@ class LanguageProfile(NamedTuple):
     words: Mapping[str, float]
 
 
+@dataclass(frozen=True, eq=False)
+class ProfileTable(Mapping[str, LanguageProfile]):
+    """Any number of profiles, as rows of `lang` and the name-share pairs `classes` and `words`."""
+
+    lookup: Lookup
+
+    def __len__(self) -> int:
+        return self.lookup.rows
+
+    def __iter__(self) -> Iterator[str]:
+        return (lang for block in self.blocks() for lang in block)
+
+    def __getitem__(self, lang: str) -> LanguageProfile:
+        return self._first_block(F.col("lang") == lang)[lang]
+
+    def items(self) -> ItemsView[str, LanguageProfile]:
+        """All profiles in memory, without a query for each."""
+        return {lang: block[lang] for block in self.blocks() for lang in block}.items()
+
+    def blocks(self) -> Iterator[dict[str, LanguageProfile]]:
+        """All profiles in the order of their languages, a bounded number at a time."""
+        unread = F.lit(True)
+        for _ in range(0, len(self), _PROFILES_PER_BLOCK):
+            block = self._first_block(unread)
+            unread = F.col("lang") > max(block)
+            yield block
+
+    def _first_block(self, condition: Column) -> dict[str, LanguageProfile]:
+        rows = self.lookup.table.where(condition).orderBy("lang").limit(_PROFILES_PER_BLOCK)
+        return _as_profiles(rows.toArrow().to_pylist())
+
+
 @dataclass(frozen=True)
 class Tolerance:
     """How far a document may depart from a profile.
@@ -80,12 +116,12 @@ class Tolerance:
 
 def fit_profiles(
     documents: DataFrame, *, common_words: int = 20, min_documents: int = 5
-) -> dict[str, LanguageProfile]:
+) -> ProfileTable:
     """The profile of each `lang`, from every `text` that passes the base rules.
 
     A class's share is its median over the documents, so junk among them does not shift it. Common
     words are lower-case runs of letters and digits, and ties go to the word that sorts first. A
-    language gets no profile with fewer than `min_documents`, or a ten-thousandth of all documents.
+    language gets a profile if it has `min_documents`, however many documents the others have.
     Rows without a language are passed over, and a repeated row counts each time.
     """
     texts = documents.select(valid_text("text"), valid_text("lang")).dropna()
@@ -96,20 +132,19 @@ def fit_profiles(
     by_class = Window.partitionBy("lang", "class")
     so_far, size = F.sum("count").over(by_class.orderBy("share")), F.sum("count").over(by_class)
     shares = tallies.where(F.isnull("word")).withColumns({"so_far": so_far, "size": size})
-    everything = shares.where(F.col("class") == 0).agg(F.sum("count")).first()[0] or 0
-    shares = shares.where(F.col("size") >= max(min_documents, everything / _MOST_PROFILES))
+    shares = shares.where(F.col("size") >= min_documents)
     upper_half = shares.where(2 * F.col("so_far") >= F.col("size"))
-    classes = defaultdict(dict)
-    for lang, kind, median in upper_half.groupBy("lang", "class").min("share").collect():
-        classes[lang][CLASS_NAMES[kind]] = median / _SHARE_STEPS
+    medians = upper_half.groupBy("lang", "class").agg(F.min("share").alias("share"))
+    class_name = F.get(F.lit(list(CLASS_NAMES)), F.col("class"))
+    class_shares = _named_shares("class", class_name, F.col("share") / _SHARE_STEPS)
+    classes = medians.groupBy("lang").agg(class_shares.alias("classes"))
 
-    counts = tallies.where(F.isnotnull("word") & F.col("lang").isin(list(classes)))
-    totals = dict(counts.groupBy("lang").sum("count").collect())
+    counts = tallies.where(F.isnotnull("word"))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     common = ordering.top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words)
-    words = defaultdict(dict)
-    for _, lang, word, count in sorted(common.select("place", "lang", "word", "count").collect()):
-        words[lang][word] = count / totals[lang]
-    return {lang: LanguageProfile(classes[lang], words[lang]) for lang in sorted(classes)}
+    word_shares = _named_shares("place", F.col("word"), F.col("count") / F.col("total"))
+    words = common.join(totals, "lang").groupBy("lang").agg(word_shares.alias("words"))
+    return ProfileTable(Lookup.of(classes.join(words, "lang", "left")))
 
 
 def judge_quality(
@@ -120,14 +155,16 @@ def judge_quality(
     """Add the columns of `text_statistics`, `kept`, and the `profile` used with both distances.
 
     A document is kept if it passes the base rules and fits a profile. That of its `lang` is tried
-    first and then all others, so a null or wrong label costs no good text. A document labelled with
-    a language that has no profile is judged by the base rules alone, as all are if there are no
-    profiles. A distance is null where the text is too short for it.
+    first and then all others, so a null or wrong label costs no good text. A label that has no
+    profile counts as null. Only if there are no profiles at all do the base rules decide alone. A
+    distance is null where the text is too short for it.
 
     A null text is empty, has no words and fails. Texts of any length are read whole, every row is
     judged alone, and an empty table stays empty. Columns with one of the new names are replaced.
     """
-    judge = partial(_judge, profiles=dict(profiles), tolerance=tolerance)
+    if isinstance(profiles, ProfileTable) and len(profiles) > _PROFILES_PER_BLOCK:
+        return _judge_in_blocks(documents, profiles, tolerance)
+    judge = partial(_judge, profiles=dict(profiles.items()), tolerance=tolerance)
     return with_computed(documents, [valid_text("text"), valid_text("lang")], judge, _VERDICTS)
 
 
@@ -143,34 +180,107 @@ def jensen_shannon(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
+def _named_shares(order: str, name: Column, share: Column) -> Column:
+    """A group's pairs of name and share, sorted by column `order`."""
+    pair = F.struct(name.alias("name"), share.alias("share")).alias("pair")
+    return F.sort_array(F.collect_list(F.struct(order, pair)))["pair"]
+
+
+def _as_profiles(rows: Iterable[dict]) -> dict[str, LanguageProfile]:
+    def shares(pairs: list[dict] | None) -> dict[str, float]:
+        return {pair["name"]: pair["share"] for pair in pairs or ()}
+
+    return {r["lang"]: LanguageProfile(shares(r["classes"]), shares(r["words"])) for r in rows}
+
+
+def _judge_in_blocks(
+    documents: DataFrame, profiles: ProfileTable, tolerance: Tolerance
+) -> DataFrame:
+    label, own, verdict = (unused_name(name, documents) for name in ("label", "own", "verdict"))
+    text, so_far = valid_text("text"), F.col(verdict)
+    table = profiles.lookup.table.select(F.col("lang").alias(label), F.struct("*").alias(own))
+    labelled = documents.withColumn(label, valid_text("lang"))
+    rows = replace(profiles.lookup, table=table).join_to(labelled, [label])
+    by_own = partial(_try_joined, tolerance=tolerance)
+    rows = rows.withColumn(verdict, computed([text, F.col(label), F.col(own)], by_own, _INTERIM))
+    rows = stage(rows.drop(label, own), "zstd")
+
+    is_settled = so_far["kept"] | so_far["base_failed"]
+    misfits = rows.where(~is_settled)
+    for block in profiles.blocks():
+        by_block = partial(_try_block, profiles=block, tolerance=tolerance)
+        tried = misfits.withColumn(verdict, computed([text, so_far], by_block, _INTERIM))
+        earlier, misfits = misfits, stage(tried, "zstd")
+        release(earlier)
+    judged = rows.where(is_settled).union(misfits)
+    return judged.withColumns({name: so_far[name] for name in _VERDICTS.names}).drop(verdict)
+
+
 def _judge(
     strings: pa.Array, langs: pa.Array, profiles: dict[str, LanguageProfile], tolerance: Tolerance
 ) -> dict:
-    statistics = text_statistics(Texts.of(strings))
+    verdicts = _try_own(strings, langs, profiles, tolerance)
+    if not profiles:
+        return _with_nulls(verdicts | {"kept": ~verdicts["base_failed"]})
+    misfits = np.flatnonzero(~verdicts["kept"] & ~verdicts["base_failed"])
+    _compare(strings, misfits, profiles, tolerance, verdicts)
+    return _with_nulls(verdicts)
+
+
+def _try_joined(strings: pa.Array, langs: pa.Array, own: pa.Array, tolerance: Tolerance) -> dict:
+    distinct = own.take(pc.index_in(pc.unique(langs), langs)).drop_null()
+    return _with_nulls(_try_own(strings, langs, _as_profiles(distinct.to_pylist()), tolerance))
+
+
+def _try_block(
+    strings: pa.Array, so_far: pa.Array, profiles: dict[str, LanguageProfile], tolerance: Tolerance
+) -> dict:
+    columns = (field.to_numpy(zero_copy_only=False, writable=True) for field in so_far.flatten())
+    verdicts = dict(zip(_INTERIM.names, columns))
+    _compare(strings, np.arange(len(strings)), profiles, tolerance, verdicts)
+    return _with_nulls(verdicts)
+
+
+def _try_own(
+    strings: pa.Array, langs: pa.Array, profiles: dict[str, LanguageProfile], tolerance: Tolerance
+) -> dict:
+    """The interim verdicts after each text has tried the profile of its label, if there is one."""
     labels = langs.to_numpy(zero_copy_only=False)
-    excess, used = np.full(len(labels), np.inf), np.full(len(labels), None)
-    distances = np.full((2, len(labels)), np.nan)
-
-    def compare(rows: np.ndarray, names: Iterable[str]) -> None:
-        """Let the rows try these profiles, and remember the one that each fits best."""
-        make_up = _MakeUp.of(Texts.of(strings.take(rows)))
-        for name in names if len(rows) else ():
-            found, beyond = make_up.distances(profiles[name], tolerance)
-            better = beyond < excess[rows]
-            excess[rows[better]], used[rows[better]] = beyond[better], name
-            distances[:, rows[better]] = found[:, better]
-
-    for label in profiles.keys() & set(labels):
-        compare(np.flatnonzero(labels == label), [label])
-    judged = np.isfinite(excess) | (langs.is_null().to_numpy(zero_copy_only=False) & bool(profiles))
-    compare(np.flatnonzero(judged & (excess > 0) & ~statistics["base_failed"]), profiles)
-    return {
-        **statistics,
-        "kept": ~statistics["base_failed"] & (~judged | (excess <= 0)),
-        "profile": used,
-        "class_distance": pa.array(distances[0], from_pandas=True),
-        "word_distance": pa.array(distances[1], from_pandas=True),
+    verdicts = {
+        **text_statistics(Texts.of(strings)),
+        "kept": np.zeros(len(labels), bool),
+        "profile": np.full(len(labels), None),
+        "class_distance": np.full(len(labels), np.nan),
+        "word_distance": np.full(len(labels), np.nan),
+        "excess": np.full(len(labels), np.inf),
     }
+    for lang in profiles.keys() & set(labels):
+        rows = np.flatnonzero(labels == lang)
+        _compare(strings, rows, {lang: profiles[lang]}, tolerance, verdicts)
+    return verdicts
+
+
+def _compare(
+    strings: pa.Array,
+    rows: np.ndarray,
+    profiles: dict[str, LanguageProfile],
+    tolerance: Tolerance,
+    verdicts: dict,
+) -> None:
+    """Let the rows try these profiles, and note in `verdicts` the one that each fits best."""
+    make_up = _MakeUp.of(Texts.of(strings.take(rows)))
+    for name in profiles if len(rows) else ():
+        found, beyond = make_up.distances(profiles[name], tolerance)
+        better = beyond < verdicts["excess"][rows]
+        at = rows[better]
+        verdicts["excess"][at], verdicts["profile"][at] = beyond[better], name
+        verdicts["class_distance"][at], verdicts["word_distance"][at] = found[:, better]
+    verdicts["kept"] = ~verdicts["base_failed"] & (verdicts["excess"] <= 0)
+
+
+def _with_nulls(verdicts: dict) -> dict:
+    distances = ("class_distance", "word_distance")
+    return verdicts | {name: pa.array(verdicts[name], from_pandas=True) for name in distances}
 
 
 class _MakeUp(NamedTuple):

@@ -103,7 +103,32 @@ def test_null_wrong_and_unknown_labels(spark, profiles):
     text = made_up.prose("unseen", 300, "cc")
     rows = judged(spark, profiles, [(text, None), (text, "aa"), (text.upper(), None), (text, "zz")])
     assert [row["kept"] for row in rows] == [True, True, False, True]
-    assert [rows[at]["profile"] for at in (0, 1, 3)] == ["cc", "cc", None]
+    assert [rows[at]["profile"] for at in (0, 1, 3)] == ["cc", "cc", "cc"]
+
+
+def test_junk_goes_under_a_label_without_a_profile(spark, profiles):
+    words = made_up.words("junk", 200)
+    junk = [" ".join(words).upper(), "$$$ ".join(words), " ".join(w for w in words if len(w) > 3)]
+    rows = judged(spark, profiles, [(text, "zz") for text in junk])
+    assert [(row["base_failed"], row["kept"]) for row in rows] == [(False, False)] * len(junk)
+
+
+def test_a_small_language_keeps_its_profile_beside_a_large_one(spark):
+    rows = [(at, made_up.prose(at, lang="cc"), "cc") for at in range(5)]
+    small = made_up.table(spark, "documents", rows)
+    large = made_up.table(spark, "documents", [(9, made_up.prose(9, 12), "aa")] * 60_000)
+    found = fit_profiles(small.union(large))
+    assert list(found) == ["aa", "cc"] and found["cc"] == fit_profiles(small)["cc"]
+
+
+def test_profiles_in_many_blocks_give_the_same_verdicts(spark, profiles, at_any_size, monkeypatch):
+    texts = [made_up.prose("unseen", 200, lang) for lang in made_up.LANGUAGES]
+    texts += [texts[0].upper(), "A B C D E F G H I J", None]
+    rows = [(text, lang) for text in texts for lang in ("aa", "cc", "zz", None)]
+    expected = judged(spark, profiles, rows)
+    monkeypatch.setattr(quality, "_PROFILES_PER_BLOCK", 2)
+    assert [list(block) for block in profiles.blocks()] == [["aa", "bb"], ["cc"]]
+    assert judged(spark, profiles, rows) == expected
 
 
 def test_odd_rows_extra_columns_and_empty_tables(spark, profiles):
