@@ -10,7 +10,10 @@ DROP, COMPARE, KEEP = range(3)
 
 
 def markup_verdicts(lines: Sequence[Line]) -> list[int]:
-    """Keep to the narrowest content region that the page marks, and drop marked furniture."""
+    """Keep to the narrowest content region that the page marks, and drop marked furniture.
+
+    A story may go on outside its headline's element, so the neighbouring page decides there.
+    """
     wrappers = _wrappers(lines)
     places = {at: line.place for at, line in enumerate(lines) if line.furniture <= wrappers}
     content = {place for place in places.values() if not place & LINKS}
@@ -18,7 +21,7 @@ def markup_verdicts(lines: Sequence[Line]) -> list[int]:
     region = next((bits for bits in regions if any(p & bits == bits for p in content)), 0)
     verdicts = [_verdict(places[at], region) if at in places else DROP for at in range(len(lines))]
     story = _around_headline(lines, verdicts)
-    return [verdict if at in story else DROP for at, verdict in enumerate(verdicts)]
+    return [own if at in story else min(own, COMPARE) for at, own in enumerate(verdicts)]
 
 
 def _verdict(place: int, region: int) -> int:

@@ -125,7 +125,18 @@ def test_a_wrapper_that_looks_like_furniture_hides_no_article(spark):
     assert extracted(spark, [(None, page) for page in pages]) == ["Title\nStory"] * 3 + [""]
 
 
-def test_unmarked_changing_blocks_outside_the_headlines_element_go(spark):
+@pytest.mark.parametrize("region", ["main", "body"])
+def test_an_article_split_over_sibling_elements_stays_whole(spark, region):
+    def page(title, first, second):
+        return f"""<{region}><div><h1>{title}</h1><p>{first}</p></div><div><p>{second}</p></div>
+            <div>Print this page</div></{region}>"""
+
+    stories = [[f"Title {n}", made_up.prose(n, 60), made_up.prose(-n, 40)] for n in (1, 2)]
+    pages = [(f"//a/{at}", page(*story)) for at, story in enumerate(stories)]
+    assert extracted(spark, pages) == list(map("\n".join, stories))
+
+
+def test_unmarked_blocks_go_only_if_the_neighbour_has_them(spark):
     def page(number):
         title, first, second = article(number)
         return f"""<div>Offer {number}</div><div><div><h1>{title}</h1></div>
@@ -133,7 +144,7 @@ def test_unmarked_changing_blocks_outside_the_headlines_element_go(spark):
             </div><div><p>Reader {number} agrees.</p></div>"""
 
     found = extracted(spark, [(f"//a/{number}", page(number)) for number in range(2)])
-    assert found == ["\n".join(article(number)) for number in range(2)]
+    assert found == ["\n".join([f"Offer {n}", *article(n), f"Reader {n} agrees."]) for n in (0, 1)]
 
 
 def test_odd_rows_and_extra_columns(spark):
