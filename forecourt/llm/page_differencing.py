@@ -2,7 +2,7 @@
 
 Pages with similar paths on one host are made from the same template. So each page is paired with
 the nearest one in path order, their lines are aligned by longest common subsequence, and the
-aligned lines are deleted.
+aligned lines are deleted. Copies of a page are paired as one, so they all lose the same lines.
 
 Differencing cannot see an advert that changes from page to page, and it would delete a paragraph
 that two articles both quote. So where the markup says what a line is, that has the last word.
@@ -14,9 +14,9 @@ from functools import partial
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from forecourt.functions.columns import unused_name
 from forecourt.llm.batches import computed, map_pieces, valid_text
@@ -32,7 +32,7 @@ _ENTRY_BYTES = 1 + 8
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(?=[/?#]|$)([^#]*)"
 
-_PARSED = pa.schema({"lines": pa.list_(pa.string()), "outline": pa.binary()})
+_PARSED = pa.schema({"lines": pa.list_(pa.string()), "outline": pa.binary(), "digest": pa.binary()})
 _DELETIONS = pa.schema({"page": pa.binary(), "deleted": pa.list_(pa.bool_())})
 
 
@@ -43,16 +43,17 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     `trust_markup`, nothing else is deleted but scripts, styles and other unseen content.
 
     Null html gives the empty text. A page without a host in its `url`, or alone on its host, has
-    no neighbour and is judged by its markup. So is a page whose neighbours on both sides are copies
-    of it. Of two equally near neighbours the earlier is taken. Repeated rows each get the same
-    result, pages of any length are read whole, and an empty table stays empty. Other columns are
-    kept, unless they have one of the two new names.
+    no neighbour and is judged by its markup. So is a page that both neighbours contain in full.
+    Pages of a host in which the markup leaves the same lines are copies, and the first in path
+    order stands for all. Of two equally near neighbours the earlier is taken. Repeated rows each
+    get the same result, pages of any length are read whole, and an empty table stays empty. Other
+    columns are kept, unless they have one of the two new names.
     """
     parsed_name, page, deleted = (unused_name(n, pages) for n in ("parsed", "page", "deleted"))
     parse = partial(_parse, trust_markup=trust_markup)
     parsed = pages.withColumn(parsed_name, computed([valid_text("html")], parse, _PARSED))
     lines, outline = F.col(parsed_name)["lines"], F.col(parsed_name)["outline"]
-    identity = F.concat(F.coalesce("url", F.lit("")).cast("binary"), outline)
+    identity = F.concat(_host().cast("binary"), F.col(parsed_name)["digest"])
     parsed = stage(parsed.drop("html").withColumn(page, F.unhex(F.md5(identity))), "zstd")
 
     found = _deletions(parsed.select(F.col(page).alias("page"), "url", outline.alias("outline")))
@@ -62,25 +63,31 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True) -> DataFra
     return joined.withColumns(added).drop(parsed_name, page, deleted)
 
 
+def _host() -> Column:
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 1))
+
+
 def _deletions(pages: DataFrame) -> DataFrame:
     """For the pages that lose any line to their neighbour, a flag for each line."""
-    host, path = (F.regexp_extract("url", _URL, part) for part in (1, 2))
-    located = pages.select(F.lower(host).alias("host"), path.alias("path"), "page", "outline")
-    located = located.where((F.col("host") != "") & (F.length("outline") > 0)).distinct()
-    ordered = OrderedGroups.evenly(located, ["host"], ["path", "page"])
+    located = pages.withColumns({"host": _host(), "path": F.regexp_extract("url", _URL, 2)})
+    located = located.where((F.col("host") != "") & (F.length("outline") > 0))
+    firsts = located.groupBy("host", "page").agg(F.min(F.struct("path", "outline")).alias("first"))
+    distinct = firsts.select("host", "page", "first.*")
+    ordered = OrderedGroups.evenly(distinct, ["host"], ["path", "page"])
     paired = ordered.with_neighbours("path", "outline").to_frame().drop("host", "place")
     return map_pieces(paired, "outline", _difference, _DELETIONS)
 
 
 def _parse(pages: pa.Array, trust_markup: bool) -> dict:
-    columns = {"lines": [], "outline": []}
+    columns = {"lines": [], "outline": [], "digest": []}
     for html in pages.to_pylist():
         lines = visible_lines(html or "")
         verdicts = markup_verdicts(lines) if trust_markup else [COMPARE] * len(lines)
         judged = [(verdict, line.text) for verdict, line in zip(verdicts, lines)]
-        entries = (bytes([verdict]) + xxh3_64_digest(text.encode()) for verdict, text in judged)
+        entries = [bytes([verdict]) + xxh3_64_digest(text.encode()) for verdict, text in judged]
         columns["lines"].append([text for verdict, text in judged if verdict != DROP])
         columns["outline"].append(b"".join(entries))
+        columns["digest"].append(xxh3_128_digest(b"".join(e for e in entries if e[0] != DROP)))
     return columns
 
 

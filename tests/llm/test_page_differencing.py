@@ -97,6 +97,15 @@ def test_a_copy_is_no_neighbour(spark):
     assert extracted(spark, pages) == list(map("\n".join, blocks))
 
 
+def test_all_copies_in_a_run_lose_the_template(spark, at_any_size):
+    story = plain_page("a", article(1))
+    copies = [story] * 3 + [f'{story}<div class="ad">Buy {number}</div>' for number in range(3)]
+    pages = [(f"//a/story?{at}", copy) for at, copy in enumerate(copies)]
+    found = extracted(spark, [*pages, ("//a/z", plain_page("a", article(2))), ("//b/story", story)])
+    assert found[:-1] == ["\n".join(article(seed)) for seed in [1] * len(copies) + [2]]
+    assert found[-1].startswith("Welcome to a")
+
+
 def test_markup_settles_what_differencing_cannot_see(spark):
     def page(number):
         return f"""<body class="has-sidebar"><header><h1>Site {number}</h1></header>
