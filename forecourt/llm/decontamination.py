@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case runs of letters and digits. Every short run of such tokens is a
 seed. Documents are joined with items on their seeds, and a pair that shares enough of them is tiled
-greedily. The share of the item that the tiles cover decides, unless one tile is long enough alone.
+greedily. The share of the item that the tiles cover decides, unless long passages add up to enough.
 
 The benchmark is measured and sent to the executors in blocks of bounded size. If one block holds it,
 every document is judged where it is read, without a join. Otherwise each block takes a pass over
@@ -42,7 +42,8 @@ class LeakRule:
             nothing.
         min_coverage: the least share of the item's tokens that tiles must cover.
         min_tokens: fewer covered tokens than this count only if they are the whole item.
-        long_match: a single tile of this many tokens is a leak, however long the item is.
+        long_match: this many tokens in passages are a leak, however long the item is. A passage
+            is a stretch of the item, longer than `min_tokens`, that tiles cover in any order.
         block_bytes: how much benchmark text is broadcast at a time. It changes no result.
     """
 
@@ -157,6 +158,7 @@ class _Items(NamedTuple):
     seeds: Shingles
     places_by_seed: HashIndex
     min_match: int
+    min_passage: int
     long_match: int
 
     @classmethod
@@ -168,7 +170,8 @@ class _Items(NamedTuple):
         seeds = Shingles.of(tokens, spans.bounds, rule.min_match)
         index = HashIndex(seeds.hashes, seeds.firsts)
         ids = items["item_id"].to_pylist()
-        return cls(ids, tokens, spans.bounds, needed, seeds, index, rule.min_match, rule.long_match)
+        lengths = rule.min_match, min(rule.min_tokens + 1, rule.long_match), rule.long_match
+        return cls(ids, tokens, spans.bounds, needed, seeds, index, *lengths)
 
     def leaks(self, documents: pa.Array) -> dict:
         texts = Texts.of(documents)
@@ -187,11 +190,21 @@ class _Items(NamedTuple):
             pattern = self.tokens[self.bounds[item] : self.bounds[item + 1]]
             tiles = tiles_from_seeds(pattern, tokens, firsts, self.min_match)
             covered = sum(tile.length for tile in tiles)
-            if covered >= self.needed[item] or any(t.length >= self.long_match for t in tiles):
+            if covered >= self.needed[item] or self._in_passages(tiles) >= self.long_match:
                 passages = _in_bytes(tiles, spans, texts.offsets[row])
                 found[row].append((self.ids[item], covered / len(pattern), passages))
         return {"leaks": found}
 
+    def _in_passages(self, tiles: list[Tile]) -> int:
+        """How many tiled tokens lie in passages. A gap too short for a tile does not end one."""
+        sizes, end = [], -self.min_match
+        for start, _, length in sorted(tiles):
+            if start - end >= self.min_match:
+                sizes.append(0)
+            sizes[-1] += length
+            end = start + length
+        return sum(size for size in sizes if size >= self.min_passage)
+
     def _candidates(self, rows: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, int]]:
         """The documents and items whose shared seeds cover enough. No tile lies outside them."""
         if not len(rows):

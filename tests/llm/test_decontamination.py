@@ -83,6 +83,20 @@ def test_a_long_passage_of_a_much_longer_item_is_a_leak(spark):
     assert column(flagged, "coverage", by="doc_id") == {0: 0.05, 1: 0, 2: 0}
 
 
+def test_reordering_or_splitting_hides_no_long_passage(spark):
+    item = [f"w{number}" for number in range(1000)]
+    cases = [
+        ([item[at : at + 20] for at in range(300, 700, 20)], 0.4),
+        ([item[at : at + 5] for at in range(300, 700, 5)], 0.4),
+        ([item[at : at + 5] for at in range(300, 700, 8)], 0.25),
+        ([item[100:125], item[800:825]], 0.05),
+        ([item[100:125], item[800:824]], 0),
+    ]
+    docs = made_up.documents(spark, [hidden_in_prose(*reversed(parts)) for parts, _ in cases])
+    flagged = flag_leaks(docs, made_up.table(spark, "benchmark", [(1, " ".join(item))]))
+    assert column(flagged, "coverage", by="doc_id") == dict(enumerate(share for _, share in cases))
+
+
 def test_every_pair_agrees_with_brute_force_in_any_number_of_blocks(spark):
     rng = random.Random(2)
     items, texts = ([rng.choices("abcd", k=rng.randint(0, 30)) for _ in range(n)] for n in (12, 90))
