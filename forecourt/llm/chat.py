@@ -32,7 +32,8 @@ from forecourt.storage.scratch import stage
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SEGMENTS, _CONTENT = 5, 3
-# Cuts are planned on short sort keys. Turns that tie on such a key go to the same part.
+_TURN = ("conv_id", "turn", "role", "text")
+# Cuts are planned on short sort keys. Whole texts are sorted only where a cut falls within a tie.
 _KEY_CHARACTERS = 64
 _DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
 
@@ -159,10 +160,41 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     """Add `part`, from the bytes that come before each turn in its conversation."""
     start = F.substring("text", 1, _KEY_CHARACTERS).alias("start")
     rows = rows.withColumn("order", F.struct(F.isnull("turn").alias("last"), "turn", "role", start))
-    sizes = rows.groupBy("key", "order").agg(F.sum("bytes").alias("bytes"))
+    sizes = rows.groupBy("key", "order").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
     placed = running_totals(sizes, ["key"], ["order"], F.col("bytes"))
-    parts = placed.select("key", "order", F.floor(F.col("before") / part_bytes).alias("part"))
-    return Lookup.of(parts).join_to(rows, ["key", "order"], "inner")
+    is_split = (F.col("n") > 1) & (F.col("before") % part_bytes + F.col("bytes") > part_bytes)
+    plan = placed.select("key", "order", F.col("before").alias("offset"), is_split.alias("split"))
+    offsets, figures = Lookup.observed(plan, F.bool_or("split").alias("any_split"))
+    rows = offsets.join_to(rows, ["key", "order"], "inner")
+    part = _quotient(F.col("offset"), part_bytes).alias("part")
+    parts = rows.where(~F.col("split")).select(*_TURN, part)
+    if not figures["any_split"]:
+        return parts
+    return parts.unionByName(_split_ties(rows.where("split"), part_bytes))
+
+
+def _split_ties(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Place the turns that share an `offset` by their whole text, and copies one after another."""
+    counted = rows.groupBy("key", "offset", "bytes", *_TURN).count()
+    size, copies = F.col("bytes"), F.col("count")
+    placed = running_totals(counted, ["key", "offset"], ["text"], size * copies)
+    start, part = F.col("offset") + F.col("before"), F.col("part")
+    first, last = (_quotient(at, part_bytes) for at in (start, start + (copies - 1) * size))
+
+    def copies_before(cut: Column) -> Column:
+        return F.least(F.greatest(_quotient(cut - start + size - 1, size), F.lit(0)), copies)
+
+    in_part = copies_before((part + 1) * part_bytes) - copies_before(part * part_bytes)
+    # A row stands for up to a whole part here, so Spark must not merge these small partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.withColumn("part", F.explode(F.sequence(first, last))).where(in_part > 0)
+    dealt = dealt.repartition(tasks, "key", "part")
+    copy = F.explode(F.array_repeat(F.lit(0), in_part.cast("int")))
+    return dealt.withColumn("copy", copy).select(*_TURN, "part")
+
+
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def _formatted(rows: DataFrame, key: str, template: ChatTemplate) -> DataFrame:

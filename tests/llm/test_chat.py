@@ -90,6 +90,19 @@ def test_long_conversations_are_cut_into_parts_that_add_up(spark, at_any_size):
         assert_same_table(audit_conversations(cut), audit_conversations(whole).toArrow())
 
 
+def test_repeated_turns_and_common_openings_are_cut_too(spark, at_any_size):
+    rows = [
+        *[(1, 0, "user", "first"), *[(1, 1, "assistant", "é again")] * 500, (1, 2, "user", "last")],
+        *((None, None, "user", f"{'same opening ' * 6}{at % 150}") for at in range(200)),
+    ]
+    turns = made_up.table(spark, "conversations", random.Random(6).sample(rows, len(rows)))
+    cut = format_conversations(turns, part_bytes=1000)
+    parts = sorted(records(cut), key=lambda row: row["part"])
+    assert max(len(row["text"].encode()) for row in parts) < 1200
+    for conv_id, text in column(format_conversations(turns), "text", by="conv_id").items():
+        assert "".join(row["text"] for row in parts if row["conv_id"] == conv_id) == text
+
+
 def test_the_audit_of_the_sample_matches_its_source(spark, samples):
     source = made_up.sample_rows(samples / "sf0.01", "conversations")
     audit = records(audit_conversations(jobs.format_chats(spark, str(samples / "sf0.01"))))
