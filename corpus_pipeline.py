@@ -17,11 +17,12 @@ from forecourt.storage.scratch import release, stage_alone
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents in which none of them stands out.
 
-    Null texts and texts without a letter go. A document whose own label is null or wrong stays,
-    even if no document has a label.
+    Null texts, texts without a letter, gibberish and unlearned scripts go. A document whose own
+    label is null or wrong stays, even if no document has a label.
     """
     use_small_batches(spark)
-    return language.keep_identified(docs, language.train_language_model(docs))
+    model = language.train_language_model(docs, language.Training(other_windows=8))
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A text is cut into windows, and the network gives every byte of every window a probability for each
 language. A document's probabilities are the mean over all its letters' bytes, so digits, markup and
 white space lend context but do not vote.
+
+A network that is to reject texts learns one more label, from random letters. It takes the votes of
+gibberish and of unlearned scripts, which would otherwise all go to the learned languages.
 """
 
 from collections.abc import Iterator
@@ -42,6 +45,8 @@ class Training:
         window: the bytes that the network sees in a row, in training and in use.
         hidden, embedded: the sizes of each direction's state and of a byte's embedding.
         steps, batch, learning_rate: Adam's steps, windows per step, and first rate.
+        other_windows: how many more windows of each step are random letters, which teach the
+            label for all other text. With 0 there is no such label.
     """
 
     sample_rows: int = 8000
@@ -52,10 +57,11 @@ class Training:
     batch: int = 32
     learning_rate: float = 0.03
     seed: int = 0
+    other_windows: int = 0
 
 
 class LanguageModel(NamedTuple):
-    """A trained network and the language that each of its labels stands for."""
+    """A trained network and the language of each label. A further label is for all other text."""
 
     languages: tuple[str, ...]
     weights: Weights
@@ -64,13 +70,14 @@ class LanguageModel(NamedTuple):
     def predict(self, strings: pa.Array) -> dict:
         """The columns of `identify_languages` for some texts."""
         windows = _Windows.of(Texts.of(strings), self.window)
-        totals = np.zeros((len(strings), len(self.languages) + 1))
+        totals = np.zeros((len(strings), self.weights.output.shape[1] + 1))
         for some, probabilities in self._probabilities(windows):
             sums = np.einsum("plw,wp->wl", probabilities, windows.is_letter[some].astype("f"))
             np.add.at(totals[:, 1:], windows.owners[some], sums)
+        learned = totals[:, : len(self.languages) + 1]
         return {
-            "lang_pred": pa.array([UNDETERMINED, *self.languages]).take(totals.argmax(axis=1)),
-            "score": totals.max(axis=1) / np.maximum(totals.sum(axis=1), 0.5),
+            "lang_pred": pa.array([UNDETERMINED, *self.languages]).take(learned.argmax(axis=1)),
+            "score": learned.max(axis=1) / np.maximum(totals.sum(axis=1), 0.5),
         }
 
     def spans(self, strings: pa.Array) -> dict:
@@ -78,7 +85,7 @@ class LanguageModel(NamedTuple):
         windows = _Windows.of(Texts.of(strings), self.window)
         labels = np.zeros(windows.symbols.shape, np.int32)
         for some, probabilities in self._probabilities(windows):
-            labels[some] = probabilities.argmax(axis=1).T + 1
+            labels[some] = (probabilities.argmax(axis=1).T + 1) % (len(self.languages) + 1)
         # A letter takes the label of its first byte, so that no span ends within a character.
         window, position = np.nonzero(windows.is_letter & ((windows.symbols & 0xC0) != 0x80))
         owner, label = windows.owners[window], labels[window, position]
@@ -108,8 +115,9 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     encoded = sample["lang"].combine_chunks().dictionary_encode()
     languages = tuple(encoded.dictionary.to_pylist())
     rng = np.random.default_rng(training.seed)
-    weights = Weights.random(len(languages), training.hidden, training.embedded, rng)
-    if len(languages) > 1:
+    labels = len(languages) + bool(training.other_windows)
+    weights = Weights.random(labels, training.hidden, training.embedded, rng)
+    if labels > 1:
         windows = _Windows.of(Texts.of(sample["excerpt"].combine_chunks()), training.window)
         _fit(weights, windows, encoded.indices.to_numpy()[windows.owners], training, rng)
     return LanguageModel(languages, weights, training.window)
@@ -138,6 +146,9 @@ def keep_identified(
 
     The default lets through a text that is evenly split between two learned languages. A model that
     has learned no language has no ground to reject a text, so it keeps all that have a letter.
+
+    Train the model with `other_windows`. Without them the learned languages share every vote, so
+    with one or two of them no score is below a half.
     """
     if not model.languages:
         return documents.where(valid_text("text").rlike(_LETTER))
@@ -180,10 +191,29 @@ def _fit(
         source = np.where(position < change, pair[0], pair[1])
         symbols = np.where(position < end, windows.symbols[source, position], PAD)
         counted = (windows.is_letter[source, position] & (position < end)).astype("f")
-        _, gradient = loss_gradient(weights, symbols, labels[source], counted / (counted.sum() + 1))
+        batch = symbols, labels[source], counted
+        if training.other_windows:
+            noise = _random_letters(symbols, counted, len(odds), training.other_windows, rng)
+            batch = map(np.hstack, zip(batch, noise))
+        symbols, targets, counted = batch
+        _, gradient = loss_gradient(weights, symbols, targets, counted / (counted.sum() + 1))
         optimizer.step(gradient, training.learning_rate * (1 - step / training.steps))
 
 
+def _random_letters(
+    symbols: np.ndarray, counted: np.ndarray, label: int, count: int, rng: np.random.Generator
+) -> tuple[np.ndarray, ...]:
+    """The symbols, labels and emphasis of some windows whose letters are drawn anew.
+
+    Every other window gets letters from a to z, and the rest get bytes of any other script.
+    """
+    some = rng.integers(symbols.shape[1], size=count)
+    low, high = np.array([[ord("a"), ord("z") + 1], [0x80, 0xF5]])[np.arange(count) % 2].T
+    drawn = rng.integers(low, high, (len(symbols), count))
+    noise = np.where(counted[:, some] > 0, drawn, symbols[:, some])
+    return noise, np.full(noise.shape, label), counted[:, some]
+
+
 class _Windows(NamedTuple):
     """Texts cut into rows of equal length. Each text starts a new row; its last one is padded."""
 

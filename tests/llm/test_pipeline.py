@@ -1,6 +1,10 @@
 """Every stage of the pipeline takes effect, and spares clean documents."""
 
+import random
 from collections import Counter
+from string import ascii_lowercase
+
+import pytest
 
 import corpus_pipeline
 from forecourt.llm.__main__ import main
@@ -53,6 +57,17 @@ def test_a_corpus_without_any_label_keeps_its_texts(spark, tmp_path):
     assert ids(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))) == Counter([0, 1])
 
 
+@pytest.mark.parametrize("langs", [("aa",), ("aa", "bb")])
+def test_few_languages_still_reject_gibberish_and_unlearned_scripts(spark, tmp_path, langs):
+    # The gibberish and the foreign texts are made up for this test.
+    gibberish = "".join(random.Random(1).choices(ascii_lowercase + " " * 4, k=600))
+    foreign = [gibberish, made_up.prose(1, lang="cc"), "αβγ δεζη θικλμ " * 40, "甲乙丙丁戊" * 60]
+    good = [*(row for row in CLEAN if row[2] in langs), (100, made_up.prose("unlabelled"))]
+    docs = made_up.table(spark, "documents", [*good, *enumerate(foreign, 200)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert ids(kept) == Counter(row[0] for row in good)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     data_dir = made_up.data_folder(tmp_path, documents=[], benchmark=[])
     assert not corpus_pipeline.run(spark, data_dir).collect()
