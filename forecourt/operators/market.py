comparable_listings: answer requests in one sort with the ads

Symptom: On 0.07 GB of ads and requests, the job wrote and read 416 MB of shuffle.
Evidence: Requests were scanned and deduplicated three times (84 MB), two windows shuffled the ads by car separately (167 MB), and joining the answers back to the requests took 89 MB.
Fix: Read the requests once and keep their ids in a single window that looks at the stops on both sides. Only crowded cars still answer equal requests once and join back, so a flood of them does not land in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 686 s, shuffle 3.16 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2818 -> 2559 s, shuffle 15.73 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.78 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 809 -> 624 s, shuffle 3.18 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.46 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import exact, stacked
+from forecourt.functions.columns import evaluated_once, exact, stacked
 from forecourt.operators import ordering
 from forecourt.operators.cleaning import MODEL_KEY, named_models
 from forecourt.operators.lookup import Lookup
@@ -119,36 +119,21 @@ def comparable_listings(
 ) -> DataFrame:
     """Per request, the `count` ads of the same car that are nearest in distance driven.
 
-    Each distance at which a car is on offer is a stop that keeps its best `count` ads. The answer
-    for any distance lies in the `count` stops on either side of it. Distances beyond the limit
-    for requests share one last stop, and equal requests are answered once. A car with too many
-    stops for one task is cut into bands of distance, each with the nearest stops beyond its edges.
+    Each distance at which a car is on offer is a stop that keeps its best `count` ads. Requests
+    are sorted in among the stops, and each one's answer lies in the `count` stops on either side
+    of it. Distances beyond the limit for requests share one last stop. A car with too many stops
+    and requests for one task is cut into bands of distance, each with the nearest stops beyond its
+    edges, and its equal requests are answered once.
     """
     asked = requests.dropna(subset=_CAR).where(F.col("kms_driven").between(0, settings.max_kms))
     stop = F.least("kms_driven", F.lit(settings.max_kms + 1))
     stops = _stops(named_models(listings).withColumn("stop", stop), count)
-    distances = asked.select(*_CAR, F.col("kms_driven").alias("stop")).distinct()
+    distances = asked.select("request_id", *_CAR, F.col("kms_driven").alias("stop"))
     places = _in_bands(checkpoint(stops.unionByName(distances, allowMissingColumns=True)), count)
-    stops = _with_near_ads(places.where(F.isnotnull("ads")), count)
-    distances = places.where(F.isnull("ads")).drop("ads")
-
-    # A distance takes the ads around the stop before it, or around its band's first stop.
-    along = Window.partitionBy(*_BAND).orderBy("stop", F.col("near").isNull())
-    nearby = F.coalesce(
-        F.last("near", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, 0)),
-        F.first("near", ignorenulls=True).over(
-            along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ),
-    )
-    answers = (
-        stops.unionByName(distances, allowMissingColumns=True)
-        .withColumn("nearby", nearby)
-        .where(F.col("near").isNull() & F.col("nearby").isNotNull())
-        .select(*_CAR, F.col("stop").alias("kms_driven"), _nearest(count).alias("nearest"))
-    )
+    ordinary = _answer_each(places.where(F.isnull("band")), count)
+    crowded = _answer_equals_once(places.where(F.isnotnull("band")), count)
     return (
-        Lookup.of(answers)
-        .join_to(asked, [*_CAR, "kms_driven"], "inner")
+        ordinary.unionByName(crowded)
         .select("request_id", F.posexplode("nearest").alias("index", "ad"))
         .withColumn("place", F.col("index") + 1)
         .select("request_id", "place", "ad.listing_id", "ad.kms_gap", "ad.price")
@@ -184,16 +169,37 @@ def _in_bands(places: DataFrame, count: int) -> DataFrame:
     before = F.collect_list("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
     after = F.collect_list("first").over(along.rowsBetween(1, Window.unboundedFollowing))
     edges = ends.withColumn("beside", F.concat(last(F.flatten(before)), first(F.flatten(after))))
-    return places.unionByName(edges.select(*_BAND, F.inline("beside")))
+    return places.unionByName(edges.select(*_BAND, F.inline("beside")), allowMissingColumns=True)
+
+
+def _answer_each(places: DataFrame, count: int) -> DataFrame:
+    """The requests among `places`, which are the rows without ads, with their `nearest` ads."""
+    asked = _with_near_ads(places, count).where(F.isnull("ads"))
+    nearest = evaluated_once(_nearest(count)).alias("nearest")
+    return asked.select("request_id", *_CAR, "stop", nearest)
+
+
+def _answer_equals_once(places: DataFrame, count: int) -> DataFrame:
+    """As `_answer_each`, but a flood of equal requests, which no band can part, is one row."""
+    stops = places.where(F.isnotnull("ads"))
+    asked = places.where(F.isnull("ads"))
+    distances = asked.select(*_BAND, "stop").distinct()
+    answers = _answer_each(stops.unionByName(distances, allowMissingColumns=True), count)
+    return Lookup.of(answers.drop("request_id")).join_to(
+        asked.select("request_id", *_CAR, "stop"), [*_CAR, "stop"], "inner"
+    )
+
+
+def _with_near_ads(places: DataFrame, count: int) -> DataFrame:
+    """Add the ads `nearby` each asked distance: the best `count` up to it, and beyond it."""
+    along = Window.partitionBy(*_BAND).orderBy("stop", F.isnull("ads"))
 
+    def best(shift: str) -> Column:
+        steps = range(1, count + 1)
+        stops = [F.expr(f"{shift}(ads, {step}) IGNORE NULLS").over(along) for step in steps]
+        return F.slice(F.concat(*(F.coalesce(ads, F.array()) for ads in stops)), 1, count)
 
-def _with_near_ads(stops: DataFrame, count: int) -> DataFrame:
-    """The stops with the ads `near` them: the best `count` up to each, and beyond it."""
-    along = Window.partitionBy(*_BAND).orderBy("stop")
-    up_to = F.reverse(F.collect_list("ads").over(along.rowsBetween(1 - count, 0)))
-    beyond = F.collect_list("ads").over(along.rowsBetween(1, count))
-    near = F.concat(*(F.slice(F.flatten(side), 1, count) for side in (up_to, beyond)))
-    return stops.select(*_BAND, "stop", near.alias("near"))
+    return places.withColumn("nearby", F.concat(best("lag"), best("lead")))
 
 
 def _nearest(count: int) -> Column:

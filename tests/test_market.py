@@ -2,13 +2,15 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from forecourt.operators import market
-from forecourt.plans import releases, updates
-from tests.helpers import add_tables, column, records
+from forecourt.operators.skew import MIN_CROWD
+from forecourt.plans import quotes, releases, updates
+from tests.helpers import add_tables, column, physical_plan, records, session_settings
 from tests.made_up import JULY, ad, request, update
 
 CAR = {"company": "A", "model": "m", "year": 2015, "fuel_type": "Petrol"}
@@ -50,6 +52,53 @@ def test_a_dominant_car_is_cut_into_bands_that_lose_no_neighbour(spark, as_if_la
     assert max(size for _, size in sizes) < stops.count() / 3
 
 
+def test_ordinary_cars_get_comparables_from_one_sort_without_a_join(spark, market_dir):
+    plan = physical_plan(quotes.comparable_listings(spark, market_dir))
+    assert "valuation_requests" not in plan and "Join" not in plan
+    assert plan.count("Exchange") == plan.count("Sort [") == plan.count("sort_array") == 1
+
+
+def test_comparables_of_null_repeated_and_missing_rows(spark, at_any_size):
+    offers = [(1, 10, "m"), (1, 10, "m"), (None, 30, "m"), (3, 10, None)]
+    listings = cars(spark, "listing_id kms_driven model", offers, price=1)
+    asked = [(1, 10, "m"), (1, 10, "m"), (1, 20, "m"), (None, 40, "m")]
+    asked += [(2, None, "m"), (3, 10, None), (4, 10, "")]
+    requests = cars(spark, "request_id kms_driven model", asked)
+    found = market.comparable_listings(requests, listings, count=2)
+    assert Counter(row[:4] for row in found.collect()) == Counter(
+        [(1, 1, 1, 0), (1, 2, 1, 0)] * 2
+        + [(1, 1, None, 10), (1, 2, 1, 10), (None, 1, None, 10), (None, 2, 1, 30)]
+    )
+    assert market.comparable_listings(requests.limit(0), listings).collect() == []
+    assert market.comparable_listings(requests, listings.limit(0)).collect() == []
+
+
+def test_a_flood_of_equal_requests_is_answered_once_beside_ordinary_cars(spark, monkeypatch):
+    dice = random.Random(1)
+    models = [f"m{number}" for number in range(30)]
+    offers = [(at, dice.choice(models), dice.randrange(12) * 1000) for at in range(500)]
+    asked = [(at, dice.choice(models), dice.randrange(26) * 500) for at in range(200)]
+    asked += [(at, "m0", 5000) for at in range(200, 700)]
+    listings = cars(spark, "listing_id model kms_driven", offers, price=1)
+    requests = cars(spark, "request_id model kms_driven", asked)
+
+    with_near_ads, sorted_together = market._with_near_ads, []
+
+    def counting(places, count):
+        sorted_together.extend(row[-1] for row in places.groupBy(market._BAND).count().collect())
+        return with_near_ads(places, count)
+
+    monkeypatch.setattr(market, "_with_near_ads", counting)
+    with session_settings(spark, {MIN_CROWD: "1"}):
+        found = market.comparable_listings(requests, listings).collect()
+    assert max(sorted_together) < 50
+    assert [(row.request_id, row.kms_gap, row.listing_id) for row in sorted(found)] == [
+        (request_id, *nearest)
+        for request_id, model, kms in asked
+        for nearest in sorted((abs(k - kms), at) for at, m, k in offers if m == model)[:5]
+    ]
+
+
 def test_an_equal_price_is_not_cheaper(spark, at_any_size):
     listings = cars(spark, "price", zip([0, 100, 200, 200, 301, 400, 500]))
     rows = [(1, 200.0, 2015), (2, 200.5, 2015), (3, -1.0, 2015), (4, 200.0, 2016)]
