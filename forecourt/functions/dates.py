request_traffic_stream: score requests before dropping repeats

Symptom: On a million requests (0.02 GB), the stream wrote and read 81 MB of shuffle.
Evidence: Each of the two deduplication steps shuffled whole requests, 40 MB a time, with three text columns and the exact time. The hourly totals themselves took 0.3 MB.
Fix: Score each delivery where it is read and deduplicate only its id, hour, price and three flags. Both steps stay, so a flood of copies is still spread over tasks, and existing streams resume from their saved progress.
Effect: at 1 GB of input CPU 388 -> 389 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 2090 -> 2049 s, shuffle 4.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 396 -> 390 s, shuffle 0.79 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -3,9 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
+def utc_hour(time: Column) -> Column:
+    """The start of the UTC hour of a timestamp."""
+    seconds = F.unix_seconds(time)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR))
+
+
 def utc_day(time: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))

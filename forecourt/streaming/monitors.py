@@ -5,7 +5,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import utc_day
+from forecourt.functions.dates import utc_day, utc_hour
 from forecourt.models import scoring
 from forecourt.operators import cleaning, diagnostics, frequent
 from forecourt.sources.tables import CAR_FIELDS
@@ -41,16 +41,25 @@ def request_traffic_stream(
     """Track volume, rejections, weak estimates and mean quote per hour, in `hourly_traffic`."""
     job = StreamJob(spark, data_dir, **options)
     model = job.current_model()
-    requests = first_deliveries(job.stream("valuation_requests"), "request_id")
     valid, known = F.col("error").isNull(), F.col("company_known") & F.col("model_known")
+    # Dropping repeats shuffles every row twice, so each is first reduced to what is counted.
+    outcomes = scoring.score_requests(job.stream("valuation_requests"), model, job.settings).select(
+        "predicted_price",
+        "request_id",
+        utc_hour(F.col("requested_at")).alias("hour_start"),
+        (~valid).alias("rejected"),
+        "low_confidence",
+        (valid & ~known).alias("fallback"),
+    )
     hours = (
-        scoring.score_requests(requests, model, job.settings)
-        .groupBy(F.window("requested_at", "1 hour")["start"].alias("hour_start"))
+        first_deliveries(outcomes, "request_id")
+        .dropna(subset="hour_start")
+        .groupBy("hour_start")
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(~valid).alias("rejected"),
-            F.count_if(F.col("low_confidence")).alias("low_confidence_quotes"),
-            F.count_if(valid & ~known).alias("fallback_quotes"),
+            F.count_if("rejected").alias("rejected"),
+            F.count_if("low_confidence").alias("low_confidence_quotes"),
+            F.count_if("fallback").alias("fallback_quotes"),
             F.avg("predicted_price").alias("mean_price"),
         )
     )

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -12,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.cli import all_jobs
 from forecourt.errors import ModelUnavailableError
+from forecourt.sources.tables import CAR_FIELDS
 from forecourt.storage import filesystem
 from forecourt.storage.store import StoredTable
 from forecourt.streaming import listings, monitors, quotes
 from forecourt.streaming.runner import StreamJob, first_deliveries
 from tests import brute_force, made_up
-from tests.helpers import add_tables, assert_same_table, by_sql, column, stored
-from tests.made_up import ad, request, saved_model, update
+from tests.helpers import add_tables, assert_same_table, by_sql, column, records, stored
+from tests.made_up import JULY, ad, request, saved_model, update
 
 STREAMED_TABLE = {
     "score_requests_stream": "valuation_requests",
@@ -170,6 +172,38 @@ def test_a_rollout_without_any_version_answers_with_an_error(spark, tmp_path):
     assert answers.collect() == [(1, None, "no_model", None)]
 
 
+def test_traffic_drops_repeats_without_shuffling_the_car(spark, market_dir, monkeypatch):
+    shuffled = {}
+
+    def noting_columns(rows, key):
+        shuffled.update(rows.dtypes)
+        return first_deliveries(rows, key)
+
+    monkeypatch.setattr(monitors, "first_deliveries", noting_columns)
+    hours = monitors.request_traffic_stream(spark, market_dir)
+    assert "request_id" in shuffled and not shuffled.keys() & CAR_FIELDS
+    assert "string" not in shuffled.values()
+    assert_same_table(hours, by_sql(market_dir, "request_traffic_stream"))
+
+
+def test_traffic_with_nulls_repeats_and_the_edges_of_hours(spark, tmp_path, at_any_size):
+    epoch, hour = datetime(1970, 1, 1, tzinfo=UTC), timedelta(hours=1)
+    asked = [
+        *[request(1, requested_at=JULY)] * 3,
+        request(2, requested_at=JULY + hour - timedelta.resolution, company=None),
+        *[request(None, requested_at=JULY + hour, company="Volvo", model="Unheard")] * 2,
+        request(3, requested_at=epoch - timedelta.resolution, fuel_type=None),
+        request(4, requested_at=None),
+    ]
+    add_tables(tmp_path, valuation_requests=asked, **saved_model(1))
+    data_dir = add_tables(tmp_path, valuation_requests=asked)
+    found = records(monitors.request_traffic_stream(spark, data_dir).orderBy("hour_start"))
+    assert [row.pop("mean_price") is None for row in found] == [True, False, False]
+    assert [tuple(row.values()) for row in found] == [
+        (epoch - hour, 1, 1, 0, 0), (JULY, 2, 1, 0, 0), (JULY + hour, 1, 0, 1, 1)
+    ]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, market_dir):
     before = spark.conf.getAll
     monitors.request_traffic_stream(spark, market_dir)
