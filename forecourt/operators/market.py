comparable_listings: sort ads by car before distance

Symptom: On 0.07 GB of ads and requests, the job still wrote and read 206 MB of shuffle.
Evidence: The two exchanges that carry ads took 70 and 99 MB. Their rows were sorted by distance first, so neighbouring rows seldom shared a car and compressed badly.
Fix: Put the car ahead of the distance in the key by which each stop's best ads are ranked and collected. No sort or exchange is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 686 s, shuffle 3.16 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2818 -> 2559 s, shuffle 15.73 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.78 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 809 -> 624 s, shuffle 3.18 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.46 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -142,9 +142,11 @@ def comparable_listings(
 
 def _stops(offers: DataFrame, count: int) -> DataFrame:
     """Each car's stops with their best `count` ads."""
-    best = ordering.top_per_group(offers, ["stop", *_CAR], ["kms_driven", "listing_id"], count)
+    # Both steps sort by this key. Rows of one car side by side compress better in the shuffles.
+    by = [*_CAR, "stop"]
+    best = ordering.top_per_group(offers, by, ["kms_driven", "listing_id"], count)
     ads = F.sort_array(F.collect_list(F.struct("kms_driven", "listing_id", "price")))
-    return best.groupBy("stop", *_CAR).agg(ads.alias("ads"))
+    return best.groupBy(*by).agg(ads.alias("ads"))
 
 
 def _in_bands(places: DataFrame, count: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -58,6 +59,12 @@ def test_ordinary_cars_get_comparables_from_one_sort_without_a_join(spark, marke
     assert plan.count("Exchange") == plan.count("Sort [") == plan.count("sort_array") == 1
 
 
+def test_comparable_ads_are_sorted_by_car_before_distance(spark):
+    offers = cars(spark, "listing_id kms_driven stop", [(1, 10, 10)], price=1)
+    plan = physical_plan(market._stops(offers, 5))
+    assert set(re.findall(r"(?:Sort |keys=)\[(\w+)#", plan)) == {"model"}
+
+
 def test_comparables_of_null_repeated_and_missing_rows(spark, at_any_size):
     offers = [(1, 10, "m"), (1, 10, "m"), (None, 30, "m"), (3, 10, None)]
     listings = cars(spark, "listing_id kms_driven model", offers, price=1)
